@@ -1,0 +1,78 @@
+"""Streaming steps whose state Spark keeps. They work on batch DataFrames just the same."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dialyield.functions.calls import is_opportunity_step
+from dialyield.functions.local_time import HOUR_SECONDS, MICROS, hour_start, micros_between
+from dialyield.operators.attempts import ATTEMPT_ID, DIAL_ORDER
+from dialyield.operators.skew import lookup
+
+
+def first_deliveries(attempts: DataFrame, *columns: str) -> DataFrame:
+    """The id and ``columns`` of each dial the first time it arrives; only ids are remembered."""
+    return attempts.select(ATTEMPT_ID, *columns).dropDuplicates([ATTEMPT_ID])
+
+
+def enriched_attempts(attempts: DataFrame, directory: DataFrame) -> DataFrame:
+    """Each dial once, with its product, local time, outcome flags and analyst."""
+    dials = first_deliveries(
+        attempts, "id_lead", "id_agent", "id_campaign", "planning_cluster", "ts_started",
+        "call_date", "call_hour", "handle_seconds", "is_alo", "is_connect",
+    )
+    named = lookup(dials, directory, ["id_agent"], spread_by=[ATTEMPT_ID])
+    return named.select(*dials.columns, "email_norm")
+
+
+def hourly_counts(attempts: DataFrame, zone: str, late_after_hours: int) -> DataFrame:
+    """Dials, answers, connects and late arrivals per campaign and local clock hour."""
+    dials = first_deliveries(attempts, "id_campaign", "ts_started", "ts_loaded", "is_alo", "is_connect")
+    is_late = micros_between("ts_started", "ts_loaded") > late_after_hours * HOUR_SECONDS * MICROS
+    return dials.groupBy("id_campaign", hour_start("ts_started", zone).alias("hour_start")).agg(
+        F.count("*").alias("attempts"),
+        F.sum("is_alo").alias("answered"),
+        F.sum("is_connect").alias("connects"),
+        F.count_if(is_late).alias("late_attempts"),
+    )
+
+
+def lead_counters(attempts: DataFrame) -> DataFrame:
+    """Per lead and campaign: its dials so far, its last outcome and whether it is at the cap.
+
+    The state of a lead is a handful of numbers, however often it is dialled.
+    """
+    lead = ["id_lead", "id_campaign", "attempt_cap"]
+    dials = first_deliveries(
+        attempts.dropna(subset="id_lead"), *lead, "ts_started", "id_disposition", "is_connect"
+    )
+    counters = dials.groupBy(*lead).agg(
+        F.count("*").alias("attempts"),
+        F.sum("is_connect").alias("connects"),
+        F.min("ts_started").alias("first_started"),
+        F.max("ts_started").alias("last_started"),
+        F.min(F.when(F.col("is_connect") == 1, F.col("ts_started"))).alias("first_connected"),
+        F.max(F.struct(*DIAL_ORDER, "id_disposition"))["id_disposition"].alias("last_disposition"),
+        (F.count("*") >= F.col("attempt_cap")).alias("cap_reached"),
+    )
+    return counters.drop("attempt_cap")
+
+
+def connect_conversions(attempts: DataFrame, funnel: DataFrame, within_days: int) -> DataFrame:
+    """Each connect with every opportunity day of its lead that follows within ``within_days``.
+
+    An opportunity day is offered to each call date it can match, which makes this an equi-join on
+    lead and date. A much-dialled lead's state is then spread by day, and never scanned whole.
+    """
+    known = attempts.where((F.col("is_connect") == 1) & F.col("id_lead").isNotNull())
+    connects = first_deliveries(known, "id_lead", "id_agent", "call_date")
+    offers = (
+        funnel.where(is_opportunity_step())
+        .select(F.col("sk_lead").alias("id_lead"), F.col("step_date").alias("opp_date"))
+        .dropna()
+        .dropDuplicates()
+        .withColumn("lag_days", F.explode(F.sequence(F.lit(0), F.lit(within_days))))
+        .withColumn("call_date", F.date_sub("opp_date", "lag_days"))
+    )
+    return connects.join(offers, ["id_lead", "call_date"]).select(
+        ATTEMPT_ID, "opp_date", "id_lead", "id_agent", "call_date", "lag_days"
+    )
