@@ -18,8 +18,8 @@ from dialyield.sources.scratch import materialize
 
 CHANNEL = "company_report_origin"
 
-# Attempt numbers up to this many have a cell each. Higher ones share cells so narrow that the fit
-# moves by about a billionth, which bounds the cells of a group however deep one lead is dialled.
+# Attempt numbers up to this many have a cell each. Higher ones share narrow cells, which bounds a
+# group however deep one lead is dialled. Mean and spread describe such a cell almost exactly.
 _CELLS_PER_LOG_UNIT = 4096
 _MAX_NEWTON_STEPS = 200
 
@@ -34,6 +34,7 @@ def connect_decay(facts: DataFrame) -> DataFrame:
     log_depth = F.log(DEPTH)
     cells = facts.groupBy(SEGMENT, CHANNEL, F.floor(log_depth * _CELLS_PER_LOG_UNIT)).agg(
         F.avg(log_depth).alias("log_depth"),
+        F.stddev_pop(log_depth).alias("spread"),
         F.count("*").alias("attempts"),
         F.sum("is_connect").alias("connects"),
         F.sum(F.col("is_connect") * log_depth).alias("connect_log_depth"),
@@ -48,8 +49,9 @@ def connect_decay(facts: DataFrame) -> DataFrame:
 def _fit_decay(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
     """Newton's method, with steps capped so that no fitted log odds changes by more than 1."""
     cells = cells.sort_values("log_depth")
-    attempts = cells["attempts"].to_numpy()
-    design = np.column_stack([np.ones(len(cells)), cells["log_depth"]])
+    halves = np.concatenate([cells["log_depth"] + side * cells["spread"] for side in (-1, 1)])
+    attempts = np.tile(cells["attempts"] / 2, 2)
+    design = np.column_stack([np.ones(len(halves)), halves])
     observed = np.array([cells["connects"].sum(), cells["connect_log_depth"].sum()])
     coefficients = np.zeros(2)
     for _ in range(_MAX_NEWTON_STEPS):
@@ -62,8 +64,8 @@ def _fit_decay(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
         if np.abs(step).max() < 1e-11:
             break
     intercept, slope = coefficients
-    fitted = (attempts.sum(), cells["connects"].sum(), 1 / (1 + np.exp(-intercept)), 2**slope)
-    return pd.DataFrame([(*key, *fitted)])
+    counts = cells[["attempts", "connects"]].sum()
+    return pd.DataFrame([(*key, *counts, 1 / (1 + np.exp(-intercept)), 2**slope)])
 
 
 def mix_adjusted_skill(

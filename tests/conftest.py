@@ -49,3 +49,11 @@ def as_if_large(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }):
         yield
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def tables(request):
+    """The sample tables as they are, then the awkward ones as if they were large."""
+    if request.param == "awkward":
+        request.getfixturevalue("as_if_large")
+    return request.getfixturevalue(f"{request.param}_tables")

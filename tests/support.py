@@ -28,6 +28,14 @@ def local(text):
     return datetime.fromisoformat(text).replace(tzinfo=ZoneInfo("America/Sao_Paulo"))
 
 
+def dial(number, started, **changes):
+    """A row of the dial log: by default an unanswered call to lead 1 in campaign 1."""
+    return {
+        "id_attempts_raw_data": number, "id_lead": 1, "id_campaign": 1, "id_agent": 1,
+        "id_disposition": 1, "ts_started": local(started), "ts_loaded": local(started), **changes,
+    }
+
+
 def input_table(name, rows):
     """An input table from tuples of all its columns, or from dicts that leave the rest null."""
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in SCHEMAS[name].items()])
