@@ -1,8 +1,11 @@
 """Expressions over the columns of the dial log, the funnel and the analysts' grades."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dialyield.functions.local_time import local_instant
 from dialyield.settings import Scope
 
 _INT_MAX = 2**31 - 1
@@ -18,6 +21,12 @@ def handle_seconds() -> Column:
     return F.least(seconds, F.lit(_INT_MAX)).cast("int")
 
 
+def called_between(first: date, last: date, scope: Scope) -> Column:
+    """The dial started on one of these local days, in a form that lets the scan skip files."""
+    started, zone = F.col("ts_started"), scope.time_zone
+    return (started >= local_instant(first, zone)) & (started < local_instant(last + timedelta(1), zone))
+
+
 def is_automatic(scope: Scope) -> Column:
     """The dialer placed this attempt; nobody dialled it by hand."""
     return F.col("planning_cluster") != scope.manual_product

@@ -3,9 +3,9 @@
 Nobody takes more than one seat, no campaign exceeds its seats, and as many analysts are seated as
 possible, even at a loss. This is a transportation problem with many analysts and few campaigns.
 
-A problem of bounded size is solved in one task. A larger one is solved through seat prices: at the
-right prices, letting every analyst pick the campaign with the best value net of price fills all
-seats exactly. Each pass lets everyone pick, and corrects the prices on a sample that is complete
+A problem of bounded size is solved in one task, and so is the shortlist of one with few seats.
+Any other is solved through seat prices: at the right prices, letting every analyst pick the
+campaign with the best value net of price fills all seats exactly. Each pass lets everyone pick, and corrects the prices on a sample that is complete
 among the analysts closest to switching and thins out away from them. The passes end when the
 correction moves only analysts that were all in the sample, which proves the result optimal. Their
 number grows with the logarithm of the workforce.
@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 
 from dialyield.functions.numeric import is_finite, or_zero, stable_fraction
 from dialyield.operators.seating import rebalance
-from dialyield.operators.skew import lookup
+from dialyield.operators.skew import lookup, top_per_group
 from dialyield.sources.scratch import materialize
 from dialyield.validation import require_columns
 
 NOT_ALLOCATED = "Not_Allocated"
 
+_MAX_SHORTLIST = 1000
 _MAX_PASSES = 60
 # Equal values would leave whole classes of analysts undecided at any price. The price search
 # shifts each value by a fixed amount of up to this share, which bounds what the total can lose.
@@ -48,14 +49,30 @@ def allocate(
     ``band_sample`` analysts for each doubling of the distance to switching.
     """
     require_columns(offers, [*by, "email", "campaign", "seats", "expected_value"], "The offers")
-    bids = materialize(_bids(offers, by), "bids")
-    sizes = bids.groupBy("problem").count()
-    crowded = sizes.where(F.col("count") > task_limit).select("problem")
-    if crowded.isEmpty():
-        return _solve_in_tasks(bids, by)
-    crowded = materialize(crowded, "crowded-problems")
-    small, large = (lookup(bids, crowded, ["problem"], how) for how in ("left_anti", "left_semi"))
-    return _solve_in_tasks(small, by).unionByName(_solve_by_prices(large, by, band_sample))
+    # One non-null key serves any number of grouping columns, with or without nulls.
+    offers = offers.withColumn("problem", F.to_json(F.struct(*by)) if by else F.lit(""))
+    problems = (
+        offers.groupBy("problem", "campaign")
+        .agg(F.count("*").alias("analysts"), F.max("seats").alias("seats"))
+        .groupBy("problem")
+        .agg((F.max("analysts") > task_limit).alias("is_large"), F.sum("seats").alias("seats"))
+    )
+    any_large, most_seats = problems.agg(F.some("is_large"), or_zero(F.max("seats"))).first()
+    bids = _bids(offers, by)
+    if not any_large:
+        return _solve_in_tasks(bids, by).drop("problem")
+
+    bids = materialize(bids, "bids")
+    if most_seats <= min(_MAX_SHORTLIST, task_limit):
+        return _solve_by_shortlist(bids, by, most_seats).drop("problem")
+
+    large = materialize(problems.where("is_large").select("problem"), "large-problems")
+    of_small, of_large = (
+        lookup(bids, large, ["problem"], how, spread_by=["email"])
+        for how in ("left_anti", "left_semi")
+    )
+    by_prices = _solve_by_prices(of_large, by, band_sample)
+    return _solve_in_tasks(of_small, by).unionByName(by_prices).drop("problem")
 
 
 def _bids(offers: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -69,13 +86,10 @@ def _bids(offers: DataFrame, by: Sequence[str]) -> DataFrame:
         .when((seats > 0) & ~is_finite(value), F.raise_error("An expected value is not finite"))
         .when(seats > 0, F.struct("campaign", seats.alias("seats"), value.alias("value")))
     )
-    grouped = offers.groupBy(*by, "email").agg(F.sort_array(F.collect_list(option)).alias("options"))
-    # One non-null key serves any number of grouping columns, with or without nulls.
-    problem = F.to_json(F.struct(*by)) if by else F.lit("")
+    analyst = ["problem", *by, "email"]
+    grouped = offers.groupBy(*analyst).agg(F.sort_array(F.collect_list(option)).alias("options"))
     return grouped.select(
-        problem.alias("problem"),
-        *by,
-        "email",
+        *analyst,
         F.array_append("options.campaign", NOT_ALLOCATED).alias("places"),
         F.array_append("options.value", 0.0).alias("values"),
         F.col("options.seats").alias("seats"),
@@ -103,7 +117,7 @@ def _fill_seats(
 
 
 def _solve_in_tasks(bids: DataFrame, by: Sequence[str]) -> DataFrame:
-    keys = [*by, "email"]
+    keys = ["problem", *by, "email"]
 
     def solve(problem: pa.Table) -> pa.Table:
         problem = problem.sort_by("email")
@@ -122,7 +136,7 @@ def _solve_in_tasks(bids: DataFrame, by: Sequence[str]) -> DataFrame:
         })
 
     result = _outcome(bids, by, F.lit(0)).withColumn("objective", F.col("opps_expected"))
-    return bids.groupBy("problem").applyInArrow(solve, result.drop("problem").schema.toNullable())
+    return bids.groupBy("problem").applyInArrow(solve, result.schema.toNullable())
 
 
 def _outcome(bids: DataFrame, by: Sequence[str], place: Column) -> DataFrame:
@@ -135,6 +149,21 @@ def _outcome(bids: DataFrame, by: Sequence[str], place: Column) -> DataFrame:
     )
 
 
+def _solve_by_shortlist(bids: DataFrame, by: Sequence[str], total_seats: int) -> DataFrame:
+    """Solve problems with few seats among the ``total_seats`` best analysts of each campaign.
+
+    That is exact: anyone else who held a seat could hand it to an unseated one of those at no loss.
+    """
+    options = bids.select("*", F.posexplode("values").alias("place", "value"))
+    options = options.where(F.col("place") < F.size("seats"))
+    best_first = [F.desc("value"), F.asc("email")]
+    best = top_per_group(options, ["problem", "place"], best_first, total_seats, "rank")
+    solved = materialize(_solve_in_tasks(best.select(*bids.columns).distinct(), by), "shortlist")
+    unseated = _outcome(bids.join(solved, ["problem", "email"], "left_anti"), by, F.size("seats"))
+    objectives = solved.select("problem", "objective").distinct()
+    return solved.unionByName(lookup(unseated, objectives, ["problem"]).fillna({"objective": 0.0}))
+
+
 def _solve_by_prices(bids: DataFrame, by: Sequence[str], band_sample: int) -> DataFrame:
     """Search the seat prices of all problems side by side, then seat everyone by them."""
     largest = F.array_max(F.transform("values", F.abs))
@@ -157,7 +186,7 @@ def _solve_by_prices(bids: DataFrame, by: Sequence[str], band_sample: int) -> Da
     picks = _picks(bids, solved.select(*searching.columns)).join(moves, ["problem", "email"], "left")
     seated = materialize(_outcome(picks, by, F.coalesce("moved_to", "home")), "seated")
     objectives = seated.groupBy("problem").agg(F.sum("opps_expected").alias("objective"))
-    return lookup(seated, materialize(objectives, "objectives"), ["problem"]).drop("problem")
+    return lookup(seated, materialize(objectives, "objectives"), ["problem"])
 
 
 def _picks(bids: DataFrame, prices: DataFrame) -> DataFrame:

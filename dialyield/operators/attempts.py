@@ -74,3 +74,18 @@ def prepare_attempts(log: DataFrame, catalog: DataFrame, scope: Scope) -> DataFr
 def distinct_attempts(attempts: DataFrame, *columns: Column | str) -> DataFrame:
     """The id and ``columns`` of each dial once, however often it was delivered."""
     return attempts.select(ATTEMPT_ID, *columns).distinct()
+
+
+def count_attempts(attempts: DataFrame, *by: str) -> DataFrame:
+    """Distinct ``attempts``, and how many were ``answered`` and ``connects``, per group.
+
+    Each run of 64 ids is one bitmap. Neighbouring ids are stored together, so most of the log is
+    combined before the shuffle; scattered ids just cost as much as a plain distinct count.
+    """
+    number = F.col(ATTEMPT_ID)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, 64).cast("int"))
+    counted = {"attempts": F.lit(1), "answered": F.col("is_alo"), "connects": F.col("is_connect")}
+    bitmaps = attempts.groupBy(*by, F.shiftright(number, 6)).agg(
+        *(F.bit_or(bit * counts).alias(name) for name, counts in counted.items())
+    )
+    return bitmaps.groupBy(*by).agg(*(F.sum(F.bit_count(name)).alias(name) for name in counted))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialyield.functions.numeric import is_finite, or_zero
-from dialyield.operators.attempts import distinct_attempts
+from dialyield.operators.attempts import count_attempts
 from dialyield.settings import Product, Staffing
 from dialyield.sources.inputs import literal_table
 from dialyield.sources.schemas import ddl
@@ -85,19 +85,15 @@ def observed_capacity(attempts: DataFrame) -> DataFrame:
     """The figures of a capacity plan as the log shows them, per product and month."""
     keys = ["macro_product", "call_month"]
     monthly = attempts.withColumn("call_month", F.trunc("call_date", "month"))
-    dials = distinct_attempts(monthly, *keys, "is_connect").groupBy(*keys).agg(
-        F.count("*").alias("attempts"), F.avg("is_connect").alias("hit_rate")
-    )
-    # Repeated deliveries can't change a distinct count, so these skip the shuffle by attempt.
+    # Repeated deliveries can't change a distinct count, so these needn't be removed.
     people = monthly.groupBy(*keys).agg(
         F.count_distinct("id_lead").alias("topo_leads"),
         F.count_distinct("id_agent").alias("hcs_totais"),
     )
-    return (
-        dials.join(people, keys)
-        .withColumn("spin_medio", F.try_divide("attempts", "topo_leads"))
-        .select(
-            *keys, "attempts", "topo_leads", "hcs_totais", "spin_medio", "hit_rate",
-            connects_per_head(),
-        )
+    figures = count_attempts(monthly, *keys).join(people, keys).withColumns({
+        "spin_medio": F.try_divide("attempts", "topo_leads"),
+        "hit_rate": F.col("connects") / F.col("attempts"),
+    })
+    return figures.select(
+        *keys, "attempts", "topo_leads", "hcs_totais", "spin_medio", "hit_rate", connects_per_head()
     )

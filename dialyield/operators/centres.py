@@ -8,9 +8,15 @@ _MAX_ITERATIONS = 300
 def best_of_starts(
     points: np.ndarray, weights: np.ndarray, groups: int, starts: int, seed: int
 ) -> np.ndarray:
-    """The group of each row of ``points`` in the best of several seeded k-means++ runs."""
+    """The group of each row of ``points`` in the best of several runs of Lloyd's algorithm.
+
+    ``starts`` runs begin at seeded k-means++ draws. One more begins at equal slices along the sum
+    of the columns, so the result is never worse than that naive grouping.
+    """
     random = np.random.default_rng(seed)
-    runs = (_settle(points, weights, _seeds(points, weights, groups, random)) for _ in range(starts))
+    beginnings = [_seeds(points, weights, groups, random) for _ in range(starts)]
+    beginnings.append(_slice_means(points, weights, groups))
+    runs = (_settle(points, weights, centres) for centres in beginnings)
     return min(runs, key=lambda labels: squared_error(points, weights, labels))
 
 
@@ -86,6 +92,14 @@ def _seeds(
     return points[chosen]
 
 
+def _slice_means(points: np.ndarray, weights: np.ndarray, groups: int) -> np.ndarray:
+    order = np.argsort(points.sum(axis=1), kind="stable")
+    mass = np.concatenate([[0], np.cumsum(weights[order])])
+    edges = np.linspace(0, mass[-1], groups + 1)[:, None]
+    inside = np.diff(np.clip(mass, edges[:-1], edges[1:]))
+    return inside @ points[order] / inside.sum(axis=1, keepdims=True)
+
+
 def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
     for _ in range(_MAX_ITERATIONS):
         nearest = _squared_distances(points, centres).argmin(axis=0)

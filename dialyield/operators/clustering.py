@@ -24,10 +24,11 @@ _FIRST_BINS = 4096
 _MAX_BLUR = 0.01
 # The seeded fit stands unless its error is this much above the best possible on the bins.
 _MAX_EXCESS = 0.01
+_LARGEST_EXPONENT = 440
 
 _SUMMARY_POINTS = 4096
 _MAX_PASSES = 100
-_MAX_MOVED_SHARE = 0.002
+_MAX_MOVED_SHARE = 0.005
 
 
 def fit_cuts(
@@ -89,9 +90,10 @@ def _histograms(scores: DataFrame, widths: Mapping[Hashable, float]) -> dict[Has
 def _split(bins: np.ndarray, groups: int, clustering: Clustering) -> tuple[Cuts, float | None]:
     """The cuts of one histogram and, if its bins are too coarse for them, a finer bin width."""
     lowest, highest, counts = bins.T
-    unit = np.abs(bins[:, :2]).max() or 1.0
-    reach = (highest / unit - lowest / unit) / 2
-    middles = (lowest / unit + reach)[:, None]
+    # An exact rescaling, after which squared distances neither overflow nor vanish.
+    shift = _LARGEST_EXPONENT - math.frexp(np.abs(bins[:, :2]).max())[1]
+    reach = (np.ldexp(highest, shift) - np.ldexp(lowest, shift)) / 2
+    middles = (np.ldexp(lowest, shift) + reach)[:, None]
     if len(bins) <= groups:
         labels, error = np.arange(len(bins)), 0.0
     else:
@@ -104,7 +106,7 @@ def _split(bins: np.ndarray, groups: int, clustering: Clustering) -> tuple[Cuts,
     distance, blur = math.sqrt(error / counts.sum()), math.sqrt(counts @ reach**2 / counts.sum())
     if blur <= _MAX_BLUR * distance:
         return cuts, None
-    return cuts, float((distance + blur) * unit * _MAX_BLUR / 2)
+    return cuts, math.ldexp((distance + blur) * _MAX_BLUR / 2, -shift)
 
 
 def cluster_points(rows: DataFrame, columns: Sequence[str], clustering: Clustering) -> Column:

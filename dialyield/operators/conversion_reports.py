@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialyield.operators.attempts import ATTEMPT_ID, DIAL_ORDER
+from dialyield.operators.attempts import ATTEMPT_ID, DIAL_ORDER, distinct_attempts
 from dialyield.operators.dimensions import user_keys_by_email
 from dialyield.operators.skew import lookup
 from dialyield.sources.scratch import materialize
@@ -37,9 +37,11 @@ def channel_funnel(context: DataFrame, attempts: DataFrame, opportunities: DataF
 
 
 def last_touch(opportunities: DataFrame, facts: DataFrame, directory: DataFrame) -> DataFrame:
-    """Credit each first opportunity to the last connect among the unique facts up to its day."""
-    call = F.struct(*DIAL_ORDER, "planning_cluster", "id_agent", "call_date")
-    call_days = facts.groupBy("id_lead", F.col("call_date").alias("first_opp_date")).agg(
+    """Credit each first opportunity to the last connect among the facts up to its day."""
+    details = ("planning_cluster", "id_agent", "call_date")
+    call = F.struct(*DIAL_ORDER, *details)
+    dials = distinct_attempts(facts, "id_lead", "ts_started", "is_connect", *details)
+    call_days = dials.groupBy("id_lead", F.col("call_date").alias("first_opp_date")).agg(
         F.count("*").alias("touches"), F.max(F.when(F.col("is_connect") == 1, call)).alias("call")
     )
     day = ["id_lead", "first_opp_date"]
@@ -73,15 +75,16 @@ def converter_credit(
         F.col("sk_user").alias("sk_user_conversion"), F.lower("email").alias("email_norm")
     )
     conversions = lookup(materialize(opportunities, "opportunities"), emails, ["sk_user_conversion"])
-    calls = connects.select("id_lead", "id_agent", "call_date").dropna(subset="id_lead")
+    calls = connects.groupBy("id_lead", "id_agent").agg(F.min("call_date").alias("call_date"))
+    named_calls = lookup(calls, directory, ["id_agent"], like=connects)
     # One aggregate over both sides matches conversions and calls by lead and email, without a join.
     own = (
-        conversions.unionByName(lookup(calls, directory, ["id_agent"]), allowMissingColumns=True)
+        conversions.unionByName(named_calls, allowMissingColumns=True)
         .groupBy("id_lead", "email_norm")
         .agg(F.min("first_opp_date").alias("converted"), F.min("call_date").alias("own_call"))
         .dropna(subset="converted")
     )
-    any_calls = calls.groupBy("id_lead").agg(F.min("call_date").alias("any_call"))
+    any_calls = connects.groupBy("id_lead").agg(F.min("call_date").alias("any_call"))
     converted = F.col("converted")
     reached_by = (
         F.when(F.col("email_norm").isNotNull() & (F.col("own_call") <= converted), "own")

@@ -17,7 +17,7 @@ from dialyield.operators.bucket_counts import (
     milestones,
 )
 from dialyield.operators.curves import score_depth
-from dialyield.operators.skew import lookup
+from dialyield.operators.skew import lookup, task_count
 from dialyield.settings import CurveRules
 from dialyield.sources.scratch import materialize
 
@@ -65,6 +65,8 @@ def stop_probabilities(
     follows the number of distinct histories, not the number of leads.
     """
     cohorts = materialize(_history_cohorts(facts), "cohorts")
+    # Few rows, but each is costly, so they are spread whatever their size.
+    cohorts = cohorts.repartition(task_count(facts.sparkSession), "cohort", "block")
     dials = cohorts.withColumn("bit", F.explode(F.sequence(F.lit(0), "last_bit"))).select(
         SEGMENT,
         "cohort",

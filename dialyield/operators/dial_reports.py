@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dialyield.functions.calls import normalised_route
 from dialyield.functions.local_time import MICROS, micros_between
 from dialyield.functions.numeric import flag, or_zero, percent
-from dialyield.operators.attempts import DIAL_ORDER, distinct_attempts
+from dialyield.operators.attempts import DIAL_ORDER, count_attempts, distinct_attempts
 from dialyield.operators.skew import HotSplit
 
 # The grains of the campaign report, from the coarsest, and the column that each finer one adds.
@@ -59,11 +59,8 @@ def _first_sightings(attempts: DataFrame, entity: str) -> DataFrame:
 
 def call_hour_ranking(attempts: DataFrame, min_attempts: int) -> DataFrame:
     """Connect rate per product, weekday and hour; slots with enough dials are ranked."""
-    slot = ["macro_product", "weekday", "call_hour"]
     timed = attempts.withColumn("weekday", F.weekday("call_date") + 1)
-    slots = distinct_attempts(timed, *slot, "is_connect").groupBy(*slot).agg(
-        F.count("*").alias("attempts"), F.sum("is_connect").alias("connects")
-    )
+    slots = count_attempts(timed, "macro_product", "weekday", "call_hour").drop("answered")
     is_ranked = F.col("attempts") >= min_attempts
     best_first = Window.partitionBy("macro_product", is_ranked).orderBy(F.desc("connect_pct"))
     return slots.withColumn("connect_pct", percent("connects", "attempts")).withColumn(
@@ -73,15 +70,11 @@ def call_hour_ranking(attempts: DataFrame, min_attempts: int) -> DataFrame:
 
 def route_pickups(attempts: DataFrame) -> DataFrame:
     """Each route's daily pick-up rate beside its rate over the seven days before."""
-    dials = distinct_attempts(
-        attempts, "route", "call_date", F.greatest("is_alo", "is_connect").alias("picked_up")
-    )
-    # Normalising is costly per row, so the spellings are summed first.
-    spellings = dials.groupBy("route", "call_date").agg(
-        F.count("*").alias("attempts"), F.sum("picked_up").alias("picked_up")
-    )
+    # Normalising is costly per row, so the spellings are counted first.
+    spellings = count_attempts(attempts, "route", "call_date")
     daily = spellings.groupBy(normalised_route().alias("route_norm"), "call_date").agg(
-        *(F.sum(name).alias(name) for name in ("attempts", "picked_up"))
+        F.sum("attempts").alias("attempts"),
+        F.sum(F.col("answered") + F.col("connects")).alias("picked_up"),
     )
     week = Window.partitionBy("route_norm").orderBy(F.unix_date("call_date")).rangeBetween(-7, -1)
     return daily.withColumns({

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialyield.functions.local_time import local_date
-from dialyield.functions.numeric import flag, percent, sum_if
+from dialyield.functions.numeric import percent, sum_if
 from dialyield.operators.attempts import DIAL_ORDER
 from dialyield.operators.bucket_counts import DEPTH, SEGMENT, first_connect, lead_age
 from dialyield.operators.skew import HotSplit, lookup, top_per_group
@@ -134,11 +134,10 @@ def cap_breaches(attempts: DataFrame) -> DataFrame:
     attempts = attempts.dropna(subset="id_lead")
     split = HotSplit.plan(attempts, pair, DIAL_ORDER)
     dials = split.sum_before(split.spread_distinct(attempts), {"earlier": F.lit(1)})
-    excess = F.col("earlier") >= F.col("attempt_cap")
-    per_lead = dials.groupBy(*pair, "attempt_cap").agg(
-        F.count("*").alias("attempts"),
-        F.sum(flag(excess)).alias("excess_attempts"),
-        sum_if(excess, "is_connect").alias("excess_connects"),
-        F.min(F.when(excess, F.col("ts_started"))).alias("first_breach"),
+    excess = dials.where(F.col("earlier") >= F.col("attempt_cap"))
+    return excess.groupBy(*pair, "attempt_cap").agg(
+        (F.max("earlier") + 1).alias("attempts"),
+        F.count("*").alias("excess_attempts"),
+        F.sum("is_connect").alias("excess_connects"),
+        F.min("ts_started").alias("first_breach"),
     )
-    return per_lead.where(F.col("excess_attempts") > 0)

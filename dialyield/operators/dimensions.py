@@ -92,6 +92,6 @@ def first_opportunities(funnel: DataFrame, scope: Scope) -> DataFrame:
     )
 
 
-def only_dialled(leads: DataFrame, attempts: DataFrame) -> DataFrame:
-    """The rows of ``leads`` whose lead has an attempt."""
-    return leads.join(attempts.select("id_lead").distinct(), "id_lead", "left_semi")
+def dialled_leads(attempts: DataFrame) -> DataFrame:
+    """The leads that have an attempt."""
+    return attempts.select("id_lead").distinct()

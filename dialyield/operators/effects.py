@@ -1,20 +1,15 @@
-"""Fitted effects: of depth on connecting, of analysts on converting, and of one more attempt."""
+"""Fitted effects of dialling deeper: on the chance to connect, and on opportunities."""
 
-from collections.abc import Callable, Iterator
 from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialyield.functions.numeric import flag, percent, sum_if
+from dialyield.functions.numeric import flag, sum_if
 from dialyield.operators.bucket_counts import DEPTH, SEGMENT, lead_age
-from dialyield.operators.skew import lookup
 from dialyield.operators.tiers import FUNNEL_SEGMENT
-from dialyield.sources.inputs import literal_table
-from dialyield.sources.scratch import materialize
 
 CHANNEL = "company_report_origin"
 
@@ -23,11 +18,6 @@ CHANNEL = "company_report_origin"
 _CELLS_PER_LOG_UNIT = 4096
 _MAX_NEWTON_STEPS = 200
 
-# Up to this many segments their equations are gathered in one pass; beyond it they are iterated.
-_DIRECT_SEGMENTS = 128
-# One coefficient per segment is held in memory.
-_MAX_SEGMENTS = 1_000_000
-
 
 def connect_decay(facts: DataFrame) -> DataFrame:
     """Per product and channel, a ridge-logistic fit of connecting on the log of the attempt number."""
@@ -68,103 +58,6 @@ def _fit_decay(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame([(*key, *counts, 1 / (1 + np.exp(-intercept)), 2**slope)])
 
 
-def mix_adjusted_skill(
-    connects: DataFrame, ridge: float, direct_limit: int = _DIRECT_SEGMENTS
-) -> DataFrame:
-    """Each analyst's conversion net of the segments worked, shrunk towards the overall mean.
-
-    ``is_opp`` of a connect is fitted as the mean plus an analyst effect plus a segment effect, with
-    a ridge penalty on both. Given the segment effects, every analyst's has a closed form. Putting
-    that in leaves a system in the segment effects alone, whose terms are sums over the analysts.
-    """
-    cells = (
-        connects.dropna(subset=["email_norm", FUNNEL_SEGMENT])
-        .groupBy(F.col("email_norm").alias("email"), FUNNEL_SEGMENT)
-        .agg(F.count("*").alias("connects"), F.sum("is_opp").alias("opps"))
-    )
-    cells = materialize(cells, "analyst-segments")
-    totals = cells.groupBy(FUNNEL_SEGMENT).agg(F.sum("connects"), F.sum("opps"))
-    segments = sorted(totals.limit(_MAX_SEGMENTS + 1).collect())
-    if len(segments) > _MAX_SEGMENTS:
-        raise ValueError(f"Over {_MAX_SEGMENTS} funnel segments; the column can't be a segment")
-    names = [row[0] for row in segments]
-    volume, won = (np.array([row[i] for row in segments], float) for i in (1, 2))
-    mean = float(won.sum() / max(volume.sum(), 1))
-
-    slots = literal_table(cells.sparkSession, enumerate(names), f"slot int, {FUNNEL_SEGMENT} string")
-    analysts = lookup(cells, slots, [FUNNEL_SEGMENT]).groupBy("email").agg(
-        F.collect_list(F.struct("slot", "connects")).alias("mix"),
-        F.sum("connects").alias("connects"),
-        F.sum("opps").alias("opps"),
-    )
-    surplus = F.col("opps") - mean * F.col("connects")
-    weight = 1 / (F.col("connects") + ridge)
-    mixes = analysts.select("mix", surplus.alias("surplus"), weight.alias("weight"))
-    effects = _segment_effects(mixes, volume + ridge, won - mean * volume, direct_limit)
-
-    by_slot = F.lit(effects.tolist()).cast("array<double>")
-    explained = F.aggregate("mix", F.lit(0.0), lambda sum_, m: sum_ + m.connects * by_slot[m.slot])
-    return analysts.select(
-        "email",
-        "connects",
-        percent("opps", "connects").alias("raw_c2o_pct"),
-        (100 * (mean + (surplus - explained) * weight)).alias("adjusted_c2o_pct"),
-    )
-
-
-def _segment_effects(
-    mixes: DataFrame, diagonal: np.ndarray, surplus: np.ndarray, direct_limit: int
-) -> np.ndarray:
-    size = len(diagonal)
-    if size <= direct_limit:
-        absorbed = _absorbed(mixes, np.eye(size))
-        return np.linalg.solve(np.diag(diagonal) - absorbed[:, 1:], surplus - absorbed[:, 0])
-    mixes = materialize(mixes, "analyst-mixes")
-    return _conjugate_gradient(
-        lambda vector: diagonal * vector - _absorbed(mixes, vector[:, None])[:, 1],
-        surplus - _absorbed(mixes, np.zeros((size, 0)))[:, 0],
-        diagonal,
-    )
-
-
-def _absorbed(mixes: DataFrame, trials: np.ndarray) -> np.ndarray:
-    """Per segment, what the analyst effects absorb: of their surplus, then of each trial vector."""
-    size, width = trials.shape[0], trials.shape[1] + 1
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((size, width))
-        for batch in batches:
-            owner = batch["mix"].value_parent_indices().to_numpy()
-            slot, connects = (field.to_numpy() for field in batch["mix"].flatten().flatten())
-            share = connects * batch["weight"].to_numpy()[owner]
-            totals = [np.bincount(owner, connects * trial[slot]) for trial in trials.T]
-            for column, total in enumerate([batch["surplus"].to_numpy(), *totals]):
-                sums[:, column] += np.bincount(slot, share * total[owner], size)
-        cells = np.flatnonzero(sums)
-        yield pa.record_batch({"cell": cells, "amount": sums.flat[cells]})
-
-    summed = mixes.mapInArrow(partial_sums, "cell long, amount double").groupBy("cell").sum("amount")
-    result = np.zeros((size, width))
-    for cell, amount in summed.collect():
-        result.flat[cell] = amount
-    return result
-
-
-def _conjugate_gradient(
-    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
-) -> np.ndarray:
-    solution, residual = np.zeros_like(target), target
-    direction = residual / diagonal
-    start = error = residual @ direction
-    while error > start * 1e-22:
-        image = multiply(direction)
-        stride = error / (direction @ image)
-        solution, residual = solution + stride * direction, residual - stride * image
-        previous, error = error, residual @ (residual / diagonal)
-        direction = residual / diagonal + error / previous * direction
-    return solution
-
-
 def redial_decisions(
     facts: DataFrame,
     opportunities: DataFrame,

@@ -7,6 +7,7 @@ number of its own. The published curves and scores use it. In the *unique* one,
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dialyield.functions.numeric import flag
 from dialyield.operators import dimensions
-from dialyield.operators.attempts import ATTEMPT_ID, DIAL_ORDER
+from dialyield.operators.attempts import ATTEMPT_ID, DIAL_ORDER, call_features, outcome_flags
 from dialyield.operators.skew import HotSplit, explode_range, lookup
 from dialyield.settings import Scope
 
@@ -55,16 +56,23 @@ class FactBuilder:
 
     @classmethod
     def of(
-        cls, attempts: DataFrame, scope: Scope, unique: bool = False, like: DataFrame | None = None
+        cls,
+        attempts: DataFrame,
+        scope: Scope,
+        unique: bool = False,
+        *,
+        like: DataFrame | None = None,
+        prefer: Sequence[str] = (),
     ) -> FactBuilder:
         """Start from prepared attempts, in the delivered or the ``unique`` reading.
 
-        ``like`` is a cheaper frame with the same hot leads and agents, to sample instead.
+        ``like`` is a cheaper frame with the same hot leads and agents, to sample instead. Of a
+        dial's rows, the unique reading keeps the first in the order of the columns ``prefer``.
         """
         like = attempts if like is None else like
         split = HotSplit.plan(like, ["id_lead"], DIAL_ORDER)
         if unique:
-            rows = split.spread_distinct(attempts, _PRODUCT)
+            rows = split.spread_distinct(attempts, _PRODUCT, prefer)
         else:
             rows = split.spread(count_deliveries(attempts) if split.has_pile else attempts)
         return cls(rows.withColumn(COPIES, copies_of(rows)), like, split, scope, unique)
@@ -152,16 +160,26 @@ def attempt_facts(
     unique: bool = False,
 ) -> DataFrame:
     """All thirty columns of the fact table, from prepared attempts."""
+    builder = FactBuilder.of(attempts, scope, unique)
+    return complete_facts(builder, mailing, funnel, users).select(*FACT_COLUMNS)
+
+
+def complete_facts(
+    builder: FactBuilder, mailing: DataFrame, funnel: DataFrame, users: DataFrame
+) -> DataFrame:
+    """Take a new builder through all its steps. Columns beyond those of the fact table stay."""
+    scope = builder.scope
     facts = (
-        FactBuilder.of(attempts, scope, unique)
-        .with_opportunities(funnel)
+        builder.with_opportunities(funnel)
         .numbered()
         .with_imports(mailing)
         .with_context(funnel)
         .with_agents(dimensions.agent_directory(users, scope))
         .build()
     )
-    return facts.withColumn("n_tentativa", F.col("n_tentativa").cast("int")).select(*FACT_COLUMNS)
+    # Deriving these again is cheaper than carrying them through the shuffle and the sort.
+    facts = outcome_flags(call_features(facts, scope.time_zone), scope)
+    return facts.withColumn("n_tentativa", F.col("n_tentativa").cast("int"))
 
 
 def count_deliveries(attempts: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialyield.operators.attempts import ATTEMPT_ID
-from dialyield.operators.facts import FACT_COLUMNS, attempt_facts
-from dialyield.operators.skew import lookup
+from dialyield.operators.facts import FACT_COLUMNS, FactBuilder, complete_facts
+from dialyield.operators.skew import is_small, lookup
 from dialyield.settings import Scope
 from dialyield.sources.scratch import materialize
 
@@ -46,18 +46,24 @@ def fact_changes(
         kept = lookup(keyed, touched, ["lead_hash"], "left_semi", spread_by=spread_by)
         return kept.drop("lead_hash")
 
-    before = materialize(of_touched(stored, "id_lead", [ATTEMPT_ID]), "facts-before")
+    mailing, funnel = to_date.mailing, to_date.funnel
+    # Narrowing these pays only while it needs no shuffle of its own.
+    if is_small(touched):
+        mailing, funnel = of_touched(mailing, "id_lead"), of_touched(funnel, "sk_lead")
+
     of_the_dial = [name for name in FACT_COLUMNS if name in load.attempts.columns]
-    after = attempt_facts(
-        before.select(*of_the_dial).unionByName(load.attempts.select(*of_the_dial)),
-        of_touched(to_date.mailing, "id_lead", ["id_campaign", "ts_imported"]),
-        of_touched(to_date.funnel, "sk_lead"),
-        users,
+    context = F.struct(*(name for name in FACT_COLUMNS if name not in of_the_dial))
+    # A stored dial carries its old context through the rebuild, which spares a join to compare.
+    old = stored.select(*of_the_dial, F.lit(False).alias("is_new"), context.alias("old_context"))
+    new = load.attempts.select(*of_the_dial, F.lit(True).alias("is_new"))
+    builder = FactBuilder.of(
+        of_touched(old, "id_lead", [ATTEMPT_ID]).unionByName(new, allowMissingColumns=True),
         scope,
         unique=True,
+        like=old.unionByName(new, allowMissingColumns=True),
+        prefer=["is_new"],
     )
-    context = F.struct(*(name for name in FACT_COLUMNS if name not in of_the_dial))
-    compared = after.join(before.select(ATTEMPT_ID, context.alias("before")), ATTEMPT_ID, "left")
-    kind = F.when(F.col("before").isNull(), INSERTED).otherwise(UPDATED)
-    changed = compared.where(~context.eqNullSafe(F.col("before")))
+    rebuilt = complete_facts(builder, mailing, funnel, users)
+    changed = rebuilt.where(F.col("is_new") | ~context.eqNullSafe(F.col("old_context")))
+    kind = F.when(F.col("is_new"), INSERTED).otherwise(UPDATED)
     return changed.select(*FACT_COLUMNS, kind.alias("change_kind"))

@@ -11,7 +11,7 @@ from dialyield.operators.capacity import SITE_SHIFT, staffed_plan_rows
 from dialyield.operators.elasticity import BOTTOM, TOP, elasticity_gap, skill_half
 from dialyield.operators.skew import HotSplit, explode_range, lookup
 from dialyield.operators.tiers import FUNNEL_SEGMENT, HISTORIC_QUADRANT
-from dialyield.operators.valuation import blended_rate
+from dialyield.operators.valuation import blend_rates
 from dialyield.settings import Product, Staffing
 from dialyield.sources.scratch import materialize
 
@@ -27,9 +27,9 @@ def peak_seats(plan: DataFrame, products: Sequence[Product]) -> int:
 
 def rank_analysts(sheet: DataFrame, staffing: Staffing) -> DataFrame:
     """Number analysts from the best: the top half by grade first, then by mean blended rate."""
-    rate = sum(blended_rate(p, staffing) for p in staffing.products) / len(staffing.products)
+    rate = sum(F.col(p.rate_column) for p in staffing.products) / len(staffing.products)
     half = F.coalesce(skill_half(HISTORIC_QUADRANT), F.lit(BOTTOM))
-    analysts = sheet.select(
+    analysts = blend_rates(sheet, staffing).select(
         F.lit(0).alias("workforce"),
         "email",
         half.alias("skill_half"),
@@ -37,7 +37,7 @@ def rank_analysts(sheet: DataFrame, staffing: Staffing) -> DataFrame:
         (0 - rate).alias("shortfall"),
     )
     analysts = materialize(analysts, "analyst-skill")
-    split = HotSplit.plan(analysts, ["workforce"], ["is_bottom", "shortfall", "email"])
+    split = HotSplit.search(analysts, ["workforce"], ["is_bottom", "shortfall", "email"])
     ranked = split.sum_before(split.spread(analysts), {"better": F.lit(1)})
     return ranked.select("email", "skill_half", (F.col("better") + 1).alias("skill_rank"))
 
@@ -83,8 +83,8 @@ def limits_with_seats(
     leads deeper, at a falling yield. A reached lead converts at the mean rate of the shift's
     analysts. The shift fills the seats worth most, as far as it has both seats and analysts.
     """
-    rates = [x for p in staffing.products for x in (F.lit(p.name), F.avg(blended_rate(p, staffing)))]
-    teams = rostered.groupBy(*SITE_SHIFT).agg(
+    rates = [x for p in staffing.products for x in (F.lit(p.name), F.avg(p.rate_column))]
+    teams = blend_rates(rostered, staffing).groupBy(*SITE_SHIFT).agg(
         F.count("*").alias("analysts"), F.create_map(*rates).alias("rates")
     )
     menus = materialize(_attempt_yields(outcomes), "attempt-yields")
@@ -122,7 +122,7 @@ def limits_with_seats(
         ((leads_reached(seat - 1) - leads_reached(seat)) * F.col("rate")).alias("loss_if_empty"),
     )
     candidates = materialize(candidates.where(F.col("loss_if_empty") < 0), "seat-values")
-    split = HotSplit.plan(candidates, SITE_SHIFT, ["loss_if_empty", "macro_product", "seat"])
+    split = HotSplit.search(candidates, SITE_SHIFT, ["loss_if_empty", "macro_product", "seat"])
     filled = (
         split.sum_before(split.spread(candidates), {"better_seats": F.lit(1)})
         .where(F.col("better_seats") < F.col("workforce"))

@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialyield.functions.calls import normalised_route
@@ -22,8 +21,8 @@ DIAL_FEATURES = (
     "wait_band", *LEAD_ATTRIBUTES,
 )
 
-# Hashing bounds the model however many values the features have, and copes with new ones.
-_HASHED_FEATURES = 2**14
+# The commonest feature values get an effect. Rarer ones, like new ones, are scored as average.
+_MAX_EFFECTS = 1024
 _LEAST_PROBABILITY = 1e-6
 
 
@@ -53,37 +52,47 @@ def conversion_examples(
 def fit(examples: DataFrame, features: Sequence[str], label: str, ridge: float) -> PipelineModel:
     """Fit the log odds of ``label`` as a sum of one effect per feature value.
 
-    The penalty is ``ridge`` times half the summed squared effects, against the summed log loss, so
-    it shrinks rare values and fades as examples grow. Equal examples are counted first, which makes
-    the iterations independent of the size of the log.
+    The penalty is about ``ridge`` times half the summed squared effects, against the summed log
+    loss, so it shrinks rare values and fades as examples grow. Equal examples are counted first.
+    The fit is Newton's method, which reaches the one optimum in a few passes, so reruns agree.
     """
-    cells = _as_text(examples, features).groupBy(*features, label).count()
+    cells = examples.groupBy(*features).agg(F.count("*").alias("trials"), F.avg(label).alias("rate"))
     # Half an example of each outcome keeps the fit defined when the examples lack one, or both.
-    blank = [None] * len(features)
-    schema = ", ".join([*(f"{name} string" for name in features), f"{label} int", "count double"])
-    anchors = literal_table(examples.sparkSession, [(*blank, 0, 0.5), (*blank, 1, 0.5)], schema)
-    cells = materialize(cells.unionByName(anchors), "examples")
-    total = cells.agg(F.sum("count")).first()[0]
-    stages = [
-        FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES),
-        LogisticRegression(
-            labelCol=label, weightCol="count", regParam=ridge / total, standardization=False
-        ),
-    ]
-    return Pipeline(stages=stages).fit(cells)
-
-
-def score(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
-    """Replace the features of ``rows`` with the probability ``name``, strictly between 0 and 1."""
-    features = model.stages[0].getInputCols()
-    probability = vector_to_array("probability")[1]
-    bounded = F.greatest(F.least(probability, F.lit(1 - _LEAST_PROBABILITY)), F.lit(_LEAST_PROBABILITY))
+    schema = "traits array<string>, trials long, rate double"
+    anchor = literal_table(examples.sparkSession, [([], 1, 0.5)], schema)
+    cells = materialize(cells.select(_traits(features), "trials", "rate").union(anchor), "examples")
+
+    trials, hits = cells.agg(F.sum("trials"), F.sum(F.col("trials") * F.col("rate"))).first()
+    counts = cells.select(F.explode("traits").alias("trait"), "trials").groupBy("trait").sum("trials")
+    commonest = counts.orderBy(F.desc("sum(trials)"), "trait").limit(_MAX_EFFECTS).collect()
+    encoder = CountVectorizerModel.from_vocabulary(
+        [row["trait"] for row in commonest] or [""], inputCol="traits", outputCol="features"
+    )
+    regression = GeneralizedLinearRegression(
+        family="binomial",
+        labelCol="rate",
+        weightCol="trials",
+        # Spark weighs the penalty against the summed variance of the outcomes.
+        regParam=ridge / (hits * (1 - hits / trials)),
+        tol=1e-7,
+        maxIter=100,
+    )
+    encoded = encoder.transform(cells).drop("traits").persist()
+    try:
+        return PipelineModel([encoder, regression.fit(encoded)])
+    finally:
+        encoded.unpersist()
+
+
+def score(model: PipelineModel, rows: DataFrame, features: Sequence[str], name: str) -> DataFrame:
+    """Replace the ``features`` of ``rows`` with the probability ``name``, strictly inside (0, 1)."""
     kept = [column for column in rows.columns if column not in features]
-    return model.transform(_as_text(rows, features)).select(*kept, bounded.alias(name))
+    scored = model.transform(rows.select(*kept, _traits(features)))
+    below_one = F.least("prediction", F.lit(1 - _LEAST_PROBABILITY))
+    return scored.select(*kept, F.greatest(below_one, F.lit(_LEAST_PROBABILITY)).alias(name))
 
 
-def _as_text(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Make every feature categorical, with null as a value of its own."""
-    return rows.withColumns(
-        {name: F.coalesce(F.col(name).cast("string"), F.lit("(none)")) for name in features}
-    )
+def _traits(features: Sequence[str]) -> Column:
+    """The features as texts like ``call_hour=9``; a null leaves just the name."""
+    texts = (F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in features)
+    return F.array(*texts).alias("traits")

@@ -7,6 +7,7 @@ is the n calendar days that end on the as-of date.
 from collections.abc import Sequence
 from datetime import date, timedelta
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,9 +42,22 @@ def analyst_days(facts: DataFrame, directory: DataFrame | None = None) -> DataFr
     return days.select(F.col("email_norm").alias("email"), *day, "connects", "opps").dropna()
 
 
-def in_scoring_period(dates: Sequence[date]) -> Column:
-    """The call falls into the longest period of at least one of the as-of dates."""
-    return F.col("call_date").between(min(dates) - timedelta(max(PERIODS) - 1), max(dates))
+def scoring_span(dates: Sequence[date]) -> tuple[date, date]:
+    """The first and the last day that lie in a period of one of the as-of dates."""
+    return min(dates) - timedelta(max(PERIODS) - 1), max(dates)
+
+
+def merge_alike_days(facts: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Give days that no period tells apart the same date; those outside all periods get none.
+
+    Sums by day then have a few rows per analyst, instead of one for every day worked.
+    """
+    first, last = scoring_span(dates)
+    period_ends = sorted({as_of - timedelta(days) for as_of in dates for days in (0, *PERIODS)})
+    ends = np.array([(end - first).days for end in period_ends], np.int32)
+    next_end = F.lit(ends[np.searchsorted(ends, range((last - first).days + 1))])
+    stand_in = F.date_add(F.lit(first), F.get(next_end, F.datediff("call_date", F.lit(first))))
+    return facts.withColumn("call_date", stand_in)
 
 
 def segment_scores(converted: DataFrame) -> DataFrame:

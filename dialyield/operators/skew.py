@@ -38,13 +38,14 @@ _NUMBERS_PER_BLOCK = 8192
 _PIECE = "_piece"
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether everything ``frame`` reads fits the small-table limit; starts no job.
+def is_small(frame: DataFrame, shares: int = 1) -> bool:
+    """Whether all that ``frame`` reads, or one of its equal ``shares``, is a small table.
 
     This bounds the frame itself as long as its steps don't multiply rows. A source of unknown
-    size counts as large.
+    size counts as large. No job is started.
     """
-    return bytes_read(frame) <= int(frame.sparkSession.conf.get(SMALL_TABLE_BYTES, str(16 * 2**20)))
+    limit = int(frame.sparkSession.conf.get(SMALL_TABLE_BYTES, str(16 * 2**20)))
+    return bytes_read(frame) <= limit * shares
 
 
 def task_count(spark: SparkSession) -> int:
@@ -138,9 +139,12 @@ class HotSplit:
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> HotSplit:
+        """Like ``search``, but a small input is taken to have no hot keys."""
+        return cls(keys, order) if is_small(rows) else cls.search(rows, keys, order)
+
+    @classmethod
+    def search(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> HotSplit:
         """Sample ``rows`` for hot ``keys``, and for cuts in ``order`` that share them out."""
-        if is_small(rows):
-            return cls(keys, order)
         kinds = dict(rows.dtypes)
         place = F.struct(
             *(F.unix_micros(c).alias(c) if kinds[c] == "timestamp" else c for c in order)
@@ -172,12 +176,19 @@ class HotSplit:
             *self.columns
         )
 
-    def spread_distinct(self, rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-        """Like ``spread``, keeping one of the rows that agree in key, ``within`` and order."""
+    def spread_distinct(
+        self, rows: DataFrame, within: Sequence[str] = (), prefer: Sequence[str] = ()
+    ) -> DataFrame:
+        """Like ``spread``, but rows that agree in key, ``within`` and order are kept just once.
+
+        The one kept is the first in the order of the columns ``prefer``.
+        """
         if self.has_pile:
-            return self.spread(rows.dropDuplicates([*self.keys, *within, *self.order]))
-        window = self._window(within)
-        is_new = F.row_number().over(window) == F.rank().over(window)
+            rows = rows.dropDuplicates([*self.keys, *within, *self.order, *prefer])
+        window = Window.partitionBy(*self.columns, *within).orderBy(*self.order, *prefer)
+        is_new = F.row_number().over(window) == 1
+        for name in self.order:
+            is_new |= ~F.col(name).eqNullSafe(F.lag(name).over(window))
         return self.spread(rows).withColumn("_is_new", is_new).where("_is_new").drop("_is_new")
 
     def attach(self, rows: DataFrame, table: DataFrame, where: Column | None = None) -> DataFrame:
@@ -188,8 +199,10 @@ class HotSplit:
         matches = [F.col(ours) == F.col(their) for ours, their in theirs.items()]
         if where is not None:
             matches.append(where)
-        # The rows are already where the join needs them, so a broadcast would save nothing.
-        table = table.withColumnsRenamed(theirs).hint("merge")
+        # The rows are already where the join needs them, so a broadcast would save nothing. A hash
+        # join saves sorting them, but can't spill.
+        method = "shuffle_hash" if is_small(table, task_count(rows.sparkSession)) else "merge"
+        table = table.withColumnsRenamed(theirs).hint(method)
         return rows.join(table, matches, "left").drop(*theirs.values())
 
     def sum_before(
@@ -222,9 +235,6 @@ class HotSplit:
     def _is_hot(self) -> Column:
         return _among(self.keys, self.hot)
 
-    def _window(self, within: Sequence[str]) -> WindowSpec:
-        return Window.partitionBy(*self.columns, *within).orderBy(*self.order)
-
     def _before(
         self,
         rows: DataFrame,
@@ -233,14 +243,12 @@ class HotSplit:
         aggregate: Callable[[Column | str], Column],
         combine: Callable[[Column, Column], Column],
     ) -> DataFrame:
-        earlier = self._window(within).rowsBetween(Window.unboundedPreceding, -1)
+        earlier = _earlier_rows([*self.columns, *within], self.order)
         local = rows.withColumns({name: aggregate(v).over(earlier) for name, v in values.items()})
         if not self.hot:
             return local
         group = [*self.keys, *within]
-        earlier_pieces = (
-            Window.partitionBy(*group).orderBy(_PIECE).rowsBetween(Window.unboundedPreceding, -1)
-        )
+        earlier_pieces = _earlier_rows(group, [_PIECE])
         offsets = (
             rows.where(self._is_hot)
             .groupBy(*group, _PIECE)
@@ -250,6 +258,10 @@ class HotSplit:
         return _carry(local, offsets, [*group, _PIECE], combine)
 
 
+def _earlier_rows(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _bisect(ascending: Column, length: int, value: Column) -> Column:
     """How many items of a sorted array are at most ``value``, by binary search."""
     steps = F.lit([2**power for power in range(length.bit_length(), -1, -1)])
@@ -313,7 +325,7 @@ def exact_median(counts: DataFrame, keys: Sequence[str], value: str, weight: str
     Spark's own median gathers a group's values in one task. Null values are left out.
     """
     counts = counts.where(F.col(value).isNotNull())
-    split = HotSplit.plan(counts, keys, [value])
+    split = HotSplit.search(counts, keys, [value])
     ranked = split.sum_before(split.spread(counts), {"below": F.col(weight)})
     ranked = split.totals(ranked, {"observed": F.sum(weight)})
     below = F.col("below")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dialyield.functions.numeric import or_zero
 from dialyield.operators.allocation import NOT_ALLOCATED
-from dialyield.operators.attempts import distinct_attempts
+from dialyield.operators.attempts import count_attempts
 from dialyield.operators.skew import lookup
 from dialyield.settings import Product
 
@@ -35,8 +35,8 @@ def current_campaigns(
     products = sorted(products, key=lambda product: product.name)
     product = F.col("planning_cluster")
     seated = attempts.where(product.isin([p.name for p in products])).dropna(subset="id_agent")
-    per_account = distinct_attempts(seated, "id_agent", product).groupBy("id_agent", product).count()
-    dials = F.array(*(F.sum(F.when(product == p.name, F.col("count"))) for p in products))
+    per_account = count_attempts(seated, "id_agent", "planning_cluster")
+    dials = F.array(*(F.sum(F.when(product == p.name, F.col("attempts"))) for p in products))
     favourite = F.array_position(dials, F.array_max(dials)).cast("int")
     return (
         per_account.join(directory.dropna(subset="email_norm"), "id_agent")
@@ -74,12 +74,12 @@ def seat_margins(
     each two places, and to close that small matrix under chaining.
     """
     analyst = [*by, "email"]
-    unseated = assignment.select(
-        *analyst, F.lit(NOT_ALLOCATED).alias("campaign"), F.lit(0.0).alias("expected_value")
-    )
+    unseated = F.struct(F.lit(NOT_ALLOCATED).alias("campaign"), F.lit(0.0).alias("expected_value"))
     best_moves = (
-        offers.select(*unseated.columns).union(unseated)
-        .join(assignment, analyst)
+        offers.join(assignment, analyst)
+        .select(
+            *assignment.columns, F.inline(F.array(F.struct("campaign", "expected_value"), unseated))
+        )
         .groupBy(*by, "objective", F.array("allocated_campaign", "campaign").alias("move"))
         .agg(
             F.max(F.col("expected_value") - F.col("opps_expected")).alias("gain"),

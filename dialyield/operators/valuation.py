@@ -6,27 +6,55 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialyield.functions.calls import grade_matches
-from dialyield.functions.numeric import flag, or_zero, parse_number
+from dialyield.functions.numeric import flag, is_finite, or_zero, parse_number
 from dialyield.operators.skew import lookup
 from dialyield.operators.tiers import HISTORIC_QUADRANT, RECENT_QUADRANT
 from dialyield.settings import Product, Staffing
+from dialyield.validation import require_columns
 
 
-def typed_rate(product: Product, period: int) -> Column:
-    """A percentage of the rate sheet; null where the cell holds no usable number."""
-    return parse_number(f"{product.rate_column}_{period}d")
+def _rate_columns(products: Sequence[Product]) -> list[str]:
+    return [f"{product.rate_column}_{days}d" for product in products for days in (90, 30)]
 
 
-def blended_rate(
-    product: Product, staffing: Staffing, weights: tuple[Column, Column] | None = None
-) -> Column:
-    """Opportunities per connect, weighing the 90-day and the 30-day rate.
+def clean_rates(sheet: DataFrame, products: Sequence[Product]) -> DataFrame:
+    """Turn the percentages of a rate sheet into numbers; null where a cell holds no usable one."""
+    kinds = dict(sheet.dtypes)
+    names = _rate_columns(products)
+    require_columns(sheet, names, "The rate sheet")
+    return sheet.withColumns({
+        name: F.when(is_finite(name), F.col(name)) if kinds[name] == "double" else parse_number(name)
+        for name in names
+    })
+
+
+def rate_audit(sheet: DataFrame, products: Sequence[Product]) -> DataFrame:
+    """Per rate column and verdict on its cells: how many there are, and the smallest as an example."""
+    cells = sheet.unpivot([], _rate_columns(products), "rate_column", "typed")
+    number = parse_number("typed")
+    verdict = (
+        F.when(number.between(0, 100), "usable")
+        .when(number.isNotNull(), "out_of_range")
+        .when(F.col("typed").rlike(r"\S"), "unreadable")
+        .otherwise("blank")
+    )
+    return cells.groupBy("rate_column", verdict.alias("verdict")).agg(
+        F.count("*").alias("cells"), F.min("typed").alias("example")
+    )
+
+
+def blend_rates(
+    sheet: DataFrame, staffing: Staffing, weights: tuple[Column, Column] | None = None
+) -> DataFrame:
+    """Add each product's ``rate_column``: opportunities per connect, weighing both periods.
 
     An unusable rate counts as 0 and the weights are not rescaled, so a gap costs the analyst.
     """
-    weight_90d, weight_30d = weights or (staffing.weight_90d, staffing.weight_30d)
-    long_run, recent = or_zero(typed_rate(product, 90)), or_zero(typed_rate(product, 30))
-    return (weight_90d * long_run + weight_30d * recent) / 100
+    long_run, recent = weights or (staffing.weight_90d, staffing.weight_30d)
+    return clean_rates(sheet, staffing.products).withColumns({
+        stem: (long_run * or_zero(f"{stem}_90d") + recent * or_zero(f"{stem}_30d")) / 100
+        for stem in (product.rate_column for product in staffing.products)
+    })
 
 
 def uplift_eligible(staffing: Staffing) -> Column:
@@ -60,12 +88,10 @@ def expected_values(
         for product in staffing.products
         for campaign in filter(None, (product.specialist_campaign, product.campaign))
     ]
-    rated = analysts.select(
-        *by,
-        "email",
-        uplift_eligible(staffing).alias("is_eligible_sse"),
-        *(blended_rate(p, staffing, weights).alias(p.rate_column) for p in staffing.products),
-    ).select(*by, "email", "is_eligible_sse", F.inline(F.array(*queues)))
+    rated = blend_rates(analysts, staffing, weights).select(
+        *by, "email", uplift_eligible(staffing).alias("is_eligible_sse"), F.array(*queues).alias("queues")
+    )
+    rated = rated.select(*by, "email", "is_eligible_sse", F.inline("queues"))
     earns_uplift = flag(F.col("is_specialist") & F.col("is_eligible_sse"))
     rate = F.col("blended_rate") + earns_uplift * (staffing.uplift if uplift is None else uplift)
     value = (rate * F.col("con_hc") * staffing.penalty).alias("expected_value")
@@ -83,16 +109,15 @@ def missing_rate_estimates(sheet: DataFrame, products: Sequence[Product]) -> Dat
     """
 
     def observation(product: Product) -> Column:
-        others = [F.col(other.rate_column) for other in products if other != product]
+        others = [F.col(f"{other.rate_column}_90d") for other in products if other != product]
         known = sum((flag(rate.isNotNull()) for rate in others), F.lit(0))
         return F.struct(
             F.lit(product.name).alias("macro_product"),
-            F.col(product.rate_column).alias("rate"),
+            F.col(f"{product.rate_column}_90d").alias("rate"),
             F.try_divide(sum(map(or_zero, others), F.lit(0)), known).alias("elsewhere"),
         )
 
-    parsed = sheet.select("email", *(typed_rate(p, 90).alias(p.rate_column) for p in products))
-    rates = parsed.select("email", F.inline(F.array(*map(observation, products))))
+    rates = clean_rates(sheet, products).select("email", F.inline(F.array(*map(observation, products))))
     paired = F.when(F.col("rate").isNotNull(), F.col("elsewhere"))
     lines = rates.groupBy("macro_product").agg(
         F.when(F.min(paired) < F.max(paired), F.regr_slope("rate", "elsewhere")).alias("slope"),

@@ -1,10 +1,13 @@
 """The starting points that most jobs share."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 
 from dialyield.operators import dimensions
 from dialyield.operators.attempts import prepare_attempts
 from dialyield.operators.facts import FactBuilder
+from dialyield.operators.skew import lookup
 from dialyield.settings import Scope
 from dialyield.sources.inputs import Inputs
 
@@ -22,10 +25,13 @@ class CallLog(Inputs):
         """The sales-funnel events."""
         return self["obt_supply"]
 
+    @cached_property
+    def _prepared(self) -> DataFrame:
+        return prepare_attempts(self["attempts_raw_data"], self["campaign_map"], self.scope)
+
     def attempts(self, where: Column | None = None) -> DataFrame:
         """Prepared attempts, repeated deliveries included."""
-        attempts = prepare_attempts(self["attempts_raw_data"], self["campaign_map"], self.scope)
-        return attempts if where is None else attempts.where(where)
+        return self._prepared if where is None else self._prepared.where(where)
 
     def facts(self, where: Column | None = None) -> FactBuilder:
         """A builder of facts in the delivered reading. ``where`` applies before any numbering."""
@@ -39,7 +45,17 @@ class CallLog(Inputs):
         """The directory of dialer accounts."""
         return dimensions.agent_directory(self["dialer_users"], self.scope)
 
-    def opportunities(self) -> DataFrame:
+    def dialled_context(self) -> DataFrame:
+        """The funnel context of the leads that were dialled."""
+        context = dimensions.lead_context(self.funnel, self.scope)
+        return context.join(dimensions.dialled_leads(self.attempts()), "id_lead", "left_semi")
+
+    def dialled_opportunities(self) -> DataFrame:
         """The first opportunities of the leads that were dialled."""
-        opportunities = dimensions.first_opportunities(self.funnel, self.scope)
-        return dimensions.only_dialled(opportunities, self.attempts())
+        return lookup(
+            dimensions.first_opportunities(self.funnel, self.scope),
+            dimensions.dialled_leads(self.attempts()),
+            ["id_lead"],
+            "left_semi",
+            like=dimensions.opportunity_events(self.funnel, self.scope),
+        )

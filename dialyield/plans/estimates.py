@@ -5,9 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from dialyield.functions.calls import is_automatic
-from dialyield.operators import dimensions, sketches
-from dialyield.operators.attempts import ATTEMPT_ID
-from dialyield.operators.skew import lookup
+from dialyield.operators import sketches
 from dialyield.plans.call_log import CallLog
 from dialyield.settings import DEFAULTS, Settings
 from dialyield.sources.inputs import Source
@@ -17,12 +15,7 @@ from dialyield.sources.outputs import Outputs
 def approx_age_reach(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate the age curve's counts of distinct leads."""
     log = CallLog(spark, source, settings)
-    facts = lookup(
-        log.attempts(is_automatic(log.scope)),
-        dimensions.latest_import(log["mailing"]),
-        ["id_lead", "id_campaign"],
-        spread_by=[ATTEMPT_ID],
-    )
+    facts = log.facts(is_automatic(log.scope)).with_imports(log["mailing"]).rows
     return sketches.age_reach(facts, settings.curves.rollups, log.scope.time_zone)
 
 

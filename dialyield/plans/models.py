@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialyield.functions.calls import is_tracked
-from dialyield.operators import dimensions, effects, propensity
+from dialyield.operators import dimensions, effects, propensity, skill
 from dialyield.operators.attempts import ATTEMPT_ID
 from dialyield.plans.call_log import CallLog
 from dialyield.settings import DEFAULTS, LAST_CALL_DATE, Settings
@@ -41,7 +41,8 @@ def connect_propensity(
     is_past = F.col("call_date") < score_from
     path = Outputs(spark, output).path("connect_model")
     model = _stored_model(path, dials.where(is_past), features, "is_connect", ridge)
-    return propensity.score(model, dials.where(~is_past).drop("call_date"), "connect_probability")
+    later = dials.where(~is_past).drop("call_date")
+    return propensity.score(model, later, features, "connect_probability")
 
 
 def conversion_propensity(
@@ -68,7 +69,8 @@ def conversion_propensity(
     settled = leads.where(F.date_add(first_call, horizon_days) < score_from)
     path = Outputs(spark, output).path("conversion_model")
     model = _stored_model(path, settled, features, "converted", ridge)
-    return propensity.score(model, leads.where(first_call >= score_from), "conversion_probability")
+    newer = leads.where(first_call >= score_from)
+    return propensity.score(model, newer, features, "conversion_probability")
 
 
 def connect_decay_fit(
@@ -91,7 +93,7 @@ def mix_adjusted_skill(
         .with_context(log.funnel)
         .with_agents(log.agents())
     )
-    return effects.mix_adjusted_skill(connects.rows, ridge)
+    return skill.mix_adjusted_skill(connects.rows, ridge)
 
 
 def extra_attempt_effect(

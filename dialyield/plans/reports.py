@@ -76,16 +76,16 @@ def opportunity_last_touch(
 ) -> DataFrame:
     """Credit each opportunity to the last connected call before it, not to every earlier dial."""
     log = CallLog(spark, source, settings)
-    facts = log.unique_facts(F.col("id_lead").isNotNull()).with_opportunities(log.funnel)
+    facts = log.facts(F.col("id_lead").isNotNull()).with_opportunities(log.funnel)
     touches = facts.rows.where(F.col("is_opp") == 1)
-    return conversion_reports.last_touch(log.opportunities(), touches, log.agents())
+    return conversion_reports.last_touch(log.dialled_opportunities(), touches, log.agents())
 
 
 def converter_credit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Show whether analysts convert the leads they reached themselves, or those of others."""
     log = CallLog(spark, source, settings)
     return conversion_reports.converter_credit(
-        log.opportunities(), log.attempts(F.col("is_connect") == 1), log.agents(), log["dim_user"]
+        log.dialled_opportunities(), log.attempts(F.col("is_connect") == 1), log.agents(), log["dim_user"]
     )
 
 

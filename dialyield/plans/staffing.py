@@ -8,13 +8,16 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialyield.functions.calls import is_tracked
+from dialyield.functions.calls import called_between, is_tracked
 from dialyield.operators import capacity, planning, scorecards, staffing, tiers, valuation
 from dialyield.operators.allocation import allocate
+from dialyield.operators.attempts import ATTEMPT_ID
 from dialyield.operators.capacity import SITE_SHIFT
+from dialyield.operators.facts import COPIES
+from dialyield.operators.tiers import HISTORIC_QUADRANT, RECENT_QUADRANT
 from dialyield.plans.call_log import CallLog
 from dialyield.plans.exhaustion import limit_outcomes
-from dialyield.plans.tiering import scoring_facts, sheet_elasticity
+from dialyield.plans.tiering import sheet_elasticity
 from dialyield.settings import DEFAULTS, SCORING_DATE, Settings, Staffing
 from dialyield.sources.inputs import Inputs, Source
 from dialyield.sources.outputs import Outputs
@@ -51,6 +54,21 @@ def analyst_allocation(
     return allocate_default_seats(sheet, settings.staffing)
 
 
+def fitted_quadrant_allocation(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Allocate with quadrants fitted on the score sheet, in place of the supervisors' grades.
+
+    An analyst who isn't on the score sheet has no quadrant, and so earns no uplift.
+    """
+    inputs, grades = Inputs(spark, source, settings), [HISTORIC_QUADRANT, RECENT_QUADRANT]
+    fitted = tiers.analyst_quadrants(inputs["analyst_score_sheet"], settings.clustering)
+    rates = inputs["analyst_rate_sheet"].drop(*grades)
+    analysts = rates.join(fitted.select("email", *grades), "email", "left")
+    seated = allocate_default_seats(analysts, settings.staffing)
+    return analysts.select("email", *grades).join(seated, "email")
+
+
 def allocation_summary(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -74,8 +92,10 @@ def allocation_sensitivity(
         for n, (w, u) in enumerate(itertools.product(map(float, weights_90d), map(float, uplifts)), 1)
     ))
     by = ["scenario", "peso_90d", "uplift"]
+    # Shuffled before they are multiplied, the analysts needn't be shuffled again to be solved.
+    analysts = valuation.clean_rates(sheet, settings.staffing.products).repartition("email")
     offers = valuation.expected_values(
-        sheet.select("*", F.inline(scenarios)),
+        analysts.select("*", F.inline(scenarios)),
         capacity.default_seats(spark, settings.staffing),
         settings.staffing,
         by,
@@ -85,6 +105,12 @@ def allocation_sensitivity(
     return allocate(offers, by)
 
 
+def rate_sheet_audit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count the rate sheet's cells that the allocation reads as zero, or takes although odd."""
+    sheet = Inputs(spark, source, settings)["analyst_rate_sheet"]
+    return valuation.rate_audit(sheet, settings.staffing.products)
+
+
 def missing_rate_estimates(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -98,7 +124,8 @@ def _site_seats(inputs: Inputs) -> DataFrame:
 
 
 def _rostered(inputs: Inputs, by: Sequence[str]) -> DataFrame:
-    return staffing.rostered_analysts(inputs["shift_roster"], inputs["analyst_rate_sheet"], by)
+    sheet = valuation.clean_rates(inputs["analyst_rate_sheet"], inputs.settings.staffing.products)
+    return staffing.rostered_analysts(inputs["shift_roster"], sheet, by)
 
 
 def _shift_offers(inputs: Inputs, seats: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -147,7 +174,7 @@ def seat_marginal_value(
     """Show where one more seat would add most, and where one fewer would cost least."""
     inputs = Inputs(spark, source, settings)
     seats = _site_seats(inputs)
-    offers = materialize(_shift_offers(inputs, seats, SITE_SHIFT), "offers")
+    offers = _shift_offers(inputs, seats, SITE_SHIFT)
     return staffing.seat_margins(offers, allocate(offers, SITE_SHIFT), seats, SITE_SHIFT)
 
 
@@ -160,7 +187,7 @@ def reallocation_gain(
 ) -> DataFrame:
     """Compare the seating seen in the recent log with the best one of the same people and seats."""
     log, terms = CallLog(spark, source, settings), settings.staffing
-    recent = log.attempts(F.col("call_date").between(as_of - timedelta(days - 1), as_of))
+    recent = log.attempts(called_between(as_of - timedelta(days - 1), as_of, log.scope))
     current = staffing.current_campaigns(recent, log.agents(), terms.products)
     analysts = materialize(log["analyst_rate_sheet"].join(current, "email"), "seated-analysts")
     heads = analysts.groupBy(F.col("current_campaign").alias("campaign")).agg(
@@ -182,10 +209,12 @@ def staffing_from_call_log(
     as_of: date = SCORING_DATE,
 ) -> DataFrame:
     """Go from the raw logs to a staffing plan with no hand-kept sheet: score, cluster, allocate."""
-    outputs = Outputs(spark, output)
-    facts = outputs.replace("scoring_facts", scoring_facts(CallLog(spark, source, settings)))
-    days = scorecards.analyst_days(facts.where(scorecards.in_scoring_period([as_of])))
-    days = materialize(days, "analyst-days")
+    log, outputs = CallLog(spark, source, settings), Outputs(spark, output)
+    facts = log.facts().with_opportunities(log.funnel).with_agents(log.agents()).rows.select(
+        ATTEMPT_ID, "email_norm", "planning_cluster", "call_date", "is_connect", "is_opp", COPIES
+    )
+    stored = scorecards.merge_alike_days(outputs.replace("scoring_facts", facts), [as_of])
+    days = materialize(scorecards.analyst_days(stored), "analyst-days")
     scores = scorecards.analyst_scorecards(days, [as_of]).select(
         "email", "score_ponderado_90d", "score_ponderado_30d", "vol_conectadas_30d"
     )

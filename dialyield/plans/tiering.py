@@ -1,11 +1,12 @@
 """Stage 3: score and group segments and analysts, and measure where skill changes results."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialyield.functions.calls import is_automatic
+from dialyield.functions.calls import called_between, is_automatic
 from dialyield.functions.local_time import weekly_dates
 from dialyield.operators import dimensions, elasticity, scorecards, tiers, valuation
 from dialyield.operators.attempts import ATTEMPT_ID
@@ -18,8 +19,8 @@ from dialyield.sources.inputs import Inputs, Source
 from dialyield.sources.scratch import materialize
 
 
-def analyst_days(log: CallLog, where: Column) -> DataFrame:
-    """Conversions per analyst, product and day, for the attempts that meet ``where``.
+def _agent_facts(log: CallLog, where: Column) -> DataFrame:
+    """Weighted facts for the analysts' rates, of the attempts that meet ``where``.
 
     Only connects are shuffled and joined to the funnel. The other dials just show who worked.
     """
@@ -27,8 +28,12 @@ def analyst_days(log: CallLog, where: Column) -> DataFrame:
     columns = ("id_agent", "planning_cluster", "call_date", "is_connect", "is_opp", COPIES)
     connects = log.facts(where & connected).with_opportunities(log.funnel).rows
     others = log.attempts(where & ~connected).withColumns({"is_opp": F.lit(0), COPIES: F.lit(1)})
-    facts = connects.select(*columns).union(others.select(*columns))
-    return scorecards.analyst_days(facts, log.agents())
+    return connects.select(*columns).union(others.select(*columns))
+
+
+def _scored_days(log: CallLog, dates: Sequence[date]) -> DataFrame:
+    facts = _agent_facts(log, called_between(*scorecards.scoring_span(dates), log.scope))
+    return scorecards.analyst_days(scorecards.merge_alike_days(facts, dates), log.agents())
 
 
 def segment_tiers(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -58,32 +63,31 @@ def analyst_skill_profiles(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Cluster analysts on their rates in all products at once, to tell specialists apart."""
-    staffing = settings.staffing
-    rates = {
-        f"rate_{product.name.rpartition('_')[2].lower()}": valuation.blended_rate(product, staffing)
-        for product in sorted(staffing.products, key=lambda product: product.name)
+    names = {
+        product.rate_column: f"rate_{product.name.rpartition('_')[2].lower()}"
+        for product in settings.staffing.products
     }
+    rates = sorted(names.values())
     sheet = Inputs(spark, source, settings)["analyst_rate_sheet"]
-    analysts = materialize(sheet.withColumns(rates).select("email", *rates), "blended-rates")
-    return analysts.withColumn("profile", cluster_points(analysts, list(rates), settings.clustering))
+    blended = valuation.blend_rates(sheet, settings.staffing).withColumnsRenamed(names)
+    analysts = materialize(blended.select("email", *rates), "blended-rates")
+    return analysts.withColumn("profile", cluster_points(analysts, rates, settings.clustering))
 
 
 def segment_scores(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Score each funnel segment from the call log by its conversion, damped for low volume."""
     log = CallLog(spark, source, settings)
     connects = log.facts(F.col("is_connect") == 1).with_opportunities(log.funnel).rows
+    per_lead = scorecards.conversions(connects, "id_lead")
     # Leads that never connected add nothing, but their segment still gets a row.
-    leads = dimensions.only_dialled(dimensions.lead_context(log.funnel, log.scope), log.attempts())
-    return scorecards.segment_scores(
-        leads.join(scorecards.conversions(connects, "id_lead"), "id_lead", "left")
-    )
+    return scorecards.segment_scores(log.dialled_context().join(per_lead, "id_lead", "left"))
 
 
 def analyst_scorecard(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, as_of: date = SCORING_DATE
 ) -> DataFrame:
     """Score each analyst from the call log over the last 90 and 30 days."""
-    days = analyst_days(CallLog(spark, source, settings), scorecards.in_scoring_period([as_of]))
+    days = _scored_days(CallLog(spark, source, settings), [as_of])
     return scorecards.analyst_scorecards(days, [as_of]).drop("as_of")
 
 
@@ -91,7 +95,7 @@ def analyst_product_rates(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, as_of: date = SCORING_DATE
 ) -> DataFrame:
     """Measure each analyst's 90-day and 30-day conversion in the products that have seats."""
-    days = analyst_days(CallLog(spark, source, settings), scorecards.in_scoring_period([as_of]))
+    days = _scored_days(CallLog(spark, source, settings), [as_of])
     return scorecards.product_rates(days, as_of, settings.staffing.products)
 
 
@@ -99,7 +103,8 @@ def analyst_rolling_rates(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Trace each analyst's trailing conversion per product, blended as the allocation does."""
-    days = analyst_days(CallLog(spark, source, settings), is_automatic(settings.scope))
+    log = CallLog(spark, source, settings)
+    days = scorecards.analyst_days(_agent_facts(log, is_automatic(log.scope)), log.agents())
     return scorecards.rolling_rates(days, settings.staffing)
 
 
@@ -112,32 +117,24 @@ def quadrant_history(
 ) -> DataFrame:
     """Refit the analyst quadrants for every week, and show who moved up or down."""
     dates = weekly_dates(first, last)
-    days = analyst_days(CallLog(spark, source, settings), scorecards.in_scoring_period(dates))
+    days = _scored_days(CallLog(spark, source, settings), dates)
     return tiers.weekly_quadrants(scorecards.analyst_scorecards(days, dates), settings.clustering)
 
 
-def scoring_facts(log: CallLog) -> DataFrame:
-    """The columns of the fact table that scores and labels are made from."""
-    facts = (
-        log.facts()
-        .with_opportunities(log.funnel)
-        .numbered()
-        .with_context(log.funnel)
-        .with_agents(log.agents())
-    )
-    return facts.build().select(
-        ATTEMPT_ID, F.col("n_tentativa").cast("int"), "id_lead", FUNNEL_SEGMENT, "email_norm",
-        "is_connect", "is_opp", "planning_cluster", "call_date",
-    )
-
-
 def labelled_attempts(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, as_of: date = SCORING_DATE
 ) -> DataFrame:
     """Learn tiers and quadrants from the call log and attach them to every attempt."""
-    facts = materialize(scoring_facts(CallLog(spark, source, settings)), "facts")
+    log = CallLog(spark, source, settings)
+    builder = log.facts().with_opportunities(log.funnel).numbered().with_context(log.funnel)
+    facts = builder.with_agents(log.agents()).build().select(
+        ATTEMPT_ID, F.col("n_tentativa").cast("int"), "id_lead", FUNNEL_SEGMENT, "email_norm",
+        "is_connect", "is_opp", "planning_cluster", "call_date",
+    )
+    facts = materialize(facts, "facts")
     segments = scorecards.segment_scores(scorecards.conversions(facts, FUNNEL_SEGMENT))
-    analysts = scorecards.analyst_scorecards(scorecards.analyst_days(facts), [as_of])
+    days = scorecards.analyst_days(scorecards.merge_alike_days(facts, [as_of]))
+    analysts = scorecards.analyst_scorecards(days, [as_of])
     attempts = facts.drop("planning_cluster", "call_date")
     labelled = tiers.label_attempts(
         attempts,
@@ -168,6 +165,13 @@ def elasticity_matrix(
     return sheet_elasticity(CallLog(spark, source, settings))
 
 
+def learnt_elasticity_matrix(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, as_of: date = SCORING_DATE
+) -> DataFrame:
+    """Show the elasticity matrix with tiers and quadrants learnt from the log, not from sheets."""
+    return elasticity.elasticity_matrix(labelled_attempts(spark, source, settings, as_of))
+
+
 def elasticity_gap(
     spark: SparkSession,
     source: Source,

@@ -33,6 +33,12 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def modified(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in milliseconds since the epoch."""
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).getModificationTime()
+
+
 def bytes_read(frame: DataFrame) -> int:
     """The size of all tables that ``frame`` reads, huge if one is unknown. Starts no job."""
     tables = frame._jdf.queryExecution().analyzed().collectLeaves()

@@ -7,6 +7,7 @@ import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from os import PathLike
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,10 +44,14 @@ class Inputs:
             self[table]
 
     def fingerprint(self, table: str) -> str:
-        """A digest of the table's file names and total size; new each time if it has no files."""
+        """A digest that changes with the table's files; new on every call if it has none."""
         rows = self[table]
-        names = sorted(rows.inputFiles()) or [uuid.uuid4().hex]
-        return hashlib.sha256(repr((names, files.bytes_read(rows))).encode()).hexdigest()
+        names = sorted(rows.inputFiles())
+        if not names:
+            return uuid.uuid4().hex
+        # Spark names its files anew on every write, but a sheet is one file that is saved in place.
+        state = (names, files.bytes_read(rows), files.modified(self.spark, unquote(names[0])))
+        return hashlib.sha256(repr(state).encode()).hexdigest()
 
     def stream(self, table: str) -> DataFrame:
         """The table as a stream: what is there now, then whatever is added to it."""

@@ -41,9 +41,11 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Store ``rows``, one per key, as ``version``."""
         self._write(rows, (_CHANGES, version))
-        base, *changes = self._parts(version + 1)
-        if len(changes) >= self.compact_after and self._size(changes) >= self._size([base]):
-            self._write(self.read(version + 1), (_SNAPSHOTS, version))
+        # This version may still be written again, so only the earlier ones are folded.
+        settled = self._parts(before=version)
+        base, changes = settled[:1], settled[1:]
+        if len(changes) >= self.compact_after and self._size(changes) >= self._size(base):
+            self._write(self.read(before=version), (_SNAPSHOTS, settled[-1][1]))
 
     def changes(self, version: int) -> DataFrame:
         """The rows that ``version`` added or replaced."""

@@ -110,6 +110,17 @@ def test_the_price_search_is_optimal(spark, band_sample):
         assert_optimal(solved[site,], values, seats)
 
 
+def test_the_shortlist_for_few_seats_is_optimal(spark, as_if_large):
+    problems = {
+        1: (workforce(3000, 1), seats_of(16, 9, 11, 7)),
+        2: (workforce(900, 2), seats_of(0, 0, 0, 0)),
+        None: (workforce(5, 3), seats_of(2, 0, 9, 1)),
+    }
+    solved = grouped(records(allocate(offers_of(spark, problems), ["site"], task_limit=500)), "site")
+    for site, (values, seats) in problems.items():
+        assert_optimal(solved[site,], values, seats)
+
+
 @pytest.mark.parametrize("task_limit", [100, 10_000])
 def test_row_order_does_not_change_the_choice_among_ties(spark, as_if_large, task_limit):
     offers = offers_of(spark, {1: (workforce(600, 8), seats_of(100, 150, 120, 90))})

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dialyield.operators import effects, propensity
+from dialyield.operators import effects, propensity, skill
 from dialyield.plans import models
 from dialyield.sources.inputs import Inputs, literal_table
 from dialyield.sources.schemas import SCHEMAS
@@ -64,7 +64,8 @@ def test_conversion_propensity_beats_the_base_rate(spark, sample_tables, tmp_pat
 def test_any_examples_give_probabilities_for_any_values(spark, examples):
     model = propensity.fit(literal_table(spark, examples, "kind string, won int"), ["kind"], "won", 1.0)
     rows = literal_table(spark, [("a",), ("unseen",), (None,)], "kind string")
-    assert [0 < p < 1 for (p,) in tuples(propensity.score(model, rows, "p"), "p")] == [True] * 3
+    scored = propensity.score(model, rows, ["kind"], "chance")
+    assert [0 < chance < 1 for (chance,) in tuples(scored)] == [True] * 3
 
 
 def test_connect_decay_fit_zeroes_the_gradient(spark, tables):
@@ -128,7 +129,8 @@ def test_many_segments_are_solved_by_iteration(spark, size):
     rng = random.Random(5)
     connects = [(f"a{rng.randrange(70)}", f"s{rng.randrange(300)}", rng.randrange(2)) for _ in range(size)]
     rows = literal_table(spark, connects, "email_norm string, planning_cluster_obt string, is_opp int")
-    fitted = dict(tuples(effects.mix_adjusted_skill(rows, 10), "email", "adjusted_c2o_pct"))
+    result = skill.mix_adjusted_skill(rows, ridge=10, direct_limit=100)
+    fitted = dict(tuples(result, "email", "adjusted_c2o_pct"))
     assert fitted == pytest.approx(ridge_solution(connects) if size else {}, rel=1e-8)
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from dialyield.operators import capacity
 from dialyield.operators.allocation import NOT_ALLOCATED
-from dialyield.plans import staffing
+from dialyield.plans import staffing, tiering
 from dialyield.settings import DEFAULTS, Settings
 from tests.brute_force import assert_optimal, assert_sound_groups, best_total, grouped
 from tests.support import records, sql_result, tuples, write_tables
@@ -101,6 +101,18 @@ def test_analyst_allocation_and_its_summary(spark, tables):
     assert sum(summary[campaign]["opps_expected"] for campaign in SEATS) == pytest.approx(total)
 
 
+def test_fitted_quadrants_replace_the_grades(spark, tables):
+    rows = records(staffing.fitted_quadrant_allocation(spark, tables))
+    grades = ["quadrante_historico_90d", "quadrante_recente_30d"]
+    fitted = {row["email"]: row for row in records(tiering.analyst_quadrants(spark, tables))}
+    regraded = {
+        row["email"]: {**row, **{name: fitted.get(row["email"], {}).get(name) for name in grades}}
+        for row in sheet(tables)
+    }
+    assert all(row[name] == regraded[row["email"]][name] for row in rows for name in grades)
+    assert_optimal(rows, value_table(regraded.values()), SEATS)
+
+
 def test_allocation_sensitivity(spark, tables):
     solved = grouped(
         records(staffing.allocation_sensitivity(spark, tables)), "scenario", "peso_90d", "uplift"

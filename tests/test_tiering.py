@@ -62,6 +62,7 @@ def hard_scores():
         "two values": [9, 9, 1, 1],
         "nearly equal": [1.0, 1.0 + 2**-52, 1.0 + 2**-51, 7.0, 7.0],
         "one far outlier": [*bulk, 1e15],
+        "an absurd outlier": [*bulk, 1e150],
         "outliers on both sides": [-1e9, *bulk, 1e12],
         "far from zero": [score + 1e9 for score in bulk],
         "heavy tail": [rng.paretovariate(0.7) for _ in range(3000)],
@@ -219,6 +220,17 @@ def test_elasticity_matrix(spark, tables):
     assert set(tuples(matrix, *tier)) <= set(tuples(tiering.segment_tiers(spark, tables), *tier))
 
 
+def test_the_learnt_matrix_covers_the_attempts_of_all_scored_analysts(spark, awkward_tables):
+    matrix = tiering.learnt_elasticity_matrix(spark, awkward_tables)
+    assert len(tuples(matrix.select("quartil_analista").distinct())) == 4
+    expected = sql_result(awkward_tables, """
+        SELECT planning_cluster_obt, sum(is_connect)::BIGINT AS connects, sum(is_opp)::BIGINT AS opps
+        FROM {attempt_facts} SEMI JOIN {analyst_scorecard} ON email = email_norm
+        WHERE planning_cluster_obt NOTNULL GROUP BY 1""")
+    totals = matrix.groupBy("planning_cluster_obt").sum("vol_conectadas", "vol_opps")
+    assert_same_rows(totals.toDF(*expected.column_names), expected)
+
+
 def test_matrix_cells_go_half_to_even_and_may_exceed_a_hundred(spark):
     rows = [
         *(("tie", "t", "Q1", None, lead, 1, int(lead == 0)) for lead in range(32)),
