@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from dialyield.jobs import JOBS
-from dialyield.settings import DEFAULTS, Settings
+from dialyield.settings import Settings
 from dialyield.sources.outputs import Outputs
 from dialyield.sources.scratch import scratch_scope
 
@@ -83,7 +83,7 @@ def _keywords(job: Callable[..., DataFrame], options: argparse.Namespace) -> dic
         raise ValueError(f"{options.job} needs --output to store its tables")
     if stores_tables:
         keywords["output"] = options.output
-    keywords["settings"] = DEFAULTS
     if options.settings:
-        keywords["settings"] = Settings.from_dict(tomllib.loads(options.settings.read_text("utf-8")))
+        overrides = tomllib.loads(options.settings.read_text("utf-8"))
+        keywords["settings"] = Settings.from_dict(overrides)
     return keywords

@@ -23,8 +23,8 @@ def handle_seconds() -> Column:
 
 def called_between(first: date, last: date, scope: Scope) -> Column:
     """The dial started on one of these local days, in a form that lets the scan skip files."""
-    started, zone = F.col("ts_started"), scope.time_zone
-    return (started >= local_instant(first, zone)) & (started < local_instant(last + timedelta(1), zone))
+    start, end = (local_instant(day, scope.time_zone) for day in (first, last + timedelta(1)))
+    return (F.col("ts_started") >= start) & (F.col("ts_started") < end)
 
 
 def is_automatic(scope: Scope) -> Column:

@@ -4,11 +4,12 @@ Nobody takes more than one seat, no campaign exceeds its seats, and as many anal
 possible, even at a loss. This is a transportation problem with many analysts and few campaigns.
 
 A problem of bounded size is solved in one task, and so is the shortlist of one with few seats.
-Any other is solved through seat prices: at the right prices, letting every analyst pick the
-campaign with the best value net of price fills all seats exactly. Each pass lets everyone pick, and corrects the prices on a sample that is complete
-among the analysts closest to switching and thins out away from them. The passes end when the
-correction moves only analysts that were all in the sample, which proves the result optimal. Their
-number grows with the logarithm of the workforce.
+
+Any other is solved through seat prices. At the right prices, letting every analyst pick the
+campaign with the best value net of price fills all seats exactly. Each pass lets everyone pick, and
+corrects the prices on a sample that is complete among the analysts closest to switching and thins
+out away from them. The passes end when the correction can't reach anyone outside the sample, which
+proves the result optimal. Their number grows with the logarithm of the workforce.
 """
 
 from collections.abc import Sequence
@@ -183,8 +184,9 @@ def _solve_by_prices(bids: DataFrame, by: Sequence[str], band_sample: int) -> Da
 
     solved = reduce(DataFrame.union, solved)
     moves = solved.select("problem", F.inline("moves"))
-    picks = _picks(bids, solved.select(*searching.columns)).join(moves, ["problem", "email"], "left")
-    seated = materialize(_outcome(picks, by, F.coalesce("moved_to", "home")), "seated")
+    picks = _picks(bids, solved.select(*searching.columns))
+    moved = picks.join(moves, ["problem", "email"], "left")
+    seated = materialize(_outcome(moved, by, F.coalesce("moved_to", "home")), "seated")
     objectives = seated.groupBy("problem").agg(F.sum("opps_expected").alias("objective"))
     return lookup(seated, materialize(objectives, "objectives"), ["problem"])
 
@@ -205,7 +207,11 @@ def _picks(bids: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def _correct_prices(picks: DataFrame, band_sample: int) -> DataFrame:
-    """One pass: band the analysts by how close they are to each other place, sample, and correct."""
+    """One pass: sample the analysts and correct the prices on that sample.
+
+    A band holds the analysts of one place whose margin over another lies within a factor of two.
+    Every band is sampled down to about ``band_sample`` analysts, and keeps at least one.
+    """
     margin = F.get("net", "home") - F.col("there")
     margins = picks.select("*", F.posexplode("net").alias("other", "there")).withColumns({
         "margin": margin,
@@ -240,13 +246,7 @@ def _correct_on_sample(sample: pd.DataFrame) -> pd.DataFrame:
     # An analyst drawn for several bands had the chance of the most generous one.
     analysts = sample.sort_values(["email", "stands_for"]).drop_duplicates("email")
     homes = analysts["home"].to_numpy()
-    heads = np.ones(len(analysts), int)
-    crowds = sample[sample["home"] == sample["other"]].groupby("home")["band_size"].first()
-    for home, crowd in crowds.items():
-        unsampled = crowd - (homes == home).sum()
-        shares = np.cumsum(analysts["stands_for"].to_numpy()[homes == home] - 1 + 1e-9)
-        heads[homes == home] += np.diff(np.rint(shares / shares[-1] * unsampled), prepend=0).astype(int)
-
+    heads = _heads(analysts, sample[sample["home"] == sample["other"]])
     seated, rises = _fill_seats(
         np.stack(analysts["nudged"]), heads.tolist(), first["seats"].tolist(), first["prices"]
     )
@@ -262,3 +262,15 @@ def _correct_on_sample(sample: pd.DataFrame) -> pd.DataFrame:
         "is_optimal": is_optimal,
         "moves": [{"email": emails[row], "moved_to": to} for row, to in moved if is_optimal],
     }])
+
+
+def _heads(analysts: pd.DataFrame, home_bands: pd.DataFrame) -> np.ndarray:
+    """How many people each sampled analyst stands for: whole numbers that add up in every place."""
+    heads = np.ones(len(analysts), int)
+    for home, crowd in home_bands.groupby("home")["band_size"].first().items():
+        here = (analysts["home"] == home).to_numpy()
+        # The small addition shares out the unsampled even if everyone here was sure to be drawn.
+        shares = np.cumsum(analysts["stands_for"].to_numpy()[here] - 1 + 1e-9)
+        unsampled = np.rint(shares / shares[-1] * (crowd - here.sum())).astype(int)
+        heads[here] += np.diff(unsampled, prepend=0)
+    return heads

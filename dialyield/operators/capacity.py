@@ -52,8 +52,8 @@ def seat_plan(plan: DataFrame, products: Sequence[Product]) -> DataFrame:
     def queues(product: Product) -> Column:
         shares = {product.campaign: seats}
         if product.specialist_campaign:
-            specialists = F.rint(seats * or_zero("pct_volume_sse")).cast("int")
-            shares = {product.specialist_campaign: specialists, product.campaign: seats - specialists}
+            special = F.rint(seats * or_zero("pct_volume_sse")).cast("int")
+            shares = {product.specialist_campaign: special, product.campaign: seats - special}
         rows = (F.struct(F.lit(c).alias("campaign"), n.alias("seats")) for c, n in shares.items())
         return F.when(F.col("macro_product") == product.name, F.array(*rows))
 

@@ -1,6 +1,6 @@
 """Reports that follow leads from the call log into the sales funnel.
 
-Each first reduces the log to one row per lead, or per lead and day, so that no lead is hot.
+Each first reduces the log to a few rows per lead, so that no lead is hot in what follows.
 """
 
 from datetime import date
@@ -74,7 +74,8 @@ def converter_credit(
     emails = warehouse_users.select(
         F.col("sk_user").alias("sk_user_conversion"), F.lower("email").alias("email_norm")
     )
-    conversions = lookup(materialize(opportunities, "opportunities"), emails, ["sk_user_conversion"])
+    opportunities = materialize(opportunities, "opportunities")
+    conversions = lookup(opportunities, emails, ["sk_user_conversion"])
     calls = connects.groupBy("id_lead", "id_agent").agg(F.min("call_date").alias("call_date"))
     named_calls = lookup(calls, directory, ["id_agent"], like=connects)
     # One aggregate over both sides matches conversions and calls by lead and email, without a join.
@@ -91,7 +92,7 @@ def converter_credit(
         .when(F.col("any_call") <= converted, "other")
         .otherwise("no")
     )
-    credit = lookup(own, any_calls, ["id_lead"], like=conversions).groupBy("email_norm").agg(
+    credit = lookup(own, any_calls, ["id_lead"], like=opportunities).groupBy("email_norm").agg(
         F.count("*").alias("converted_leads"),
         *(F.count_if(reached_by == who).alias(f"{who}_connect") for who in ("own", "other", "no")),
     )

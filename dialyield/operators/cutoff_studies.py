@@ -137,7 +137,8 @@ def _history_cohorts(facts: DataFrame) -> DataFrame:
     position = F.col(DEPTH) - 1
     bit = (position % _PATTERN_BITS).cast("int")
     outcome = F.call_function("shiftleft", F.col("is_connect").cast("long"), bit)
-    blocks = facts.groupBy(SEGMENT, "id_lead", F.floor(position / _PATTERN_BITS).alias("block")).agg(
+    block = F.floor(position / _PATTERN_BITS).alias("block")
+    blocks = facts.groupBy(SEGMENT, "id_lead", block).agg(
         F.bit_or(outcome).alias("outcomes"), F.max(bit).alias("last_bit")
     )
     is_short = (F.col("block") == 0) & (F.col("last_bit") < _PATTERN_BITS - 1)

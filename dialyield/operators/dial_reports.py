@@ -17,7 +17,7 @@ _GRAIN_KEYS = ("macro_product", "id_campaign", "call_date")
 
 
 def kpi_rollup(attempts: DataFrame) -> DataFrame:
-    """Dials, distinct leads and agents, outcomes and handle time, from day level up to the total."""
+    """Dials, distinct leads and agents, outcomes and handle time, from days up to the total."""
     dials = distinct_attempts(attempts, *_GRAIN_KEYS, "is_alo", "is_connect", "handle_seconds")
     daily = dials.groupBy(*_GRAIN_KEYS).agg(
         F.count("*").alias("attempts"),
@@ -84,7 +84,7 @@ def route_pickups(attempts: DataFrame) -> DataFrame:
 
 
 def redial_gaps(facts: DataFrame, bands_minutes: Sequence[int]) -> DataFrame:
-    """Connect rate of redials by the wait since the failed attempt; ``facts`` carry ``previous``."""
+    """Connect rate by the wait since a failed attempt; ``facts`` carry ``previous``."""
     gap = micros_between("previous.ts_started", "ts_started")
     band = F.coalesce(
         *(F.when(gap >= m * 60 * MICROS, m) for m in sorted(bands_minutes, reverse=True))

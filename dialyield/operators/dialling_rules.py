@@ -1,5 +1,7 @@
 """Turning the curves into decisions: whom to call, when to stop, and what a limit would cost."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,9 +38,9 @@ def lead_histories(marks: DataFrame, latest: str) -> DataFrame:
     )
 
 
-def lead_statuses(histories: DataFrame, rules: DataFrame, as_of: Column, zone: str) -> DataFrame:
+def lead_statuses(histories: DataFrame, rules: DataFrame, as_of: date, zone: str) -> DataFrame:
     """Whether each lead is connected, or its next call should be made, eased off or dropped."""
-    age = F.datediff(as_of, local_date("ts_imported", zone))
+    age = F.datediff(F.lit(as_of), local_date("ts_imported", zone))
 
     def past(depth_cutoff: str, age_cutoff: str) -> Column:
         return (F.col("depth") + 1 >= F.col(depth_cutoff)) | (age >= F.col(age_cutoff))

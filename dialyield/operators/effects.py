@@ -20,7 +20,7 @@ _MAX_NEWTON_STEPS = 200
 
 
 def connect_decay(facts: DataFrame) -> DataFrame:
-    """Per product and channel, a ridge-logistic fit of connecting on the log of the attempt number."""
+    """Per product and channel, a ridge-logistic fit of connecting on the log of the depth."""
     log_depth = F.log(DEPTH)
     cells = facts.groupBy(SEGMENT, CHANNEL, F.floor(log_depth * _CELLS_PER_LOG_UNIT)).agg(
         F.avg(log_depth).alias("log_depth"),
@@ -117,13 +117,14 @@ def extra_attempt_effect(decisions: DataFrame) -> DataFrame:
         sum_if(redialled, "converted").alias("won_redialled"),
         sum_if(~redialled, "converted").alias("won_alone"),
     )
-    n1, n0, x1, x0 = (F.col(name).cast("double") for name in strata.columns[-4:])
+    n1, n0 = F.col("redialled").cast("double"), F.col("left_alone").cast("double")
+    x1, x0 = F.col("won_redialled"), F.col("won_alone")
     size = n1 + n0
     overlap = F.sum(n1 * n0 / size)
     effect = F.try_divide(F.sum((x1 * n0 - x0 * n1) / size), overlap)
-    scaled_variance = effect * F.sum(
-        (n1**2 * x0 - n0**2 * x1 + n1 * n0 * (n0 - n1) / 2) / size**2
-    ) + F.sum((x1 * (n0 - x0) + x0 * (n1 - x1)) / (2 * size))
+    skew_term = F.sum((n1**2 * x0 - n0**2 * x1 + n1 * n0 * (n0 - n1) / 2) / size**2)
+    base_term = F.sum((x1 * (n0 - x0) + x0 * (n1 - x1)) / (2 * size))
+    error = F.try_divide(F.sqrt(F.greatest(effect * skew_term + base_term, F.lit(0))), overlap)
     naive = F.try_divide(F.sum(x1), F.sum(n1)) - F.try_divide(F.sum(x0), F.sum(n0))
     return strata.groupBy(CHANNEL, DEPTH).agg(
         F.sum("redialled").alias("leads_redialled"),
@@ -131,6 +132,6 @@ def extra_attempt_effect(decisions: DataFrame) -> DataFrame:
         sum_if(n1 * n0 > 0, F.col("redialled") + F.col("left_alone")).alias("leads_compared"),
         naive.alias("naive_effect"),
         effect.alias("effect"),
-        F.try_divide(F.sqrt(F.greatest(scaled_variance, F.lit(0))), overlap).alias("standard_error"),
+        error.alias("standard_error"),
         (effect * F.sum(n1)).alias("opps_caused"),
     )

@@ -44,9 +44,10 @@ def conversion_examples(
     first_calls = attempts.groupBy("id_lead").agg(F.min("call_date").alias("first_call_date"))
     # A lead's distinct dates are bounded by the calendar.
     dates = opportunities.groupBy("id_lead").agg(F.collect_set("first_opp_date").alias("dates"))
-    in_time = F.exists("dates", lambda day: F.datediff(day, "first_call_date").between(0, horizon_days))
+    first_call = F.col("first_call_date")
+    in_time = F.exists("dates", lambda day: F.datediff(day, first_call).between(0, horizon_days))
     leads = context.join(first_calls, "id_lead").join(dates, "id_lead", "left")
-    return leads.select("id_lead", "first_call_date", flag(in_time).alias("converted"), *LEAD_ATTRIBUTES)
+    return leads.select("id_lead", first_call, flag(in_time).alias("converted"), *LEAD_ATTRIBUTES)
 
 
 def fit(examples: DataFrame, features: Sequence[str], label: str, ridge: float) -> PipelineModel:
@@ -56,14 +57,16 @@ def fit(examples: DataFrame, features: Sequence[str], label: str, ridge: float)
     loss, so it shrinks rare values and fades as examples grow. Equal examples are counted first.
     The fit is Newton's method, which reaches the one optimum in a few passes, so reruns agree.
     """
-    cells = examples.groupBy(*features).agg(F.count("*").alias("trials"), F.avg(label).alias("rate"))
+    cells = examples.groupBy(*features).agg(
+        F.count("*").alias("trials"), F.avg(label).alias("rate")
+    )
     # Half an example of each outcome keeps the fit defined when the examples lack one, or both.
     schema = "traits array<string>, trials long, rate double"
     anchor = literal_table(examples.sparkSession, [([], 1, 0.5)], schema)
     cells = materialize(cells.select(_traits(features), "trials", "rate").union(anchor), "examples")
 
     trials, hits = cells.agg(F.sum("trials"), F.sum(F.col("trials") * F.col("rate"))).first()
-    counts = cells.select(F.explode("traits").alias("trait"), "trials").groupBy("trait").sum("trials")
+    counts = cells.withColumn("trait", F.explode("traits")).groupBy("trait").sum("trials")
     commonest = counts.orderBy(F.desc("sum(trials)"), "trait").limit(_MAX_EFFECTS).collect()
     encoder = CountVectorizerModel.from_vocabulary(
         [row["trait"] for row in commonest] or [""], inputCol="traits", outputCol="features"
@@ -85,7 +88,7 @@ def fit(examples: DataFrame, features: Sequence[str], label: str, ridge: float)
 
 
 def score(model: PipelineModel, rows: DataFrame, features: Sequence[str], name: str) -> DataFrame:
-    """Replace the ``features`` of ``rows`` with the probability ``name``, strictly inside (0, 1)."""
+    """Replace the ``features`` with the probability ``name``, strictly inside (0, 1)."""
     kept = [column for column in rows.columns if column not in features]
     scored = model.transform(rows.select(*kept, _traits(features)))
     below_one = F.least("prediction", F.lit(1 - _LEAST_PROBABILITY))

@@ -51,14 +51,14 @@ def age_reach(facts: DataFrame, rollups: Sequence[Rollup], zone: str) -> DataFra
 
 
 def reach_between(daily: DataFrame, first: date, last: date) -> DataFrame:
-    """Estimated leads dialled and connected per product in any range of days, from daily sketches."""
+    """Estimated leads per product in any range of days, from daily sketches."""
     return daily.where(F.col("call_date").between(first, last)).groupBy("macro_product").agg(
         *(_estimate(F.hll_union_agg(name)).alias(name) for name in _SKETCHES)
     )
 
 
 def rolling_reach(daily: DataFrame, periods: Sequence[int]) -> DataFrame:
-    """For each product and day, the estimated leads of the trailing periods, from daily sketches."""
+    """Estimated leads per product over the periods that end on each day, from daily sketches."""
     calendar = Window.partitionBy("macro_product").orderBy(F.unix_date("call_date"))
     estimates = [
         _estimate(F.hll_union_agg(name).over(calendar.rangeBetween(1 - days, 0)))
@@ -105,6 +105,7 @@ def overdialled_leads(attempts: DataFrame, min_percent: float, min_attempts: int
     days = distinct_attempts(attempts.dropna(subset="id_lead"), *day, "id_lead").groupBy(*day).agg(
         frequent.alias("frequent"), F.count("*").alias("day_attempts")
     )
-    leads = days.select(*day, F.inline("frequent").alias("id_lead", "lead_attempts"), "day_attempts")
+    lead = F.inline("frequent").alias("id_lead", "lead_attempts")
     dials = F.col("lead_attempts")
-    return leads.where((dials >= min_attempts) & (dials * 100 >= F.col("day_attempts") * min_percent))
+    is_heavy = (dials >= min_attempts) & (dials * 100 >= F.col("day_attempts") * min_percent)
+    return days.select(*day, lead, "day_attempts").where(is_heavy)

@@ -14,6 +14,7 @@ Two session settings tune this:
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -61,7 +62,7 @@ def _sample(rows: DataFrame) -> tuple[DataFrame, float]:
     """A thin sample of ``rows``, and how often a key must occur in it to be hot."""
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, "100000"))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    return rows.sample(fraction, seed=0), fraction * hot_rows
+    return rows.sample(fraction=fraction, seed=0), fraction * hot_rows
 
 
 def _heavy_hashes(sample: DataFrame, keys: Sequence[str], threshold: float) -> dict[int, int]:
@@ -156,14 +157,16 @@ class HotSplit:
             if not hot:
                 return cls(keys, order)
             share = min(1.0, _piece_count(rows.sparkSession) / sum(hot.values()))
-            drawn = sample.where(_among(keys, hot)).sample(share, seed=1)
+            drawn = sample.where(_among(keys, hot)).sample(fraction=share, seed=1)
             cuts = [cut for (cut,) in drawn.select(F.to_json("place")).collect()]
         finally:
             sample.unpersist()
         as_array = ArrayType(sample.schema["place"].dataType)
         ascending = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), as_array))
         piece = or_zero(F.when(_among(keys, hot), _bisect(ascending, len(cuts), place)))
-        return cls(keys, order, tuple(hot), piece, len(cuts) + 1, len(set(cuts)) < len(cuts))
+        # A place that was drawn again and again holds several pieces' worth of rows.
+        has_pile = any(times > 2 for times in Counter(cuts).values())
+        return cls(keys, order, tuple(hot), piece, len(cuts) + 1, has_pile)
 
     @property
     def columns(self) -> list[str]:
@@ -172,9 +175,9 @@ class HotSplit:
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Shuffle ``rows`` by key and piece."""
-        return (rows.withColumn(_PIECE, self.piece) if self.hot else rows).repartition(
-            *self.columns
-        )
+        if self.hot:
+            rows = rows.withColumn(_PIECE, self.piece)
+        return rows.repartition(*self.columns)
 
     def spread_distinct(
         self, rows: DataFrame, within: Sequence[str] = (), prefer: Sequence[str] = ()
@@ -227,9 +230,11 @@ class HotSplit:
         of_hot_keys = rows.where(self._is_hot).groupBy(*self.keys).agg(
             *(total.alias(name) for name, total in aggregates.items())
         )
-        return _carry(
-            local, of_hot_keys, self.keys, lambda own, all_: F.when(self._is_hot, all_).otherwise(own)
-        )
+
+        def choose(of_piece: Column, of_key: Column) -> Column:
+            return F.when(self._is_hot, of_key).otherwise(of_piece)
+
+        return _carry(local, of_hot_keys, self.keys, choose)
 
     @property
     def _is_hot(self) -> Column:

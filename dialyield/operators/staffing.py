@@ -38,10 +38,11 @@ def current_campaigns(
     per_account = count_attempts(seated, "id_agent", "planning_cluster")
     dials = F.array(*(F.sum(F.when(product == p.name, F.col("attempts"))) for p in products))
     favourite = F.array_position(dials, F.array_max(dials)).cast("int")
+    campaign = F.element_at(F.lit([p.campaign for p in products]), favourite)
     return (
         per_account.join(directory.dropna(subset="email_norm"), "id_agent")
         .groupBy(F.col("email_norm").alias("email"))
-        .agg(F.element_at(F.lit([p.campaign for p in products]), favourite).alias("current_campaign"))
+        .agg(campaign.alias("current_campaign"))
     )
 
 
@@ -73,49 +74,39 @@ def seat_margins(
     moves that ends or starts in the campaign. So it is enough to know the best single move between
     each two places, and to close that small matrix under chaining.
     """
-    analyst = [*by, "email"]
-    unseated = F.struct(F.lit(NOT_ALLOCATED).alias("campaign"), F.lit(0.0).alias("expected_value"))
-    best_moves = (
-        offers.join(assignment, analyst)
-        .select(
-            *assignment.columns, F.inline(F.array(F.struct("campaign", "expected_value"), unseated))
-        )
-        .groupBy(*by, "objective", F.array("allocated_campaign", "campaign").alias("move"))
-        .agg(
-            F.max(F.col("expected_value") - F.col("opps_expected")).alias("gain"),
-            F.count("*").alias("heads"),
-        )
-        .groupBy(*by, "objective")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("move", F.struct("gain", "heads"))))
-            .alias("moves")
-        )
-    )
     plans = seats.groupBy(*by).agg(F.collect_list(F.struct("campaign", "seats")).alias("plan"))
+    problems = plans.join(_best_moves(offers, assignment, by), list(by), "left")
+    places, bench = F.array_append("plan.campaign", NOT_ALLOCATED), F.size("plan")
 
-    def move(origin: Column, destination: Column) -> Column:
-        return F.try_element_at("moves", F.array(origin, destination))
+    def heads(place: Column) -> Column:
+        return or_zero(F.try_element_at("moves", F.array(place, place))["heads"])
 
-    bench = F.size("plan")
-    places = F.array_append("plan.campaign", NOT_ALLOCATED)
-    single = F.transform(
-        places, lambda a: F.transform(places, lambda b: F.when(a == b, 0.0).otherwise(move(a, b).gain))
-    )
-    problems = plans.join(best_moves, list(by), "left").withColumns({
-        "objective": or_zero("objective"),
-        "chains": F.aggregate(F.sequence(F.lit(0), bench), single, _allow_detours),
-        "has_room": F.transform("plan", lambda c: c.seats > or_zero(move(c.campaign, c.campaign).heads)),
-        "has_spare_analyst": move(F.lit(NOT_ALLOCATED), F.lit(NOT_ALLOCATED)).isNotNull(),
-    })
-
-    chains, here = F.col("chains"), F.col("here")
+    def gains_from(origin: Column) -> Column:
+        def gain(destination: Column) -> Column:
+            best = F.try_element_at("moves", F.array(origin, destination))["gain"]
+            return F.when(origin == destination, 0.0).otherwise(best)
+
+        return F.transform(places, gain)
+
+    single_moves = F.transform(places, gains_from)
+    campaigns = problems.select(
+        *by,
+        or_zero("objective").alias("objective"),
+        F.aggregate(F.sequence(F.lit(0), bench), single_moves, _allow_detours).alias("chains"),
+        F.transform("plan", lambda queue: queue.seats > heads(queue.campaign)).alias("has_room"),
+        (heads(F.lit(NOT_ALLOCATED)) > 0).alias("has_spare_analyst"),
+        "plan",
+    ).select("*", F.posexplode("plan").alias("here", "queue"))
+
+    here = F.col("here")
     # A new seat must go to an unseated analyst if there is one; else anyone may move up.
-    into_here = F.transform(chains, lambda from_there: from_there[here])
-    gain = F.when(F.col("has_spare_analyst"), into_here[bench]).otherwise(F.array_max(into_here))
+    inward = F.transform("chains", lambda from_there: from_there[here])
+    gain = F.when(F.col("has_spare_analyst"), inward[bench]).otherwise(F.array_max(inward))
     # A lost seat sends somebody to a free seat if there is one; else off the floor.
-    to_free_seat = F.array_max(F.zip_with(chains[here], "has_room", lambda g, free: F.when(free, g)))
-    loss = F.when(F.col("queue.seats") > 0, F.coalesce(to_free_seat, chains[here][bench]))
-    return problems.select("*", F.posexplode("plan").alias("here", "queue")).select(
+    outward = F.col("chains")[here]
+    to_free_seat = F.array_max(F.zip_with("has_room", outward, F.when))
+    loss = F.when(F.col("queue.seats") > 0, F.coalesce(to_free_seat, outward[bench]))
+    return campaigns.select(
         *by,
         "queue.*",
         "objective",
@@ -124,9 +115,28 @@ def seat_margins(
     )
 
 
+def _best_moves(offers: DataFrame, assignment: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per problem, a map from [origin, destination] to the best gain of one analyst moving so."""
+    unseated = F.struct(F.lit(NOT_ALLOCATED).alias("campaign"), F.lit(0.0).alias("expected_value"))
+    destinations = F.inline(F.array(F.struct("campaign", "expected_value"), unseated))
+    entry = F.struct("move", F.struct("gain", "heads"))
+    return (
+        offers.join(assignment, [*by, "email"])
+        .select(*assignment.columns, destinations)
+        .groupBy(*by, "objective", F.array("allocated_campaign", "campaign").alias("move"))
+        .agg(
+            F.max(F.col("expected_value") - F.col("opps_expected")).alias("gain"),
+            F.count("*").alias("heads"),
+        )
+        .groupBy(*by, "objective")
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("moves"))
+    )
+
+
 def _allow_detours(gains: Column, via: Column) -> Column:
     """One Floyd-Warshall step on a matrix of best gains, in which null means no chain."""
-    return F.transform(
-        gains,
-        lambda row: F.zip_with(row, gains[via], lambda direct, on: F.greatest(direct, row[via] + on)),
-    )
+
+    def improved(row: Column) -> Column:
+        return F.zip_with(row, gains[via], lambda direct, on: F.greatest(direct, row[via] + on))
+
+    return F.transform(gains, improved)

@@ -22,14 +22,17 @@ def clean_rates(sheet: DataFrame, products: Sequence[Product]) -> DataFrame:
     kinds = dict(sheet.dtypes)
     names = _rate_columns(products)
     require_columns(sheet, names, "The rate sheet")
-    return sheet.withColumns({
-        name: F.when(is_finite(name), F.col(name)) if kinds[name] == "double" else parse_number(name)
-        for name in names
-    })
+
+    def number(name: str) -> Column:
+        if kinds[name] == "double":
+            return F.when(is_finite(name), F.col(name))
+        return parse_number(name)
+
+    return sheet.withColumns({name: number(name) for name in names})
 
 
 def rate_audit(sheet: DataFrame, products: Sequence[Product]) -> DataFrame:
-    """Per rate column and verdict on its cells: how many there are, and the smallest as an example."""
+    """Per rate column and verdict: the number of cells, and the smallest as an example."""
     cells = sheet.unpivot([], _rate_columns(products), "rate_column", "typed")
     number = parse_number("typed")
     verdict = (
@@ -88,10 +91,11 @@ def expected_values(
         for product in staffing.products
         for campaign in filter(None, (product.specialist_campaign, product.campaign))
     ]
-    rated = blend_rates(analysts, staffing, weights).select(
-        *by, "email", uplift_eligible(staffing).alias("is_eligible_sse"), F.array(*queues).alias("queues")
+    rated = (
+        blend_rates(analysts, staffing, weights)
+        .withColumn("is_eligible_sse", uplift_eligible(staffing))
+        .select(*by, "email", "is_eligible_sse", F.inline(F.array(*queues)))
     )
-    rated = rated.select(*by, "email", "is_eligible_sse", F.inline("queues"))
     earns_uplift = flag(F.col("is_specialist") & F.col("is_eligible_sse"))
     rate = F.col("blended_rate") + earns_uplift * (staffing.uplift if uplift is None else uplift)
     value = (rate * F.col("con_hc") * staffing.penalty).alias("expected_value")
@@ -117,7 +121,8 @@ def missing_rate_estimates(sheet: DataFrame, products: Sequence[Product]) -> Dat
             F.try_divide(sum(map(or_zero, others), F.lit(0)), known).alias("elsewhere"),
         )
 
-    rates = clean_rates(sheet, products).select("email", F.inline(F.array(*map(observation, products))))
+    observations = F.inline(F.array(*map(observation, products)))
+    rates = clean_rates(sheet, products).select("email", observations)
     paired = F.when(F.col("rate").isNotNull(), F.col("elsewhere"))
     lines = rates.groupBy("macro_product").agg(
         F.when(F.min(paired) < F.max(paired), F.regr_slope("rate", "elsewhere")).alias("slope"),

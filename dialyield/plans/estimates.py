@@ -12,7 +12,9 @@ from dialyield.sources.inputs import Source
 from dialyield.sources.outputs import Outputs
 
 
-def approx_age_reach(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def approx_age_reach(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Estimate the age curve's counts of distinct leads."""
     log = CallLog(spark, source, settings)
     facts = log.facts(is_automatic(log.scope)).with_imports(log["mailing"]).rows

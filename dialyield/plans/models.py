@@ -35,8 +35,8 @@ def connect_propensity(
 ) -> DataFrame:
     """Learn the chance that a dial connects from what is known before it, and score later dials."""
     log, features = CallLog(spark, source, settings), propensity.DIAL_FEATURES
-    facts = log.unique_facts(is_tracked(log.scope)).numbered().with_previous().with_context(log.funnel)
-    dials = propensity.dial_features(facts.build())
+    facts = log.unique_facts(is_tracked(log.scope)).numbered().with_previous()
+    dials = propensity.dial_features(facts.with_context(log.funnel).build())
     dials = materialize(dials.select(ATTEMPT_ID, "call_date", "is_connect", *features), "dials")
     is_past = F.col("call_date") < score_from
     path = Outputs(spark, output).path("connect_model")

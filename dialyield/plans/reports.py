@@ -81,11 +81,14 @@ def opportunity_last_touch(
     return conversion_reports.last_touch(log.dialled_opportunities(), touches, log.agents())
 
 
-def converter_credit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def converter_credit(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Show whether analysts convert the leads they reached themselves, or those of others."""
     log = CallLog(spark, source, settings)
+    connects = log.attempts(F.col("is_connect") == 1)
     return conversion_reports.converter_credit(
-        log.dialled_opportunities(), log.attempts(F.col("is_connect") == 1), log.agents(), log["dim_user"]
+        log.dialled_opportunities(), connects, log.agents(), log["dim_user"]
     )
 
 

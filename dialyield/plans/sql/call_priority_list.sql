@@ -3,7 +3,8 @@
 SELECT
     h.planning_cluster,
     row_number() OVER (
-        PARTITION BY h.planning_cluster ORDER BY score_p2c DESC NULLS LAST, last_started DESC, id_lead
+        PARTITION BY h.planning_cluster
+        ORDER BY score_p2c DESC NULLS LAST, last_started DESC, id_lead
     )::INT AS call_order,
     id_lead, depth + 1 AS next_attempt, last_started, score_p2c
 FROM lead_histories AS h

@@ -1,8 +1,8 @@
 -- How long imports wait for their first dial.
 WITH imports AS (
     SELECT *, timezone('America/Sao_Paulo', ts_imported)::DATE AS import_date,
-        lead(ts_imported, 1, 'infinity') OVER (PARTITION BY id_lead, id_campaign ORDER BY ts_imported)
-            AS replaced
+        lead(ts_imported, 1, 'infinity')
+            OVER (PARTITION BY id_lead, id_campaign ORDER BY ts_imported) AS replaced
     FROM (SELECT DISTINCT id_lead, id_campaign, ts_imported FROM mailing WHERE ts_imported NOTNULL)
     SEMI JOIN campaign_map USING (id_campaign)
     WHERE id_lead NOTNULL

@@ -9,6 +9,7 @@ FROM (
             analyst: email_norm, day: call_date
         }) FILTER (is_connect = 1) AS call
     FROM first_opportunities AS won
-    LEFT JOIN unique_attempt_facts AS dial ON dial.id_lead = won.id_lead AND call_date <= first_opp_date
+    LEFT JOIN unique_attempt_facts AS dial
+        ON dial.id_lead = won.id_lead AND call_date <= first_opp_date
     GROUP BY ALL
 )

@@ -9,7 +9,9 @@ FROM (
     SELECT *, epoch_us(ts_started) - epoch_us(lag(ts_started) OVER history) AS gap
     FROM distinct_dials
     WHERE id_lead NOTNULL
-    WINDOW history AS (PARTITION BY id_lead, macro_product ORDER BY ts_started, id_attempts_raw_data)
+    WINDOW history AS (
+        PARTITION BY id_lead, macro_product ORDER BY ts_started, id_attempts_raw_data
+    )
     QUALIFY lag(is_connect) OVER history = 0
 )
 GROUP BY 1, 2

@@ -2,7 +2,8 @@
 -- uses: curve_rows
 WITH marked AS (
     SELECT *,
-        min(bucket) FILTER (is_connect = 1) OVER (PARTITION BY curve, segment, part, id_lead) AS hit,
+        min(bucket) FILTER (is_connect = 1) OVER (PARTITION BY curve, segment, part, id_lead)
+            AS hit,
         count(DISTINCT id_lead) OVER (PARTITION BY curve, segment, part) AS universe
     FROM curve_rows
 ), counts AS (
@@ -34,8 +35,9 @@ WITH marked AS (
             ((200 * marginal_bp * by_volume.leads + by_volume.hits) // nullif(2 * by_volume.hits, 0)
                 + 50) // 100
         ) AS efficiency_bp,
-        -- Going through text rounds the double as it prints.
-        round((efficiency_bp / 100 * sqrt(pool_bp / 10000))::TEXT::DECIMAL(38, 18), 2)::DOUBLE AS score
+        -- Through text, so that the double is rounded as it prints.
+        round((efficiency_bp / 100 * sqrt(pool_bp / 10000))::TEXT::DECIMAL(38, 18), 2)::DOUBLE
+            AS score
     FROM benchmarks
 )
 SELECT *,

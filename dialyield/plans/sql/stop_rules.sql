@@ -6,5 +6,6 @@ SELECT
         AS reach_before_stop_pct,
     max_reach_total
 FROM depth_curve
-JOIN (SELECT DISTINCT planning_cluster, d_start_ss, d_end_ss FROM age_curve) USING (planning_cluster)
+JOIN (SELECT DISTINCT planning_cluster, d_start_ss, d_end_ss FROM age_curve)
+    USING (planning_cluster)
 GROUP BY 1, 2, 3, 4, 5, 6, 8

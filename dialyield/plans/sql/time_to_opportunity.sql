@@ -5,7 +5,9 @@ WITH subjects AS (
         SELECT min(first_opp_date) FROM first_opportunities AS won
         WHERE won.id_lead = s.id_lead AND first_opp_date BETWEEN start AND DATE '2026-01-10'
     ) AS won_on
-    FROM (SELECT id_lead, planning_cluster, min(call_date) AS start FROM tracked_facts GROUP BY ALL) AS s
+    FROM (
+        SELECT id_lead, planning_cluster, min(call_date) AS start FROM tracked_facts GROUP BY ALL
+    ) AS s
     WHERE start <= DATE '2026-01-10'
 ), days AS (
     SELECT planning_cluster, (ifnull(won_on, DATE '2026-01-10') - start)::INT AS duration_days,

@@ -40,7 +40,9 @@ def allocate_default_seats(analysts: DataFrame, terms: Staffing) -> DataFrame:
     return assignment.drop("objective")
 
 
-def expected_values(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def expected_values(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Turn hand-typed conversion rates into expected opportunities per analyst and campaign."""
     sheet = Inputs(spark, source, settings)["analyst_rate_sheet"]
     return _default_offers(sheet, settings.staffing).drop("seats")
@@ -87,9 +89,10 @@ def allocation_sensitivity(
     """Allocate under several recency weights and uplifts, to see which seats depend on them."""
     sheet = Inputs(spark, source, settings)["analyst_rate_sheet"]
     require_rows(sheet, "The table of analysts to allocate")
+    combinations = itertools.product(map(float, weights_90d), map(float, uplifts))
     scenarios = F.array(*(
         F.struct(F.lit(n).alias("scenario"), F.lit(w).alias("peso_90d"), F.lit(u).alias("uplift"))
-        for n, (w, u) in enumerate(itertools.product(map(float, weights_90d), map(float, uplifts)), 1)
+        for n, (w, u) in enumerate(combinations, 1)
     ))
     by = ["scenario", "peso_90d", "uplift"]
     # Shuffled before they are multiplied, the analysts needn't be shuffled again to be solved.
@@ -105,7 +108,9 @@ def allocation_sensitivity(
     return allocate(offers, by)
 
 
-def rate_sheet_audit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def rate_sheet_audit(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Count the rate sheet's cells that the allocation reads as zero, or takes although odd."""
     sheet = Inputs(spark, source, settings)["analyst_rate_sheet"]
     return valuation.rate_audit(sheet, settings.staffing.products)
@@ -142,7 +147,7 @@ def seat_plan(
     inputs, outputs = Inputs(spark, source, settings), Outputs(spark, output)
     invalid = capacity.invalid_plan_rows(inputs["capacity_plan"], settings.staffing.products)
     if count := outputs.replace("invalid_capacity_rows", invalid).count():
-        logger.warning("%d capacity rows are invalid: %s", count, outputs.path("invalid_capacity_rows"))
+        logger.warning("%d capacity rows are invalid; they are listed in %s", count, outputs.folder)
     return _site_seats(inputs)
 
 
@@ -154,7 +159,9 @@ def observed_capacity(
     return capacity.observed_capacity(log.attempts(is_tracked(log.scope)))
 
 
-def shift_allocation(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def shift_allocation(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Solve one allocation for every site and shift, from that shift's roster and seat plan."""
     inputs = Inputs(spark, source, settings)
     return allocate(_shift_offers(inputs, _site_seats(inputs), SITE_SHIFT), SITE_SHIFT)
@@ -227,7 +234,7 @@ def staffing_from_call_log(
 def elasticity_first_allocation(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Give the best analysts first to the funnel segments whose conversion depends most on skill."""
+    """Give the best analysts first to the segments whose conversion depends most on skill."""
     log = CallLog(spark, source, settings)
     analysts = planning.rank_analysts(log["analyst_rate_sheet"], settings.staffing)
     seats = planning.peak_seats(log["capacity_plan"], settings.staffing.products)

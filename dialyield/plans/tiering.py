@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dialyield.functions.calls import called_between, is_automatic
 from dialyield.functions.local_time import weekly_dates
-from dialyield.operators import dimensions, elasticity, scorecards, tiers, valuation
+from dialyield.operators import elasticity, scorecards, tiers, valuation
 from dialyield.operators.attempts import ATTEMPT_ID
 from dialyield.operators.clustering import cluster_points
 from dialyield.operators.facts import COPIES
@@ -53,7 +53,7 @@ def analyst_quadrants(
 def cluster_count_sweep(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, max_groups: int = 8
 ) -> DataFrame:
-    """Cluster the analysts' scores into two or more groups, to judge whether four suit them."""
+    """Cluster the analysts' scores into two or more groups, to see whether four suit them."""
     sheet = Inputs(spark, source, settings)["analyst_score_sheet"]
     group_counts = range(2, max_groups + 1)
     return tiers.group_count_sweep(sheet, "score_ponderado_90d", group_counts, settings.clustering)

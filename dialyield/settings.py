@@ -93,6 +93,7 @@ class Product:
 class Staffing:
     """What a seat is worth, and how many there are when no site plan is given."""
 
+    # The core products: rate columns, campaign, seats, leads, dials per lead and hit rate.
     products: tuple[Product, ...] = (
         Product(
             "Core_Product_B", "c2o_price", "CORE_PRODUCT_B_SSI", 20, 40086, 11.9, 0.075,

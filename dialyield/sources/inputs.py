@@ -55,8 +55,10 @@ class Inputs:
 
     def stream(self, table: str) -> DataFrame:
         """The table as a stream: what is there now, then whatever is added to it."""
-        reader = self.spark.readStream.option(
-            "maxBytesPerTrigger", self.settings.streaming.max_batch_bytes
+        reader = self.spark.readStream.options(
+            maxBytesPerTrigger=self.settings.streaming.max_batch_bytes,
+            # By default a file would be skipped if it is dated a week before the newest one.
+            maxFileAge="36500d",
         )
         if isinstance(self._source, Mapping):
             stored, given = self._as_stored(table), self._source[table]

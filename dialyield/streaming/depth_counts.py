@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialyield.functions.numeric import flag
+from dialyield.functions.numeric import flag, or_zero
 from dialyield.operators.attempts import ATTEMPT_ID, DIAL_ORDER
 from dialyield.operators.skew import HotSplit, lookup
 from dialyield.sources.keyed_table import KeyedTable
@@ -21,36 +21,45 @@ _MEASURES = ("leads_tentados_n", "conexoes_n", "novas_conexoes_unicas")
 def update_depth_counts(table: KeyedTable, outputs: Outputs, dials: DataFrame, batch: int) -> None:
     """Add a batch of new dials to the history and to the stored counts, as version ``batch``.
 
-    Only the leads in the batch are renumbered. Their history is a table, not per-lead state, so
-    that a placeholder lead with a third of all dials is spread over tasks like any other input.
+    Only dials that follow a new one of their lead are renumbered. The history is a table, not
+    per-lead state, so a placeholder lead with a third of all dials is spread like any other input.
     """
-    new = outputs.replace(f"{_HISTORY}/batch={batch}", dials).withColumn("is_stored", F.lit(0))
-    if table.last_version(before=batch) is None:
-        with scratch_scope(table.spark):
-            table.upsert(_count_changes(new), batch)
-        return
+    new = outputs.replace(f"{_HISTORY}/batch={batch}", dials)
+    new = new.withColumns({"dials": F.lit(1), "is_stored": F.lit(0)})
     with scratch_scope(table.spark):
-        history = outputs.read(_HISTORY).where(F.col("batch") < batch).drop("batch")
-        stored = lookup(
-            history, new.select(*_LEAD).distinct(), _LEAD, "left_semi", spread_by=[ATTEMPT_ID]
-        )
-        stored = materialize(stored, "touched-history").withColumn("is_stored", F.lit(1))
+        if table.last_version(before=batch) is None:
+            table.upsert(_count_changes(new), batch)
+            return
+        history = outputs.read(_HISTORY).where(F.col("batch") < batch)
+        stored = materialize(_affected_history(history, new), "affected-history")
         changes = _count_changes(new.unionByName(stored))
         before = table.read(before=batch).withColumnsRenamed({m: f"old_{m}" for m in _MEASURES})
-        totals = changes.join(before, COUNT_KEY, "left").fillna(0).select(
-            *COUNT_KEY, *((F.col(m) + F.col(f"old_{m}")).alias(m) for m in _MEASURES)
+        totals = changes.join(before, COUNT_KEY, "left").select(
+            *COUNT_KEY, *((F.col(m) + or_zero(f"old_{m}")).alias(m) for m in _MEASURES)
         )
         table.upsert(totals, batch)
 
 
+def _affected_history(history: DataFrame, new: DataFrame) -> DataFrame:
+    """The stored dials of the leads in a batch; those that keep their numbers become one row."""
+    leads = new.groupBy(*_LEAD).agg(F.min("ts_started").alias("first_new"))
+    may_move = F.col("ts_started") >= F.col("first_new")
+    return (
+        lookup(history, leads, _LEAD, "inner", spread_by=[ATTEMPT_ID])
+        .groupBy(*_LEAD, *(F.when(may_move, F.col(name)).alias(name) for name in DIAL_ORDER))
+        .agg(F.count("*").alias("dials"), F.sum("is_connect").alias("is_connect"))
+        .withColumn("is_stored", F.lit(1))
+    )
+
+
 def _count_changes(dials: DataFrame) -> DataFrame:
-    """Count every dial at its new number, and take each stored dial off its old number."""
+    """Count every row at its new number, and take each stored row off its old number."""
     connect, stored = F.col("is_connect"), F.col("is_stored")
     split = HotSplit.plan(dials, _LEAD, DIAL_ORDER)
     placed = split.sum_before(split.spread(dials), {
-        "dials_now": F.lit(1),
+        "dials_now": F.col("dials"),
         "connects_now": connect,
-        "dials_then": stored,
+        "dials_then": F.col("dials") * stored,
         "connects_then": connect * stored,
     })
 

@@ -24,7 +24,7 @@ def _arriving_attempts(inputs: Inputs) -> DataFrame:
 def stream_attempt_enrichment(
     spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Enrich dials as they arrive with product, local time, outcome and analyst; store each once."""
+    """Store each arriving dial once, with its product, local time, outcome and analyst."""
     inputs, job = Inputs(spark, source, settings), StreamJob(spark, output, settings.streaming)
     directory = dimensions.agent_directory(inputs["dialer_users"], settings.scope)
     read = job.append(
@@ -65,7 +65,7 @@ def stream_lead_counters(
 def stream_import_upsert(
     spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Keep each lead's newest import per campaign current; quarantine imports without a full key."""
+    """Keep each lead's newest import per campaign current; quarantine those without a key."""
     inputs, job = Inputs(spark, source, settings), StreamJob(spark, output, settings.streaming)
     mailing = inputs.stream("mailing")
     has_key = F.col("id_lead").isNotNull() & F.col("id_campaign").isNotNull()

@@ -48,7 +48,9 @@ class StreamJob:
         self._sinks[name] = aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)
         return table
 
-    def each_batch(self, name: str, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
+    def each_batch(
+        self, name: str, rows: DataFrame, apply: Callable[[DataFrame, int], None]
+    ) -> None:
         """Hand each batch and its number to ``apply``, which must be safe to repeat."""
         self._sinks[name] = rows.writeStream.foreachBatch(apply)
 

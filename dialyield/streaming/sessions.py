@@ -29,7 +29,8 @@ def update_sessions(table: KeyedTable, dials: DataFrame, batch: int, gap_minutes
             before=batch,
             only=lambda rows: rows.where(within_reach).join(stints, "id_agent", "left_semi"),
         )
-        table.upsert(_merge(stints.unionByName(stored.withColumn("is_new", F.lit(False))), gap), batch)
+        spans = stints.unionByName(stored.withColumn("is_new", F.lit(False)))
+        table.upsert(_merge(spans, gap), batch)
 
 
 def _stints(dials: DataFrame, gap: int) -> DataFrame:

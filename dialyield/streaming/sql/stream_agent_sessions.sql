@@ -6,7 +6,8 @@ WITH pauses AS (
     WHERE id_agent NOTNULL
     WINDOW work AS (PARTITION BY id_agent ORDER BY ts_started)
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY id_agent ORDER BY ts_started) AS stint
+    SELECT *,
+        count(*) FILTER (after_pause) OVER (PARTITION BY id_agent ORDER BY ts_started) AS stint
     FROM pauses
 )
 SELECT id_agent, min(ts_started) AS session_start, max(ts_started) AS last_started,

@@ -26,7 +26,9 @@ def enriched_attempts(attempts: DataFrame, directory: DataFrame) -> DataFrame:
 
 def hourly_counts(attempts: DataFrame, zone: str, late_after_hours: int) -> DataFrame:
     """Dials, answers, connects and late arrivals per campaign and local clock hour."""
-    dials = first_deliveries(attempts, "id_campaign", "ts_started", "ts_loaded", "is_alo", "is_connect")
+    dials = first_deliveries(
+        attempts, "id_campaign", "ts_started", "ts_loaded", "is_alo", "is_connect"
+    )
     is_late = micros_between("ts_started", "ts_loaded") > late_after_hours * HOUR_SECONDS * MICROS
     return dials.groupBy("id_campaign", hour_start("ts_started", zone).alias("hour_start")).agg(
         F.count("*").alias("attempts"),

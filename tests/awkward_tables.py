@@ -105,7 +105,9 @@ def _dials(rng):
         rows.append((
             number, rng.choice([1, rng.choice(_AGENTS), rng.randrange(40)]), number // 2, campaign,
             lead, rng.choice([2, 2, 1, 1, 5, 9, 137, 628]),
-            rng.choice(["trunk_a", "TRUNK_A ", " ", "trunk_é", "\ttrunk_a"]), "list", started, ended,
+            rng.choice(
+                ["trunk_a", "TRUNK_A ", " ", "trunk_é", "\ttrunk_a"]
+            ), "list", started, ended,
             wrapped, started + timedelta(hours=rng.choice([1, 1, 1, 24, 25, 300])),
         ))
     return rows
@@ -140,7 +142,9 @@ def _funnel(rng):
 
 def _accounts(rng):
     rows = [
-        (agent, rng.choice(["Ana", "Álvaro", "zé"]), f"login{agent}", rng.choice(_spellings(agent % 26)))
+        (agent, rng.choice(["Ana", "Álvaro", "zé"]), f"login{agent}", rng.choice(
+            _spellings(agent % 26)
+        ))
         for agent in _AGENTS
         for _ in range(rng.choice([1, 1, 3]))
     ]
@@ -150,7 +154,9 @@ def _accounts(rng):
 
 def _scores(rng, number):
     recent = rng.choice([None, 0.0, rng.uniform(0, 80), rng.uniform(0, 80)])
-    return _email(number), rng.choice([0.0, rng.expovariate(0.05)]), recent, rng.choice([None, 0, 4, 9])
+    return _email(number), rng.choice([0.0, rng.expovariate(0.05)]), recent, rng.choice(
+        [None, 0, 4, 9]
+    )
 
 
 def _rates(rng, number):

@@ -89,10 +89,11 @@ def assert_same_rows(actual, expected):
     for name in actual.column_names:
         if actual[name].equals(expected[name]):
             continue
-        for i, (got, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
+        pairs = zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)
+        for i, (got, wanted) in enumerate(pairs):
             both_doubles = isinstance(got, float) and isinstance(wanted, float)
             is_same = math.isclose(got, wanted, abs_tol=1e-12) if both_doubles else got == wanted
-            assert is_same, f"{name}: {records(actual.slice(i, 1))} != {records(expected.slice(i, 1))}"
+            assert is_same, f"{name} should be {wanted!r} in {records(actual.slice(i, 1))}"
 
 
 @contextmanager

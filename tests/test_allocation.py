@@ -73,7 +73,9 @@ def test_rebalancing_weighted_rows_equals_brute_force(rows, rng):
 
 
 def test_the_best_analyst_gives_way_when_that_raises_the_total(spark):
-    values = {"star": {"x": 10.0, "y": 9.0}, "narrow": {"x": 8.0, "y": 1.0}, "weak": {"x": 2.0, "y": 2.0}}
+    values = {
+        "star": {"x": 10.0, "y": 9.0}, "narrow": {"x": 8.0, "y": 1.0}, "weak": {"x": 2.0, "y": 2.0}
+    }
     result = allocate(offers_of(spark, {1: (values, {"x": 1, "y": 1})}))
     assert tuples(result) == [
         ("narrow", "x", 8.0, 17.0), ("star", "y", 9.0, 17.0), ("weak", NOT_ALLOCATED, 0.0, 17.0),
@@ -116,7 +118,9 @@ def test_the_shortlist_for_few_seats_is_optimal(spark, as_if_large):
         2: (workforce(900, 2), seats_of(0, 0, 0, 0)),
         None: (workforce(5, 3), seats_of(2, 0, 9, 1)),
     }
-    solved = grouped(records(allocate(offers_of(spark, problems), ["site"], task_limit=500)), "site")
+    solved = grouped(
+        records(allocate(offers_of(spark, problems), ["site"], task_limit=500)), "site"
+    )
     for site, (values, seats) in problems.items():
         assert_optimal(solved[site,], values, seats)
 
@@ -125,7 +129,9 @@ def test_the_shortlist_for_few_seats_is_optimal(spark, as_if_large):
 def test_row_order_does_not_change_the_choice_among_ties(spark, as_if_large, task_limit):
     offers = offers_of(spark, {1: (workforce(600, 8), seats_of(100, 150, 120, 90))})
     shuffled = offers.repartition(7, "expected_value")
-    first, second = (tuples(allocate(o, (), task_limit, band_sample=32)) for o in (offers, shuffled))
+    first, second = (
+        tuples(allocate(o, (), task_limit, band_sample=32)) for o in (offers, shuffled)
+    )
     assert [row[:3] for row in first] == [row[:3] for row in second]
 
 

@@ -45,6 +45,8 @@ def test_settings_override_only_what_is_named():
     })
     assert settings.scope.attempts_since == date(2026, 1, 1)
     assert settings.curves.rollups == (Rollup("Both", ("A", "B")),)
-    assert (settings.scope.time_zone, settings.staffing) == (DEFAULTS.scope.time_zone, DEFAULTS.staffing)
+    assert (settings.scope.time_zone, settings.staffing) == (
+        DEFAULTS.scope.time_zone, DEFAULTS.staffing
+    )
     with pytest.raises(ValueError, match="timezone"):
         Settings.from_dict({"scope": {"timezone": "UTC"}})

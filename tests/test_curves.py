@@ -10,7 +10,9 @@ from dialyield.sources.inputs import literal_table
 from tests.support import local, tuples
 
 NUMBERED = "planning_cluster string, id_lead long, n_tentativa int, is_connect int"
-AGED = "planning_cluster string, id_lead long, call_date date, ts_imported timestamp, is_connect int"
+AGED = (
+    "planning_cluster string, id_lead long, call_date date, ts_imported timestamp, is_connect int"
+)
 COUNTS = (
     "planning_cluster string, n_tentativa int, dialled long, connected long, first_connected long, "
     "leads long"

@@ -35,7 +35,8 @@ def test_rolling_reach_and_any_other_range_come_from_the_stored_sketches(spark,
     exact = sql_result(tables, """
         SELECT macro_product, day AS call_date,
             count(DISTINCT id_lead) FILTER (day - call_date < 30) AS dialled_30d,
-            count(DISTINCT id_lead) FILTER (day - call_date < 30 AND is_connect = 1) AS connected_30d,
+            count(DISTINCT id_lead) FILTER (day - call_date < 30 AND is_connect = 1)
+                AS connected_30d,
             count(DISTINCT id_lead) AS dialled_90d,
             count(DISTINCT id_lead) FILTER (is_connect = 1) AS connected_90d
         FROM (SELECT DISTINCT macro_product, call_date AS day FROM {scoped_dials})
@@ -54,7 +55,9 @@ def test_rolling_reach_and_any_other_range_come_from_the_stored_sketches(spark,
 
 
 def test_a_sketch_stays_small_and_close_for_a_million_leads(spark):
-    leads = spark.range(1_000_000).select(F.col("id").alias("id_lead"), F.lit(0).alias("is_connect"))
+    leads = spark.range(1_000_000).select(
+        F.col("id").alias("id_lead"), F.lit(0).alias("is_connect")
+    )
     size, estimate = sketches.lead_sketches(leads).select(
         F.length("dialled"), F.hll_sketch_estimate("dialled")
     ).first()
@@ -64,8 +67,8 @@ def test_a_sketch_stays_small_and_close_for_a_million_leads(spark):
 
 def test_approx_handle_quantiles(spark, tables):
     exact = grouped(records(sql_result(tables, """
-        SELECT id_campaign, ['other', 'answered', 'connect'][1 + is_alo + 2 * is_connect] AS outcome,
-            list(handle_seconds) AS seconds
+        SELECT id_campaign, list(handle_seconds) AS seconds,
+            ['other', 'answered', 'connect'][1 + is_alo + 2 * is_connect] AS outcome
         FROM {distinct_dials} GROUP BY ALL""")), "id_campaign", "outcome")
     rows = records(estimates.approx_handle_quantiles(spark, tables))
     assert len(rows) == len(exact)
@@ -75,7 +78,8 @@ def test_approx_handle_quantiles(spark, tables):
         for level in (50, 90, 99):
             value = row[f"p{level}_seconds"]
             assert value in seconds
-            assert (seconds < value).mean() - 0.005 <= level / 100 <= (seconds <= value).mean() + 0.005
+            assert (seconds < value).mean() <= level / 100 + 0.005
+            assert (seconds <= value).mean() >= level / 100 - 0.005
 
 
 def test_overdialled_leads_are_exact_on_small_days(spark, tables):
@@ -90,10 +94,10 @@ def test_overdialled_leads_are_exact_on_small_days(spark, tables):
 
 def test_overdialled_leads_stand_out_among_very_many_others(spark):
     dial = F.col("id")
-    lead = F.when(dial % 3 == 0, -1).when(dial % 300 < 5, -2).when(dial % 300 < 8, -3).otherwise(dial)
+    heavy = F.when(dial % 3 == 0, -1).when(dial % 300 < 5, -2).when(dial % 300 < 8, -3)
     attempts = spark.range(600_000).select(
         dial.alias("id_attempts_raw_data"),
-        lead.alias("id_lead"),
+        heavy.otherwise(dial).alias("id_lead"),
         F.lit(1).alias("id_campaign"),
         F.lit(date(2025, 10, 1)).alias("call_date"),
     )
@@ -120,7 +124,8 @@ def test_cutoff_stability_agrees_with_resampling_lead_by_lead(spark, tables):
     rows = tuples(exhaustion.cutoff_stability(spark, tables))
     products = grouped(records(sql_result(tables, """
         SELECT planning_cluster, list(is_connect ORDER BY n_tentativa) AS outcomes
-        FROM {tracked_facts} GROUP BY planning_cluster, id_lead ORDER BY ALL""")), "planning_cluster")
+        FROM {tracked_facts}
+        GROUP BY planning_cluster, id_lead ORDER BY ALL""")), "planning_cluster")
     rng = np.random.default_rng(0)
     stops = {
         product: resampled_stops([lead["outcomes"] for lead in leads], rng, 3000)

@@ -32,7 +32,9 @@ def log_loss(outcomes, chances):
 def test_connect_propensity_beats_the_base_rate_without_seeing_outcomes(spark, sample_tables):
     scored = models.connect_propensity(spark, sample_tables)
 
-    later = "SELECT id_attempts_raw_data, is_connect FROM {tracked_facts} WHERE call_date >= '2025-12-01'"
+    later = """
+        SELECT id_attempts_raw_data, is_connect FROM {tracked_facts}
+        WHERE call_date >= '2025-12-01'"""
     assert_same_rows(scored.drop("connect_probability"), sql_result(sample_tables, later))
     base_rate = np.mean(sql_result(sample_tables, later.replace(">=", "<"))["is_connect"])
     _, outcomes, chances = zip(*tuples(scored), strict=True)
@@ -62,7 +64,9 @@ def test_conversion_propensity_beats_the_base_rate(spark, sample_tables, tmp_pat
 
 @pytest.mark.parametrize("examples", [[], [("a", 1)] * 9, [("a", 1), (None, 0)] * 500])
 def test_any_examples_give_probabilities_for_any_values(spark, examples):
-    model = propensity.fit(literal_table(spark, examples, "kind string, won int"), ["kind"], "won", 1.0)
+    model = propensity.fit(
+        literal_table(spark, examples, "kind string, won int"), ["kind"], "won", 1.0
+    )
     rows = literal_table(spark, [("a",), ("unseen",), (None,)], "kind string")
     scored = propensity.score(model, rows, ["kind"], "chance")
     assert [0 < chance < 1 for (chance,) in tuples(scored)] == [True] * 3
@@ -105,7 +109,7 @@ def test_the_decay_of_one_very_deep_lead(spark, connects):
 def ridge_solution(connects):
     """Adjusted percentages by email, from the full normal equations."""
     emails, segments, won = map(np.array, zip(*connects, strict=True))
-    design = np.hstack([column[:, None] == np.unique(column) for column in (emails, segments)]) * 1.0
+    design = np.hstack([names[:, None] == np.unique(names) for names in (emails, segments)]) * 1.0
     penalised = design.T @ design + 10 * np.eye(design.shape[1])
     fitted = np.linalg.solve(penalised, design.T @ (won - won.mean()))
     return dict(zip(np.unique(emails), 100 * (won.mean() + fitted), strict=False))
@@ -118,17 +122,25 @@ def test_mix_adjusted_skill_equals_the_direct_solution(spark, tables):
     by_email = grouped(records(connects), "email_norm")
     wanted = ridge_solution([tuple(row.values()) for row in records(connects)])
     rows = records(models.mix_adjusted_skill(spark, tables))
-    assert {row["email"]: row["adjusted_c2o_pct"] for row in rows} == pytest.approx(wanted, rel=1e-9)
+    assert {row["email"]: row["adjusted_c2o_pct"] for row in rows} == pytest.approx(
+        wanted, rel=1e-9
+    )
     for row in rows:
         won = [connect["is_opp"] for connect in by_email[row["email"],]]
-        assert (row["connects"], row["raw_c2o_pct"]) == pytest.approx((len(won), 100 * np.mean(won)))
+        assert (row["connects"], row["raw_c2o_pct"]) == pytest.approx(
+            (len(won), 100 * np.mean(won))
+        )
 
 
 @pytest.mark.parametrize("size", [0, 5000])
 def test_many_segments_are_solved_by_iteration(spark, size):
     rng = random.Random(5)
-    connects = [(f"a{rng.randrange(70)}", f"s{rng.randrange(300)}", rng.randrange(2)) for _ in range(size)]
-    rows = literal_table(spark, connects, "email_norm string, planning_cluster_obt string, is_opp int")
+    connects = [
+        (f"a{rng.randrange(70)}", f"s{rng.randrange(300)}", rng.randrange(2)) for _ in range(size)
+    ]
+    rows = literal_table(
+        spark, connects, "email_norm string, planning_cluster_obt string, is_opp int"
+    )
     result = skill.mix_adjusted_skill(rows, ridge=10, direct_limit=100)
     fitted = dict(tuples(result, "email", "adjusted_c2o_pct"))
     assert fitted == pytest.approx(ridge_solution(connects) if size else {}, rel=1e-8)
@@ -142,7 +154,10 @@ def test_the_attempt_effect_sees_through_selective_redialling(spark):
             redialled = rng.random() < redial_share
             converted = rng.random() < base_rate + 0.05 * redialled
             rows.append((None, 2, stratum, int(redialled), int(converted)))
-    schema = "company_report_origin string, n_tentativa int, stratum string, redialled int, converted int"
+    schema = (
+        "company_report_origin string, n_tentativa int, stratum string, redialled int, "
+        "converted int"
+    )
     (row,) = records(effects.extra_attempt_effect(literal_table(spark, rows, schema)))
     assert row["naive_effect"] > 0.25
     assert 0.002 < row["standard_error"] < 0.008

@@ -60,19 +60,22 @@ def test_seats_and_limits_are_best_together(spark, tables):
     steps = grouped(records(sql_result(tables, """
         SELECT planning_cluster, n_tentativa,
             sum(count(*)) OVER deeper / max(count(*)) OVER deeper AS dials,
-            sum(count(*) FILTER (n_tentativa = first_connect)) OVER deeper / max(count(*)) OVER deeper
-                AS reach
+            sum(count(*) FILTER (n_tentativa = first_connect)) OVER deeper
+                / max(count(*)) OVER deeper AS reach
         FROM {tracked_facts} WHERE n_tentativa <= 21 GROUP BY 1, 2
         WINDOW deeper AS (PARTITION BY planning_cluster ORDER BY n_tentativa)
         ORDER BY 2""")), "planning_cluster")
+    # The 14th letter of a campaign is that of its product.
     plans = grouped(records(sql_result(tables, """
         SELECT plan.*, count(DISTINCT rated.email) AS analysts, ifnull(avg(blended_rate), 0) AS rate
         FROM capacity_plan AS plan
         SEMI JOIN {seat_plan} AS valid
-            ON (valid.id_site, valid.shift, valid.campaign[14]) = (plan.id_site, plan.shift, macro_product[-1])
+            ON (valid.id_site, valid.shift, valid.campaign[14])
+                = (plan.id_site, plan.shift, macro_product[-1])
         LEFT JOIN (SELECT DISTINCT id_site, shift, lower(email) AS who FROM shift_roster)
             USING (id_site, shift)
-        LEFT JOIN {expected_values} AS rated ON email = who AND rated.campaign[14] = macro_product[-1]
+        LEFT JOIN {expected_values} AS rated
+            ON email = who AND rated.campaign[14] = macro_product[-1]
         GROUP BY ALL""")), "id_site", "shift")
 
     def opportunities(product, seats):

@@ -34,11 +34,15 @@ def test_empty_tables_give_no_rows_or_a_clear_error(spark, tmp_path, capsys, nam
             JOBS[name](spark, source)
         return
     result = JOBS[name](spark, source)
-    assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", physical_plan(result, capsys))
+    assert not re.search(
+        "CartesianProduct|NestedLoop|BatchEvalPython", physical_plan(result, capsys)
+    )
     assert result.collect() == []
 
 
-def test_the_fact_table_shuffles_the_log_once_despite_hot_leads(spark, awkward_tables, as_if_large, capsys):
+def test_the_fact_table_shuffles_the_log_once_despite_hot_leads(
+    spark, awkward_tables, as_if_large, capsys
+):
     with session_settings(spark, {SMALL_TABLE_BYTES: "20000"}):
         plan = physical_plan(build_facts(CallLog(spark, awkward_tables), unique=True), capsys)
     above_the_log = plan[: plan.index("FileScan parquet [id_attempts_raw_data")]

@@ -112,9 +112,13 @@ def test_a_table_is_rebuilt_if_unfinished_or_outdated(spark, tmp_path):
     assert first_stage() == [(2, True)]
     next(tmp_path.glob("out/attempt_facts/_FINISHED_*")).unlink()
     assert first_stage() == [(2, False)]
-    write_tables(source, campaign_map=CAMPAIGNS, attempts_raw_data=[*dials, dial(3, "2025-12-01 09:00")])
+    write_tables(
+        source, campaign_map=CAMPAIGNS, attempts_raw_data=[*dials, dial(3, "2025-12-01 09:00")]
+    )
     assert first_stage() == [(3, False)]
-    assert first_stage(replace(DEFAULTS, scope=Scope(attempts_since=date(2025, 12, 1)))) == [(1, False)]
+    assert first_stage(
+        replace(DEFAULTS, scope=Scope(attempts_since=date(2025, 12, 1)))
+    ) == [(1, False)]
 
 
 def test_a_bad_last_input_stops_the_run_before_the_first_stage(spark, awkward_tables, tmp_path):

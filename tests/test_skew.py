@@ -71,7 +71,9 @@ def test_a_pile_of_copies_is_collapsed_before_the_shuffle(spark, rows):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, rows, how):
-    table = spark.range(3000).select((F.col("id") % 1500).cast("int").alias("key"), F.expr("id AS n"))
+    table = spark.range(3000).select(
+        (F.col("id") % 1500).cast("int").alias("key"), F.expr("id AS n")
+    )
     assert_same_rows(skew.lookup(rows, table, ["key"], how), rows.join(table, "key", how))
 
 
@@ -90,8 +92,12 @@ def test_a_long_range_goes_to_many_tasks(spark):
 
 def test_top_per_group_equals_a_plain_window(rows):
     order = [F.desc("amount"), F.asc("id")]
-    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("kind").orderBy(*order)))
-    assert_same_rows(skew.top_per_group(rows, ["kind"], order, 1500, "rank"), ranked.where("rank <= 1500"))
+    ranked = rows.withColumn(
+        "rank", F.row_number().over(Window.partitionBy("kind").orderBy(*order))
+    )
+    assert_same_rows(
+        skew.top_per_group(rows, ["kind"], order, 1500, "rank"), ranked.where("rank <= 1500")
+    )
 
 
 def test_exact_median_equals_the_built_in(rows):

@@ -26,7 +26,8 @@ def value_table(analysts, connects=CONNECTS, weight=0.6, uplift=0.0095):
         grades = f"{row['quadrante_historico_90d']} {row['quadrante_recente_30d']}".upper()
         long_run, recent = (row[f"{RATE_COLUMNS[campaign]}_{days}d"] or 0 for days in (90, 30))
         bonus = uplift * (campaign == SPECIALIST and ("Q1" in grades or "Q2" in grades))
-        return ((weight * long_run + (1 - weight) * recent) / 100 + bonus) * connects[campaign] * 0.85
+        blended = (weight * long_run + (1 - weight) * recent) / 100
+        return (blended + bonus) * connects[campaign] * 0.85
 
     return {row["email"]: {c: value(row, c) for c in connects} for row in analysts}
 
@@ -95,7 +96,7 @@ def test_analyst_allocation_and_its_summary(spark, tables):
     assert total == pytest.approx(best_total(values.values(), SEATS))
 
     summary = {row["campaign"]: row for row in records(staffing.allocation_summary(spark, tables))}
-    assert {campaign: row["seats_used"] for campaign, row in summary.items()} == {**SEATS, "Total": 43}
+    assert {name: row["seats_used"] for name, row in summary.items()} == {**SEATS, "Total": 43}
     assert all(row["seats_free"] == 0 for row in summary.values())
     assert all(row["objective"] == pytest.approx(total) for row in summary.values())
     assert sum(summary[campaign]["opps_expected"] for campaign in SEATS) == pytest.approx(total)
@@ -138,9 +139,10 @@ def test_seat_marginal_value_equals_solving_again(spark, tables):
     problems = shift_problems(tables, "id_site", "shift")
     rows = records(staffing.seat_marginal_value(spark, tables))
     assert len(rows) == sum(len(seats) for _, seats in problems.values())
+    changes = {"objective": 0, "objective_plus_one": 1, "objective_minus_one": -1}
     for row in rows:
         values, seats = problems[row["id_site"], row["shift"]]
-        for column, change in [("objective", 0), ("objective_plus_one", 1), ("objective_minus_one", -1)]:
+        for column, change in changes.items():
             count = seats[row["campaign"]] + change
             if count < 0:
                 assert row[column] is None
@@ -172,14 +174,18 @@ def test_reallocation_gain(spark, tables):
 def test_staffing_from_call_log(spark, tables, tmp_path):
     rows = records(staffing.staffing_from_call_log(spark, tables, tmp_path))
 
-    measured = sql_result(tables, "FROM {analyst_scorecard} JOIN {analyst_product_rates} USING (email)")
+    measured = sql_result(
+        tables, "FROM {analyst_scorecard} JOIN {analyst_product_rates} USING (email)"
+    )
     measured = {row["email"]: row for row in records(measured)}
     assert len(rows) == len(measured) == spark.read.parquet(f"{tmp_path}/staffing_plan").count()
     for row in rows:
         for column in ("score_ponderado_90d", "score_ponderado_30d", "vol_conectadas_30d"):
             assert row[column] == pytest.approx(measured[row["email"]][column])
     assert_sound_groups(
-        [row["score_ponderado_90d"] for row in rows], [row["quadrante_historico_90d"] for row in rows]
+        [row["score_ponderado_90d"] for row in rows], [
+            row["quadrante_historico_90d"] for row in rows
+        ]
     )
     assert_optimal(rows, value_table({**row, **measured[row["email"]]} for row in rows), SEATS)
 

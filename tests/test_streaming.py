@@ -50,7 +50,9 @@ def few_state_partitions(spark):
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
-def test_shuffled_deliveries_with_a_replayed_batch(spark, awkward_tables, as_if_large, tmp_path, name):
+def test_shuffled_deliveries_with_a_replayed_batch(
+    spark, awkward_tables, as_if_large, tmp_path, name
+):
     inbox, rng = Inbox(awkward_tables, tmp_path / "in"), random.Random(4)
     whole = {table: pq.read_table(f"{awkward_tables}/{table}.parquet") for table in STREAMED}
     turns = {table: rng.choices(range(3), k=len(rows)) for table, rows in whole.items()}
@@ -109,7 +111,9 @@ def test_a_failed_write_stops_the_job_and_is_made_good(after_dials, monkeypatch)
         raise OSError("the disk is full")
 
     after_dials(jobs.stream_depth_counts, dial(1, "2025-10-01 09:00"))
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk is full"):
+    with monkeypatch.context() as patch, pytest.raises(
+        StreamingQueryException, match="disk is full"
+    ):
         patch.setattr(KeyedTable, "upsert", fail)
         after_dials(jobs.stream_depth_counts, dial(2, "2025-10-02 09:00"))
     result = after_dials(jobs.stream_depth_counts, dial(3, "2025-10-03 09:00"))
@@ -117,7 +121,9 @@ def test_a_failed_write_stops_the_job_and_is_made_good(after_dials, monkeypatch)
 
 
 def test_a_batch_writes_only_the_leads_it_changes(spark, after_dials, tmp_path):
-    after_dials(jobs.stream_lead_counters, *(dial(n, "2025-10-01 09:00", id_lead=n) for n in range(9)))
+    after_dials(
+        jobs.stream_lead_counters, *(dial(n, "2025-10-01 09:00", id_lead=n) for n in range(9))
+    )
     after_dials(jobs.stream_lead_counters, dial(20, "2025-10-02 09:00", id_lead=4))
     table = KeyedTable(spark, f"{tmp_path}/out/lead_counters", ["id_lead", "id_campaign"])
     assert tuples(table.changes(1), "id_lead", "attempts") == [(4, 2)]

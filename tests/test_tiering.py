@@ -36,11 +36,15 @@ def column(rows, name):
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.integers(-30, 30), min_size=1, max_size=60), st.integers(1, 8))
 def test_optimal_split_equals_brute_force(scores, groups):
-    values, inverse, counts = np.unique(np.array(scores, float), return_inverse=True, return_counts=True)
+    values, inverse, counts = np.unique(
+        np.array(scores, float), return_inverse=True, return_counts=True
+    )
     groups = min(groups, len(values))
     labels = centres.optimal_split(values, counts, groups)
     assert set(labels) == set(range(groups))
-    assert squared_error(scores, labels[inverse]) == pytest.approx(least_squared_error(scores, groups))
+    assert squared_error(scores, labels[inverse]) == pytest.approx(
+        least_squared_error(scores, groups)
+    )
 
 
 def test_tiers_are_named_from_the_best(spark):
@@ -112,9 +116,13 @@ def test_idle_analysts_are_inactive(spark, active, levels):
 
 def test_analyst_quadrants(spark, tables):
     rows = records(tiering.analyst_quadrants(spark, tables))
-    assert_sound_groups(column(rows, "score_ponderado_90d"), column(rows, "quadrante_historico_90d"))
+    assert_sound_groups(
+        column(rows, "score_ponderado_90d"), column(rows, "quadrante_historico_90d")
+    )
     active = [r for r in rows if r["vol_conectadas_30d"] and r["score_ponderado_30d"] is not None]
-    assert_sound_groups(column(active, "score_ponderado_30d"), column(active, "quadrante_recente_30d"))
+    assert_sound_groups(
+        column(active, "score_ponderado_30d"), column(active, "quadrante_recente_30d")
+    )
     assert column(rows, "quadrante_recente_30d").count("Inactive") == len(rows) - len(active)
 
 
@@ -154,7 +162,9 @@ def assert_sound_profiles(points, labels):
 
 
 def test_analyst_skill_profiles(spark, tables):
-    rows = tuples(tiering.analyst_skill_profiles(spark, tables), "rate_a", "rate_b", "rate_c", "profile")
+    rows = tuples(
+        tiering.analyst_skill_profiles(spark, tables), "rate_a", "rate_b", "rate_c", "profile"
+    )
     assert_sound_profiles([row[:3] for row in rows], [row[3] for row in rows])
 
 
@@ -182,7 +192,9 @@ def test_labelled_attempts(spark, tables):
     labelled = tiering.labelled_attempts(spark, tables)
     copied = labelled.columns[:-3]
     assert_same_rows(
-        labelled.select(*copied), sql_result(tables, f"SELECT {', '.join(copied)} FROM {{attempt_facts}}")
+        labelled.select(*copied), sql_result(
+            tables, f"SELECT {', '.join(copied)} FROM {{attempt_facts}}"
+        )
     )
     for key, label, scores in [
         ("planning_cluster_obt", "nome_grupo",
@@ -193,7 +205,9 @@ def test_labelled_attempts(spark, tables):
          "SELECT email, score_ponderado_30d FROM {analyst_scorecard} WHERE vol_conectadas_30d > 0"),
     ]:
         score_of = dict(zip(*sql_result(tables, scores).to_pydict().values(), strict=True))
-        pairs = [p for p in tuples(labelled.select(key, label).distinct()) if p[1] not in (None, "Inactive")]
+        pairs = [p for p in tuples(labelled.select(key, label).distinct()) if p[1] not in (
+            None, "Inactive"
+        )]
         assert [name for name, _ in pairs] == sorted(score_of)
         assert_sound_groups([round(score_of[name], 9) for name, _ in pairs], [p[1] for p in pairs])
 
@@ -204,7 +218,9 @@ def test_quadrant_history(spark, tables):
     assert len(weeks) == 14
     quadrants = {(row["email"], row["as_of"]): row["quadrant"] for row in rows}
     for row in rows:
-        assert row["previous_quadrant"] == quadrants.get((row["email"], row["as_of"] - timedelta(7)))
+        assert row["previous_quadrant"] == quadrants.get(
+            (row["email"], row["as_of"] - timedelta(7))
+        )
     for week in weeks.values():
         assert_sound_groups(column(week, "score_ponderado_90d"), column(week, "quadrant"))
     for (as_of,) in (min(weeks), max(weeks)):
@@ -224,7 +240,8 @@ def test_the_learnt_matrix_covers_the_attempts_of_all_scored_analysts(spark, awk
     matrix = tiering.learnt_elasticity_matrix(spark, awkward_tables)
     assert len(tuples(matrix.select("quartil_analista").distinct())) == 4
     expected = sql_result(awkward_tables, """
-        SELECT planning_cluster_obt, sum(is_connect)::BIGINT AS connects, sum(is_opp)::BIGINT AS opps
+        SELECT planning_cluster_obt, sum(is_connect)::BIGINT AS connects,
+            sum(is_opp)::BIGINT AS opps
         FROM {attempt_facts} SEMI JOIN {analyst_scorecard} ON email = email_norm
         WHERE planning_cluster_obt NOTNULL GROUP BY 1""")
     totals = matrix.groupBy("planning_cluster_obt").sum("vol_conectadas", "vol_opps")
