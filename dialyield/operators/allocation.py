@@ -3,7 +3,8 @@
 Nobody takes more than one seat, no campaign exceeds its seats, and as many analysts are seated as
 possible, even at a loss. This is a transportation problem with many analysts and few campaigns.
 
-A problem of bounded size is solved in one task, and so is the shortlist of one with few seats.
+Where seats are few, Spark cuts the workforce to a shortlist that is sure to hold an optimum.
+Otherwise each problem of bounded size is solved in a task of its own.
 
 Any other is solved through seat prices. At the right prices, letting every analyst pick the
 campaign with the best value net of price fills all seats exactly. Each pass lets everyone pick, and
@@ -12,12 +13,14 @@ out away from them. The passes end when the correction can't reach anyone outsid
 proves the result optimal. Their number grows with the logarithm of the workforce.
 """
 
+import json
 from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +32,7 @@ from dialyield.validation import require_columns
 
 NOT_ALLOCATED = "Not_Allocated"
 
-_MAX_SHORTLIST = 1000
+_BID_ARRAYS = ("places", "values", "seats")
 _MAX_PASSES = 60
 # Equal values would leave whole classes of analysts undecided at any price. The price search
 # shifts each value by a fixed amount of up to this share, which bounds what the total can lose.
@@ -46,8 +49,8 @@ def allocate(
     analyst: ``allocated_campaign``, ``opps_expected`` and the problem's ``objective``. Among tied
     optima the same one is chosen on every run.
 
-    A problem with more than ``task_limit`` analysts is solved by prices, from samples of
-    ``band_sample`` analysts for each doubling of the distance to switching.
+    No more than ``task_limit`` analysts are ever gathered to be solved outright. The price search
+    samples ``band_sample`` analysts for each doubling of the distance to switching.
     """
     require_columns(offers, [*by, "email", "campaign", "seats", "expected_value"], "The offers")
     # One non-null key serves any number of grouping columns, with or without nulls.
@@ -56,18 +59,22 @@ def allocate(
         offers.groupBy("problem", "campaign")
         .agg(F.count("*").alias("analysts"), F.max("seats").alias("seats"))
         .groupBy("problem")
-        .agg((F.max("analysts") > task_limit).alias("is_large"), F.sum("seats").alias("seats"))
+        .agg(
+            F.max("analysts").alias("analysts"),
+            F.sum("seats").alias("seats"),
+            F.count("*").alias("campaigns"),
+        )
     )
-    any_large, most_seats = problems.agg(F.some("is_large"), or_zero(F.max("seats"))).first()
-    bids = _bids(offers, by)
-    if not any_large:
-        return _solve_in_tasks(bids, by).drop("problem")
-
-    bids = materialize(bids, "bids")
-    if most_seats <= min(_MAX_SHORTLIST, task_limit):
-        return _solve_by_shortlist(bids, by, most_seats).drop("problem")
-
-    large = materialize(problems.where("is_large").select("problem"), "large-problems")
+    sizes = [F.max("analysts"), F.sum("analysts"), F.max("seats"), F.sum("campaigns")]
+    most_analysts, analysts, most_seats, campaigns = problems.agg(*map(or_zero, sizes)).first()
+    if 0 < most_seats * campaigns < min(analysts, task_limit):
+        return _solve_by_shortlist(offers, by, most_seats).drop("problem")
+    if most_analysts <= task_limit:
+        return _solve_in_tasks(_bids(offers, by), by).drop("problem")
+
+    bids = materialize(_bids(offers, by), "bids")
+    large = problems.where(F.col("analysts") > task_limit).select("problem")
+    large = materialize(large, "large-problems")
     of_small, of_large = (
         lookup(bids, large, ["problem"], how, spread_by=["email"])
         for how in ("left_anti", "left_semi")
@@ -117,27 +124,27 @@ def _fill_seats(
     return seated, np.array(rises)
 
 
-def _solve_in_tasks(bids: DataFrame, by: Sequence[str]) -> DataFrame:
-    keys = ["problem", *by, "email"]
-
-    def solve(problem: pa.Table) -> pa.Table:
-        problem = problem.sort_by("email")
-        places, seats = problem["places"][0].as_py(), problem["seats"][0].as_py()
-        values = np.array(problem["values"].to_pylist())
-        seated, _ = _fill_seats(values, [1] * len(values), seats, np.zeros(len(places)))
-        chosen = np.zeros(len(values), int)
-        for place, rows in enumerate(seated):
-            chosen[list(rows)] = place
-        won = values[np.arange(len(values)), chosen]
-        return pa.table({
-            **{key: problem[key] for key in keys},
-            "allocated_campaign": [places[place] for place in chosen],
-            "opps_expected": won,
-            "objective": np.full(len(won), won.sum()),
-        })
+def _solve(bids: pa.Table) -> pa.Table:
+    """The optimum for the bids of one problem. Sorting them makes the choice among ties repeat."""
+    bids = bids.sort_by("email")
+    places, seats = bids["places"][0].as_py(), bids["seats"][0].as_py()
+    values = np.array(bids["values"].to_pylist())
+    seated, _ = _fill_seats(values, [1] * len(values), seats, np.zeros(len(places)))
+    chosen = np.zeros(len(values), int)
+    for place, rows in enumerate(seated):
+        chosen[list(rows)] = place
+    won = values[np.arange(len(values)), chosen]
+    return pa.table({
+        **{name: bids[name] for name in bids.column_names if name not in _BID_ARRAYS},
+        "allocated_campaign": pa.array([places[place] for place in chosen], pa.string()),
+        "opps_expected": won,
+        "objective": np.full(len(won), won.sum()),
+    })
+
 
+def _solve_in_tasks(bids: DataFrame, by: Sequence[str]) -> DataFrame:
     result = _outcome(bids, by, F.lit(0)).withColumn("objective", F.col("opps_expected"))
-    return bids.groupBy("problem").applyInArrow(solve, result.schema.toNullable())
+    return bids.groupBy("problem").applyInArrow(_solve, result.schema.toNullable())
 
 
 def _outcome(bids: DataFrame, by: Sequence[str], place: Column) -> DataFrame:
@@ -150,19 +157,33 @@ def _outcome(bids: DataFrame, by: Sequence[str], place: Column) -> DataFrame:
     )
 
 
-def _solve_by_shortlist(bids: DataFrame, by: Sequence[str], total_seats: int) -> DataFrame:
+def _solve_by_shortlist(offers: DataFrame, by: Sequence[str], total_seats: int) -> DataFrame:
     """Solve problems with few seats among the ``total_seats`` best analysts of each campaign.
 
     That is exact: anyone else who held a seat could hand it to an unseated one of those at no loss.
+    The shortlists follow the seats, not the workforce, and the caller has checked their size.
     """
-    options = bids.select("*", F.posexplode("values").alias("place", "value"))
-    options = options.where(F.col("place") < F.size("seats"))
-    best_first = [F.desc("value"), F.asc("email")]
-    best = top_per_group(options, ["problem", "place"], best_first, total_seats, "rank")
-    solved = materialize(_solve_in_tasks(best.select(*bids.columns).distinct(), by), "shortlist")
-    unseated = _outcome(bids.join(solved, ["problem", "email"], "left_anti"), by, F.size("seats"))
-    objectives = solved.select("problem", "objective").distinct()
-    return solved.unionByName(lookup(unseated, objectives, ["problem"]).fillna({"objective": 0.0}))
+    analyst = ["problem", "email"]
+    best_first = [F.desc("expected_value"), F.asc("email")]
+    best = top_per_group(offers, ["problem", "campaign"], best_first, total_seats, "rank")
+    listed = offers.join(F.broadcast(best.select(*analyst)), analyst, "left_semi")
+    bids = _bids(listed, by=()).toArrow()
+    solutions = [
+        _solve(bids.filter(pc.field("problem") == problem)) for problem in bids["problem"].unique()
+    ]
+    spark = offers.sparkSession
+    seated = spark.createDataFrame(pa.concat_tables(solutions).drop_columns("objective"))
+    objectives = {rows["problem"][0].as_py(): rows["objective"][0].as_py() for rows in solutions}
+    objective = F.from_json(F.lit(json.dumps(objectives)), "map<string, double>")[F.col("problem")]
+    everyone = offers.select(*analyst, *by).distinct()
+    return everyone.join(F.broadcast(seated), analyst, "left").select(
+        "problem",
+        *by,
+        "email",
+        F.coalesce("allocated_campaign", F.lit(NOT_ALLOCATED)).alias("allocated_campaign"),
+        or_zero("opps_expected").alias("opps_expected"),
+        objective.alias("objective"),
+    )
 
 
 def _solve_by_prices(bids: DataFrame, by: Sequence[str], band_sample: int) -> DataFrame:

@@ -145,7 +145,7 @@ class FactBuilder:
         if self.unique:
             rows = self.rows
         elif self.split.has_pile:
-            rows = explode_range(self.rows, first, last, "n_tentativa")
+            rows = explode_range(self.rows, first, last, "n_tentativa", spread_by=[ATTEMPT_ID])
         else:
             rows = self.rows.withColumn("n_tentativa", F.explode(F.sequence(first, last)))
         return rows.drop(COPIES)

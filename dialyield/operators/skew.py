@@ -34,7 +34,7 @@ _MAX_HOT_KEYS = 1024
 _MAX_PIECES = 16384
 _PIECES_PER_TASK = 8
 _SAMPLED_ROWS_PER_HOT_KEY = 50
-_NUMBERS_PER_BLOCK = 8192
+_NUMBERS_PER_BLOCK = 2048
 
 _PIECE = "_piece"
 
@@ -125,7 +125,7 @@ def lookup(
 class HotSplit:
     """A plan for ordered work per key, in which hot keys are cut into consecutive pieces.
 
-    ``spread`` shuffles the rows once, by key and piece. All other methods take rows spread that
+    ``spread`` shuffles the rows once, by key and piece. The other methods take rows spread that
     way and reuse the shuffle. What a piece needs to know about the rest of its key is aggregated
     separately and joined in. Without hot keys they reduce to plain windows and joins.
     """
@@ -133,7 +133,8 @@ class HotSplit:
     keys: Sequence[str]
     order: Sequence[str] = ()
     hot: Sequence[int] = ()
-    piece: Column | None = None
+    # A constant array of the places in the order at which the pieces begin.
+    cuts: Column | None = None
     pieces: int = 1
     # So many rows share one place in the order that no cut can part them.
     has_pile: bool = False
@@ -146,11 +147,7 @@ class HotSplit:
     @classmethod
     def search(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> HotSplit:
         """Sample ``rows`` for hot ``keys``, and for cuts in ``order`` that share them out."""
-        kinds = dict(rows.dtypes)
-        place = F.struct(
-            *(F.unix_micros(c).alias(c) if kinds[c] == "timestamp" else c for c in order)
-        )
-        sample, threshold = _sample(rows.select(*keys, place.alias("place")))
+        sample, threshold = _sample(rows.select(*keys, _place(rows, order).alias("place")))
         sample.persist()
         try:
             hot = _heavy_hashes(sample, keys, threshold)
@@ -163,10 +160,9 @@ class HotSplit:
             sample.unpersist()
         as_array = ArrayType(sample.schema["place"].dataType)
         ascending = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), as_array))
-        piece = or_zero(F.when(_among(keys, hot), _bisect(ascending, len(cuts), place)))
         # A place that was drawn again and again holds several pieces' worth of rows.
         has_pile = any(times > 2 for times in Counter(cuts).values())
-        return cls(keys, order, tuple(hot), piece, len(cuts) + 1, has_pile)
+        return cls(keys, order, tuple(hot), ascending, len(cuts) + 1, has_pile)
 
     @property
     def columns(self) -> list[str]:
@@ -176,7 +172,8 @@ class HotSplit:
     def spread(self, rows: DataFrame) -> DataFrame:
         """Shuffle ``rows`` by key and piece."""
         if self.hot:
-            rows = rows.withColumn(_PIECE, self.piece)
+            place = F.when(self._is_hot, _place(rows, self.order))
+            rows = _with_piece(rows, place, self.cuts, self.pieces)
         return rows.repartition(*self.columns)
 
     def spread_distinct(
@@ -222,19 +219,17 @@ class HotSplit:
         return self._before(rows, values, within, F.max, F.greatest)
 
     def totals(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
-        """Add ``aggregates`` over all rows of the key to each of its rows."""
-        whole = Window.partitionBy(*self.columns)
-        local = rows.withColumns({name: total.over(whole) for name, total in aggregates.items()})
-        if not self.hot:
-            return local
-        of_hot_keys = rows.where(self._is_hot).groupBy(*self.keys).agg(
-            *(total.alias(name) for name, total in aggregates.items())
-        )
-
-        def choose(of_piece: Column, of_key: Column) -> Column:
-            return F.when(self._is_hot, of_key).otherwise(of_piece)
+        """Add ``aggregates`` over all rows of the key to each of its rows, spread or not.
 
-        return _carry(local, of_hot_keys, self.keys, choose)
+        With hot keys this reads ``rows`` once more, so it is cheaper before they are spread.
+        """
+        if not self.hot:
+            whole = Window.partitionBy(*self.keys)
+            return rows.withColumns({name: total.over(whole) for name, total in aggregates.items()})
+        # Inside a struct, null keys match each other.
+        keyed = rows.withColumn("_key", F.struct(*self.keys))
+        totals = keyed.groupBy("_key").agg(*(total.alias(n) for n, total in aggregates.items()))
+        return lookup(keyed, materialize(totals, "totals"), ["_key"]).drop("_key")
 
     @property
     def _is_hot(self) -> Column:
@@ -260,48 +255,51 @@ class HotSplit:
             .agg(*(aggregate(value).alias(name) for name, value in values.items()))
             .withColumns({name: aggregate(name).over(earlier_pieces) for name in values})
         )
-        return _carry(local, offsets, [*group, _PIECE], combine)
+        theirs = {name: f"_their_{name}" for name in offsets.columns}
+        offsets = materialize(offsets, "offsets").withColumnsRenamed(theirs)
+        same_piece = [F.col(name).eqNullSafe(F.col(theirs[name])) for name in (*group, _PIECE)]
+        return (
+            local.join(F.broadcast(offsets) if is_small(offsets) else offsets, same_piece, "left")
+            .withColumns({name: combine(F.col(name), F.col(theirs[name])) for name in values})
+            .drop(*theirs.values())
+        )
 
 
 def _earlier_rows(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _bisect(ascending: Column, length: int, value: Column) -> Column:
-    """How many items of a sorted array are at most ``value``, by binary search."""
-    steps = F.lit([2**power for power in range(length.bit_length(), -1, -1)])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda at, step: F.when(F.get(ascending, at + step - 1) <= value, at + step).otherwise(at),
-    )
+def _place(rows: DataFrame, order: Sequence[str]) -> Column:
+    """A row's place in ``order``, with instants as numbers so that JSON keeps them exactly."""
+    kinds = dict(rows.dtypes)
+    return F.struct(*(F.unix_micros(c).alias(c) if kinds[c] == "timestamp" else c for c in order))
 
 
-def _carry(
-    rows: DataFrame,
-    summary: DataFrame,
-    on: Sequence[str],
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    """Fold each column of a hot-key ``summary`` into the column of the same name in ``rows``."""
-    theirs = {name: f"_their_{name}" for name in summary.columns}
-    summary = materialize(summary, "hot-keys").withColumnsRenamed(theirs)
-    joined = rows.join(
-        F.broadcast(summary) if is_small(summary) else summary,
-        [F.col(name).eqNullSafe(F.col(theirs[name])) for name in on],
-        "left",
-    )
-    folded = {name: combine(F.col(name), F.col(theirs[name])) for name in theirs if name not in on}
-    return joined.withColumns(folded).drop(*theirs.values())
+def _with_piece(rows: DataFrame, place: Column, cuts: Column, pieces: int) -> DataFrame:
+    """Add the number of cuts at or before ``place``, 0 where that is null, by binary search.
 
+    The search is unrolled into columns because a loop over an array wouldn't be compiled.
+    """
+    rows = rows.withColumns({"_place": place, _PIECE: F.lit(0)})
+    for power in reversed(range(pieces.bit_length())):
+        further = F.col(_PIECE) + 2**power
+        is_passed = F.col("_place") >= F.get(cuts, further - 1)
+        rows = rows.withColumn(_PIECE, F.when(is_passed, further).otherwise(F.col(_PIECE)))
+    return rows.drop("_place")
 
-def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
-    """One row for each integer from ``first`` to ``last``; long ranges go to many tasks."""
+
+def explode_range(
+    rows: DataFrame, first: Column, last: Column, name: str, spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """One row for each integer from ``first`` to ``last``; long ranges go to many tasks.
+
+    Equal ranges go to the same tasks, unless they differ in the columns ``spread_by``.
+    """
     starts = F.sequence(first.cast("long"), last.cast("long"), F.lit(_NUMBERS_PER_BLOCK))
     blocks = rows.withColumn("_last", last).withColumn("_first", F.explode(starts))
     block_end = F.least(F.col("_first") + (_NUMBERS_PER_BLOCK - 1), F.col("_last"))
     return (
-        blocks.repartition(task_count(rows.sparkSession))
+        blocks.repartition(task_count(rows.sparkSession), "_first", "_last", *spread_by)
         .withColumn(name, F.explode(F.sequence("_first", block_end)))
         .drop("_first", "_last")
     )
@@ -331,8 +329,8 @@ def exact_median(counts: DataFrame, keys: Sequence[str], value: str, weight: str
     """
     counts = counts.where(F.col(value).isNotNull())
     split = HotSplit.search(counts, keys, [value])
+    counts = split.totals(counts, {"observed": F.sum(weight)})
     ranked = split.sum_before(split.spread(counts), {"below": F.col(weight)})
-    ranked = split.totals(ranked, {"observed": F.sum(weight)})
     below = F.col("below")
     in_the_middle = F.col("observed").between(below * 2, (below + F.col(weight)) * 2)
     return ranked.where(in_the_middle).groupBy(*keys).agg(F.avg(value).alias("median"))

@@ -35,8 +35,9 @@ def _default_offers(analysts: DataFrame, terms: Staffing) -> DataFrame:
 def allocate_default_seats(analysts: DataFrame, terms: Staffing) -> DataFrame:
     """Seat analysts, given in the shape of the rate sheet, on the seats of the settings."""
     require_rows(analysts, "The table of analysts to allocate")
-    assignment = materialize(allocate(_default_offers(analysts, terms)), "assignment")
-    logger.info("The allocation expects %.6f opportunities", assignment.first()["objective"])
+    assignment = allocate(_default_offers(analysts, terms))
+    (objective,) = assignment.select("objective").first()
+    logger.info("The allocation expects %.6f opportunities", objective)
     return assignment.drop("objective")
 
 
@@ -95,7 +96,7 @@ def allocation_sensitivity(
         for n, (w, u) in enumerate(combinations, 1)
     ))
     by = ["scenario", "peso_90d", "uplift"]
-    # Shuffled before they are multiplied, the analysts needn't be shuffled again to be solved.
+    # A small sheet is one partition, and should be spread before it is multiplied.
     analysts = valuation.clean_rates(sheet, settings.staffing.products).repartition("email")
     offers = valuation.expected_values(
         analysts.select("*", F.inline(scenarios)),
@@ -227,8 +228,9 @@ def staffing_from_call_log(
     )
     graded = tiers.analyst_quadrants(scores, settings.clustering)
     rates = scorecards.product_rates(days, as_of, settings.staffing.products)
-    seated = allocate(_default_offers(graded.join(rates, "email"), settings.staffing))
-    return outputs.replace("staffing_plan", graded.join(seated.drop("objective"), "email"))
+    analysts = materialize(graded.join(rates, "email"), "analysts")
+    seated = allocate_default_seats(analysts, settings.staffing)
+    return outputs.replace("staffing_plan", analysts.select(*graded.columns).join(seated, "email"))
 
 
 def elasticity_first_allocation(

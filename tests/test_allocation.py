@@ -119,7 +119,7 @@ def test_the_shortlist_for_few_seats_is_optimal(spark, as_if_large):
         None: (workforce(5, 3), seats_of(2, 0, 9, 1)),
     }
     solved = grouped(
-        records(allocate(offers_of(spark, problems), ["site"], task_limit=500)), "site"
+        records(allocate(offers_of(spark, problems), ["site"], task_limit=600)), "site"
     )
     for site, (values, seats) in problems.items():
         assert_optimal(solved[site,], values, seats)
