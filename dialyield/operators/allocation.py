@@ -55,18 +55,13 @@ def allocate(
     require_columns(offers, [*by, "email", "campaign", "seats", "expected_value"], "The offers")
     # One non-null key serves any number of grouping columns, with or without nulls.
     offers = offers.withColumn("problem", F.to_json(F.struct(*by)) if by else F.lit(""))
-    problems = (
-        offers.groupBy("problem", "campaign")
-        .agg(F.count("*").alias("analysts"), F.max("seats").alias("seats"))
-        .groupBy("problem")
-        .agg(
-            F.max("analysts").alias("analysts"),
-            F.sum("seats").alias("seats"),
-            F.count("*").alias("campaigns"),
-        )
-    )
+    problems = _problem_sizes(offers)
     sizes = [F.max("analysts"), F.sum("analysts"), F.max("seats"), F.sum("campaigns")]
-    most_analysts, analysts, most_seats, campaigns = problems.agg(*map(or_zero, sizes)).first()
+    most_analysts, analysts, most_seats, campaigns, is_ragged = problems.agg(
+        *map(or_zero, sizes), F.some("is_ragged")
+    ).first()
+    if is_ragged:
+        raise ValueError("Every analyst needs an email, and an offer from each campaign")
     if 0 < most_seats * campaigns < min(analysts, task_limit):
         return _solve_by_shortlist(offers, by, most_seats).drop("problem")
     if most_analysts <= task_limit:
@@ -83,6 +78,18 @@ def allocate(
     return _solve_in_tasks(of_small, by).unionByName(by_prices).drop("problem")
 
 
+def _problem_sizes(offers: DataFrame) -> DataFrame:
+    campaigns = offers.groupBy("problem", "campaign").agg(
+        F.count("*").alias("offers"), F.count("email").alias("named"), F.max("seats").alias("seats")
+    )
+    return campaigns.groupBy("problem").agg(
+        F.max("offers").alias("analysts"),
+        F.sum("seats").alias("seats"),
+        F.count("*").alias("campaigns"),
+        (F.min("named") < F.max("offers")).alias("is_ragged"),
+    )
+
+
 def _bids(offers: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per analyst, with parallel arrays over the campaigns that have seats.
 
@@ -96,7 +103,9 @@ def _bids(offers: DataFrame, by: Sequence[str]) -> DataFrame:
     )
     analyst = ["problem", *by, "email"]
     grouped = offers.groupBy(*analyst).agg(F.sort_array(F.collect_list(option)).alias("options"))
-    return grouped.select(
+    has_repeats = F.size(F.array_distinct("options.campaign")) < F.size("options")
+    checked = F.when(has_repeats, F.raise_error(F.concat("email", F.lit(" is listed twice"))))
+    return grouped.withColumn("options", checked.otherwise(F.col("options"))).select(
         *analyst,
         F.array_append("options.campaign", NOT_ALLOCATED).alias("places"),
         F.array_append("options.value", 0.0).alias("values"),

@@ -116,8 +116,9 @@ def cluster_points(rows: DataFrame, columns: Sequence[str], clustering: Clusteri
     all rows, until hardly any would change its group. ``rows`` is read several times.
     """
     point = [F.col(name) for name in columns]
-    size, finite, unit = rows.agg(
+    size, variety, finite, unit = rows.agg(
         F.count("*"),
+        F.approx_count_distinct(F.xxhash64(*point)),
         F.every(F.forall(F.array(*point), is_finite)),
         F.max(F.array_max(F.transform(F.array(*point), F.abs))),
     ).first()
@@ -127,7 +128,7 @@ def cluster_points(rows: DataFrame, columns: Sequence[str], clustering: Clusteri
         return F.lit(1)
     point = [value / unit for value in point]
 
-    summary, weights = _weighted_sample(rows, point, size, clustering.seed)
+    summary, weights = _weighted_sample(rows, point, size, variety, clustering.seed)
     labels = centres.best_of_starts(
         summary, weights, clustering.groups, clustering.starts, clustering.seed
     )
@@ -164,18 +165,19 @@ def _nearest(point: Sequence[Column], means: Sequence[Sequence[float]]) -> Colum
 
 
 def _weighted_sample(
-    rows: DataFrame, point: Sequence[Column], size: int, seed: int
+    rows: DataFrame, point: Sequence[Column], size: int, variety: int, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """A few thousand distinct points, weighted to stand for all.
 
-    Half of the chance to be drawn follows the distance from the overall mean, so outliers are not
-    missed (Bachem et al., "Scalable k-means clustering via lightweight coresets", 2018).
+    A point's chance to be drawn follows its number of rows and its distance from the mean, so that
+    outliers aren't missed (Bachem et al., "Scalable k-means clustering via lightweight coresets",
+    2018). A third part is equal for all ``variety`` distinct points, so a few are all drawn.
     """
     distance = _squared_distance(point, rows.agg(_mean(point)).first()["mean"])
     (variance,) = rows.agg(_mean([distance])).first()["mean"]
     distinct = rows.groupBy(F.array(*point).alias("point"), distance.alias("distance")).count()
-    importance = F.col("count") * (1 + F.col("distance") / (variance or 1.0))
-    chance = F.least(importance * (_SUMMARY_POINTS / 2 / size), F.lit(1.0))
+    importance = F.col("count") / size * (1 + F.col("distance") / (variance or 1.0)) + 1 / variety
+    chance = F.least(importance * (_SUMMARY_POINTS / 3), F.lit(1.0))
     drawn: list[Row] = sorted(
         distinct.where(stable_fraction("point", F.lit(seed)) < chance)
         .select("point", (F.col("count") / chance).alias("weight"))

@@ -34,12 +34,14 @@ def rank_analysts(sheet: DataFrame, staffing: Staffing) -> DataFrame:
         "email",
         half.alias("skill_half"),
         (half != TOP).alias("is_bottom"),
+        rate.alias("blended_rate"),
         (0 - rate).alias("shortfall"),
     )
     analysts = materialize(analysts, "analyst-skill")
     split = HotSplit.search(analysts, ["workforce"], ["is_bottom", "shortfall", "email"])
     ranked = split.sum_before(split.spread(analysts), {"better": F.lit(1)})
-    return ranked.select("email", "skill_half", (F.col("better") + 1).alias("skill_rank"))
+    rank = (F.col("better") + 1).alias("skill_rank")
+    return ranked.select("email", "skill_half", "blended_rate", rank)
 
 
 def seat_by_elasticity(analysts: DataFrame, matrix: DataFrame, seats: int) -> DataFrame:
@@ -59,17 +61,18 @@ def seat_by_elasticity(analysts: DataFrame, matrix: DataFrame, seats: int) -> Da
         "last": rounded_quotient(through * seats, overall),
     })
     staffed = segments.where(F.col("first") <= F.col("last"))
+    staffed = staffed.withColumn("segment_seats", F.col("last") - F.col("first") + 1)
     places = explode_range(staffed, F.col("first"), F.col("last"), "skill_rank")
-    own_half = F.when(F.col("skill_half") == TOP, F.col("top_c2o_pct"))
     return analysts.join(places.hint("merge"), "skill_rank", "left").select(
         "email",
         "skill_rank",
         "skill_half",
+        "blended_rate",
         F.coalesce(FUNNEL_SEGMENT, F.lit(NOT_ALLOCATED)).alias("allocated_segment"),
         "priority",
         "gap_pp",
         "is_elastic",
-        own_half.otherwise(F.col("bottom_c2o_pct")).alias("expected_c2o_pct"),
+        "segment_seats",
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialyield.sources import files
+from dialyield.sources.session import PARQUET_DEFAULTS, session_defaults
 
 # Rows upserted with this column set to true delete their key.
 REMOVED = "is_removed"
@@ -23,15 +24,17 @@ class KeyedTable:
     """A table with one row per non-null key, stored as numbered sets of changed rows.
 
     A set counts once it is committed, so readers never see half a write, and writing the same
-    version again after a failure gives the same table. When at least ``compact_after`` sets
-    outweigh the rows they apply to, they are folded into a snapshot. Older folders are then no
-    longer read, but are left for their owner to expire. There may be one writer at a time.
+    version again after a failure gives the same table. Sets are folded into a snapshot when
+    at least ``compact_after`` of them outweigh the rows they apply to, and at ``max_changes`` in
+    any case. Older folders are then no longer read, but are left for their owner to expire. There
+    may be one writer at a time.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     compact_after: int = 10
+    max_changes: int = 300
 
     def last_version(self, before: int | None = None) -> int | None:
         """The newest committed version, optionally below ``before``; None if there is none."""
@@ -44,7 +47,8 @@ class KeyedTable:
         # This version may still be written again, so only the earlier ones are folded.
         settled = self._parts(before=version)
         base, changes = settled[:1], settled[1:]
-        if len(changes) >= self.compact_after and self._size(changes) >= self._size(base):
+        are_heavy = len(changes) >= self.compact_after and self._size(changes) >= self._size(base)
+        if are_heavy or len(changes) >= self.max_changes:
             self._write(self.read(before=version), (_SNAPSHOTS, settled[-1][1]))
 
     def changes(self, version: int) -> DataFrame:
@@ -106,7 +110,8 @@ class KeyedTable:
     def _write(self, rows: DataFrame, part: _Part) -> None:
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
-        rows.write.mode("overwrite").parquet(self._folder(part))
+        with session_defaults(rows.sparkSession, PARQUET_DEFAULTS):
+            rows.write.mode("overwrite").parquet(self._folder(part))
         # Some clusters switch Spark's own marker off.
         files.touch(self.spark, self._marker(part))
 

@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dialyield.sources import files
 from dialyield.sources.scratch import fresh_folder
+from dialyield.sources.session import PARQUET_DEFAULTS, session_defaults
 
 
 class Outputs:
@@ -26,7 +28,8 @@ class Outputs:
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole content of a table and return it as stored."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(self.path(name))
+        with session_defaults(rows.sparkSession, PARQUET_DEFAULTS):
+            writer.partitionBy(*partition_by).parquet(self.path(name))
         return self._read_like(name, rows)
 
     def add_new(self, name: str, rows: DataFrame, key: str, known_in: Sequence[str]) -> DataFrame:
@@ -35,10 +38,14 @@ class Outputs:
         Repeating the call adds nothing, and completes an append that was cut short.
         """
         unseen = rows
-        for table in known_in:
-            if files.exists(self.spark, self.path(table)):
-                unseen = unseen.join(self._read_like(table, rows.select(key)), key, "left_anti")
-        unseen.write.mode("append").parquet(self.path(name))
+        if stored := [table for table in known_in if files.exists(self.spark, self.path(table))]:
+            # Keys rise over time, so this range lets the scan skip nearly all earlier loads.
+            in_range = F.col(key).between(*rows.agg(F.min(key), F.max(key)).first())
+            for table in stored:
+                known = self._read_like(table, rows.select(key)).where(in_range)
+                unseen = unseen.join(known, key, "left_anti")
+        with session_defaults(rows.sparkSession, PARQUET_DEFAULTS):
+            unseen.write.mode("append").parquet(self.path(name))
         return self._read_like(name, rows)
 
     def _read_like(self, name: str, rows: DataFrame) -> DataFrame:

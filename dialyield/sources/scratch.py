@@ -14,6 +14,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from dialyield.sources import files
+from dialyield.sources.session import PARQUET_DEFAULTS, session_defaults
 
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
@@ -47,7 +48,8 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute ``frame`` once, for steps that read it several times."""
     spark = frame.sparkSession
     path = fresh_folder(spark, label)
-    frame.write.parquet(path)
+    with session_defaults(spark, PARQUET_DEFAULTS):
+        frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

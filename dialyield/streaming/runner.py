@@ -1,7 +1,6 @@
 """Starting and finishing the streaming queries of one job."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -9,9 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from dialyield.settings import Streaming
 from dialyield.sources.keyed_table import KeyedTable
 from dialyield.sources.outputs import Outputs
+from dialyield.sources.session import PARQUET_DEFAULTS, session_defaults
 
-# State grows with the log, so it is kept off the heap and checkpointed by its changes. A session
-# that sets any of these keeps its own choice.
+# State grows with the log, so it is kept off the heap and checkpointed by its changes.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -60,25 +59,15 @@ class StreamJob:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         queries: list[StreamingQuery] = []
         try:
-            with _state_defaults(self.spark):
+            # A query copies the session's settings as it starts.
+            with session_defaults(self.spark, _STATE_DEFAULTS | PARQUET_DEFAULTS):
                 for name, sink in self._sinks.items():
                     checkpoint = self.outputs.path("checkpoints", name)
                     queries.append(sink.trigger(**trigger).start(checkpointLocation=checkpoint))
-            while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
-                pass
+            # Waiting on each in turn lets a failure of any surface while the others still run.
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
         finally:
             for query in queries:
                 query.stop()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they can be restored right after."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -1,6 +1,6 @@
 """Streaming steps whose state Spark keeps. They work on batch DataFrames just the same."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialyield.functions.calls import is_opportunity_step
@@ -8,6 +8,8 @@ from dialyield.functions.local_time import HOUR_SECONDS, MICROS, hour_start, mic
 from dialyield.operators.attempts import ATTEMPT_ID, DIAL_ORDER
 from dialyield.operators.skew import lookup
 
+_JOIN_SALTS = 8
+
 
 def first_deliveries(attempts: DataFrame, *columns: str) -> DataFrame:
     """The id and ``columns`` of each dial the first time it arrives; only ids are remembered."""
@@ -62,19 +64,31 @@ def lead_counters(attempts: DataFrame) -> DataFrame:
 def connect_conversions(attempts: DataFrame, funnel: DataFrame, within_days: int) -> DataFrame:
     """Each connect with every opportunity day of its lead that follows within ``within_days``.
 
-    An opportunity day is offered to each call date it can match, which makes this an equi-join on
-    lead and date. A much-dialled lead's state is then spread by day, and never scanned whole.
+    The join is keyed by lead, period and salt, so a much-dialled lead's state is spread over tasks
+    and never scanned whole. An opportunity day is offered to every salt of the two periods in
+    which its connects can lie.
     """
+
+    def period(day: Column | str) -> Column:
+        return F.floor(F.unix_date(day) / (within_days + 1))
+
     known = attempts.where((F.col("is_connect") == 1) & F.col("id_lead").isNotNull())
-    connects = first_deliveries(known, "id_lead", "id_agent", "call_date")
+    connects = first_deliveries(known, "id_lead", "id_agent", "call_date").withColumns({
+        "period": period("call_date"),
+        "salt": F.pmod(F.hash(ATTEMPT_ID), _JOIN_SALTS),
+    })
+    periods = F.sequence(period(F.date_sub("opp_date", within_days)), period("opp_date"))
     offers = (
         funnel.where(is_opportunity_step())
         .select(F.col("sk_lead").alias("id_lead"), F.col("step_date").alias("opp_date"))
         .dropna()
         .dropDuplicates()
-        .withColumn("lag_days", F.explode(F.sequence(F.lit(0), F.lit(within_days))))
-        .withColumn("call_date", F.date_sub("opp_date", "lag_days"))
+        .withColumn("period", F.explode(periods))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_JOIN_SALTS - 1))))
     )
-    return connects.join(offers, ["id_lead", "call_date"]).select(
-        ATTEMPT_ID, "opp_date", "id_lead", "id_agent", "call_date", "lag_days"
+    lag = F.datediff("opp_date", "call_date")
+    return (
+        connects.join(offers, ["id_lead", "period", "salt"])
+        .where(lag.between(0, within_days))
+        .select(ATTEMPT_ID, "opp_date", "id_lead", "id_agent", "call_date", lag.alias("lag_days"))
     )

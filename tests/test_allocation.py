@@ -142,3 +142,17 @@ def test_row_order_does_not_change_the_choice_among_ties(spark, as_if_large, tas
 def test_unusable_offers_are_refused(spark, seats, value, message):
     with pytest.raises(PySparkException, match=message):
         allocate(literal_table(spark, [(1, "someone", "a", seats, value)], OFFERS)).collect()
+
+
+@pytest.mark.parametrize(
+    ("pairs", "message"),
+    [
+        ([(None, "a")], "needs an email"),
+        ([("x", "a"), ("x", "b"), ("y", "a")], "each campaign"),
+        ([("x", "a"), ("x", "a")], "x is listed twice"),
+    ],
+)
+def test_nameless_incomplete_and_repeated_analysts_are_refused(spark, pairs, message):
+    offers = literal_table(spark, [(1, *pair, 1, 1.0) for pair in pairs], OFFERS)
+    with pytest.raises((ValueError, PySparkException), match=message):
+        allocate(offers).collect()

@@ -173,7 +173,7 @@ def test_analyst_skill_profiles(spark, tables):
     [
         [(0, 0)] * 3,
         [(1, 2), (1, 2), (3, 1)],
-        [(0, 0)] * 20_000 + [(1, 0), (0, 2), (3, 3)],
+        [(0, 0)] * 20_000 + [(1, 0), (0, 2), (3000, 3000)],
         [*np.random.default_rng(0).normal(size=(30_000, 2)).tolist(), (1e6, 0)],
     ],
     ids=["one point", "two points", "one heavy point", "more points than the sample"],
