@@ -33,6 +33,7 @@ HOT_KEY_ROWS = "spark.dialyield.hotKeyRows"
 _MAX_HOT_KEYS = 1024
 _MAX_PIECES = 16384
 _PIECES_PER_TASK = 8
+_MAX_UNROLLED_STEPS = 7
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _NUMBERS_PER_BLOCK = 2048
 
@@ -278,8 +279,17 @@ def _place(rows: DataFrame, order: Sequence[str]) -> Column:
 def _with_piece(rows: DataFrame, place: Column, cuts: Column, pieces: int) -> DataFrame:
     """Add the number of cuts at or before ``place``, 0 where that is null, by binary search.
 
-    The search is unrolled into columns because a loop over an array wouldn't be compiled.
+    A short search is unrolled into columns, which Spark compiles. A long one is a loop, because
+    unrolling it makes the plan too costly to optimise.
     """
+    if pieces.bit_length() > _MAX_UNROLLED_STEPS:
+        steps = F.lit([2**power for power in reversed(range(pieces.bit_length()))])
+
+        def advance(at: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, at + step - 1) <= place, at + step).otherwise(at)
+
+        found = F.when(place.isNotNull(), F.aggregate(steps, F.lit(0), advance))
+        return rows.withColumn(_PIECE, or_zero(found))
     rows = rows.withColumns({"_place": place, _PIECE: F.lit(0)})
     for power in reversed(range(pieces.bit_length())):
         further = F.col(_PIECE) + 2**power
