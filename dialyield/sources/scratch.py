@@ -6,16 +6,19 @@ steps use to choose between broadcasting and shuffling.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dialyield.sources import files
 from dialyield.sources.session import PARQUET_DEFAULTS, session_defaults
 
+# Once a table is written, the shuffles that led to it are dead weight on the executors' disks.
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
 
@@ -44,15 +47,19 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return files.join(_scoped_folder.get() or shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
-def materialize(frame: DataFrame, label: str) -> DataFrame:
-    """Compute ``frame`` once, for steps that read it several times."""
+def store(frame: DataFrame, path: str, **options: str) -> DataFrame:
+    """Write ``frame`` as a new Parquet table and return it as stored."""
     spark = frame.sparkSession
-    path = fresh_folder(spark, label)
-    with session_defaults(spark, PARQUET_DEFAULTS):
-        frame.write.parquet(path)
+    with session_defaults(spark, PARQUET_DEFAULTS | _DROP_SHUFFLES):
+        frame.write.options(**options).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize(frame: DataFrame, label: str, **options: str) -> DataFrame:
+    """Compute ``frame`` once, for steps that read it several times."""
+    return store(frame, fresh_folder(frame.sparkSession, label), **options)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Keep the block's intermediate tables in a new folder, and remove that folder afterwards.
@@ -66,3 +73,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scoped_folder.reset(token)
         folder.remove()
+
+
+def frees_scratch(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a step store its result and remove the intermediate tables that led to it.
+
+    The step's first argument is the session or a DataFrame.
+    """
+
+    @wraps(step)
+    def run(first: SparkSession | DataFrame, *args, **kwargs) -> DataFrame:
+        spark = first.sparkSession if isinstance(first, DataFrame) else first
+        path = fresh_folder(spark, step.__name__.strip("_"))
+        with scratch_scope(spark):
+            return store(step(first, *args, **kwargs), path)
+
+    return run
