@@ -5,7 +5,6 @@ together in no piece, since no merge can cross there. Each distinct chunk is the
 the ``PrefixTable``, and Arrow puts the ids back in order. Nothing is shuffled.
 """
 
-import os
 import re
 from collections.abc import Iterator
 
@@ -16,6 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dialyield.llm.byte_pairs import tokenizer_file
 from dialyield.llm.grouping import id_and_text
 from dialyield.llm.prefix_table import PrefixTable
 from dialyield.llm.text_arrays import bounds_of, list_array, list_values, text_bytes, text_slices
@@ -31,13 +31,6 @@ _MAX_REMEMBERED, _MAX_REMEMBERED_SIZE = 400_000, 32
 _PROBE = "  Ｗide ﬁne\ttext,  unbelievably tokenisable: 12345 é \U000e0041 "
 
 
-def tokenizer_file(name: str) -> str:
-    """The path of a file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
-    if "TOKENIZER_DIR" not in os.environ:
-        raise ValueError(f"Pass the path of {name}, or set TOKENIZER_DIR to its folder")
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
 def read_vocabulary(model_path: str | None = None) -> dict:
     """The pieces of a model as plain data, with spaces as themselves.
 

@@ -1,14 +1,27 @@
 """The corpus operators applied, with their default parameters, to a folder of Parquet tables.
 
-Results carry counts and SHA-256 digests in place of bulky texts and ids, so that two runs or two
+Results carry counts and SHA-256 digests in place of bulky lists of ids, so that two runs or two
 implementations can be compared cheaply.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialyield.llm import credentials, decontamination, pieces
+from dialyield.llm import (
+    credentials,
+    decontamination,
+    embeddings,
+    jaccard,
+    personal_data,
+    perspectives,
+    pieces,
+    repeats,
+    toxicity,
+    training_order,
+)
+from dialyield.llm.pii_patterns import PATTERN_KINDS
 from dialyield.sources import files
+from dialyield.sources.scratch import fresh_folder
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,44 +29,111 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(files.join(folder, f"{name}.parquet"))
 
 
-def _span_list(spans: Column | str) -> Column:
-    """Spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: counts and a digest of what the patterns find, and all spans of personal data."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+    return found.select("doc_id", *_span_summary(PATTERN_KINDS, F.filter("spans", lambda s: s.by_pattern)))
 
 
-def _count_of(kind: str, spans: Column | str) -> Column:
-    return F.size(F.filter(spans, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation from each participant's side: its text, loss spans and token digests."""
+    views = perspectives.rotate_perspectives(read_table(spark, folder, "conversations"))
+    return perspectives.with_token_masks(views).select(
+        "conv_id", "part", "participant", "text", "loss_spans",
+        _size("messages").alias("n_turns"),
+        _size("token_ids").alias("n_tokens"),
+        _size(F.array_remove("loss_mask", False)).alias("n_loss_tokens"),
+        _list_digest(F.col("token_ids")).alias("ids_sha256"),
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document that shares a passage of 50 words or more with another, and what to cut."""
+    return repeats.find_repeats(read_table(spark, folder, "documents")).drop("text_version")
 
 
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: counts and a digest of its strong secrets, and all spans with linked parts."""
     found = credentials.scan_secrets(read_table(spark, folder, "documents"))
-    strong = F.filter("spans", lambda span: ~span.weak)
+    kinds = [rule.kind for rule in credentials.RULES if not rule.weak]
     return found.select(
         "doc_id",
-        *(_count_of(rule.kind, strong) for rule in credentials.RULES if not rule.weak),
-        F.sha2(_span_list(strong), 256).alias("base_sha256"),
-        _span_list("spans").alias("spans"),
-        F.size(F.filter("spans", lambda span: span.linked)).cast("long").alias("n_linked"),
+        *_span_summary(kinds, F.filter("spans", lambda span: ~span.weak)),
+        _size(F.filter("spans", lambda span: span.linked)).alias("n_linked"),
     )
 
 
+def training_shards(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the documents as token shards in training order, and return a row per sequence.
+
+    Without ``output`` the shards go to a new folder under ``spark.checkpoint.dir``.
+    """
+    docs = read_table(spark, folder, "documents")
+    return training_order.write_training_order(docs, output or fresh_folder(spark, "training-shards"))
+
+
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the number and digest of its SentencePiece ids, and of their decoded text."""
     encoded = pieces.encode_documents(read_table(spark, folder, "documents"), round_trip=True)
     return encoded.select("doc_id", *piece_digests())
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document and benchmark item that it holds, verbatim or with other values."""
+    docs, items = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contamination(docs, items).drop("text_version")
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector: its links at a cosine of 0.98 or more within its label, and its component."""
+    return embeddings.embedding_components(read_table(spark, folder, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its toxicity, by a model that has not seen the labels of ``held_out`` rows."""
+    docs = read_table(spark, folder, "documents")
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, training_labels(spark, folder)))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def shingle_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its component under a Jaccard similarity of 0.8 on five-word shingles."""
+    return jaccard.jaccard_components(read_table(spark, folder, "documents"))
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels without the quarter that is held out for measuring."""
+    return read_table(spark, folder, "labels").where(~_held_out())
+
+
 def piece_digests() -> list[Column]:
     """``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of encoded and decoded documents."""
     return [
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        _size("ids").alias("n_tokens"),
+        _list_digest(F.col("ids")).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     ]
 
 
-def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document and benchmark item that it holds, verbatim or with other values."""
-    docs, items = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
-    return decontamination.find_contamination(docs, items).drop("text_version")
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def _size(values: Column | str) -> Column:
+    return F.size(values).cast("long")
+
+
+def _list_digest(ids: Column) -> Column:
+    return F.sha2(F.array_join(ids.cast("array<string>"), ","), 256)
+
+
+def _span_summary(kinds: list[str], base: Column) -> list[Column]:
+    """A count per kind and a digest of the ``base`` spans, and all ``spans`` as kind:start:end."""
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count(kind: str) -> Column:
+        return _size(F.filter(base, lambda span: span.kind == kind)).alias(f"n_{kind}")
+
+    return [*map(count, kinds), F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans")]

@@ -177,3 +177,23 @@ def _runs(data: np.ndarray, text_bounds: np.ndarray, inside: np.ndarray) -> Word
 def code_points_before(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """Byte positions in UTF-8 ``data`` as positions in code points."""
     return positions - np.searchsorted(np.flatnonzero((data & 0xC0) == 0x80), positions)
+
+
+class HashIndex:
+    """Finds hashes in an ordered array of them; a table of bits turns most absent ones away."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self._keys = keys
+        self._mask = (1 << min(24, len(keys).bit_length() + 6)) - 1
+        self._maybe = np.zeros(self._mask + 1, bool)
+        self._maybe[self._cells(keys)] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the hashes that are present, and their positions among the keys."""
+        likely = np.flatnonzero(self._maybe.take(self._cells(hashes)))
+        at = np.searchsorted(self._keys, hashes[likely])
+        present = self._keys.take(at, mode="clip") == hashes[likely]
+        return likely[present], at[present]
+
+    def _cells(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes & hashes.dtype.type(self._mask)).astype(np.int64)
