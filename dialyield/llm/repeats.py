@@ -181,7 +181,7 @@ def _fields(lists: pa.ListArray) -> tuple[np.ndarray, list[np.ndarray]]:
 
 
 def _matches(suffix_array: DataFrame, passages: Passages) -> DataFrame:
-    """Runs of words that are repeated, and with a ``window`` hash those that may yet prove to be."""
+    """Runs of words that are ``repeated``, and with a ``window`` hash those that are still open."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -195,8 +195,11 @@ def _matches(suffix_array: DataFrame, passages: Passages) -> DataFrame:
         for rows in held:
             yield from _extend(rows, passages)
 
-    schema = "doc_id long, text_version long, start long, end long, later boolean, window long"
-    return suffix_array.mapInArrow(compare, schema)
+    return suffix_array.mapInArrow(
+        compare,
+        "doc_id long, text_version long, start long, end long, repeated boolean, later boolean,"
+        " window long",
+    )
 
 
 def _piece_starts(rows: pa.RecordBatch) -> np.ndarray:
@@ -252,6 +255,7 @@ def _extend(rows: pa.RecordBatch, passages: Passages) -> Iterator[pa.RecordBatch
             **{name: rows[name].take(suffix) for name in _DOC},
             "start": place[suffix] - most_before,
             "end": place[suffix] - least_before + passages.min_words,
+            "repeated": repeated[suffix, most_before],
             "later": np.full(len(suffix), are_later),
             "window": pa.nulls(len(suffix), pa.int64()) if window is None else window.view(np.int64),
         })
@@ -272,9 +276,10 @@ def _settle(matches: DataFrame) -> DataFrame:
     holders = Window.partitionBy("window")
     first, last = F.min("doc_id").over(holders), F.max("doc_id").over(holders)
     decided = matches.where("window IS NOT NULL").withColumns({
-        "later": first < F.col("doc_id"), "repeated": first < last
+        "later": first < F.col("doc_id"),
+        "repeated": (first < last) | F.max("repeated").over(holders),
     })
-    return matches.where("window IS NULL").unionByName(decided.where("repeated").drop("repeated"))
+    return matches.where("window IS NULL").unionByName(decided.where("repeated"))
 
 
 def _as_spans(texts: DataFrame) -> DataFrame:
