@@ -1,28 +1,49 @@
 """Connected components of a table of links."""
 
+from collections.abc import Iterator
+from itertools import islice
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialyield.llm.grouping import with_group_totals
 from dialyield.sources.scratch import materialize
 
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     """``(node, root)`` for every linked node that is not the smallest, its root, of its component.
 
-    ``links`` has the long columns ``a`` and ``b``. Large-star and small-star steps (Kiveris et al.,
-    2014) alternate until only stars are left, in a number of rounds that grows with the logarithm
-    of a component's size. Each round is stored, so a lost executor costs part of one round.
+    ``links`` has the long columns ``a`` and ``b``. Each task first contracts its share of them.
+    Large-star and small-star steps (Kiveris et al., 2014) then alternate until only stars are left,
+    in a number of rounds that grows with the logarithm of a component's size. Each round is stored,
+    so a lost executor costs part of one round.
     """
-    edges = _downwards(links, F.col("a"), F.col("b"))
+    edges = _contracted(links)
     for _ in range(max_rounds):
-        edges = materialize(_small_star(_large_star(edges)), "stars")
+        edges = materialize(edges, "stars")
         if _only_stars(edges):
             return edges
+        edges = _small_star(_large_star(edges))
     raise RuntimeError(f"The components did not settle in {max_rounds} rounds")
 
 
+def _contracted(links: DataFrame) -> DataFrame:
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, _BATCHES_AT_ONCE)):
+            ends = np.concatenate([column.to_numpy() for column in pa.concat_batches(some).columns])
+            ids, node = np.unique(ends, return_inverse=True)
+            roots = ids[_least_reachable(len(ids), *np.split(node, 2))]
+            yield pa.record_batch({"node": ids, "root": roots}).filter(ids != roots)
+
+    # Links to one hub meet if they are few; rebalancing splits them if they are many.
+    dealt = links.select("a", "b").where("a != b").hint("rebalance", "b")
+    return dealt.mapInArrow(contract, "node long, root long")
+
+
 def _downwards(rows: DataFrame, a: Column, b: Column) -> DataFrame:
     edges = rows.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
     return edges.distinct()
@@ -60,12 +81,15 @@ def tile_roots(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.
     """
     ids, node = np.unique(np.concatenate([rows, columns]), return_inverse=True)
     row, column = np.nonzero(linked)
-    a, b = node[row], node[len(rows) + column]
-    root = np.arange(len(ids))
+    return ids[_least_reachable(len(ids), node[row], node[len(rows) + column])[node]]
+
+
+def _least_reachable(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    root = np.arange(nodes)
     while len(a):
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while (root[root] != root).any():
             root = root[root]
         apart = root[a] != root[b]
         a, b = root[a[apart]], root[b[apart]]
-    return ids[root[node]]
+    return root
