@@ -19,6 +19,7 @@ NO_FEATURE = 0
 
 # Evidence gets a weight if it is seen this often, and this share of the time on an entity.
 _LEAST_SEEN, _LEAST_SHARE = 6, 0.9
+_TRAINING_ROUNDS = 8
 _LEAST_MESSAGE = np.float32(1e-6)  # keeps products of messages from underflowing
 
 
@@ -39,7 +40,7 @@ class SkipChainCrf:
     keys: np.ndarray
     weights: np.ndarray
     pairs: np.ndarray  # for chain edges, then for skip edges
-    rounds: int = 8
+    rounds: int = 24  # evidence crosses one edge a round
 
     def tables(self) -> np.ndarray:
         """The potentials of pairs of labels: the earlier node's in rows, the later one's in columns."""
@@ -61,7 +62,7 @@ def fit_crf(
     keys = np.union1d(graph.features[0], telling)
     keys = keys[keys != NO_FEATURE]
     shapes = (len(keys), n_labels), (2, n_labels, n_labels)
-    model = SkipChainCrf(keys, *(np.zeros(shape, np.float32) for shape in shapes))
+    model = SkipChainCrf(keys, *(np.zeros(shape, np.float32) for shape in shapes), _TRAINING_ROUNDS)
     propagation = _Propagation(graph, keys)
     truth = np.eye(n_labels, dtype=np.float32)[labels]
     true_pairs = np.stack([truth[first].T @ truth[second] for first, second in (graph.chain, graph.skips)])
@@ -79,7 +80,7 @@ def fit_crf(
             square += 0.1 * (gradient * gradient - square)
             scale = np.sqrt(square / (1 - 0.9**step)) + 0.02
             values -= rate * (1 - step / (steps + 1)) * mean / (1 - 0.8**step) / scale
-    return model
+    return SkipChainCrf(keys, model.weights, model.pairs)
 
 
 class _Propagation:
