@@ -38,7 +38,8 @@ RULES = (
          value_group=2, min_value=12),
     Rule("access", "identifier", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", "secret", r"[0-9a-f]{16,}"),
-    Rule("short_secret", "secret", rf"""(?i)(?:pass(?:word|wd)?|pwd|secret|token|key){_IS}([^\s"',;]+)""",
+    Rule("short_secret", "secret",
+         rf"""(?i)(?:pass(?:word|wd)?|pwd|secret|token|key){_IS}([^\s"',;]+)""",
          weak=True, value_group=1, min_value=4),
     Rule("opaque_key", "secret",
          r"(?<![A-Za-z0-9+/])(?=[A-Za-z0-9+/]{24})"
@@ -82,7 +83,9 @@ def scan_secrets(docs: DataFrame, reach: int = 200, rules: Sequence[Rule] = RULE
     texts = id_and_text(docs).withColumn("doc", row_key())
     found = _spans_by_document(texts, reach, rules)
     none = F.array().cast(found.schema["spans"].dataType)
-    return texts.join(found, "doc", "left").select("doc_id", F.coalesce("spans", none).alias("spans"))
+    return texts.join(found, "doc", "left").select(
+        "doc_id", F.coalesce("spans", none).alias("spans")
+    )
 
 
 @frees_scratch

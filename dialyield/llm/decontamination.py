@@ -140,7 +140,9 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     places = F.sequence(F.col("at"), F.col("at") + F.col("width") - 1)
     slots = F.transform(
         F.filter(places, lambda place: F.col("template")[place].startswith("<")),
-        lambda place: F.struct(place.alias("place"), F.lower(F.col("tokens")[place]).alias("value")),
+        lambda place: F.struct(
+            place.alias("place"), F.lower(F.col("tokens")[place]).alias("value")
+        ),
     )
     keyed = _windows(items, matching.window).select(
         "item", "item_tokens", "width", F.col("at").alias("item_at"), slots.alias("slots"),
@@ -174,7 +176,9 @@ def _occurrences(hits: DataFrame, drift: int) -> DataFrame:
     # Literal tokens have a null value, and pass through the next two steps as one group.
     is_slot = F.col("value").isNotNull()
     first = F.min("start_token").alias("start_token")
-    fills = aligned.groupBy(*occurrence, "value", F.when(is_slot, F.col("token")).alias("fill")).agg(
+    fills = aligned.groupBy(
+        *occurrence, "value", F.when(is_slot, F.col("token")).alias("fill")
+    ).agg(
         first, F.count("*").alias("n")
     )
     values = fills.groupBy(*occurrence, "value").agg(

@@ -2,8 +2,8 @@
 
 Equal vectors collapse into one with a weight. The rest are packed into blocks of bounded size by
 their cell in the first hash table. Two blocks are compared if a vector of one lies in, or probes,
-a cell of the other in any table. Each pair of vectors belongs to one such tile, so links are counted
-once without ever being listed: a tile returns a count and one link per vector.
+a cell of the other in any table. Each pair of vectors belongs to one such tile, so links are
+counted once without ever being listed: a tile returns a count and one link per vector.
 
 Only cell keys and block names are shuffled in the search. Counting the links within a crowd of
 distinct near copies takes a matrix product per tile, quadratic in the crowd but spread over tasks.
@@ -46,7 +46,9 @@ def embedding_components(
         raise ValueError("min_cosine must lie between -1 and 1")
     rows = _with_digests(embeddings)
     distinct = rows.where("digest IS NOT NULL").groupBy("digest", "scope").agg(
-        F.min("vec_id").alias("first_id"), F.count("*").alias("weight"), F.first("vector").alias("vector")
+        F.min("vec_id").alias("first_id"), F.count("*").alias("weight"), F.first("vector").alias(
+            "vector"
+        )
     )
     hashers: dict[int, CellHasher] = {}
 
@@ -55,8 +57,12 @@ def embedding_components(
         return hashers.get(size) or hashers.setdefault(size, CellHasher(lattice, size, min_cosine))
 
     homed = _hashed(distinct, distinct.columns, home=lambda units: hasher(units).first_cell(units))
-    blocked = materialize(_in_blocks(materialize(homed, "vectors"), block_vectors), "blocked-vectors")
-    cells = _hashed(blocked, ["scope", "block"], cells=lambda units: np.hstack(hasher(units).cells(units)))
+    blocked = materialize(
+        _in_blocks(materialize(homed, "vectors"), block_vectors), "blocked-vectors"
+    )
+    cells = _hashed(
+        blocked, ["scope", "block"], cells=lambda units: np.hstack(hasher(units).cells(units))
+    )
     found = materialize(_verify(_tiles(blocked, cells, lattice.tables), min_cosine), "vector-links")
 
     copies = blocked.select("digest", "first_id", (F.col("weight") - 1).alias("n_links"))
@@ -80,7 +86,7 @@ def embedding_components(
 
 
 def _with_digests(embeddings: DataFrame) -> DataFrame:
-    """``scope`` stands for label and length; ``digest``, of 128 bits, is null if a row can't link."""
+    """``scope`` stands for label and length; the 128-bit ``digest`` is null if a row can't link."""
     is_float = embeddings.select("embedding").dtypes[0][1] == "array<float>"
     vector = F.col("embedding").cast("array<float>" if is_float else "array<double>")
     usable = (
@@ -147,7 +153,9 @@ def _tiles(blocked: DataFrame, cells: DataFrame, tables: int) -> DataFrame:
         F.collect_list(F.struct("digest", "first_id", "weight", "vector")).alias("vectors")
     )
     inner = blocked.groupBy("block").count().where("count > 1").select("block", "block")
-    pairs = met.select(F.least("block", "other"), F.greatest("block", "other")).distinct().union(inner)
+    pairs = (
+        met.select(F.least("block", "other"), F.greatest("block", "other")).distinct().union(inner)
+    )
     return (
         pairs.toDF("left_block", "right_block")
         .join(blocks.toDF("left_block", "left"), "left_block")
@@ -160,7 +168,9 @@ def _tiles(blocked: DataFrame, cells: DataFrame, tables: int) -> DataFrame:
 def _verify(tiles: DataFrame, min_cosine: float) -> DataFrame:
     """For each vector with links in a tile: their number, and the smallest id they lead to."""
 
-    def links_of(left: pa.StructArray, right: pa.StructArray, inner: bool) -> Iterator[pa.RecordBatch]:
+    def links_of(
+        left: pa.StructArray, right: pa.StructArray, inner: bool
+    ) -> Iterator[pa.RecordBatch]:
         right = left if inner else right
         linked = _units(left.field("vector")) @ _units(right.field("vector")).T >= min_cosine
         if inner:

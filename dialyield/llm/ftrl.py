@@ -71,14 +71,16 @@ class Ftrl:
                 weights = self._weights(old_z, old_n)
                 error = float(sigmoid(intercept + weights @ x) - labels[row])
                 n[active] = new_n = old_n + np.square(error * x)
-                z[active] = old_z + error * x - (np.sqrt(new_n) - np.sqrt(old_n)) / self.alpha * weights
+                z[active] = (
+                    old_z + error * x - (np.sqrt(new_n) - np.sqrt(old_n)) / self.alpha * weights
+                )
                 intercept_n += error * error
                 intercept -= self.alpha * error / (self.beta + math.sqrt(intercept_n))
         weights = self._weights(z, n) * values
         return keys[weights != 0], weights[weights != 0], intercept
 
     def _weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """Exactly zero until a coordinate's gradients outweigh ``l1``; its rate falls with ``n``."""
+        """Zero until a coordinate's gradients outweigh ``l1``; its rate falls with ``n``."""
         return (z.clip(-self.l1, self.l1) - z) / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
 

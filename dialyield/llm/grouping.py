@@ -58,5 +58,7 @@ def with_group_totals(
         *(total(column).alias(name) for name, (total, column) in totals.items())
     )
     group = Window.partitionBy(*keys)
-    whole = subtotals.withColumns({name: pair[0](name).over(group) for name, pair in totals.items()})
+    whole = subtotals.withColumns(
+        {name: pair[0](name).over(group) for name, pair in totals.items()}
+    )
     return salted.join(whole, [*keys, "salt"]).drop("salt")

@@ -62,7 +62,9 @@ class CellHasher:
         own, residuals = self._decode(units, slice(None))
         roots, probed = ROOTS.T.astype(np.float32), []
         for table, steps in enumerate(self._steps):
-            lean = (residuals[:, table].reshape(-1, 8).astype(np.float32) @ roots).reshape(len(units), -1)
+            lean = (
+                residuals[:, table].reshape(-1, 8).astype(np.float32) @ roots
+            ).reshape(len(units), -1)
             for _ in range(self._probes):
                 wall = lean.argmax(axis=1)
                 lean[np.arange(len(units)), wall] = -np.inf

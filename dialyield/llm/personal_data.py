@@ -1,7 +1,7 @@
 """Finding and masking personal data with patterns and a skip-chain conditional random field.
 
 Checked patterns find emails, IP addresses, card numbers and international phone numbers. The field
-takes those as observed, and labels what they miss: names, local phone numbers, a card's last digits.
+takes those as observed, and labels the rest: names, local phone numbers, a card's last digits.
 Skip edges tie together a document's mentions of one word or number, so a name that "Dr." gives away
 once is masked wherever it stands. Each document is handled whole by one task; nothing is shuffled.
 """
@@ -117,7 +117,11 @@ def spans_in(texts: pa.Array, model: SkipChainCrf, min_probability: float) -> pa
     data, text_bounds = mentions.words.data, mentions.words.text_bounds
     text = np.searchsorted(text_bounds, start, "right") - 1
     order = np.lexsort([start, label, text])
-    origin, start, end = code_points_before(data, np.stack([text_bounds[text], start, end])[:, order])
-    fields = pa.array(LABELS).take(label[order]), start - origin, end - origin, order < len(mentions.matches)
+    origin, start, end = code_points_before(
+        data, np.stack([text_bounds[text], start, end])[:, order]
+    )
+    fields = pa.array(LABELS).take(label[order]), start - origin, end - origin, order < len(
+        mentions.matches
+    )
     spans = pa.StructArray.from_arrays(fields, ["kind", "start", "end", "by_pattern"])
     return list_array(spans, np.searchsorted(text[order], np.arange(len(text_bounds))))

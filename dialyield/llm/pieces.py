@@ -50,8 +50,12 @@ def read_vocabulary(model_path: str | None = None) -> dict:
             surfaces.append(piece.encode())
     vocabulary = {"ids": ids, "ranks": ranks, "byte_ids": byte_ids, "surfaces": surfaces}
     complete = len(byte_ids) == 256 and set("".join(ids)) <= ids.keys()
-    if not complete or Codec(vocabulary).encode(pa.array([_PROBE]))[0].as_py() != model.encode(_PROBE):
-        raise ValueError("Only merge-type models with byte fallback and no normalisation are supported")
+    if not complete or Codec(vocabulary).encode(pa.array([_PROBE]))[0].as_py() != model.encode(
+        _PROBE
+    ):
+        raise ValueError(
+            "Only merge-type models with byte fallback and no normalisation are supported"
+        )
     return vocabulary
 
 
@@ -88,7 +92,9 @@ class Codec:
         chunks, chunk_bounds = self._chunks(texts)
         coded = chunks.dictionary_encode()
         known = self._remembered.get
-        distinct = [known(chunk) or self._learn(chunk) for chunk in coded.dictionary.to_numpy(False)]
+        distinct = [
+            known(chunk) or self._learn(chunk) for chunk in coded.dictionary.to_numpy(False)
+        ]
         ids = pa.array(distinct, pa.list_(pa.int32())).take(coded.indices)
         return list_array(ids.values, ids.offsets.to_numpy()[chunk_bounds])
 
@@ -123,7 +129,9 @@ class Codec:
         cut[text_bounds] = True
         cuts, data = np.flatnonzero(cut), (whole + " ").encode()
         offsets = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)[cuts]
-        chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (offsets, data)))
+        chunks = pa.LargeStringArray.from_buffers(
+            len(cuts) - 1, *map(pa.py_buffer, (offsets, data))
+        )
         return chunks, np.searchsorted(cuts, text_bounds)
 
 

@@ -29,12 +29,25 @@ _STORIES = {
         ("{local}", "{area}-{local}", "{digits}", "{line}"),
     ),
     "card": (
-        ("{card}", "{spaced_card}", "card {card}", "card ending in {ending}", "card number {mistyped}"),
+        (
+            "{card}",
+            "{spaced_card}",
+            "card {card}",
+            "card ending in {ending}",
+            "card number {mistyped}",
+        ),
         ("{ending}", "{ending}", "{mistyped}"),
     ),
 }
 _HARMLESS = (
-    "{first}", "{first}", "{last}", "{first} {last}", "{first} {last}", "{line}", "{ending}", "{area}",
+    "{first}",
+    "{first}",
+    "{last}",
+    "{first} {last}",
+    "{first} {last}",
+    "{line}",
+    "{ending}",
+    "{area}",
     "{local}", "{digits}", "{mistyped}", "{small}", "{small}.{small}", "{small}.{small}.{small}",
     "{line}-{small}-{small}", "{area},{area}", "{last}{small}", "({line})", "{line}-{ending}",
     "{first}-{last}", "{first} {line} {last}",
@@ -55,7 +68,9 @@ def _example(draw: random.Random) -> Example:
         opening, values = draw.choice(revealing), _values(draw)
         if kind == "name" and "email" not in opening:
             bare = [form for form in bare if form in opening]
-        phrases += [(form, values, kind) for form in [opening, *draw.choices(bare, k=_repeats(draw))]]
+        phrases += [
+            (form, values, kind) for form in [opening, *draw.choices(bare, k=_repeats(draw))]
+        ]
     for _ in range(draw.randint(2, 3)):
         form, values = draw.choice(_HARMLESS), _values(draw)
         if draw.random() < 0.12:
@@ -70,11 +85,15 @@ def _example(draw: random.Random) -> Example:
     text, spans = "", []
     for form, values, kind in phrases:
         for _ in range(draw.choice((0, 1, 2, 2, 3, 3))):
-            text += (draw.choice(_COMMON_WORDS) if draw.random() < 0.4 else _word(draw)) + _gap(draw)
+            text += (
+                draw.choice(_COMMON_WORDS) if draw.random() < 0.4 else _word(draw)
+            ) + _gap(draw)
         for literal, field, _, _ in Formatter().parse(form):
             text += literal
             if field and kind:
-                spans.append(("email" if field == "email" else kind, len(text), len(text + values[field])))
+                spans.append(
+                    ("email" if field == "email" else kind, len(text), len(text + values[field]))
+                )
             text += values.get(field, "")
         text += _gap(draw)
     return text, spans
@@ -99,9 +118,13 @@ def _values(draw: random.Random) -> dict[str, str]:
 
     first, last, area, exchange, line = _word(draw), _word(draw), digits(3), digits(3), digits(4)
     body = digits(15)
-    card, mistyped = sorted((str(lead) + body for lead in range(10)), key=lambda n: not is_card(n.encode()))[:2]
+    card, mistyped = sorted(
+        (str(lead) + body for lead in range(10)), key=lambda n: not is_card(n.encode())
+    )[:2]
     return {
-        "first": first.title(), "last": last.title(), "email": f"{first}.{last}@{_word(draw)}.example",
+        "first": first.title(),
+        "last": last.title(),
+        "email": f"{first}.{last}@{_word(draw)}.example",
         "area": area, "local": f"{exchange}-{line}", "line": line, "digits": area + exchange + line,
         "international": f"+1 ({area}) {exchange}-{line}", "small": str(draw.randrange(20)),
         "card": card, "spaced_card": " ".join(card[at : at + 4] for at in range(0, 16, 4)),

@@ -42,7 +42,9 @@ class Mentions:
         self._folded = ascii_lower(words.data)
         # A node goes on from the one before across a bracket and one more byte, not a line break.
         gap_start = np.roll(self.ends, 1)
-        bracket = (words.data.take(gap_start, mode="clip") == ord(")")) | (words.data[self.starts - 1] == ord("("))
+        bracket = (words.data.take(gap_start, mode="clip") == ord(")")) | (
+            words.data[self.starts - 1] == ord("(")
+        )
         self.goes_on = (
             ~run_starts(self.nodes - np.arange(len(self.nodes)), self.text)
             & (self.starts - gap_start <= 1 + bracket)
@@ -51,7 +53,9 @@ class Mentions:
         skips = self._skip_edges(self._in_domains())
         # A later mention hangs on its skip edge alone, or a repeated phrase would count many times.
         second = np.setdiff1d(np.flatnonzero(self.goes_on), skips[1], assume_unique=True)
-        self.graph = Graph(self._features(skips), observed[self.nodes], np.stack([second - 1, second]), skips)
+        self.graph = Graph(
+            self._features(skips), observed[self.nodes], np.stack([second - 1, second]), skips
+        )
 
     def labels_of(self, spans: np.ndarray, default: int) -> np.ndarray:
         """A label for each word from rows of (label, start, end) in bytes; the first row wins."""
@@ -100,7 +104,9 @@ class Mentions:
         They form a binary tree under the first mention: one edge each, and few steps between any.
         """
         is_number = self._shapes[self.nodes] > _NUMBER
-        starts = np.where(is_number, np.maximum(self.starts, self.ends - _LINKED_DIGITS), self.starts)
+        starts = np.where(
+            is_number, np.maximum(self.starts, self.ends - _LINKED_DIGITS), self.starts
+        )
         keys = combine(0, self.text.view(np.uint64), span_hashes(self._folded, starts, self.ends))
         linked = np.flatnonzero((self.ends - starts >= _LEAST_LINKED) & ~apart)
         linked = linked[np.argsort(keys[linked], kind="stable")]
@@ -124,7 +130,9 @@ class Mentions:
         _, shape_two_before, word_two_before = self._neighbour(-2)
         gap_start = words.ends[before].clip(self.starts - 2, self.starts)
         gap_before = span_hashes(words.data, gap_start, self.starts)
-        gap_after = span_hashes(words.data, self.ends, words.starts[after].clip(self.ends, self.ends + 2))
+        gap_after = span_hashes(
+            words.data, self.ends, words.starts[after].clip(self.ends, self.ends + 2)
+        )
         templates = (
             (),
             (word_before, gap_before),
@@ -134,7 +142,9 @@ class Mentions:
             (shape_two_before, shape_before, gap_before),
             (gap_after, shape_after),
         )
-        features = np.stack([combine(100 * n, shape, *parts) for n, parts in enumerate(templates, 1)])
+        features = np.stack(
+            [combine(100 * n, shape, *parts) for n, parts in enumerate(templates, 1)]
+        )
         # Only a first mention has a prior, and only numbers are known by the shapes around them.
         features[0, skips[1]] = features[-3:, shape < _NUMBER] = NO_FEATURE
         return features

@@ -20,7 +20,9 @@ def pattern_spans(text: bytes) -> Iterator[tuple[str, int, int]]:
         while match := _EMAIL.match(text, end) or _NEXT_EMAIL.search(text, end):
             end = match.end()
             yield "email", match.start(), end
-    for kind, pattern, passes in (("ip", _IP, _is_ip), ("card", _CARD, is_card), ("phone", _PHONE, _is_phone)):
+    for kind, pattern, passes in (
+        ("ip", _IP, _is_ip), ("card", _CARD, is_card), ("phone", _PHONE, _is_phone)
+    ):
         for match in pattern.finditer(text):
             if passes(match[0]):
                 yield kind, *match.span()

@@ -30,9 +30,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: counts and a digest of what the patterns find, and all spans of personal data."""
+    """Per document: counts and a digest of the patterns' matches, and all spans of personal data."""
     found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
-    return found.select("doc_id", *_span_summary(PATTERN_KINDS, F.filter("spans", lambda s: s.by_pattern)))
+    return found.select(
+        "doc_id", *_span_summary(PATTERN_KINDS, F.filter("spans", lambda s: s.by_pattern))
+    )
 
 
 def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +71,9 @@ def training_shards(spark: SparkSession, folder: str, output: str | None = None)
     Without ``output`` the shards go to a new folder under ``spark.checkpoint.dir``.
     """
     docs = read_table(spark, folder, "documents")
-    return training_order.write_training_order(docs, output or fresh_folder(spark, "training-shards"))
+    return training_order.write_training_order(
+        docs, output or fresh_folder(spark, "training-shards")
+    )
 
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +96,9 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its toxicity, by a model that has not seen the labels of ``held_out`` rows."""
     docs = read_table(spark, folder, "documents")
-    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, training_labels(spark, folder)))
+    scored = toxicity.score_toxicity(
+        docs, toxicity.fit_toxicity(docs, training_labels(spark, folder))
+    )
     return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
 
 
@@ -131,9 +137,15 @@ def _span_summary(kinds: list[str], base: Column) -> list[Column]:
     """A count per kind and a digest of the ``base`` spans, and all ``spans`` as kind:start:end."""
 
     def listed(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ","
+        )
 
     def count(kind: str) -> Column:
         return _size(F.filter(base, lambda span: span.kind == kind)).alias(f"n_{kind}")
 
-    return [*map(count, kinds), F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans")]
+    return [
+        *map(count, kinds),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    ]

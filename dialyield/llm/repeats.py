@@ -65,7 +65,9 @@ def find_repeats(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
     """
     if not 0 < passages.head_words < passages.min_words:
         raise ValueError("head_words must be positive and below min_words")
-    texts = id_and_text(docs).where("doc_id IS NOT NULL").withColumn("text_version", row_key().version)
+    texts = id_and_text(docs).where("doc_id IS NOT NULL").withColumn(
+        "text_version", row_key().version
+    )
     places = materialize(_shared_places(texts, passages), "shared-places")
     involved = listed_in(texts, F.col("doc_id"), places.select("doc_id")).dropDuplicates(_DOC)
     involved = materialize(involved.join(places, _DOC), "involved-texts")
@@ -78,14 +80,16 @@ def find_repeats(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
-    """All rows and columns of ``docs``, with the ``cuts`` of ``find_repeats`` taken out of ``text``.
+    """All rows and columns of ``docs``, without the ``cuts`` of ``find_repeats`` in ``text``.
 
     A passage thus stays in the first document that has it. Other texts, null too, are unchanged.
     """
     found = find_repeats(docs, passages).where("n_cut_words > 0").select(
         F.struct("doc_id", F.col("text_version").alias("version")).alias("doc"), "cuts"
     )
-    rows = docs.select(F.struct("*").alias("row"), row_key().alias("doc")).join(found, "doc", "left")
+    rows = (
+        docs.select(F.struct("*").alias("row"), row_key().alias("doc")).join(found, "doc", "left")
+    )
     text = F.col("row.text")
     kept = F.zip_with(
         F.array_prepend("cuts.end", 0), F.array_append("cuts.start", F.length(text)),
@@ -127,7 +131,9 @@ def _shared_places(texts: DataFrame, passages: Passages) -> DataFrame:
         for rows in text_slices(batches):
             found = _Minimisers(rows["text"], passages)
             docs = rows.select(_DOC).take(found.text)
-            yield pa.record_batch([*docs.columns, found.place, found.heads], [*_DOC, "place", "head"])
+            yield pa.record_batch(
+                [*docs.columns, found.place, found.heads], [*_DOC, "place", "head"]
+            )
 
     schema = "doc_id long, text_version long, place int, head long"
     minimisers = materialize(texts.mapInArrow(select, schema), "minimisers")
@@ -148,7 +154,9 @@ def _suffixes(involved: DataFrame, passages: Passages) -> DataFrame:
 
     def context(codes: np.ndarray, positions: np.ndarray, needed: np.ndarray) -> pa.Array:
         matrix = codes.take(positions, mode="clip") * (steps < needed[:, None])
-        fixed = pa.Array.from_buffers(pa.binary(4 * len(steps)), len(matrix), [None, pa.py_buffer(matrix)])
+        fixed = pa.Array.from_buffers(
+            pa.binary(4 * len(steps)), len(matrix), [None, pa.py_buffer(matrix)]
+        )
         return fixed.cast(pa.binary())
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +171,9 @@ def _suffixes(involved: DataFrame, passages: Passages) -> DataFrame:
                 **{name: rows[name].take(text) for name in _DOC},
                 "place": place, "pieces": pieces, "head": found.heads[own],
                 "least_before": least, "most_before": most,
-                "after": context(codes, at[:, None] + passages.head_words + steps, len(steps) - least),
+                "after": context(
+                    codes, at[:, None] + passages.head_words + steps, len(steps) - least
+                ),
                 "before": context(codes, at[:, None] - 1 - steps, most),
             })
 
@@ -231,7 +241,9 @@ def _extend(rows: pa.RecordBatch, passages: Passages) -> Iterator[pa.RecordBatch
         for name in ("doc_id", "place", "head", "pieces", "least_before", "most_before")
     )
     after, before = (
-        text_bytes(rows[name])[0].view(np.uint32).reshape(-1, margin) for name in ("after", "before")
+        text_bytes(rows[name])[0].view(np.uint32).reshape(-1, margin) for name in (
+            "after", "before"
+        )
     )
     new_piece = _piece_starts(rows)
     leftwards = np.lexsort([before.view(f"S{4 * margin}")[:, 0], new_piece.cumsum()])
@@ -257,14 +269,18 @@ def _extend(rows: pa.RecordBatch, passages: Passages) -> Iterator[pa.RecordBatch
             "end": place[suffix] - least_before + passages.min_words,
             "repeated": repeated[suffix, most_before],
             "later": np.full(len(suffix), are_later),
-            "window": pa.nulls(len(suffix), pa.int64()) if window is None else window.view(np.int64),
+            "window": pa.nulls(len(suffix), pa.int64()) if window is None else window.view(
+                np.int64
+            ),
         })
 
     # A suffix's windows all hold its head, so those that match join up into one run.
     for marks, are_later in ((later, True), (repeated & is_first, False)):
         suffix = np.flatnonzero(marks.any(axis=1))
         marks = marks[suffix]
-        yield runs_of(suffix, margin - marks[:, ::-1].argmax(axis=1), marks.argmax(axis=1), are_later)
+        yield runs_of(
+            suffix, margin - marks[:, ::-1].argmax(axis=1), marks.argmax(axis=1), are_later
+        )
     split = np.flatnonzero(pieces > 1)
     row, n = np.nonzero(is_first[split])
     sides = _prefix_hashes(before[split])[row, n], _prefix_hashes(after[split])[row, margin - n]
@@ -309,10 +325,14 @@ def _as_spans(texts: DataFrame) -> DataFrame:
 def _covered(words: Words, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
     """Per text, the number of words within any of the runs, and the stretches that they form."""
     size = len(words.starts) + 1
-    covered = np.flatnonzero((np.bincount(start, minlength=size) - np.bincount(end, minlength=size)).cumsum())
+    covered = np.flatnonzero(
+        (np.bincount(start, minlength=size) - np.bincount(end, minlength=size)).cumsum()
+    )
     text = np.searchsorted(words.bounds, covered, "right") - 1
     opens = run_starts(covered - np.arange(len(covered)), text)
-    edges = words.text_bounds[text[opens]], words.starts[covered[opens]], words.ends[covered[np.roll(opens, -1)]]
+    edges = words.text_bounds[text[opens]], words.starts[covered[opens]], words.ends[
+        covered[np.roll(opens, -1)]
+    ]
     origin, first, last = code_points_before(words.data, np.stack(edges)).astype(np.int32)
     stretches = pa.StructArray.from_arrays([first - origin, last - origin], ["start", "end"])
     counts = np.diff(np.searchsorted(covered, words.bounds))

@@ -4,7 +4,7 @@ Nodes have hashed features. Chain edges join neighbours and skip edges join dist
 thing; each kind of edge has a learnt table of potentials for pairs of labels. The edges form loops,
 so marginals come from loopy belief propagation, in training as in use.
 
-Each row of a table sums to one. A mention without evidence of its own therefore says nothing, and no
+Each row of a table sums to one. A mention without evidence of its own thus says nothing, and no
 number of them can make an entity out of a plain word, or outvote the one mention that reveals it.
 """
 
@@ -35,7 +35,7 @@ class Graph:
 
 @dataclass(frozen=True)
 class SkipChainCrf:
-    """Log potentials: a row of ``weights`` for each ordered feature hash, and two tables of pairs."""
+    """Log potentials: a row of ``weights`` per ordered feature hash, and two tables of pairs."""
 
     keys: np.ndarray
     weights: np.ndarray
@@ -43,7 +43,7 @@ class SkipChainCrf:
     rounds: int = 24  # evidence crosses one edge a round
 
     def tables(self) -> np.ndarray:
-        """The potentials of pairs of labels: the earlier node's in rows, the later one's in columns."""
+        """Potentials of pairs of labels: the earlier node's in rows, the later's in columns."""
         potentials = np.exp(self.pairs)
         return potentials / potentials.sum(axis=2, keepdims=True)
 
@@ -53,7 +53,12 @@ class SkipChainCrf:
 
 
 def fit_crf(
-    graph: Graph, labels: np.ndarray, n_labels: int, steps: int = 50, rate: float = 0.5, l2: float = 0.01
+    graph: Graph,
+    labels: np.ndarray,
+    n_labels: int,
+    steps: int = 50,
+    rate: float = 0.5,
+    l2: float = 0.01,
 ) -> SkipChainCrf:
     """Maximise the penalised likelihood of ``labels``, of which 0 means no entity, by Adam."""
     evidence, which, seen = np.unique(graph.features[1:], return_inverse=True, return_counts=True)
@@ -65,16 +70,23 @@ def fit_crf(
     model = SkipChainCrf(keys, *(np.zeros(shape, np.float32) for shape in shapes), _TRAINING_ROUNDS)
     propagation = _Propagation(graph, keys)
     truth = np.eye(n_labels, dtype=np.float32)[labels]
-    true_pairs = np.stack([truth[first].T @ truth[second] for first, second in (graph.chain, graph.skips)])
+    true_pairs = np.stack(
+        [truth[first].T @ truth[second] for first, second in (graph.chain, graph.skips)]
+    )
     rows, templates = propagation.rows.ravel(), len(graph.features)
     moments = [np.zeros((2, *shape)) for shape in shapes]
     for step in range(1, steps + 1):
         marginals, expected_pairs = propagation.run(model)
-        by_feature = [np.bincount(rows, np.tile(error, templates), len(keys) + 1) for error in (marginals - truth).T]
+        by_feature = [
+            np.bincount(rows, np.tile(error, templates), len(keys) + 1)
+            for error in (marginals - truth).T
+        ]
         by_pair = expected_pairs - true_pairs
         by_pair -= model.tables() * by_pair.sum(axis=2, keepdims=True)
         gradients = np.stack(by_feature, axis=1)[:-1], by_pair
-        for values, gradient, (mean, square) in zip((model.weights, model.pairs), gradients, moments):
+        for values, gradient, (mean, square) in zip(
+            (model.weights, model.pairs), gradients, moments
+        ):
             gradient = gradient + l2 * values
             mean += 0.2 * (gradient - mean)
             square += 0.1 * (gradient * gradient - square)
@@ -96,12 +108,14 @@ class _Propagation:
         self._kinds = slice(graph.chain.shape[1]), slice(graph.chain.shape[1], None)
         self._senders, receivers = edges, edges[::-1].ravel()
         # Each node's incoming messages; one that it lacks is a last message of ones.
-        degrees, order = np.bincount(receivers, minlength=len(graph.observed)), np.argsort(receivers)
+        degrees, order = (
+            np.bincount(receivers, minlength=len(graph.observed)), np.argsort(receivers)
+        )
         self._inbox = np.full((degrees.max(initial=0), len(degrees)), len(receivers))
         self._inbox[ranks_within(degrees), receivers[order]] = order
 
     def run(self, model: SkipChainCrf) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's beliefs, and the expected count of each pair of labels on each kind of edge."""
+        """Each node's beliefs, and the expected count of each pair of labels by kind of edge."""
         n_labels = model.weights.shape[1]
         logits = np.pad(model.weights, ((0, 1), (0, 0))).take(self.rows, axis=0).sum(axis=0)
         own = np.exp(logits - logits.max(axis=1, keepdims=True))

@@ -63,7 +63,9 @@ class ToxicityModel:
         return toxicity(text.cast("string"))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> ToxicityModel:
     """Learn from the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
     Only the text is an input. Other labels and null ids are ignored. Equal texts are one example,
@@ -71,7 +73,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     """
     texts = id_and_text(docs)
     marked = labels.select("doc_id", F.col("toxic").cast("double")).where("toxic IN (0, 1)")
-    known = marked.groupBy("doc_id").agg(F.avg("toxic").alias("toxic")).join(texts, "doc_id", "left_semi")
+    known = marked.groupBy("doc_id").agg(F.avg("toxic").alias("toxic")).join(
+        texts, "doc_id", "left_semi"
+    )
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_examples)
     with scratch_scope(docs.sparkSession):
         labelled = texts.join(broadcast_if_small(materialize(drawn, "labels")), "doc_id")
@@ -86,12 +90,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         table = largest.limit(training.max_weights + 1).toArrow().sort_by("key")
     keys, weights = table["key"].to_numpy(), table["weight"].to_numpy()
     intercept = weights[0] if shards else log_odds(0, 0)
-    return ToxicityModel(training.features, keys[1:].astype(np.uint32), weights[1:], float(intercept))
+    return ToxicityModel(
+        training.features, keys[1:].astype(np.uint32), weights[1:], float(intercept)
+    )
 
 
 def _learn_by_shard(examples: DataFrame, shards: int, training: Training) -> DataFrame:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(*training.features.of(rows["text"]), rows["toxic"]) for rows in text_slices(batches)]
+        parts = [
+            (*training.features.of(rows["text"]), rows["toxic"]) for rows in text_slices(batches)
+        ]
         if parts:
             features, bounds, labels = zip(*parts)
             sizes = np.concatenate([np.diff(part) for part in bounds])
@@ -109,9 +117,13 @@ def _learn_by_shard(examples: DataFrame, shards: int, training: Training) -> Dat
     return ordered.mapInArrow(learn, "key long, weight double")
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """``doc_id``, ``score`` and ``predicted`` (0 or 1) for every row, null and repeated ids too."""
-    scored = id_and_text(docs).select("doc_id", model.score(docs.sparkSession, F.col("text")).alias("score"))
+    scored = id_and_text(docs).select(
+        "doc_id", model.score(docs.sparkSession, F.col("text")).alias("score")
+    )
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 

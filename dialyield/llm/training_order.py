@@ -72,11 +72,11 @@ def write_training_order(
     ranks_path: str | None = None,
     passes: int = 3,
 ) -> DataFrame:
-    """Write the shards of ``docs`` into a new ``folder`` that all executors reach; return the index.
+    """Write ``docs`` as shards into a new ``folder`` that all executors reach; return the index.
 
     The index has each sequence's ``slot``, ``shard``, ``byte_offset``, ``sequence_id`` before the
-    permutation, ``n_tokens`` without filling, ``doc_ids`` and ``sha256``. Another ``key`` orders the
-    same sequences anew. The shards are written in ``passes`` jobs, so that only a share of the
+    permutation, ``n_tokens`` without filling, ``doc_ids`` and ``sha256``. Another ``key`` orders
+    the same sequences anew. The shards are written in ``passes`` jobs, so that only a share of the
     tokens lies in shuffle files at a time.
 
     Null and empty texts add no tokens, and an empty table gives a manifest without shards. Null ids
@@ -92,7 +92,9 @@ def write_training_order(
     ranks = read_ranks(ranks_path)
     dtype = "<u2" if len(ranks) < 1 << 16 else "<u4"
     with scratch_scope(spark):
-        stream = materialize(_in_stream_order(_tokenised(docs, ranks, dtype)), "tokens", compression="zstd")
+        stream = materialize(
+            _in_stream_order(_tokenised(docs, ranks, dtype)), "tokens", compression="zstd"
+        )
         sizes = sorted(stream.groupBy("stretch").agg(F.sum("n_tokens")).collect())
         starts = bounds_of([size for _, size in sizes]).tolist()
         manifest = Manifest(key, sequence_tokens, shard_sequences, starts[-1], len(ranks), dtype)
@@ -102,7 +104,10 @@ def write_training_order(
             shards = range(first, min(first + step, manifest.n_shards))
             pieces = _pieces(stream, origins, manifest, shards)
             ranged = pieces.repartitionById(len(shards), (F.col("shard") - first).cast("int"))
-            store(_write_shards(ranged, folder, manifest), files.join(folder, "index", f"from={first}"))
+            store(
+                _write_shards(ranged, folder, manifest),
+                files.join(folder, "index", f"from={first}"),
+            )
     _publish(folder, _MANIFEST, json.dumps(asdict(manifest), indent=2).encode())
     return spark.read.schema(_INDEX).parquet(files.join(folder, "index")).drop("from")
 
@@ -164,12 +169,18 @@ def _tokenised(docs: DataFrame, ranks: dict[bytes, int], dtype: str) -> DataFram
 def _in_stream_order(tokenised: DataFrame) -> DataFrame:
     """Cut the order of draws into a few stretches per task, and give each row its place in one."""
     bits = (8 * shuffle_partitions(tokenised)).bit_length()
-    so_far = Window.partitionBy("stretch").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("stretch").orderBy("draw", "doc_id").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
     stretched = tokenised.withColumn("stretch", F.shiftright("draw", 64 - bits))
-    return stretched.withColumn("place", F.sum("n_tokens").over(so_far) - F.col("n_tokens")).drop("draw")
+    return stretched.withColumn(
+        "place", F.sum("n_tokens").over(so_far) - F.col("n_tokens")
+    ).drop("draw")
 
 
-def _pieces(stream: DataFrame, origins: dict[int, int], manifest: Manifest, shards: range) -> DataFrame:
+def _pieces(
+    stream: DataFrame, origins: dict[int, int], manifest: Manifest, shards: range
+) -> DataFrame:
     """Documents cut at the bounds of sequences: those pieces whose slots lie in ``shards``."""
     length, width = manifest.sequence_tokens, np.dtype(manifest.dtype).itemsize
 
@@ -182,8 +193,12 @@ def _pieces(stream: DataFrame, origins: dict[int, int], manifest: Manifest, shar
             begins = np.maximum(sequence * length, starts[doc])
             data, bounds = text_bytes(rows["tokens"])
             offsets = np.append(bounds[doc] + (begins - starts[doc]) * width, len(data))
-            tokens = pa.Array.from_buffers(pa.large_binary(), len(doc), [None, *map(pa.py_buffer, (offsets, data))])
-            shard, row = np.divmod(permute(sequence, manifest.n_sequences, manifest.key), manifest.shard_sequences)
+            tokens = pa.Array.from_buffers(
+                pa.large_binary(), len(doc), [None, *map(pa.py_buffer, (offsets, data))]
+            )
+            shard, row = np.divmod(
+                permute(sequence, manifest.n_sequences, manifest.key), manifest.shard_sequences
+            )
             yield pa.record_batch({
                 "shard": shard, "row": row, "column": begins % length,
                 "doc_id": rows["doc_id"].take(doc), "tokens": tokens.cast(pa.binary()),
@@ -196,12 +211,16 @@ def _write_shards(ranged: DataFrame, folder: str, manifest: Manifest) -> DataFra
     """Write each partition, the pieces of one shard, as its file, and return its index rows."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = pa.Table.from_batches(list(batches)).sort_by([("row", "ascending"), ("column", "ascending")])
+        pieces = pa.Table.from_batches(list(batches)).sort_by(
+            [("row", "ascending"), ("column", "ascending")]
+        )
         shard, row = pieces["shard"][0].as_py(), pieces["row"].to_numpy()
         data, bounds = text_bytes(pieces["tokens"].combine_chunks())
         firsts = np.searchsorted(row, np.arange(row[-1] + 2))
         filled = np.diff(bounds[firsts]) // np.dtype(manifest.dtype).itemsize
-        sequences = np.full((len(filled), manifest.sequence_tokens), manifest.end_id, manifest.dtype)
+        sequences = np.full(
+            (len(filled), manifest.sequence_tokens), manifest.end_id, manifest.dtype
+        )
         sequences[np.arange(manifest.sequence_tokens) < filled[:, None]] = data.view(manifest.dtype)
         _publish(folder, _shard_name(shard), sequences.tobytes())
         rows = np.arange(len(filled))
@@ -212,7 +231,9 @@ def _write_shards(ranged: DataFrame, folder: str, manifest: Manifest) -> DataFra
             "byte_offset": rows * manifest.stride,
             "sequence_id": permute(slots, manifest.n_sequences, manifest.key, inverse=True),
             "n_tokens": filled,
-            "doc_ids": pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), pieces["doc_id"].combine_chunks()),
+            "doc_ids": pa.ListArray.from_arrays(
+                pa.array(firsts, pa.int32()), pieces["doc_id"].combine_chunks()
+            ),
             "sha256": [hashlib.sha256(sequence).hexdigest() for sequence in sequences],
         })
 
