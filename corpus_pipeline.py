@@ -1,8 +1,8 @@
 """From raw documents to token ids: a corpus pipeline made of the operators in ``dialyield.llm``.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of tables,
-where it finds ``labels`` and ``benchmark``. Every stage but the last returns the columns that it was
-given. A null text counts as empty and stays null, and an empty table passes through all stages.
+where it finds ``labels`` and ``benchmark``. Every stage but the last returns the columns that it
+got. A null text counts as empty and stays null, and an empty table passes through all stages.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest ``doc_id`` of each group of copies and near copies, and rows without one."""
+    """Keep the smallest ``doc_id`` of each group of (near) copies, and rows without one."""
     return drop_near_duplicates(docs)
 
 
@@ -38,11 +38,13 @@ def mask_personal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     if "n_chars" not in docs.columns:
         return masked
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return masked.withColumn("n_chars", F.when(F.col("n_chars").isNotNull(), F.coalesce(length, "n_chars")))
+    return masked.withColumn(
+        "n_chars", F.when(F.col("n_chars").isNotNull(), F.coalesce(length, "n_chars"))
+    )
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's SentencePiece ``ids``, with their count and digests of them and their text."""
+    """Each document's SentencePiece ``ids``, with their count, their digest and their text's."""
     return encode_documents(docs, round_trip=True).select("doc_id", *piece_digests(), "ids")
 
 
