@@ -1,14 +1,27 @@
-"""Joins and group totals that stay parallel when one key holds much of a table."""
+"""DataFrame steps that the operators share: their input, and joins and totals that bear skew."""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # The session setting with the most rows of a narrow table that may be broadcast.
 BROADCAST_ROWS = "spark.dialyield.llm.broadcastRows"
 
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Python get a few MB of rows at a time, unless the session has its own limit.
+
+    Spark's default of 10,000 rows suits narrow ones; whole documents then take hundreds of MB off
+    the heap in every task. The setting stays, because it is read only when a result is computed.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def shuffle_partitions(frame: DataFrame) -> int:
     """How many ways the session splits a shuffle."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialyield.llm.grouping import id_and_text
+from dialyield.llm.grouping import id_and_text, prefer_small_batches
 from dialyield.llm.pii_examples import Example, generated_examples
 from dialyield.llm.pii_mentions import LABELS, Mentions
 from dialyield.llm.skip_chain import UNKNOWN, SkipChainCrf, fit_crf
@@ -62,6 +62,7 @@ def find_personal_data(
     patterns may overlap; the field's spans overlap nothing. A null or empty text has no spans, null
     and repeated ids pass through, and other columns are ignored.
     """
+    prefer_small_batches(docs.sparkSession)
     model = model or default_model()
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,6 +81,7 @@ def mask_personal_data(
 
     Overlapping spans become one tag. Texts without spans, null ones too, stay as they are.
     """
+    prefer_small_batches(docs.sparkSession)
     model = model or default_model()
 
     @F.arrow_udf("string")

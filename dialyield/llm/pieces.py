@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialyield.llm.byte_pairs import tokenizer_file
-from dialyield.llm.grouping import id_and_text
+from dialyield.llm.grouping import id_and_text, prefer_small_batches
 from dialyield.llm.prefix_table import PrefixTable
 from dialyield.llm.text_arrays import bounds_of, list_array, list_values, text_bytes, text_slices
 
@@ -151,6 +151,7 @@ def encode_documents(
     empty ``text`` has no ids, null and repeated ``doc_id`` pass through, and other columns are
     ignored. The model is read where the job is submitted; it defaults to one in ``TOKENIZER_DIR``.
     """
+    prefer_small_batches(docs.sparkSession)
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(model_path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,6 +171,7 @@ def decode_documents(encoded: DataFrame, model_path: str | None = None) -> DataF
 
     Null lists, null ids and control ids give no text. An id outside the vocabulary is an error.
     """
+    prefer_small_batches(encoded.sparkSession)
     vocabulary = encoded.sparkSession.sparkContext.broadcast(read_vocabulary(model_path))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialyield.llm.grouping import id_and_text, listed_in, row_key
+from dialyield.llm.grouping import id_and_text, listed_in, prefer_small_batches, row_key
 from dialyield.llm.text_arrays import (
     Words,
     code_points_before,
@@ -65,6 +65,7 @@ def find_repeats(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
     """
     if not 0 < passages.head_words < passages.min_words:
         raise ValueError("head_words must be positive and below min_words")
+    prefer_small_batches(docs.sparkSession)
     texts = id_and_text(docs).where("doc_id IS NOT NULL").withColumn(
         "text_version", row_key().version
     )

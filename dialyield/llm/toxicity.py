@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialyield.llm.ftrl import Features, Ftrl, log_odds, sigmoid
-from dialyield.llm.grouping import broadcast_if_small, id_and_text
+from dialyield.llm.grouping import broadcast_if_small, id_and_text, prefer_small_batches
 from dialyield.llm.text_arrays import HashIndex, bounds_of, owners, sorted_sets, text_slices
 from dialyield.sources.scratch import materialize, scratch_scope
 
@@ -46,6 +46,7 @@ class ToxicityModel:
 
     def score(self, spark: SparkSession, text: Column) -> Column:
         """The probability that a whole text is toxic. Null scores as empty: the intercept alone."""
+        prefer_small_batches(spark)
         shared = spark.sparkContext.broadcast((self.keys, self.weights))
         features, intercept = self.features, self.intercept
 

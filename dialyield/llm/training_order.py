@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from dialyield.llm.byte_pairs import read_ranks, worker_encoding
 from dialyield.llm.feistel import permute
-from dialyield.llm.grouping import id_and_text, shuffle_partitions
+from dialyield.llm.grouping import id_and_text, prefer_small_batches, shuffle_partitions
 from dialyield.llm.text_arrays import bounds_of, ranks_within, text_bytes, text_slices
 from dialyield.sources import files
 from dialyield.sources.scratch import materialize, scratch_scope, store
@@ -89,6 +89,7 @@ def write_training_order(
         raise FileExistsError(f"{folder} is not empty")
     system, root = _locate(folder)
     system.create_dir(files.join(root, "index"))
+    prefer_small_batches(spark)
     ranks = read_ranks(ranks_path)
     dtype = "<u2" if len(ranks) < 1 << 16 else "<u4"
     with scratch_scope(spark):
