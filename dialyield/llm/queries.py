@@ -30,7 +30,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: counts and a digest of the patterns' matches, and all spans of personal data."""
+    """Per document: counts and a digest of the patterns' matches, and all personal spans."""
     found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
     return found.select(
         "doc_id", *_span_summary(PATTERN_KINDS, F.filter("spans", lambda s: s.by_pattern))
