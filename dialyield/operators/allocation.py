@@ -3,6 +3,9 @@
 Nobody takes more than one seat, no campaign exceeds its seats, and as many analysts are seated as
 possible, even at a loss. This is a transportation problem with many analysts and few campaigns.
 
+All offers are checked and stored first, and every value gets a minute shift that follows from the
+analyst's email. The shifted problem has one optimum, so the three routes to it give the same rows.
+
 Where seats are few, Spark cuts the workforce to a shortlist that is sure to hold an optimum.
 Otherwise each problem of bounded size is solved in a task of its own.
 
@@ -32,10 +35,9 @@ from dialyield.validation import require_columns
 
 NOT_ALLOCATED = "Not_Allocated"
 
-_BID_ARRAYS = ("places", "values", "seats")
+_BID_ARRAYS = ("places", "values", "nudged", "seats")
 _MAX_PASSES = 60
-# Equal values would leave whole classes of analysts undecided at any price. The price search
-# shifts each value by a fixed amount of up to this share, which bounds what the total can lose.
+# The largest shift of a value, as a share of it. This bounds what the total can lose.
 _TIE_BREAK = 1e-9
 
 
@@ -47,53 +49,64 @@ def allocate(
     ``offers`` has a row for every ``email`` and ``campaign`` of a problem, with the campaign's
     ``seats`` and the analyst's ``expected_value`` there. The result has one row per problem and
     analyst: ``allocated_campaign``, ``opps_expected`` and the problem's ``objective``. Among tied
-    optima the same one is chosen on every run.
+    optima the same one is chosen on every run, whatever the last two arguments are.
 
-    No more than ``task_limit`` analysts are ever gathered to be solved outright. The price search
-    samples ``band_sample`` analysts for each doubling of the distance to switching.
+    No more than ``task_limit`` analysts are ever gathered to be solved outright; with 0, every
+    problem goes to the price search. That samples ``band_sample`` analysts for each doubling of the
+    distance to switching.
     """
     require_columns(offers, [*by, "email", "campaign", "seats", "expected_value"], "The offers")
     # One non-null key serves any number of grouping columns, with or without nulls.
     offers = offers.withColumn("problem", F.to_json(F.struct(*by)) if by else F.lit(""))
-    problems = _problem_sizes(offers)
+    bids = materialize(_bids(offers, by), "bids")
+    problems = materialize(_problems(bids), "problems")
     sizes = [F.max("analysts"), F.sum("analysts"), F.max("seats"), F.sum("campaigns")]
     most_analysts, analysts, most_seats, campaigns, is_ragged = problems.agg(
         *map(or_zero, sizes), F.some("is_ragged")
     ).first()
     if is_ragged:
         raise ValueError("Every analyst needs an email, and an offer from each campaign")
+    bids = _with_ties_broken(bids.drop("menu"), problems)
     if 0 < most_seats * campaigns < min(analysts, task_limit):
-        return _solve_by_shortlist(offers, by, most_seats).drop("problem")
+        return _solve_by_shortlist(bids, by, most_seats).drop("problem")
     if most_analysts <= task_limit:
-        return _solve_in_tasks(_bids(offers, by), by).drop("problem")
+        return _solve_in_tasks(bids, by).drop("problem")
 
-    bids = materialize(_bids(offers, by), "bids")
-    large = problems.where(F.col("analysts") > task_limit).select("problem")
-    large = materialize(large, "large-problems")
-    of_small, of_large = (
-        lookup(bids, large, ["problem"], how, spread_by=["email"])
-        for how in ("left_anti", "left_semi")
-    )
-    by_prices = _solve_by_prices(of_large, by, band_sample)
-    return _solve_in_tasks(of_small, by).unionByName(by_prices).drop("problem")
+    is_large = F.col("analysts") > task_limit
+    seated = _solve_by_prices(bids, problems.where(is_large), by, band_sample)
+    if task_limit:
+        small = problems.where(~is_large).select("problem")
+        of_small = lookup(bids, small, ["problem"], "left_semi", spread_by=["email"])
+        seated = seated.unionByName(_solve_in_tasks(of_small, by))
+    return seated.drop("problem")
 
 
-def _problem_sizes(offers: DataFrame) -> DataFrame:
-    campaigns = offers.groupBy("problem", "campaign").agg(
-        F.count("*").alias("offers"), F.count("email").alias("named"), F.max("seats").alias("seats")
-    )
-    return campaigns.groupBy("problem").agg(
-        F.max("offers").alias("analysts"),
-        F.sum("seats").alias("seats"),
-        F.count("*").alias("campaigns"),
-        (F.min("named") < F.max("offers")).alias("is_ragged"),
+def _problems(bids: DataFrame) -> DataFrame:
+    largest = F.array_max(F.transform("values", F.abs))
+    return bids.groupBy("problem").agg(
+        F.count("*").alias("analysts"),
+        F.max(F.aggregate("seats", F.lit(0).cast("long"), lambda a, b: a + b)).alias("seats"),
+        F.max(F.size("seats")).alias("campaigns"),
+        F.pow(2.0, or_zero(F.floor(F.avg(F.floor(F.log2(largest)))))).alias("typical_value"),
+        (F.some(F.isnull("email")) | (F.min("menu") < F.max("menu"))).alias("is_ragged"),
     )
 
 
+def _with_ties_broken(bids: DataFrame, problems: DataFrame) -> DataFrame:
+    def nudged(value: Column, place: Column) -> Column:
+        size = F.abs(value) + F.col("typical_value")
+        return value + _TIE_BREAK * size * stable_fraction("email", place)
+
+    scales = problems.select("problem", "typical_value")
+    scaled = lookup(bids, scales, ["problem"], "inner", spread_by=["email"])
+    return scaled.withColumn("nudged", F.transform("values", nudged)).drop("typical_value")
+
+
 def _bids(offers: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per analyst, with parallel arrays over the campaigns that have seats.
 
-    Staying unseated is the last place of every problem, and is worth 0.
+    Staying unseated is the last place of every problem, and is worth 0. ``menu`` is a hash of the
+    campaigns and seats on offer, which must be the same for all analysts of a problem.
     """
     seats, value = F.col("seats").cast("long"), F.col("expected_value").cast("double")
     option = (
@@ -102,7 +115,10 @@ def _bids(offers: DataFrame, by: Sequence[str]) -> DataFrame:
         .when(seats > 0, F.struct("campaign", seats.alias("seats"), value.alias("value")))
     )
     analyst = ["problem", *by, "email"]
-    grouped = offers.groupBy(*analyst).agg(F.sort_array(F.collect_list(option)).alias("options"))
+    grouped = offers.groupBy(*analyst).agg(
+        F.sort_array(F.collect_list(option)).alias("options"),
+        F.bit_xor(F.xxhash64("campaign", seats)).alias("menu"),
+    )
     has_repeats = F.size(F.array_distinct("options.campaign")) < F.size("options")
     checked = F.when(has_repeats, F.raise_error(F.concat("email", F.lit(" is listed twice"))))
     return grouped.withColumn("options", checked.otherwise(F.col("options"))).select(
@@ -110,6 +126,7 @@ def _bids(offers: DataFrame, by: Sequence[str]) -> DataFrame:
         F.array_append("options.campaign", NOT_ALLOCATED).alias("places"),
         F.array_append("options.value", 0.0).alias("values"),
         F.col("options.seats").alias("seats"),
+        "menu",
     )
 
 
@@ -134,11 +151,11 @@ def _fill_seats(
 
 
 def _solve(bids: pa.Table) -> pa.Table:
-    """The optimum for the bids of one problem. Sorting them makes the choice among ties repeat."""
+    """The optimum for the bids of one problem. Sorting them makes the rounding repeat."""
     bids = bids.sort_by("email")
     places, seats = bids["places"][0].as_py(), bids["seats"][0].as_py()
-    values = np.array(bids["values"].to_pylist())
-    seated, _ = _fill_seats(values, [1] * len(values), seats, np.zeros(len(places)))
+    values, nudged = (np.array(bids[name].to_pylist()) for name in ("values", "nudged"))
+    seated, _ = _fill_seats(nudged, [1] * len(values), seats, np.zeros(len(places)))
     chosen = np.zeros(len(values), int)
     for place, rows in enumerate(seated):
         chosen[list(rows)] = place
@@ -166,26 +183,26 @@ def _outcome(bids: DataFrame, by: Sequence[str], place: Column) -> DataFrame:
     )
 
 
-def _solve_by_shortlist(offers: DataFrame, by: Sequence[str], total_seats: int) -> DataFrame:
+def _solve_by_shortlist(bids: DataFrame, by: Sequence[str], total_seats: int) -> DataFrame:
     """Solve problems with few seats among the ``total_seats`` best analysts of each campaign.
 
     That is exact: anyone else who held a seat could hand it to an unseated one of those at no loss.
     The shortlists follow the seats, not the workforce, and the caller has checked their size.
     """
     analyst = ["problem", "email"]
-    best_first = [F.desc("expected_value"), F.asc("email")]
-    best = top_per_group(offers, ["problem", "campaign"], best_first, total_seats, "rank")
-    listed = offers.join(F.broadcast(best.select(*analyst)), analyst, "left_semi")
-    bids = _bids(listed, by=()).toArrow()
+    values = bids.select(*analyst, "seats", F.posexplode("nudged").alias("place", "value"))
+    values = values.where(F.col("place") < F.size("seats")).drop("seats")
+    best_first = [F.desc("value"), F.asc("email")]
+    best = top_per_group(values, ["problem", "place"], best_first, total_seats, "rank")
+    listed = bids.drop(*by).join(F.broadcast(best.select(*analyst)), analyst, "left_semi").toArrow()
     solutions = [
-        _solve(bids.filter(pc.field("problem") == problem)) for problem in bids["problem"].unique()
+        _solve(listed.filter(pc.field("problem") == name)) for name in listed["problem"].unique()
     ]
-    spark = offers.sparkSession
+    spark = bids.sparkSession
     seated = spark.createDataFrame(pa.concat_tables(solutions).drop_columns("objective"))
     objectives = {rows["problem"][0].as_py(): rows["objective"][0].as_py() for rows in solutions}
     objective = F.from_json(F.lit(json.dumps(objectives)), "map<string, double>")[F.col("problem")]
-    everyone = offers.select(*analyst, *by).distinct()
-    return everyone.join(F.broadcast(seated), analyst, "left").select(
+    return bids.join(F.broadcast(seated), analyst, "left").select(
         "problem",
         *by,
         "email",
@@ -195,14 +212,12 @@ def _solve_by_shortlist(offers: DataFrame, by: Sequence[str], total_seats: int)
     )
 
 
-def _solve_by_prices(bids: DataFrame, by: Sequence[str], band_sample: int) -> DataFrame:
-    """Search the seat prices of all problems side by side, then seat everyone by them."""
-    largest = F.array_max(F.transform("values", F.abs))
-    searching = bids.groupBy("problem").agg(
-        F.pow(2.0, or_zero(F.floor(F.avg(F.floor(F.log2(largest)))))).alias("typical_value"),
-        F.array_repeat(F.lit(0.0), F.max(F.size("values"))).alias("prices"),
-    )
-    searching, solved = materialize(searching, "prices"), []
+def _solve_by_prices(
+    bids: DataFrame, problems: DataFrame, by: Sequence[str], band_sample: int
+) -> DataFrame:
+    """Search the seat prices of ``problems`` side by side, then seat their analysts by them."""
+    free = F.array_repeat(F.lit(0.0), F.col("campaigns") + 1)
+    searching, solved = problems.select("problem", free.alias("prices")), []
     for _ in range(_MAX_PASSES):
         step = materialize(_correct_prices(_picks(bids, searching), band_sample), "prices")
         solved.append(step.where("is_optimal"))
@@ -222,15 +237,9 @@ def _solve_by_prices(bids: DataFrame, by: Sequence[str], band_sample: int) -> Da
 
 
 def _picks(bids: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add the tie-broken values, the same net of price, and the analyst's best place."""
-
-    def nudged(value: Column, place: Column) -> Column:
-        size = F.abs(value) + F.col("typical_value")
-        return value + _TIE_BREAK * size * stable_fraction("email", place)
-
+    """Add the tie-broken values net of price, and the analyst's best place."""
     return (
         lookup(bids, prices, ["problem"], "inner", spread_by=["email"])
-        .withColumn("nudged", F.transform("values", nudged))
         .withColumn("net", F.zip_with("nudged", "prices", lambda value, price: value - price))
         .withColumn("home", (F.array_position("net", F.array_max("net")) - 1).cast("int"))
     )
@@ -259,13 +268,13 @@ def _correct_prices(picks: DataFrame, band_sample: int) -> DataFrame:
         .withColumn("stands_for", F.greatest(F.col("band_size") / band_sample, F.lit(1.0)))
         .where((F.col("lot") * F.col("stands_for") < 1) | (F.col("lot") == F.col("least_lot")))
         .select(
-            "problem", "typical_value", "prices", "seats", "email", "nudged", "home", "other",
-            "band_size", "least_margin", "stands_for",
+            "problem", "prices", "seats", "email", "nudged", "home", "other", "band_size",
+            "least_margin", "stands_for",
         )
     )
     return sample.groupBy("problem").applyInPandas(
         _correct_on_sample,
-        "problem string, typical_value double, prices array<double>, is_optimal boolean, "
+        "problem string, prices array<double>, is_optimal boolean, "
         "moves array<struct<email: string, moved_to: int>>",
     )
 
@@ -287,7 +296,6 @@ def _correct_on_sample(sample: pd.DataFrame) -> pd.DataFrame:
     emails = analysts["email"].to_numpy()
     return pd.DataFrame([{
         "problem": first["problem"],
-        "typical_value": first["typical_value"],
         "prices": first["prices"] if is_optimal else first["prices"] + rises - np.median(rises),
         "is_optimal": is_optimal,
         "moves": [{"email": emails[row], "moved_to": to} for row, to in moved if is_optimal],

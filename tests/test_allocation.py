@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
+from dialyield.operators import allocation
 from dialyield.operators.allocation import NOT_ALLOCATED, allocate
 from dialyield.operators.seating import rebalance
 from dialyield.sources.inputs import literal_table
@@ -135,6 +136,32 @@ def test_row_order_does_not_change_the_choice_among_ties(spark, as_if_large, tas
     assert [row[:3] for row in first] == [row[:3] for row in second]
 
 
+def test_every_route_gives_the_same_rows_and_the_same_errors(spark, monkeypatch):
+    values, seats, taken = workforce(40, 9), seats_of(2, 1, 1, 2), []
+    values |= {f"twin{number}": seats_of(900.0, 900.0, 900.0, 900.0) for number in range(40)}
+    # Other problems with many seats, solved alongside, rule the shortlist out.
+    others = {site: (workforce(3, site), seats_of(9, 9, 9, 9)) for site in (2, 3)}
+    routes = {
+        "_solve_by_shortlist": ({}, 99),
+        "_solve_in_tasks": (others, 99),
+        "_solve_by_prices": ({}, 0),
+    }
+    results = []
+    for route, (alongside, task_limit) in routes.items():
+        solve = getattr(allocation, route)
+        monkeypatch.setattr(
+            allocation, route, lambda *a, r=route, s=solve: taken.append(r) or s(*a)
+        )
+        offers = offers_of(spark, {1: (values, seats), **alongside})
+        seated = allocate(offers, ["site"], task_limit, band_sample=8).where("site = 1")
+        results.append(tuples(seated.drop("objective")))
+        broken = {**values, "unrated": seats_of(0.0, None, 0.0, 0.0)}
+        with pytest.raises(PySparkException, match="not finite"):
+            allocate(offers_of(spark, {1: (broken, seats), **alongside}), ["site"], task_limit)
+    assert taken == list(routes)
+    assert results[0] == results[1] == results[2]
+
+
 @pytest.mark.parametrize(
     ("seats", "value", "message"),
     [(-1, 1.0, "Negative seats"), (1, float("nan"), "not finite"), (1, None, "not finite")],
