@@ -1,15 +1,15 @@
 """Fitted effects of dialling deeper: on the chance to connect, and on opportunities."""
 
-from datetime import date, timedelta
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialyield.functions.numeric import flag, sum_if
 from dialyield.operators.bucket_counts import DEPTH, SEGMENT, lead_age
+from dialyield.operators.skew import lookup
 from dialyield.operators.tiers import FUNNEL_SEGMENT
+from dialyield.sources.scratch import materialize
 
 CHANNEL = "company_report_origin"
 
@@ -53,52 +53,70 @@ def _fit_decay(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
         coefficients -= step / max(change, 1)
         if np.abs(step).max() < 1e-11:
             break
+    else:
+        raise RuntimeError(f"The decay fit of {key} did not settle in {_MAX_NEWTON_STEPS} steps")
     intercept, slope = coefficients
     counts = cells[["attempts", "connects"]].sum()
     return pd.DataFrame([(*key, *counts, 1 / (1 + np.exp(-intercept)), 2**slope)])
 
 
 def redial_decisions(
-    facts: DataFrame,
-    opportunities: DataFrame,
-    until: date,
-    max_depth: int,
-    horizon_days: int,
-    zone: str,
+    facts: DataFrame, opportunities: DataFrame, horizon_days: int, pool_from: int, zone: str
 ) -> DataFrame:
-    """One row per moment at which an unreached, unconverted lead could get one more attempt.
+    """The days on which an unreached, unconverted lead could have got one more attempt.
+
+    After a dial, each day up to the horizon is a decision, until the lead is redialled or converts.
+    ``converted`` looks ``horizon_days`` ahead from that day, and leaves out what a later attempt's
+    connect can claim. So a lead that converts while waiting is never set against dials made after
+    that. Equal decisions share a row, counted in ``leads``.
 
-    ``n_tentativa`` is the number that attempt would have, ``redialled`` whether it was made within
-    the horizon, and ``converted`` whether an opportunity followed within the horizon that no later
-    attempt's connect can claim. Moments whose horizon runs past ``until`` are still open.
+    ``n_tentativa`` is the number that the attempt would have. From ``pool_from`` on, numbers are
+    pooled in bands that double, named by their first.
     """
-    depth, day = F.col(DEPTH), F.col("call_date")
-    first_opportunity = opportunities.groupBy("id_lead").agg(F.min("first_opp_date").alias("won"))
-    # This leaves at most max_depth + 1 rows per lead and product.
-    early = facts.where((depth <= max_depth) | (F.col("is_first_connect") == 1))
-    history = Window.partitionBy("id_lead", SEGMENT)
-    dial = F.struct(depth, day)
-    moments = early.join(first_opportunity, "id_lead", "left").withColumns({
-        "next_day": F.lead(day).over(history.orderBy(depth)),
-        "reach": F.min(F.when(F.col("is_first_connect") == 1, dial)).over(history),
-    })
-
-    def in_horizon(later: str) -> Column:
-        return F.datediff(later, day) <= horizon_days
-
-    reached_at = F.col("reach")[DEPTH]
-    is_closed = (reached_at <= depth) | (F.col("won") < day)
-    is_claimed = (reached_at > depth + 1) & (F.col("reach.call_date") <= F.col("won"))
-    return moments.where(
-        (depth < max_depth) & (flag(is_closed) == 0) & (day <= until - timedelta(horizon_days))
-    ).select(
+    depth, lead = F.col(DEPTH), ["id_lead", SEGMENT]
+    age = F.floor(F.log(4.0, lead_age(zone) + 1)).alias("age")
+    kept = (CHANNEL, FUNNEL_SEGMENT, DEPTH, "call_date", "is_alo", "is_first_connect")
+    dials = materialize(facts.select(*lead, *kept, age), "dials")
+    (last_day,) = dials.agg(F.max("call_date")).first()
+
+    following = dials.select(*lead, (depth - 1).alias(DEPTH), F.col("call_date").alias("redial"))
+    reached = dials.where(F.col("is_first_connect") == 1).select(
+        *lead, depth.alias("reached_at"), F.col("call_date").alias("reached_on")
+    )
+    won = opportunities.groupBy("id_lead").agg(F.min("first_opp_date").alias("won"))
+    waiting = dials.join(following, [*lead, DEPTH], "left")
+    waiting = lookup(lookup(waiting, reached, lead, like=dials), won, ["id_lead"], like=dials)
+
+    def days_to(day: Column | str, most: int) -> Column:
+        return F.least(F.datediff(day, "call_date"), F.lit(most + 1))
+
+    band = pool_from * F.pow(2.0, F.floor(F.log2((depth + 1.5) / pool_from)))
+    # Near the end of the log, leads are compared with those that were watched for as long.
+    weeks_seen = F.floor(days_to(F.lit(last_day).cast("date"), 2 * horizon_days) / 7).alias("weeks")
+    claimant = F.when(F.col("reached_on") <= F.col("won"), F.col("reached_at") - depth)
+    waits = waiting.where(flag(F.col("reached_at") <= depth) == 0).groupBy(
+        CHANNEL,
+        F.when(depth + 1 < pool_from, depth + 1).otherwise(band.cast("long")).alias(DEPTH),
+        F.struct(SEGMENT, FUNNEL_SEGMENT, "is_alo", "age", weeks_seen).alias("kind"),
+        days_to("redial", horizon_days).alias("to_redial"),
+        days_to("won", 2 * horizon_days).alias("to_win"),
+        flag(claimant == 1).alias("next_claims"),
+        flag(claimant > 1).alias("later_claims"),
+    ).count()
+
+    day, to_win = F.col("day"), F.col("to_win")
+    last = F.least("to_redial", F.lit(horizon_days))
+    redialled = day == F.col("to_redial")
+    # Opportunities have no time. One on the day itself came first, unless this attempt connected.
+    is_open = (day < to_win) | (redialled & (F.col("next_claims") == 1))
+    is_own = (F.col("later_claims") == 0) & (redialled | (F.col("next_claims") == 0))
+    return waits.withColumn("day", F.explode(F.sequence(F.lit(0), last))).where(is_open).select(
         CHANNEL,
-        (depth + 1).cast("int").alias(DEPTH),
-        F.struct(
-            SEGMENT, FUNNEL_SEGMENT, "is_alo", F.floor(F.log(4.0, lead_age(zone) + 1)).alias("age")
-        ).alias("stratum"),
-        flag(in_horizon("next_day")).alias("redialled"),
-        flag(in_horizon("won") & (flag(is_claimed) == 0)).alias("converted"),
+        DEPTH,
+        F.struct("kind", "day").alias("stratum"),
+        flag(redialled).alias("redialled"),
+        flag(is_own & (to_win <= day + horizon_days)).alias("converted"),
+        F.col("count").alias("leads"),
     )
 
 
@@ -106,16 +124,17 @@ def extra_attempt_effect(decisions: DataFrame) -> DataFrame:
     """Opportunities that one more attempt adds per lead, by channel and attempt number.
 
     The dialer doesn't redial at random, so ``naive_effect`` mixes the attempt's effect with the
-    kind of lead that gets it. ``effect`` compares only leads of the same stratum and pools the
-    strata by the Mantel-Haenszel risk difference; its standard error is Sato's (1989), which holds
-    for thin strata. It is causal as far as the strata capture why a lead is redialled.
+    kind of lead that gets it. ``effect`` compares only decisions of the same stratum and pools the
+    strata by the Mantel-Haenszel risk difference. It is causal as far as the strata capture why a
+    lead is redialled. Its standard error is Sato's (1989), which holds for thin strata, but is on
+    the low side where the same waiting leads serve for comparison on many days.
     """
-    redialled = F.col("redialled") == 1
+    redialled, won = F.col("redialled") == 1, F.col("converted") * F.col("leads")
     strata = decisions.groupBy(CHANNEL, DEPTH, "stratum").agg(
-        F.count_if(redialled).alias("redialled"),
-        F.count_if(~redialled).alias("left_alone"),
-        sum_if(redialled, "converted").alias("won_redialled"),
-        sum_if(~redialled, "converted").alias("won_alone"),
+        sum_if(redialled, "leads").alias("redialled"),
+        sum_if(~redialled, "leads").alias("left_alone"),
+        sum_if(redialled, won).alias("won_redialled"),
+        sum_if(~redialled, won).alias("won_alone"),
     )
     n1, n0 = F.col("redialled").cast("double"), F.col("left_alone").cast("double")
     x1, x0 = F.col("won_redialled"), F.col("won_alone")
@@ -128,8 +147,8 @@ def extra_attempt_effect(decisions: DataFrame) -> DataFrame:
     naive = F.try_divide(F.sum(x1), F.sum(n1)) - F.try_divide(F.sum(x0), F.sum(n0))
     return strata.groupBy(CHANNEL, DEPTH).agg(
         F.sum("redialled").alias("leads_redialled"),
-        F.sum("left_alone").alias("leads_left_alone"),
-        sum_if(n1 * n0 > 0, F.col("redialled") + F.col("left_alone")).alias("leads_compared"),
+        F.sum("left_alone").alias("days_left_alone"),
+        sum_if(n0 > 0, "redialled").alias("redials_compared"),
         naive.alias("naive_effect"),
         effect.alias("effect"),
         error.alias("standard_error"),

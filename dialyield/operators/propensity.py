@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, StopWordsRemover
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +21,9 @@ DIAL_FEATURES = (
     "wait_band", *LEAD_ATTRIBUTES,
 )
 
-# The commonest feature values get an effect. Rarer ones, like new ones, are scored as average.
-_MAX_EFFECTS = 1024
+# The commonest feature values get a column each. Every other value is hashed into two tables of
+# columns, and its effect is the sum of its two. That bounds the model, however many values occur.
+_OWN_COLUMNS = _HASHED_COLUMNS = 1024
 _LEAST_PROBABILITY = 1e-6
 
 
@@ -66,11 +67,7 @@ def fit(examples: DataFrame, features: Sequence[str], label: str, ridge: float)
     cells = materialize(cells.select(_traits(features), "trials", "rate").union(anchor), "examples")
 
     trials, hits = cells.agg(F.sum("trials"), F.sum(F.col("trials") * F.col("rate"))).first()
-    counts = cells.withColumn("trait", F.explode("traits")).groupBy("trait").sum("trials")
-    commonest = counts.orderBy(F.desc("sum(trials)"), "trait").limit(_MAX_EFFECTS).collect()
-    encoder = CountVectorizerModel.from_vocabulary(
-        [row["trait"] for row in commonest] or [""], inputCol="traits", outputCol="features"
-    )
+    encoder = _encoder(cells)
     regression = GeneralizedLinearRegression(
         family="binomial",
         labelCol="rate",
@@ -80,13 +77,35 @@ def fit(examples: DataFrame, features: Sequence[str], label: str, ridge: float)
         tol=1e-7,
         maxIter=100,
     )
-    encoded = encoder.transform(cells).drop("traits").persist()
+    encoded = encoder.transform(cells).select("features", "trials", "rate").persist()
     try:
-        return PipelineModel([encoder, regression.fit(encoded)])
+        return PipelineModel([*encoder.stages, regression.fit(encoded)])
     finally:
         encoded.unpersist()
 
 
+def _encoder(cells: DataFrame) -> PipelineModel:
+    """Turns ``traits`` into sparse ``features``; only columns that the examples use exist."""
+
+    def commonest(rows: DataFrame, column: str, most: int) -> list[str]:
+        counts = rows.withColumn("term", F.explode(column)).groupBy("term").sum("trials")
+        return [row["term"] for row in counts.orderBy(F.desc("sum(trials)"), "term").take(most)]
+
+    own = commonest(cells, "traits", _OWN_COLUMNS)
+    tables = ", ".join(
+        f"transform(rare, t -> '#{table}:' || pmod(xxhash64({table}, t), {_HASHED_COLUMNS}))"
+        for table in (1, 2)
+    )
+    statement = f"SELECT *, concat(array_except(traits, rare), {tables}) AS terms FROM __THIS__"
+    hashing = PipelineModel([
+        StopWordsRemover(inputCol="traits", outputCol="rare", stopWords=own, caseSensitive=True),
+        SQLTransformer(statement=statement),
+    ])
+    terms = commonest(hashing.transform(cells), "terms", _OWN_COLUMNS + 2 * _HASHED_COLUMNS)
+    columns = CountVectorizerModel.from_vocabulary(terms or [""], "terms", "features")
+    return PipelineModel([*hashing.stages, columns])
+
+
 def score(model: PipelineModel, rows: DataFrame, features: Sequence[str], name: str) -> DataFrame:
     """Replace the ``features`` with the probability ``name``, strictly inside (0, 1)."""
     kept = [column for column in rows.columns if column not in features]

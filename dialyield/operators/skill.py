@@ -21,6 +21,7 @@ from dialyield.sources.scratch import materialize
 
 # The iteration ends when the squared residual has shrunk by this factor.
 _TOLERANCE = 1e-20
+_MAX_ROUNDS = 500
 
 
 def mix_adjusted_skill(connects: DataFrame, ridge: float, direct_limit: int = 512) -> DataFrame:
@@ -93,7 +94,9 @@ def _solve_by_iteration(cells: DataFrame, ridge: float) -> DataFrame:
     state = _left_by_analysts(cells, F.col("surplus"), ridge).withColumnRenamed("left", "residual")
     state = materialize(state, "segments").withColumns({"effect": F.lit(0.0), "direction": scaled})
     start = error = total(state, residual * scaled)
-    while error > start * _TOLERANCE:
+    for _ in range(_MAX_ROUNDS):
+        if error <= start * _TOLERANCE:
+            return state.select("segment", "effect")
         moved = lookup(cells, state.select("segment", direction), ["segment"])
         left = _left_by_analysts(moved, F.col("connects") * direction, ridge).drop("diagonal")
         state = materialize(state.join(left, "segment"), "segments")
@@ -104,7 +107,7 @@ def _solve_by_iteration(cells: DataFrame, ridge: float) -> DataFrame:
         )
         previous, error = error, total(state, residual * scaled)
         state = state.withColumn("direction", scaled + error / previous * direction).drop("left")
-    return state.select("segment", "effect")
+    raise RuntimeError(f"The segment effects did not settle in {_MAX_ROUNDS} rounds")
 
 
 def _left_by_analysts(cells: DataFrame, amount: Column, ridge: float) -> DataFrame:

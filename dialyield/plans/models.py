@@ -11,10 +11,10 @@ from dialyield.functions.calls import is_tracked
 from dialyield.operators import dimensions, effects, propensity, skill
 from dialyield.operators.attempts import ATTEMPT_ID
 from dialyield.plans.call_log import CallLog
-from dialyield.settings import DEFAULTS, LAST_CALL_DATE, Settings
+from dialyield.settings import DEFAULTS, Settings
 from dialyield.sources.inputs import Source
 from dialyield.sources.outputs import Outputs
-from dialyield.sources.scratch import materialize
+from dialyield.sources.scratch import frees_scratch, materialize
 
 
 def _stored_model(
@@ -25,6 +25,7 @@ def _stored_model(
     return PipelineModel.load(path)
 
 
+@frees_scratch
 def connect_propensity(
     spark: SparkSession,
     source: Source,
@@ -45,6 +46,7 @@ def connect_propensity(
     return propensity.score(model, later, features, "connect_probability")
 
 
+@frees_scratch
 def conversion_propensity(
     spark: SparkSession,
     source: Source,
@@ -82,6 +84,7 @@ def connect_decay_fit(
     return effects.connect_decay(facts.build())
 
 
+@frees_scratch
 def mix_adjusted_skill(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, ridge: float = 10.0
 ) -> DataFrame:
@@ -96,15 +99,18 @@ def mix_adjusted_skill(
     return skill.mix_adjusted_skill(connects.rows, ridge)
 
 
+@frees_scratch
 def extra_attempt_effect(
     spark: SparkSession,
     source: Source,
     settings: Settings = DEFAULTS,
-    until: date = LAST_CALL_DATE,
-    max_depth: int = 21,
     horizon_days: int = 21,
+    pool_from: int = 32,
 ) -> DataFrame:
-    """Estimate the opportunities that one more attempt causes, per channel and attempt number."""
+    """Estimate the opportunities that one more attempt causes, per channel and attempt number.
+
+    From ``pool_from`` on, a row covers the attempt numbers from its own to just below twice that.
+    """
     log = CallLog(spark, source, settings)
     facts = (
         log.unique_facts(is_tracked(log.scope))
@@ -115,6 +121,6 @@ def extra_attempt_effect(
     opportunities = dimensions.first_opportunities(log.funnel, log.scope)
     return effects.extra_attempt_effect(
         effects.redial_decisions(
-            facts.build(), opportunities, until, max_depth, horizon_days, log.scope.time_zone
+            facts.build(), opportunities, horizon_days, pool_from, log.scope.time_zone
         )
     )

@@ -5,6 +5,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from dialyield.operators import effects, propensity, skill
@@ -72,6 +73,15 @@ def test_any_examples_give_probabilities_for_any_values(spark, examples):
     assert [0 < chance < 1 for (chance,) in tuples(scored)] == [True] * 3
 
 
+def test_every_one_of_very_many_values_gets_an_effect(spark):
+    values = spark.range(1100).selectExpr("string(id) AS kind", "int(id % 2) AS usual")
+    examples = values.selectExpr("kind", "usual", "explode(sequence(0, 39)) AS n").selectExpr(
+        "kind", "if(n < 4, 1 - usual, usual) AS won"
+    )
+    scored = propensity.score(propensity.fit(examples, ["kind"], "won", 1.0), values, ["kind"], "p")
+    assert all(abs(chance - usual) < 0.25 for usual, chance in tuples(scored))
+
+
 def test_connect_decay_fit_zeroes_the_gradient(spark, tables):
     groups = grouped(records(sql_result(tables, """
         SELECT planning_cluster, company_report_origin, list([n_tentativa, is_connect]) AS dials
@@ -146,6 +156,53 @@ def test_many_segments_are_solved_by_iteration(spark, size):
     assert fitted == pytest.approx(ridge_solution(connects) if size else {}, rel=1e-8)
 
 
+def test_fits_that_do_not_settle_say_so(spark, monkeypatch):
+    monkeypatch.setattr(skill, "_MAX_ROUNDS", 1)
+    monkeypatch.setattr(effects, "_MAX_NEWTON_STEPS", 1)
+    rows = spark.range(1, 50).selectExpr(
+        "string(id % 5) AS email_norm", "string(id % 7) AS planning_cluster_obt",
+        "int(id % 3 = 0) AS is_opp", "'a' AS planning_cluster", "'b' AS company_report_origin",
+        "id AS n_tentativa", "int(id < 9) AS is_connect",
+    )
+    with pytest.raises(RuntimeError, match="did not settle"):
+        skill.mix_adjusted_skill(rows, ridge=10, direct_limit=1)
+    with pytest.raises(PythonException, match="did not settle"):
+        effects.connect_decay(rows).collect()
+
+
+@pytest.mark.parametrize("true_effect", [0, 0.25])
+def test_early_conversions_do_not_count_against_redialling(spark, tmp_path, true_effect):
+    """Of 1,000 leads 200 convert on day 2, and half of the others are redialled on day 4."""
+    redialled = range(200, 600)
+    persuaded = redialled[: int(true_effect * len(redialled))]
+    source = write_tables(
+        tmp_path,
+        campaign_map=CAMPAIGNS,
+        attempts_raw_data=[dial(n, "2026-03-01 10:00", id_lead=n) for n in range(1000)] + [
+            dial(1000 + n, "2026-03-04 10:00", id_lead=n, id_disposition=1 + (n in persuaded))
+            for n in redialled
+        ],
+        obt_supply=[
+            {"sk_lead": lead, "cd_funnel_step": "opportunity", "step_date": date(2026, 3, day)}
+            for leads, day in ((range(200), 2), (persuaded, 6))
+            for lead in leads
+        ],
+    )
+    result = models.extra_attempt_effect(spark, source)
+    assert tuples(result, "n_tentativa", "leads_redialled", "effect", "opps_caused") == [
+        (2, 400, pytest.approx(true_effect), pytest.approx(400 * true_effect))
+    ]
+
+
+def test_deep_attempts_are_pooled_not_dropped(spark, tmp_path):
+    dials = [dial(number, "2025-10-01 10:00") for number in range(70)]
+    source = write_tables(tmp_path, campaign_map=CAMPAIGNS, attempts_raw_data=dials)
+    result = models.extra_attempt_effect(spark, source)
+    assert tuples(result, "n_tentativa", "leads_redialled") == [
+        *((number, 1) for number in range(2, 32)), (32, 32), (64, 7),
+    ]
+
+
 def test_the_attempt_effect_sees_through_selective_redialling(spark):
     rng = random.Random(2)
     rows = []
@@ -153,10 +210,10 @@ def test_the_attempt_effect_sees_through_selective_redialling(spark):
         for _ in range(20_000):
             redialled = rng.random() < redial_share
             converted = rng.random() < base_rate + 0.05 * redialled
-            rows.append((None, 2, stratum, int(redialled), int(converted)))
+            rows.append((None, 2, stratum, int(redialled), int(converted), 1))
     schema = (
         "company_report_origin string, n_tentativa int, stratum string, redialled int, "
-        "converted int"
+        "converted int, leads int"
     )
     (row,) = records(effects.extra_attempt_effect(literal_table(spark, rows, schema)))
     assert row["naive_effect"] > 0.25
@@ -180,6 +237,6 @@ def test_an_attempt_gets_no_credit_for_what_a_later_one_wins(spark, tmp_path):
         ],
     )
     result = models.extra_attempt_effect(spark, source)
-    assert tuples(result, "n_tentativa", "leads_redialled", "leads_left_alone", "opps_caused") == [
-        (2, 3, 1, pytest.approx(1)), (3, 1, 1, pytest.approx(1)),
+    assert tuples(result, "n_tentativa", "leads_redialled", "redials_compared", "opps_caused") == [
+        (2, 3, 3, pytest.approx(1)), (3, 1, 1, pytest.approx(1)),
     ]
