@@ -2,17 +2,19 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialyield.operators.attempts import ATTEMPT_ID
 from dialyield.operators.facts import FACT_COLUMNS, FactBuilder, complete_facts
-from dialyield.operators.skew import is_small, lookup
 from dialyield.settings import Scope
+from dialyield.sources.keyed_table import KeyedTable
 from dialyield.sources.scratch import materialize
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
+# The leads of a load are marked in at most this many words of 64 bits, which are broadcast.
+_BITMAP_WORDS = 1 << 20
+
 
 @dataclass(frozen=True)
 class Load:
@@ -24,46 +26,50 @@ class Load:
 
 
 def fact_changes(
-    stored: DataFrame, load: Load, to_date: Load, users: DataFrame, scope: Scope
+    table: KeyedTable, load: Load, to_date: Load, users: DataFrame, scope: Scope
 ) -> DataFrame:
     """The facts that ``load`` inserts or updates, with their ``change_kind``.
 
     ``to_date`` is everything that has arrived, the load included; its dials are not read. A fact
     depends only on rows of its own lead, so just the leads in the load are rebuilt, from their
-    stored dials and their new ones. A load that is already merged changes nothing.
+    stored dials and their new ones. Only their buckets of ``table`` are read, and other leads' rows
+    are dropped at the scan. A load that is already merged changes nothing.
     """
     touched = (
         load.attempts.select("id_lead")
         .union(load.mailing.select("id_lead").dropna())
         .union(load.funnel.select("sk_lead").dropna())
     )
-    # The hash gives the null lead a key to match on. A collision only rebuilds one lead more.
-    lead_hash = F.xxhash64("id_lead").alias("lead_hash")
-    touched = materialize(touched.select(lead_hash).distinct(), "touched-leads")
+    touched = materialize(touched.distinct(), "touched-leads")
+    word, bit = _place_in_bitmap("id_lead")
+    bitmap = F.broadcast(touched.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
 
-    def of_touched(rows: DataFrame, lead: str, spread_by: list[str] | None = None) -> DataFrame:
-        keyed = rows.withColumn("lead_hash", F.xxhash64(lead))
-        kept = lookup(keyed, touched, ["lead_hash"], "left_semi", spread_by=spread_by)
-        return kept.drop("lead_hash")
+    def of_touched(rows: DataFrame, lead: str = "id_lead") -> DataFrame:
+        word, bit = _place_in_bitmap(lead)
+        return rows.join(
+            bitmap, (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi"
+        )
 
-    mailing, funnel = to_date.mailing, to_date.funnel
-    # Narrowing these pays only while it needs no shuffle of its own.
-    if is_small(touched):
-        mailing, funnel = of_touched(mailing, "id_lead"), of_touched(funnel, "sk_lead")
+    in_buckets = F.col(table.buckets.name).isin(table.buckets.holding(touched))
+    stored = table.read(only=lambda rows: of_touched(rows.where(in_buckets)))
+    stored = materialize(stored, "touched-facts")
+    mailing, funnel = of_touched(to_date.mailing), of_touched(to_date.funnel, "sk_lead")
 
     of_the_dial = [name for name in FACT_COLUMNS if name in load.attempts.columns]
     context = F.struct(*(name for name in FACT_COLUMNS if name not in of_the_dial))
     # A stored dial carries its old context through the rebuild, which spares a join to compare.
     old = stored.select(*of_the_dial, F.lit(False).alias("is_new"), context.alias("old_context"))
     new = load.attempts.select(*of_the_dial, F.lit(True).alias("is_new"))
-    builder = FactBuilder.of(
-        of_touched(old, "id_lead", [ATTEMPT_ID]).unionByName(new, allowMissingColumns=True),
-        scope,
-        unique=True,
-        like=old.unionByName(new, allowMissingColumns=True),
-        prefer=["is_new"],
-    )
+    dials = old.unionByName(new, allowMissingColumns=True)
+    builder = FactBuilder.of(dials, scope, unique=True, prefer=["is_new"])
     rebuilt = complete_facts(builder, mailing, funnel, users)
     changed = rebuilt.where(F.col("is_new") | ~context.eqNullSafe(F.col("old_context")))
     kind = F.when(F.col("is_new"), INSERTED).otherwise(UPDATED)
     return changed.select(*FACT_COLUMNS, kind.alias("change_kind"))
+
+
+def _place_in_bitmap(lead: str) -> tuple[Column, Column]:
+    """A lead's word and bit; the null lead has them too. A collision rebuilds one lead more."""
+    code = F.xxhash64(lead)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(code, 64).cast("int"))
+    return F.pmod(F.shiftright(code, 6), _BITMAP_WORDS), bit

@@ -1,6 +1,6 @@
 """Checks on the dial log: what is fit to keep, and how well it links to the other tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialyield.functions.local_time import local_date, local_instant
@@ -32,14 +32,14 @@ def intake_status(log: DataFrame, catalog: DataFrame, scope: Scope) -> DataFrame
 
 
 def intake_ledger(delivered: DataFrame, stored: DataFrame, zone: str) -> DataFrame:
-    """Rows delivered and rows stored, per day of arrival and status."""
+    """Rows delivered (each dial's ``count``) and rows stored, per day of arrival and status."""
 
-    def counted(rows: DataFrame, name: str) -> DataFrame:
+    def counted(rows: DataFrame, total: Column, name: str) -> DataFrame:
         load_date = local_date("ts_loaded", zone).alias("load_date")
-        return rows.groupBy(load_date, "status").agg(F.count("*").alias(name))
+        return rows.groupBy(load_date, "status").agg(total.alias(name))
 
-    ledger = counted(delivered, "delivered_rows").join(
-        counted(stored, "stored_rows"), ["load_date", "status"], "full"
+    ledger = counted(delivered, F.sum("count"), "delivered_rows").join(
+        counted(stored, F.count("*"), "stored_rows"), ["load_date", "status"], "full"
     )
     return ledger.fillna(0)
 

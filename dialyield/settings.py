@@ -122,6 +122,14 @@ class Streaming:
     max_batch_bytes: int = 64 * 2**30
 
 
+@dataclass(frozen=True)
+class Storage:
+    """Layout of the tables that merges and streams keep current."""
+
+    # Folders that leads are hashed into; aim at a few GB in each. Fixed for the life of a table.
+    lead_buckets: int = 16
+
+
 @dataclass(frozen=True)
 class Settings:
     """All shared parameters. Those that concern a single job are arguments of that job."""
@@ -131,6 +139,7 @@ class Settings:
     clustering: Clustering = field(default_factory=Clustering)
     staffing: Staffing = field(default_factory=Staffing)
     streaming: Streaming = field(default_factory=Streaming)
+    storage: Storage = field(default_factory=Storage)
 
     @classmethod
     def from_dict(cls, sections: Mapping[str, Mapping[str, Any]]) -> Settings:

@@ -33,10 +33,18 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def modified(spark: SparkSession, path: str) -> int:
-    """When a file was last written, in milliseconds since the epoch."""
-    system, location = _resolve(spark, path)
-    return system.getFileStatus(location).getModificationTime()
+def has_partitions(spark: SparkSession, folder: str) -> bool:
+    """Whether a partitioned write left anything. Without rows it leaves not even a schema."""
+    return any("=" in name for name in names_in(spark, folder))
+
+
+def stamps(spark: SparkSession, folder: str) -> dict[str, tuple[int, int]]:
+    """The size of each entry of a folder and when it was last written, from one listing."""
+    system, location = _resolve(spark, folder)
+    return {
+        entry.getPath().getName(): (entry.getLen(), entry.getModificationTime())
+        for entry in system.listStatus(location)
+    }
 
 
 def bytes_read(frame: DataFrame) -> int:

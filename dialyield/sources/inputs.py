@@ -45,12 +45,12 @@ class Inputs:
 
     def fingerprint(self, table: str) -> str:
         """A digest that changes with the table's files; new on every call if it has none."""
-        rows = self[table]
-        names = sorted(rows.inputFiles())
-        if not names:
+        paths = sorted(unquote(name).rpartition("/") for name in self[table].inputFiles())
+        if not paths:
             return uuid.uuid4().hex
-        # Spark names its files anew on every write, but a sheet is one file that is saved in place.
-        state = (names, files.bytes_read(rows), files.modified(self.spark, unquote(names[0])))
+        # Spark names its files anew on every write, but a sheet is a file that is saved in place.
+        listings = {folder: files.stamps(self.spark, folder) for folder in {p[0] for p in paths}}
+        state = [(folder, name, listings[folder].get(name)) for folder, _, name in paths]
         return hashlib.sha256(repr(state).encode()).hexdigest()
 
     def stream(self, table: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialyield.sources import files
+from dialyield.sources.buckets import LeadBuckets
 from dialyield.sources.session import PARQUET_DEFAULTS, session_defaults
 
 # Rows upserted with this column set to true delete their key.
@@ -27,12 +28,13 @@ class KeyedTable:
     version again after a failure gives the same table. Sets are folded into a snapshot when
     at least ``compact_after`` of them outweigh the rows they apply to, and at ``max_changes`` in
     any case. Older folders are then no longer read, but are left for their owner to expire. There
-    may be one writer at a time.
+    may be one writer at a time. With ``buckets``, a filter on their column skips whole folders.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
+    buckets: LeadBuckets | None = None
     compact_after: int = 10
     max_changes: int = 300
 
@@ -53,7 +55,7 @@ class KeyedTable:
 
     def changes(self, version: int) -> DataFrame:
         """The rows that ``version`` added or replaced."""
-        return _live(self._load([(_CHANGES, version)]))
+        return self._live(self._load([(_CHANGES, version)]))
 
     def read(
         self,
@@ -73,7 +75,7 @@ class KeyedTable:
             changes = only(self._load(parts[1:]))
             untouched = rows.join(changes.select(*self.keys), list(self.keys), "left_anti")
             rows = untouched.unionByName(self._newest(changes) if len(parts) > 2 else changes)
-        return _live(rows)
+        return self._live(rows)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION))
@@ -105,16 +107,27 @@ class KeyedTable:
     def _load(self, parts: Sequence[_Part]) -> DataFrame:
         reader = self.spark.read.option("basePath", files.join(self.path, parts[0][0]))
         rows = reader.parquet(*map(self._folder, parts))
+        if self.buckets:
+            self.buckets.check(rows.columns)
         return rows.withColumn(_VERSION, F.col(_VERSION).cast("long"))
 
     def _write(self, rows: DataFrame, part: _Part) -> None:
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
+        folder = self._folder(part)
         with session_defaults(rows.sparkSession, PARQUET_DEFAULTS):
-            rows.write.mode("overwrite").parquet(self._folder(part))
+            if self.buckets:
+                name = self.buckets.name
+                dealt = rows.select("*", self.buckets.column()).hint("rebalance", name)
+                writer = dealt.write.mode("overwrite").option("partitionOverwriteMode", "static")
+                writer.partitionBy(name).parquet(folder)
+                if not files.has_partitions(self.spark, folder):
+                    rows.limit(0).write.parquet(files.join(folder, f"{name}=0"))
+            else:
+                rows.write.mode("overwrite").parquet(folder)
         # Some clusters switch Spark's own marker off.
         files.touch(self.spark, self._marker(part))
 
-
-def _live(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col(REMOVED)).drop(REMOVED, _VERSION)
+    def _live(self, rows: DataFrame) -> DataFrame:
+        live = rows.where(~F.col(REMOVED)).drop(REMOVED, _VERSION)
+        return live.drop(self.buckets.name) if self.buckets else live

@@ -1,12 +1,13 @@
 """The folder in which a job stores its tables."""
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialyield.sources import files
-from dialyield.sources.scratch import fresh_folder
+from dialyield.sources.scratch import fresh_folder, scratch_scope
 from dialyield.sources.session import PARQUET_DEFAULTS, session_defaults
 
 
@@ -21,6 +22,10 @@ class Outputs:
         """Where a table, model or stream checkpoint of this name lies."""
         return files.join(self.folder, *names)
 
+    def exists(self, name: str) -> bool:
+        """Whether anything has been stored under this name."""
+        return files.exists(self.spark, self.path(name))
+
     def read(self, name: str) -> DataFrame:
         """A table stored earlier."""
         return self.spark.read.parquet(self.path(name))
@@ -30,18 +35,44 @@ class Outputs:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         with session_defaults(rows.sparkSession, PARQUET_DEFAULTS):
             writer.partitionBy(*partition_by).parquet(self.path(name))
+            if partition_by and not files.has_partitions(self.spark, self.path(name)):
+                rows.limit(0).write.mode("append").parquet(self.path(name))
         return self._read_like(name, rows)
 
+    def keep_or_build(
+        self,
+        name: str,
+        recipe: object,
+        build: Callable[[], DataFrame],
+        partition_by: Sequence[str] = (),
+    ) -> bool:
+        """Build a table unless it was finished by the same ``recipe``; say whether it was kept.
+
+        The recipe is any value whose ``repr`` covers all that the table depends on. Its digest is
+        written last, so a half-written table has none.
+        """
+        digest = hashlib.sha256(repr(recipe).encode()).hexdigest()[:32]
+        marker = self.path(name, f"_FINISHED_{digest}")
+        if files.exists(self.spark, marker):
+            return True
+        with scratch_scope(self.spark):
+            rows = build()
+            self.replace(
+                name, rows.hint("rebalance", *partition_by) if partition_by else rows, partition_by
+            )
+        files.touch(self.spark, marker)
+        return False
+
     def add_new(self, name: str, rows: DataFrame, key: str, known_in: Sequence[str]) -> DataFrame:
         """Append the rows whose ``key`` is in none of the tables ``known_in``; return the table.
 
         Repeating the call adds nothing, and completes an append that was cut short.
         """
         unseen = rows
-        if stored := [table for table in known_in if files.exists(self.spark, self.path(table))]:
+        if known_in:
             # Keys rise over time, so this range lets the scan skip nearly all earlier loads.
             in_range = F.col(key).between(*rows.agg(F.min(key), F.max(key)).first())
-            for table in stored:
+            for table in known_in:
                 known = self._read_like(table, rows.select(key)).where(in_range)
                 unseen = unseen.join(known, key, "left_anti")
         with session_defaults(rows.sparkSession, PARQUET_DEFAULTS):

@@ -51,6 +51,14 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def spoil_files_without(lead, paths):
+    """Overwrite the Parquet files that lack a lead with made-up bytes, so that a read fails."""
+    others = [path for path in paths if lead not in pq.read_table(path)["id_lead"].to_pylist()]
+    for path in others:
+        path.write_bytes(b"not to be read")
+    return len(others)
+
+
 def sql_result(folder, query, **replaced):
     """Run DuckDB SQL over the input tables in ``folder``; ``{name}`` stands for a stated result.
 

@@ -1,5 +1,6 @@
 """Reading inputs, scratch space and keyed tables."""
 
+import os
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -65,6 +66,26 @@ def test_a_scope_removes_its_own_scratch_tables_only(spark):
     assert outside.count() == 3
 
 
+def test_a_step_can_leave_only_its_result_behind(spark):
+    @scratch.frees_scratch
+    def doubled(rows):
+        return scratch.materialize(rows, "middle").selectExpr("2 * id AS id")
+
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    assert tuples(doubled(spark.range(2))) == [(0,), (2,)]
+    assert [path.name.split("-")[0] for path in set(shared.iterdir()) - before] == ["doubled"]
+
+
+def test_saving_any_file_of_a_table_again_changes_its_fingerprint(spark, tmp_path):
+    campaign_catalog(spark, CAMPAIGNS).repartition(3).write.parquet(
+        f"{tmp_path}/campaign_map.parquet"
+    )
+    before = Inputs(spark, tmp_path).fingerprint("campaign_map")
+    os.utime(max(tmp_path.glob("*/part-*")), (1, 1))
+    assert Inputs(spark, tmp_path).fingerprint("campaign_map") != before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
