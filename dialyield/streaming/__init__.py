@@ -1,8 +1,8 @@
 """Jobs that keep tables current as rows arrive.
 
 Dials can arrive weeks late and more than once, and every one must count exactly once. So there is
-no watermark: the ids seen so far are kept in Spark's state store, on disk. Started again with the
-same ``output`` folder, a job resumes where it stopped.
+no watermark: the ids seen so far are kept in a table, by week, and a batch consults only its own
+weeks. Started again with the same ``output`` folder, a job resumes where it stopped.
 
 The folder ``sql`` states the final results in plain DuckDB SQL, for the tests to compare against.
 """

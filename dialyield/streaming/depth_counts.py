@@ -6,38 +6,43 @@ from pyspark.sql import functions as F
 from dialyield.functions.numeric import flag, or_zero
 from dialyield.operators.attempts import ATTEMPT_ID, DIAL_ORDER
 from dialyield.operators.skew import HotSplit, lookup
+from dialyield.sources import files
+from dialyield.sources.buckets import LeadBuckets
 from dialyield.sources.keyed_table import KeyedTable
-from dialyield.sources.outputs import Outputs
-from dialyield.sources.scratch import materialize, scratch_scope
+from dialyield.sources.scratch import materialize
+from dialyield.streaming.history import History
 
 COUNT_KEY = ["macro_product", "n_tentativa"]
 HISTORY_COLUMNS = ("id_lead", "macro_product", "ts_started", "is_connect")
 
-_HISTORY = "dial_history"
 _LEAD = ["id_lead", "macro_product"]
 _MEASURES = ("leads_tentados_n", "conexoes_n", "novas_conexoes_unicas")
 
 
-def update_depth_counts(table: KeyedTable, outputs: Outputs, dials: DataFrame, batch: int) -> None:
+def update_depth_counts(
+    table: KeyedTable, history_path: str, buckets: LeadBuckets, dials: DataFrame, batch: int
+) -> None:
     """Add a batch of new dials to the history and to the stored counts, as version ``batch``.
 
-    Only dials that follow a new one of their lead are renumbered. The history is a table, not
-    per-lead state, so a placeholder lead with a third of all dials is spread like any other input.
+    Only the buckets of the batch's leads are read, and only dials that follow a new one of their
+    lead are renumbered. The history is a table, not per-lead state, so a placeholder lead with a
+    third of all dials is spread like any other input.
     """
-    new = outputs.replace(f"{_HISTORY}/batch={batch}", dials)
-    new = new.withColumns({"dials": F.lit(1), "is_stored": F.lit(0)})
-    with scratch_scope(table.spark):
-        if table.last_version(before=batch) is None:
-            table.upsert(_count_changes(new), batch)
-            return
-        history = outputs.read(_HISTORY).where(F.col("batch") < batch)
-        stored = materialize(_affected_history(history, new), "affected-history")
-        changes = _count_changes(new.unionByName(stored))
-        before = table.read(before=batch).withColumnsRenamed({m: f"old_{m}" for m in _MEASURES})
-        totals = changes.join(before, COUNT_KEY, "left").select(
-            *COUNT_KEY, *((F.col(m) + or_zero(f"old_{m}")).alias(m) for m in _MEASURES)
-        )
-        table.upsert(totals, batch)
+    buckets.check(files.names_in(table.spark, history_path))
+    history = History(history_path, buckets.name)
+    history.add(dials.select("*", buckets.column()), batch)
+    new = dials.withColumns({"dials": F.lit(1), "is_stored": F.lit(0)})
+    if table.last_version(before=batch) is None:
+        table.upsert(_count_changes(new), batch)
+        return
+    earlier = history.before(batch, buckets.holding(dials), dials)
+    stored = materialize(_affected_history(earlier, new), "affected-history")
+    changes = _count_changes(new.unionByName(stored))
+    before = table.read(before=batch).withColumnsRenamed({m: f"old_{m}" for m in _MEASURES})
+    totals = changes.join(before, COUNT_KEY, "left").select(
+        *COUNT_KEY, *((F.col(m) + or_zero(f"old_{m}")).alias(m) for m in _MEASURES)
+    )
+    table.upsert(totals, batch)
 
 
 def _affected_history(history: DataFrame, new: DataFrame) -> DataFrame:

@@ -7,14 +7,21 @@ from pyspark.sql import functions as F
 
 from dialyield.functions.calls import is_tracked
 from dialyield.operators import dimensions
-from dialyield.operators.attempts import prepare_attempts
+from dialyield.operators.attempts import ATTEMPT_ID, prepare_attempts
+from dialyield.operators.skew import lookup
 from dialyield.settings import DEFAULTS, Settings
+from dialyield.sources.buckets import LeadBuckets
 from dialyield.sources.inputs import Inputs, Source
-from dialyield.streaming import transforms
+from dialyield.streaming import conversions, counters
 from dialyield.streaming.depth_counts import COUNT_KEY, HISTORY_COLUMNS, update_depth_counts
 from dialyield.streaming.runner import StreamJob
 from dialyield.streaming.sessions import SESSION_KEY, update_sessions
 
+_ENRICHED = (
+    "id_lead", "id_agent", "id_campaign", "planning_cluster", "ts_started", "call_date",
+    "call_hour", "handle_seconds", "is_alo", "is_connect",
+)
+
 
 def _arriving_attempts(inputs: Inputs) -> DataFrame:
     log = inputs.stream("attempts_raw_data")
@@ -27,11 +34,14 @@ def stream_attempt_enrichment(
     """Store each arriving dial once, with its product, local time, outcome and analyst."""
     inputs, job = Inputs(spark, source, settings), StreamJob(spark, output, settings.streaming)
     directory = dimensions.agent_directory(inputs["dialer_users"], settings.scope)
-    read = job.append(
-        "enriched_attempts", transforms.enriched_attempts(_arriving_attempts(inputs), directory)
-    )
+
+    def enrich(dials: DataFrame, batch: int) -> None:
+        named = lookup(dials, directory, ["id_agent"], spread_by=[ATTEMPT_ID])
+        job.append_batch("enriched_attempts", named.select(*dials.columns, "email_norm"), batch)
+
+    job.each_batch_of_new_dials("enriched_attempts", _arriving_attempts(inputs), _ENRICHED, enrich)
     job.run()
-    return read()
+    return job.appended("enriched_attempts")
 
 
 def stream_campaign_hourly(
@@ -43,10 +53,13 @@ def stream_campaign_hourly(
 ) -> DataFrame:
     """Keep hourly counts of dials, answers and connects per campaign, corrected for late rows."""
     inputs, job = Inputs(spark, source, settings), StreamJob(spark, output, settings.streaming)
-    counts = transforms.hourly_counts(
-        _arriving_attempts(inputs), settings.scope.time_zone, late_after_hours
+    table, zone = job.table("campaign_hours", counters.HOUR_KEY), settings.scope.time_zone
+    job.each_batch_of_new_dials(
+        "campaign_hours",
+        _arriving_attempts(inputs),
+        counters.HOUR_COLUMNS,
+        partial(counters.update_hours, table, zone=zone, late_after_hours=late_after_hours),
     )
-    table = job.upsert("campaign_hours", counts, ["id_campaign", "hour_start"])
     job.run()
     return table.read()
 
@@ -56,10 +69,16 @@ def stream_lead_counters(
 ) -> DataFrame:
     """Keep each lead's attempt count and last outcome per campaign, and flag those at the cap."""
     inputs, job = Inputs(spark, source, settings), StreamJob(spark, output, settings.streaming)
-    counters = transforms.lead_counters(_arriving_attempts(inputs))
-    table = job.upsert("lead_counters", counters, ["id_lead", "id_campaign"])
+    buckets = LeadBuckets(settings.storage.lead_buckets)
+    table = job.table("lead_counters", counters.LEAD_KEY, buckets)
+    job.each_batch_of_new_dials(
+        "lead_counters",
+        _arriving_attempts(inputs).dropna(subset="id_lead"),
+        counters.LEAD_COLUMNS,
+        partial(counters.update_leads, table),
+    )
     job.run()
-    return table.read()
+    return table.read().drop(*counters.LEAD_BOOKKEEPING)
 
 
 def stream_import_upsert(
@@ -85,12 +104,16 @@ def stream_connect_conversions(
 ) -> DataFrame:
     """Match the dial and funnel streams, to report connects that an opportunity soon follows."""
     inputs, job = Inputs(spark, source, settings), StreamJob(spark, output, settings.streaming)
-    matches = transforms.connect_conversions(
-        _arriving_attempts(inputs), inputs.stream("obt_supply"), within_days
-    )
-    read = job.append("connect_conversions", matches)
+    attempts, funnel = _arriving_attempts(inputs), inputs.stream("obt_supply")
+
+    def match(events: DataFrame, batch: int) -> None:
+        matches = conversions.new_matches(job.outputs, events, batch, within_days)
+        job.append_batch("connect_conversions", matches, batch)
+
+    both = conversions.connects_and_opportunities(attempts, funnel)
+    job.each_batch("connect_conversions", both, match)
     job.run()
-    return read()
+    return job.appended("connect_conversions")
 
 
 def stream_agent_sessions(
@@ -104,9 +127,10 @@ def stream_agent_sessions(
     inputs, job = Inputs(spark, source, settings), StreamJob(spark, output, settings.streaming)
     attempts = _arriving_attempts(inputs).dropna(subset="id_agent")
     table = job.table("agent_sessions", SESSION_KEY)
-    job.each_batch(
+    job.each_batch_of_new_dials(
         "agent_sessions",
-        transforms.first_deliveries(attempts, "id_agent", "ts_started", "is_connect"),
+        attempts,
+        ("id_agent", "ts_started", "is_connect"),
         partial(update_sessions, table, gap_minutes=gap_minutes),
     )
     job.run()
@@ -120,10 +144,12 @@ def stream_depth_counts(
     inputs, job = Inputs(spark, source, settings), StreamJob(spark, output, settings.streaming)
     attempts = _arriving_attempts(inputs).where(is_tracked(settings.scope))
     table = job.table("depth_counts", COUNT_KEY)
-    job.each_batch(
+    history, buckets = job.outputs.path("dial_history"), LeadBuckets(settings.storage.lead_buckets)
+    job.each_batch_of_new_dials(
         "depth_counts",
-        transforms.first_deliveries(attempts, *HISTORY_COLUMNS),
-        partial(update_depth_counts, table, job.outputs),
+        attempts,
+        HISTORY_COLUMNS,
+        partial(update_depth_counts, table, history, buckets),
     )
     job.run()
     return table.read()

@@ -5,10 +5,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from dialyield.operators.attempts import ATTEMPT_ID
 from dialyield.settings import Streaming
+from dialyield.sources.buckets import LeadBuckets
 from dialyield.sources.keyed_table import KeyedTable
 from dialyield.sources.outputs import Outputs
+from dialyield.sources.scratch import scratch_scope
 from dialyield.sources.session import PARQUET_DEFAULTS, session_defaults
+from dialyield.streaming.history import WEEK, History, first_arrivals
 
 # State grows with the log, so it is kept off the heap and checkpointed by its changes.
 _STATE_DEFAULTS = {
@@ -31,9 +35,11 @@ class StreamJob:
         self._pace = pace
         self._sinks: dict[str, DataStreamWriter] = {}
 
-    def table(self, name: str, keys: Sequence[str]) -> KeyedTable:
+    def table(
+        self, name: str, keys: Sequence[str], buckets: LeadBuckets | None = None
+    ) -> KeyedTable:
         """A keyed table in the job's output folder."""
-        return KeyedTable(self.spark, self.outputs.path(name), keys)
+        return KeyedTable(self.spark, self.outputs.path(name), keys, buckets)
 
     def append(self, name: str, rows: DataFrame) -> Callable[[], DataFrame]:
         """Append ``rows`` exactly once to a Parquet table; returns a function that reads it."""
@@ -51,7 +57,37 @@ class StreamJob:
         self, name: str, rows: DataFrame, apply: Callable[[DataFrame, int], None]
     ) -> None:
         """Hand each batch and its number to ``apply``, which must be safe to repeat."""
-        self._sinks[name] = rows.writeStream.foreachBatch(apply)
+
+        def in_own_scratch(batch_rows: DataFrame, batch: int) -> None:
+            with scratch_scope(self.spark):
+                apply(batch_rows, batch)
+
+        self._sinks[name] = rows.writeStream.foreachBatch(in_own_scratch)
+
+    def each_batch_of_new_dials(
+        self,
+        name: str,
+        attempts: DataFrame,
+        columns: Sequence[str],
+        apply: Callable[[DataFrame, int], None],
+    ) -> None:
+        """Like ``each_batch``, with the id and ``columns`` of each dial when it first arrives."""
+        seen = History(self.outputs.path("seen_dials", name), WEEK)
+
+        def with_new_dials(delivered: DataFrame, batch: int) -> None:
+            new = first_arrivals(delivered, batch, seen, "call_date", [ATTEMPT_ID])
+            apply(new.select(ATTEMPT_ID, *columns), batch)
+
+        needed = dict.fromkeys([ATTEMPT_ID, *columns, "call_date"])
+        self.each_batch(name, attempts.select(*needed), with_new_dials)
+
+    def append_batch(self, name: str, rows: DataFrame, batch: int) -> None:
+        """Add a batch to a Parquet table, in a folder of its own that a repeat replaces."""
+        self.outputs.replace(f"{name}/batch={batch}", rows)
+
+    def appended(self, name: str) -> DataFrame:
+        """All batches of such a table."""
+        return self.outputs.read(name).drop("batch")
 
     def run(self) -> None:
         """Process what has arrived and return; with an interval set, run until stopped."""

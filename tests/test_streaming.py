@@ -20,6 +20,7 @@ from tests.support import (
     input_table,
     local,
     session_settings,
+    spoil_files_without,
     sql_result,
     tuples,
     write_tables,
@@ -106,6 +107,20 @@ def test_a_late_dial_renumbers_the_later_ones(after_dials):
     assert counts(dial(1, "2025-10-01 09:00")) == [(1, 1, 0, 0), (2, 1, 1, 1)]
 
 
+def test_a_batch_reads_only_its_own_buckets_and_weeks_and_keeps_no_state(after_dials, tmp_path):
+    after_dials(
+        jobs.stream_depth_counts, *(dial(n, "2025-10-01 09:00", id_lead=n) for n in range(200))
+    )
+    assert spoil_files_without(7, tmp_path.glob("out/dial_history/*/*/part-*")) >= 15
+    # Made-up bytes, so that reading October's ids would fail.
+    next(tmp_path.glob("out/seen_dials/*/*/*/part-*")).write_bytes(b"not to be read")
+
+    counts = after_dials(jobs.stream_depth_counts, *[dial(500, "2025-12-01", id_lead=7)] * 1000)
+
+    assert tuples(counts, "n_tentativa", "leads_tentados_n") == [(1, 200), (2, 1)]
+    assert not list(tmp_path.glob("out/checkpoints/*/state/*"))
+
+
 def test_a_failed_write_stops_the_job_and_is_made_good(after_dials, monkeypatch):
     def fail(*_):
         raise OSError("the disk is full")
