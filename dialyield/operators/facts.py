@@ -49,7 +49,6 @@ class FactBuilder:
     """
 
     rows: DataFrame
-    like: DataFrame
     split: HotSplit
     scope: Scope
     unique: bool = False
@@ -70,12 +69,13 @@ class FactBuilder:
         dial's rows, the unique reading keeps the first in the order of the columns ``prefer``.
         """
         like = attempts if like is None else like
-        split = HotSplit.plan(like, ["id_lead"], DIAL_ORDER)
+        agent = ["id_agent"] if "id_agent" in like.columns else []
+        split = HotSplit.plan(like, ["id_lead"], DIAL_ORDER, beside=agent)
         if unique:
             rows = split.spread_distinct(attempts, _PRODUCT, prefer)
         else:
             rows = split.spread(count_deliveries(attempts) if split.has_pile else attempts)
-        return cls(rows.withColumn(COPIES, copies_of(rows)), like, split, scope, unique)
+        return cls(rows.withColumn(COPIES, copies_of(rows)), split, scope, unique)
 
     @classmethod
     def by_day(cls, attempts: DataFrame, scope: Scope) -> FactBuilder:
@@ -84,7 +84,7 @@ class FactBuilder:
         That bounds every lead by the calendar. The rows have no time or agent any more.
         """
         days = lead_days(attempts, "id_campaign", "call_date")
-        return cls(days, attempts, HotSplit(["id_lead"]), scope)
+        return cls(days, HotSplit(["id_lead"]), scope)
 
     def with_imports(self, mailing: DataFrame) -> FactBuilder:
         """Add ``ts_imported``: the lead's newest import into the campaign, even after the call."""
@@ -135,7 +135,8 @@ class FactBuilder:
 
     def with_agents(self, directory: DataFrame) -> FactBuilder:
         """Add the columns of an agent directory. Call it last: a large one is joined by shuffle."""
-        rows = lookup(self.rows, directory, ["id_agent"], like=self.like, spread_by=[ATTEMPT_ID])
+        hot = self.split.hot_beside
+        rows = lookup(self.rows, directory, ["id_agent"], hot=hot, spread_by=[ATTEMPT_ID])
         return replace(self, rows=rows)
 
     def build(self) -> DataFrame:

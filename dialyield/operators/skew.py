@@ -29,8 +29,8 @@ from dialyield.sources.scratch import materialize
 SMALL_TABLE_BYTES = "spark.dialyield.smallTableBytes"
 HOT_KEY_ROWS = "spark.dialyield.hotKeyRows"
 
-# Only the heaviest keys are spread; each of the others holds under a thousandth of the rows.
-_MAX_HOT_KEYS = 1024
+_LEAST_LISTED_KEYS = 65536
+_MAX_SLICES = 1024
 _MAX_PIECES = 16384
 _PIECES_PER_TASK = 8
 _MAX_UNROLLED_STEPS = 7
@@ -67,14 +67,21 @@ def _sample(rows: DataFrame) -> tuple[DataFrame, float]:
 
 
 def _heavy_hashes(sample: DataFrame, keys: Sequence[str], threshold: float) -> dict[int, int]:
-    """Sampled row counts of the hot keys. A hash stands for a key of any type, nulls included."""
+    """Sampled row counts of the hot keys. A hash stands for a key of any type, nulls included.
+
+    The list has room for eight keys per task. Any key beyond it therefore holds under an eighth of
+    one task's share of the rows, and is no larger than the pieces that splitting would give.
+    """
+    room = max(_LEAST_LISTED_KEYS, _PIECES_PER_TASK * task_count(sample.sparkSession))
     counts = sample.groupBy(F.xxhash64(*keys).alias("key")).count()
     heavy = counts.where(F.col("count") >= threshold).orderBy(F.desc("count"), "key")
-    return dict(heavy.limit(_MAX_HOT_KEYS).collect())
+    return dict(heavy.limit(room).collect())
 
 
 def _among(keys: Sequence[str], hashes: Sequence[int]) -> Column:
-    return F.xxhash64(*keys).isin(list(hashes))
+    # As text, a long list reaches the JVM in one call.
+    columns = ", ".join(f"`{key}`" for key in keys)
+    return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{value}L' for value in hashes)})")
 
 
 def _one_per_piece(table: DataFrame, is_hot: Column, pieces: int) -> DataFrame:
@@ -96,26 +103,25 @@ def lookup(
     how: str = "left",
     *,
     like: DataFrame | None = None,
+    hot: Sequence[int] | None = None,
     spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows per key.
 
     A small table is broadcast. Otherwise the hot keys are salted with a hash of ``spread_by``
     (default: all columns), and the table's rows for them are repeated once per salt. ``like`` is
-    a cheaper frame with the same hot keys, to sample in place of ``rows``. A stream can't be
-    sampled, so all its keys are salted. ``how`` is an inner, left, semi or anti join.
+    a cheaper frame with the same hot keys, to sample in place of ``rows``; ``hot`` are their hashes
+    if an earlier sample has found them. ``how`` is an inner, left, semi or anti join.
     """
     on = list(on)
     if is_small(table):
         return rows.join(F.broadcast(table), on, how)
-    if rows.isStreaming:
-        is_hot, salts = F.lit(True), 2 * _PIECES_PER_TASK
-    else:
+    if hot is None:
         sample, threshold = _sample((rows if like is None else like).select(*on))
         hot = _heavy_hashes(sample, on, threshold)
-        if not hot:
-            return rows.join(table, on, how)
-        is_hot, salts = _among(on, hot), _piece_count(rows.sparkSession)
+    if not hot:
+        return rows.join(table, on, how)
+    is_hot, salts = _among(on, hot), _piece_count(rows.sparkSession)
     salt = F.pmod(F.xxhash64(*(spread_by or rows.columns)), salts).cast("int")
     salted = rows.withColumn(_PIECE, F.when(is_hot, salt).otherwise(0))
     repeated = _one_per_piece(_keyed_like(table, rows, on), is_hot, salts)
@@ -139,21 +145,28 @@ class HotSplit:
     pieces: int = 1
     # So many rows share one place in the order that no cut can part them.
     has_pile: bool = False
+    # The hot keys of a second set of columns, from the same sample, for a later ``lookup``.
+    hot_beside: Sequence[int] = ()
 
     @classmethod
-    def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> HotSplit:
+    def plan(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], beside: Sequence[str] = ()
+    ) -> HotSplit:
         """Like ``search``, but a small input is taken to have no hot keys."""
-        return cls(keys, order) if is_small(rows) else cls.search(rows, keys, order)
+        return cls(keys, order) if is_small(rows) else cls.search(rows, keys, order, beside)
 
     @classmethod
-    def search(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> HotSplit:
+    def search(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], beside: Sequence[str] = ()
+    ) -> HotSplit:
         """Sample ``rows`` for hot ``keys``, and for cuts in ``order`` that share them out."""
-        sample, threshold = _sample(rows.select(*keys, _place(rows, order).alias("place")))
+        sample, threshold = _sample(rows.select(*keys, *beside, _place(rows, order).alias("place")))
         sample.persist()
         try:
             hot = _heavy_hashes(sample, keys, threshold)
+            hot_beside = tuple(_heavy_hashes(sample, beside, threshold) if beside else ())
             if not hot:
-                return cls(keys, order)
+                return cls(keys, order, hot_beside=hot_beside)
             share = min(1.0, _piece_count(rows.sparkSession) / sum(hot.values()))
             drawn = sample.where(_among(keys, hot)).sample(fraction=share, seed=1)
             cuts = [cut for (cut,) in drawn.select(F.to_json("place")).collect()]
@@ -163,7 +176,7 @@ class HotSplit:
         ascending = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), as_array))
         # A place that was drawn again and again holds several pieces' worth of rows.
         has_pile = any(times > 2 for times in Counter(cuts).values())
-        return cls(keys, order, tuple(hot), ascending, len(cuts) + 1, has_pile)
+        return cls(keys, order, tuple(hot), ascending, len(cuts) + 1, has_pile, hot_beside)
 
     @property
     def columns(self) -> list[str]:
@@ -327,7 +340,7 @@ def top_per_group(
         numbered = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return frame.withColumn(rank, numbered).where(F.col(rank) <= size)
 
-    slices = min(task_count(rows.sparkSession), _MAX_HOT_KEYS)
+    slices = min(task_count(rows.sparkSession), _MAX_SLICES)
     winners = first_rows(rows, *keys, F.pmod(F.xxhash64(*rows.columns), slices))
     return first_rows(winners, *keys)
 

@@ -1,10 +1,11 @@
 """The session and the data folders that the tests share."""
 
 import os
+import re
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from dialyield.operators.skew import HOT_KEY_ROWS, SMALL_TABLE_BYTES
 from tests.awkward_tables import write_awkward_tables
@@ -36,6 +37,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_tables():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -45,7 +48,20 @@ def awkward_tables(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark):
+def checked_writes(monkeypatch):
+    """Fail if the plan of any table that is written pairs all rows or runs Python row by row."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *args, **kwargs):
+        plan = writer._df._jdf.queryExecution().sparkPlan().toString()
+        assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan)
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", check_and_write)
+
+
+@pytest.fixture
+def as_if_large(spark, checked_writes):
     """Take the paths meant for large, skewed input: few broadcasts, and many keys hot."""
     with session_settings(spark, {
         SMALL_TABLE_BYTES: "2500",

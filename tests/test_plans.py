@@ -5,10 +5,12 @@ import re
 import pytest
 
 from dialyield.jobs import JOBS
+from dialyield.operators import skew
 from dialyield.operators.skew import SMALL_TABLE_BYTES
 from dialyield.plans import reports
 from dialyield.plans.call_log import CallLog
 from dialyield.plans.preparation import build_facts
+from dialyield.sources.scratch import materialize
 from tests.support import session_settings, write_tables
 
 # Jobs that cluster or allocate, and refuse to do so for nobody.
@@ -40,6 +42,20 @@ def test_empty_tables_give_no_rows_or_a_clear_error(spark, tmp_path, capsys, nam
     assert result.collect() == []
 
 
+def test_plans_are_checked_before_they_are_stored(spark, checked_writes):
+    with pytest.raises(AssertionError):
+        materialize(spark.range(3).crossJoin(spark.range(3).toDF("other")), "pairs")
+
+
+def test_the_fact_table_samples_the_log_once(spark, awkward_tables, as_if_large, monkeypatch):
+    sampled, draw = [], skew._sample
+    monkeypatch.setattr(skew, "_sample", lambda rows: sampled.append(rows.columns) or draw(rows))
+    with session_settings(spark, {SMALL_TABLE_BYTES: "0"}):
+        build_facts(CallLog(spark, awkward_tables))
+    # With nothing counted as small, the catalogue of campaigns takes a sample of its own.
+    assert sampled == [["id_campaign"], ["id_lead", "id_agent", "place"]]
+
+
 def test_the_fact_table_shuffles_the_log_once_despite_hot_leads(
     spark, awkward_tables, as_if_large, capsys
 ):

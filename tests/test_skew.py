@@ -105,3 +105,11 @@ def test_exact_median_equals_the_built_in(rows):
     counts = values.groupBy("key", "value").count()
     expected = values.dropna(subset="value").groupBy("key").agg(F.median("value"))
     assert tuples(skew.exact_median(counts, ["key"], "value", "count")) == tuples(expected)
+
+
+def test_thousands_of_keys_can_be_hot(spark):
+    rows = spark.range(ROWS).withColumn("key", F.col("id") % 3000)
+    with session_settings(spark, {skew.HOT_KEY_ROWS: "10"}):
+        split = HotSplit.search(rows, ["key"], ["id"])
+    assert len(split.hot) == 3000
+    assert split.spread(rows).select(*split.columns).distinct().count() > 10 * 3000
