@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from dialyield.functions.local_time import local_date
 from dialyield.functions.numeric import flag, sum_if
-from dialyield.operators.facts import COPIES
-from dialyield.operators.skew import explode_range
+from dialyield.operators.facts import COPIES, copies_of
+from dialyield.operators.skew import HotSplit, explode_range
 from dialyield.settings import Rollup
+from dialyield.sources.scratch import materialize
 
 SEGMENT = "planning_cluster"
 DEPTH = "n_tentativa"
@@ -48,26 +49,88 @@ def lead_age(zone: str) -> Column:
     return F.datediff("call_date", local_date("ts_imported", zone)).alias(AGE)
 
 
+def observed_depth_counts(
+    facts: DataFrame, rollups: Sequence[Rollup], by: Sequence[str] = ()
+) -> DataFrame:
+    """Counts by attempt number of any slice of the facts: a lead counts only where it has a row."""
+    keys, at = [SEGMENT, *by], F.col("at")
+    # Every row informs its lead as a whole (at is null), and its own attempt number.
+    per_lead = (
+        expand_segments(facts, rollups)
+        .withColumn("at", F.explode(F.array(F.lit(None), DEPTH)))
+        .groupBy(*keys, "id_lead", "at")
+        .agg(F.min(DEPTH).alias("lowest"), F.min(_connect_number()).alias("first"))
+    )
+    of_number = F.array(_span("dialled", at), _span("connected", F.col("first")))
+    of_lead = F.array(_span("leads", F.col("lowest")), _span("first_connected", F.col("first")))
+    points = per_lead.select(
+        *keys,
+        flag(F.col("id_lead").isNotNull()).alias("weight"),
+        F.inline(F.when(at.isNotNull(), of_number).otherwise(of_lead)),
+    )
+    return points.dropna(subset="low").groupBy(*keys, F.col("low").alias(DEPTH)).agg(*_sums())
+
+
 def milestones(facts: DataFrame, by: Sequence[str] = (), latest: Sequence[str] = ()) -> DataFrame:
-    """Thin numbered facts to each lead's connects and its deepest other attempt.
+    """Thin whole histories of numbered facts to each lead's connects and its deepest other attempt.
 
-    A lead's attempts are numbered without gaps, so these few rows describe all of them. ``by``
-    keeps further columns apart; the columns in ``latest`` keep their maximum.
+    A whole history is numbered from 1 without gaps, so these few rows describe all of it. A
+    connect's copies run from ``connect_at`` to its ``n_tentativa``. ``by`` keeps further columns
+    apart; the columns in ``latest`` keep their maximum.
     """
-    connect_at = F.when(F.col("is_connect") == 1, F.col(DEPTH)).alias("connect_at")
-    thinned = facts.groupBy("id_lead", SEGMENT, *by, "is_connect", connect_at).agg(
-        *(F.max(name).alias(name) for name in (DEPTH, *latest))
+    connect_at = _connect_number().alias("connect_at")
+    return facts.groupBy("id_lead", SEGMENT, *by, "is_connect", connect_at).agg(
+        F.max(F.col(DEPTH) + copies_of(facts) - 1).alias(DEPTH),
+        *(F.max(name).alias(name) for name in latest),
     )
-    return thinned.drop("connect_at")
+
+
+def _connect_number() -> Column:
+    return F.when(F.col("is_connect") == 1, F.col(DEPTH))
 
 
 def first_connect() -> Column:
-    """Aggregate: the lowest attempt number with a connect."""
-    return F.min(F.when(F.col("is_connect") == 1, F.col(DEPTH)))
+    """Aggregate of ``milestones``: the lowest attempt number with a connect."""
+    return F.min("connect_at")
+
+
+def depth_runs(marks: DataFrame, rollups: Sequence[Rollup]) -> DataFrame:
+    """Counts from stored ``milestones``, only at the attempt numbers where one of them may change.
+
+    A row stands for all numbers up to the next row, which score the same, so the cut-offs are those
+    of the whole curve. Each lead's last number, and the one after it, have a row.
+    """
+    rows, lead = expand_segments(marks, rollups), [SEGMENT, "id_lead"]
+    per_lead = rows.groupBy(*lead).agg(F.max(DEPTH).alias("depth"), first_connect().alias("first"))
+    connects, low = rows.where(F.col("is_connect") == 1), F.col("connect_at")
+    if rollups:
+        # Connects in two products may cover the same numbers, where the lead must count once.
+        split = HotSplit.plan(connects, lead, ["connect_at", DEPTH])
+        connects = split.max_before(split.spread(connects), {"covered": F.col(DEPTH)})
+        low = F.greatest(low, F.col("covered") + 1)
+    spans = per_lead.select(*lead, F.inline(_spans_of_history())).unionByName(
+        connects.select(*lead, F.inline(F.array(_span("connected", low, F.col(DEPTH)))))
+    )
+    edges = F.stack(F.lit(3), "low", F.lit(1), "high", F.lit(0), F.col("high") + 1, F.lit(-1))
+    steps = (
+        spans.where(F.col("low") <= F.col("high"))
+        .select(*lead, "measure", edges.alias(DEPTH, "sign"))
+        .withColumn("weight", F.col("sign") * flag(F.col("id_lead").isNotNull()))
+        .groupBy(SEGMENT, DEPTH)
+        .agg(*_sums(), F.sum("sign").alias("open_spans"))
+    )
+    steps, names = materialize(steps, "count-steps"), (*MEASURES, "open_spans")
+    split = HotSplit.search(steps, [SEGMENT], [DEPTH])
+    counts = split.sum_before(split.spread(steps), {f"{n}_before": F.col(n) for n in names})
+    counts = counts.withColumns({name: F.col(name) + F.col(f"{name}_before") for name in names})
+    return counts.where(F.col("open_spans") > 0).select(SEGMENT, DEPTH, *MEASURES)
 
 
 def depth_counts(marks: DataFrame, rollups: Sequence[Rollup], by: Sequence[str] = ()) -> DataFrame:
-    """Counts by attempt number, from ``milestones``; the columns ``by`` subdivide the segments."""
+    """Counts at every attempt number, from the ``milestones`` of facts with a row for each copy.
+
+    The columns ``by`` subdivide the segments.
+    """
     keys = [SEGMENT, *by]
     # Every row informs its lead as a whole (at is null); a connect also its own attempt number.
     whole_lead = F.lit(None).cast("long")
@@ -81,11 +144,7 @@ def depth_counts(marks: DataFrame, rollups: Sequence[Rollup], by: Sequence[str]
         .agg(F.max(DEPTH).alias("depth"), first_connect().alias("first"))
     )
     spans = F.when(F.col("at").isNotNull(), F.array(_span("connected", F.col("at")))).otherwise(
-        F.array(
-            _span("leads", F.lit(1)),
-            _span("dialled", F.lit(1), F.col("depth")),
-            _span("first_connected", F.col("first")),
-        )
+        _spans_of_history()
     )
     return _count_spans(per_lead.select(*keys, "id_lead", F.inline(spans)), keys)
 
@@ -131,6 +190,19 @@ def _span(measure: str, low: Column, high: Column | None = None) -> Column:
     )
 
 
+def _spans_of_history() -> Column:
+    """The spans of a lead that was dialled to ``depth`` and connected ``first`` at some number."""
+    return F.array(
+        _span("leads", F.lit(1)),
+        _span("dialled", F.lit(1), F.col("depth")),
+        _span("first_connected", F.col("first")),
+    )
+
+
+def _sums() -> list[Column]:
+    return [sum_if(F.col("measure") == i, "weight").alias(name) for i, name in enumerate(MEASURES)]
+
+
 def _count_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add up equal spans first, so that only distinct ones are unrolled into attempt numbers."""
     distinct = (
@@ -138,20 +210,17 @@ def _count_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
         .groupBy(*keys, "measure", "low", "high")
         .agg(F.count("id_lead").alias("weight"))
     )
-    return (
-        explode_range(distinct, F.col("low"), F.col("high"), DEPTH)
-        .groupBy(*keys, DEPTH)
-        .agg(*(sum_if(F.col("measure") == i, "weight").alias(m) for i, m in enumerate(MEASURES)))
-    )
+    numbers = explode_range(distinct, F.col("low"), F.col("high"), DEPTH)
+    return numbers.groupBy(*keys, DEPTH).agg(*_sums())
 
 
-def age_counts(days: DataFrame, rollups: Sequence[Rollup]) -> DataFrame:
+def age_counts(days: DataFrame, rollups: Sequence[Rollup], by: Sequence[str] = ()) -> DataFrame:
     """Counts by lead age, plus ``attempts``, from ``lead_days`` rows that carry the age.
 
     Such rows are bounded per lead by the calendar, which makes a window per lead safe.
     """
     age, connected = F.col(AGE), F.col("is_connect") == 1
-    by_age = Window.partitionBy("id_lead", SEGMENT).orderBy(age, F.desc("is_connect"))
+    by_age = Window.partitionBy("id_lead", SEGMENT, *by).orderBy(age, F.desc("is_connect"))
     so_far = by_age.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = expand_segments(days, rollups).withColumns({
         "place": F.row_number().over(by_age),
@@ -162,7 +231,7 @@ def age_counts(days: DataFrame, rollups: Sequence[Rollup]) -> DataFrame:
     opens_lead = known & (F.col("place") == 1)
     # Connects sort first, so the row that opens an age speaks for all rows of that age.
     opens_age = opens_lead | (known & ~age.eqNullSafe(F.col("previous_age")))
-    return rows.groupBy(SEGMENT, AGE).agg(
+    return rows.groupBy(SEGMENT, *by, AGE).agg(
         F.sum(flag(opens_age)).alias("dialled"),
         F.sum(flag(opens_age & connected)).alias("connected"),
         F.sum(flag(opens_age & (age == F.col("connect_age")))).alias("first_connected"),

@@ -17,7 +17,7 @@ from dialyield.operators.bucket_counts import (
     milestones,
 )
 from dialyield.operators.curves import score_depth
-from dialyield.operators.skew import is_small, lookup, task_count
+from dialyield.operators.skew import lookup, task_count
 from dialyield.settings import CurveRules
 from dialyield.sources.scratch import materialize
 
@@ -46,7 +46,7 @@ def cutoff_history(facts: DataFrame, dates: Sequence[date], rules: CurveRules) -
         .agg(*(F.sum(measure).alias(measure) for measure in MEASURES))
     )
     return (
-        score_depth(counts, rules, ["as_of", SEGMENT], is_short=is_small(facts))
+        score_depth(counts, rules, ["as_of", SEGMENT])
         .select(
             "as_of", SEGMENT, "total_estoque_cluster", "raw_max_p2c", "n_start_ss", "n_end_ss",
             "max_reach_total",
@@ -89,7 +89,7 @@ def stop_probabilities(
     )
     # Reach plays no part in the cut-offs.
     counts = counts.withColumns({"first_connected": F.lit(0), "leads": F.lit(0)})
-    curves = score_depth(counts, rules, [SEGMENT, "resample"], is_short=is_small(facts))
+    curves = score_depth(counts, rules, [SEGMENT, "resample"])
     stops = curves.where(F.col(DEPTH) == 1)
     return (
         stops.withColumn(DEPTH, F.explode(F.sequence(F.lit(1), F.lit(rules.depth_fallback))))

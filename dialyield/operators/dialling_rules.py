@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialyield.functions.local_time import local_date
-from dialyield.functions.numeric import percent, sum_if
+from dialyield.functions.numeric import flag, percent, sum_if
 from dialyield.operators.attempts import DIAL_ORDER
 from dialyield.operators.bucket_counts import DEPTH, SEGMENT, first_connect, lead_age
 from dialyield.operators.skew import HotSplit, lookup, top_per_group
+from dialyield.settings import CurveRules
 
 
 def stop_rules(depth_curve: DataFrame, age_curve: DataFrame) -> DataFrame:
@@ -110,13 +111,39 @@ def limit_tradeoff(facts: DataFrame, max_limit: int) -> DataFrame:
             sum_if(~cut, "reached").alias("leads_reached"),
             sum_if(cut, "reached").alias("leads_lost"),
             sum_if(cut, "opps").alias("opps_lost"),
-            sum_if(~cut, "attempts").alias("attempts_kept"),
-            sum_if(~cut, "opps").alias("opps_kept"),
-            sum_if(F.col(DEPTH) == 1, "attempts").alias("leads"),
         )
     )
 
 
+def replay_stop_rules(
+    dials: DataFrame, learnt: DataFrame, rules: CurveRules, zone: str
+) -> DataFrame:
+    """Per product and policy, what blocking ``dials`` by the ``learnt`` stop rules saves and loses.
+
+    The policies block by depth, by age, or by either. A lead is lost if all its connects are
+    blocked. A product without learnt rules gets the fallback cut-offs.
+    """
+    fallbacks = {"n_end_ss": rules.depth_fallback, "d_end_ss": rules.age_fallback}
+    too_deep, too_old = F.col(DEPTH) >= F.col("n_end_ss"), lead_age(zone) >= F.col("d_end_ss")
+    policies = {"depth": too_deep, "age": too_old, "either": too_deep | too_old}
+    verdicts = F.map_from_arrays(F.lit(list(policies)), F.array(*map(flag, policies.values())))
+    ruled = lookup(dials, learnt.select(SEGMENT, *fallbacks), [SEGMENT]).fillna(fallbacks)
+    judged = ruled.select("*", F.explode(verdicts).alias("policy", "blocked"))
+
+    group, blocked, connect = [SEGMENT, "policy", *fallbacks], F.col("blocked"), F.col("is_connect")
+    is_lost = F.max(connect) - F.max(connect * (1 - blocked))
+    of_a_lead = {
+        "attempts": F.count("*"),
+        "attempts_saved": F.sum(blocked),
+        "seconds_saved": F.sum(blocked * F.col("handle_seconds")),
+        "leads_reached": F.max(connect),
+        "leads_lost": is_lost,
+        "opps_lost": is_lost * F.max(connect * F.col("is_opp")),
+    }
+    leads = judged.groupBy(*group, "id_lead").agg(*(v.alias(name) for name, v in of_a_lead.items()))
+    return leads.groupBy(*group).agg(*(F.sum(name).alias(name) for name in of_a_lead))
+
+
 def depth_age_grid(facts: DataFrame, zone: str) -> DataFrame:
     """Leads dialled and connected per product, attempt number and lead age.
 

@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialyield.functions.numeric import or_zero, rounded_quotient
 from dialyield.operators.allocation import NOT_ALLOCATED
+from dialyield.operators.bucket_counts import DEPTH
 from dialyield.operators.capacity import SITE_SHIFT, staffed_plan_rows
 from dialyield.operators.elasticity import BOTTOM, TOP, elasticity_gap, skill_half
 from dialyield.operators.skew import HotSplit, explode_range, lookup
@@ -15,6 +18,8 @@ from dialyield.operators.valuation import blend_rates
 from dialyield.settings import Product, Staffing
 from dialyield.sources.scratch import materialize
 
+_ROUNDING = 1e-6  # of one attempt number
+
 
 def peak_seats(plan: DataFrame, products: Sequence[Product]) -> int:
     """The seats of the company: those of each site's largest shift, added up."""
@@ -77,24 +82,26 @@ def seat_by_elasticity(analysts: DataFrame, matrix: DataFrame, seats: int) -> Da
 
 
 def limits_with_seats(
-    outcomes: DataFrame, plan: DataFrame, rostered: DataFrame, staffing: Staffing
+    facts: DataFrame, plan: DataFrame, rostered: DataFrame, staffing: Staffing
 ) -> DataFrame:
     """For each site and shift, the seats and attempt limit per product that yield most together.
 
-    ``outcomes`` says what each attempt limit costs in dials and brings in reached leads. The plan
-    gives the leads and the dials a seat can make, so every further seat lets a product dial its
-    leads deeper, at a falling yield. A reached lead converts at the mean rate of the shift's
-    analysts. The shift fills the seats worth most, as far as it has both seats and analysts.
+    The unique, numbered ``facts`` say what each limit, to the deepest ever dialled, costs in dials
+    and brings in reached leads. The plan gives the leads and the dials a seat can make, so every
+    further seat lets a product dial its leads deeper, at a falling yield. A reached lead converts
+    at the mean rate of the shift's analysts. The shift fills the seats worth most, as far as it has
+    both seats and analysts. A product that never reached a lead keeps its row but yields its seats.
     """
     rates = [x for p in staffing.products for x in (F.lit(p.name), F.avg(p.rate_column))]
     teams = blend_rates(rostered, staffing).groupBy(*SITE_SHIFT).agg(
         F.count("*").alias("analysts"), F.create_map(*rates).alias("rates")
     )
-    menus = materialize(_attempt_yields(outcomes), "attempt-yields")
+    menus = materialize(_attempt_yields(facts), "attempt-yields")
     products = (
-        lookup(staffed_plan_rows(plan, staffing.products), menus, ["macro_product"], "inner")
+        lookup(staffed_plan_rows(plan, staffing.products), menus.drop("runs"), ["macro_product"])
         .join(teams, SITE_SHIFT, "left")
         .withColumns({
+            "steps": F.coalesce("steps", F.array()),
             "workforce": F.least(
                 or_zero("analysts"), F.sum("hcs_totais").over(Window.partitionBy(*SITE_SHIFT))
             ),
@@ -103,7 +110,7 @@ def limits_with_seats(
         })
     )
     products = materialize(products, "shift-products")
-    full_depth = F.element_at("steps", -1)["dials_through"]
+    full_depth = or_zero(F.array_max("steps.dials_through"))
 
     def dials_per_lead(seats: Column) -> Column:
         return F.least(seats * F.col("seat_dials"), full_depth)
@@ -133,45 +140,68 @@ def limits_with_seats(
         .count()
     )
     seats = or_zero("count")
-    begun = F.filter("steps", lambda step: step.dials_before < dials_per_lead(seats))
-    return products.join(filled, [*SITE_SHIFT, "macro_product"], "left").select(
+    run = F.array_max(F.filter("runs", lambda run: run.dials_before < dials_per_lead(seats)))
+    begun = F.ceil((dials_per_lead(seats) - run.dials_before) / run.dials_each - _ROUNDING)
+    seated = products.join(filled, [*SITE_SHIFT, "macro_product"], "left")
+    return lookup(seated, menus.drop("steps"), ["macro_product"], like=products).select(
         *SITE_SHIFT,
         "macro_product",
         F.col("hcs_totais").alias("planned_seats"),
         seats.cast("int").alias("seats"),
-        F.size(begun).alias("attempt_limit"),
+        or_zero(run.depth_before + begun).cast("int").alias("attempt_limit"),
         dials_per_lead(seats).alias("dials_per_lead"),
         leads_reached(seats).alias("leads_reached"),
         (leads_reached(seats) * F.col("rate")).alias("opps_expected"),
     )
 
 
-def _attempt_yields(outcomes: DataFrame) -> DataFrame:
-    """Per product, an array with each attempt number's dials per lead and reach per dial.
+def _attempt_yields(facts: DataFrame) -> DataFrame:
+    """Per product, what dialling deeper costs (``runs``) and brings (``steps``), per lead.
 
-    The yields are smoothed by isotonic regression so that they never rise with depth. Thin, deep
-    attempt numbers then can't attract seats by luck, and filling the best seats first is optimal.
+    Only numbers at which a history ends or first connects matter, and those between them are
+    pooled exactly. Having k such numbers takes k * k / 4 dials or more, which bounds a product's.
     """
-    product = Window.partitionBy("planning_cluster").orderBy("attempt_limit")
-    onward = product.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    steps = outcomes.withColumns({
-        "kept_before": F.lag("attempts_kept", 1, 0).over(product),
-        "reached_before": F.lag("leads_reached", 1, 0).over(product),
-        "onward": F.collect_list(F.struct("attempts_kept", "leads_reached")).over(onward),
-    })
-
-    def mean_yield(through: Column) -> Column:
-        reached = through.leads_reached - F.col("reached_before")
-        return F.try_divide(reached, through.attempts_kept - F.col("kept_before"))
-
-    step = F.struct(
-        (F.col("kept_before") / F.col("leads")).alias("dials_before"),
-        (F.col("attempts_kept") / F.col("leads")).alias("dials_through"),
-        F.min(F.array_max(F.transform("onward", mean_yield))).over(product).alias("reach_per_dial"),
+    first_connect = F.min(F.when(F.col("is_connect") == 1, F.col(DEPTH)))
+    histories = facts.groupBy("macro_product", "id_lead").agg(
+        F.max(DEPTH).alias("ended"), first_connect.alias("reached")
+    )
+    events = histories.unpivot("macro_product", ["ended", "reached"], "event", "depth").dropna()
+    counts = events.groupBy("macro_product", "depth").agg(
+        *(F.count_if(F.col("event") == event).alias(event) for event in ("ended", "reached"))
     )
-    return (
-        steps.where(F.col("attempts_kept") > F.col("kept_before"))
-        .select(F.col("planning_cluster").alias("macro_product"), step.alias("step"))
-        .groupBy("macro_product")
-        .agg(F.sort_array(F.collect_list("step")).alias("steps"))
+    return counts.groupBy("macro_product").applyInPandas(
+        _menu,
+        "macro_product string, "
+        "runs array<struct<dials_before: double, dials_each: double, depth_before: long>>, "
+        "steps array<struct<dials_before: double, dials_through: double, reach_per_dial: double>>",
     )
+
+
+def _menu(key: tuple, counts: pd.DataFrame) -> pd.DataFrame:
+    """The steps are pooled until their yields never rise with depth (isotonic regression).
+
+    Thin, deep attempt numbers then can't attract seats by luck, and filling the best seats first
+    is optimal.
+    """
+    depth, ended, reached = counts.sort_values("depth")[["depth", "ended", "reached"]].to_numpy().T
+    leads, dialled = ended.sum(), ended[::-1].cumsum()[::-1]
+    dials = np.append(0, (dialled * np.diff(depth, prepend=0)).cumsum()) / leads
+    reach = np.append(0, reached.cumsum()) / leads
+
+    def slope(start: int, end: int) -> float:
+        return (reach[end] - reach[start]) / (dials[end] - dials[start])
+
+    corners = [0]
+    for point in np.flatnonzero(reached) + 1:
+        while len(corners) > 1 and slope(*corners[-2:]) <= slope(corners[-1], point):
+            corners.pop()
+        corners.append(point)
+    runs = [
+        {"dials_before": before, "dials_each": count / leads, "depth_before": start}
+        for before, count, start in zip(dials, dialled, [0, *depth])
+    ]
+    steps = [
+        {"dials_before": dials[a], "dials_through": dials[b], "reach_per_dial": slope(a, b)}
+        for a, b in zip(corners, corners[1:])
+    ]
+    return pd.DataFrame([{"macro_product": key[0], "runs": runs, "steps": steps}])

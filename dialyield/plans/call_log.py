@@ -1,9 +1,12 @@
 """The starting points that most jobs share."""
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from dialyield.functions.local_time import local_instant
 from dialyield.operators import dimensions
 from dialyield.operators.attempts import prepare_attempts
 from dialyield.operators.facts import FactBuilder
@@ -11,6 +14,8 @@ from dialyield.operators.skew import lookup
 from dialyield.settings import Scope
 from dialyield.sources.inputs import Inputs
 
+_ARRIVAL = {"attempts_raw_data": "ts_loaded", "obt_supply": "ts_loaded", "mailing": "ts_imported"}
+
 
 class CallLog(Inputs):
     """The input tables, with the dial log narrowed to the scope."""
@@ -25,6 +30,12 @@ class CallLog(Inputs):
         """The sales-funnel events."""
         return self["obt_supply"]
 
+    def known_before(self, day: date) -> "CallLog":
+        """The dials, imports and funnel events that had arrived when ``day`` began."""
+        moment = local_instant(day, self.scope.time_zone)
+        tables = {name: self[name].where(F.col(time) < moment) for name, time in _ARRIVAL.items()}
+        return CallLog(self.spark, tables | {"campaign_map": self["campaign_map"]}, self.settings)
+
     @cached_property
     def _prepared(self) -> DataFrame:
         return prepare_attempts(self["attempts_raw_data"], self["campaign_map"], self.scope)

@@ -1,8 +1,8 @@
 """All four stages from one entry point, restartable at any point."""
 
-import hashlib
 import logging
 from collections.abc import Callable
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,62 +10,82 @@ from pyspark.sql import DataFrame, SparkSession
 from dialyield.operators import curves, elasticity, tiers
 from dialyield.operators.attempts import ATTEMPT_ID
 from dialyield.plans.call_log import CallLog
-from dialyield.plans.preparation import FACT_SOURCES, build_facts
+from dialyield.plans.preparation import FACT_FOLDERS, FACT_SOURCES, build_facts, facts_recipe
 from dialyield.plans.staffing import allocate_default_seats
 from dialyield.settings import DEFAULTS, Settings
-from dialyield.sources import files
 from dialyield.sources.inputs import Source, literal_table
 from dialyield.sources.outputs import Outputs
-from dialyield.sources.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
 
 LAST_STAGE = 4
 
-_INPUTS = (*FACT_SOURCES, "segment_sheet", "analyst_score_sheet", "analyst_rate_sheet")
+_SHEETS = ("segment_sheet", "analyst_score_sheet", "analyst_rate_sheet")
 
 
 class _Step(NamedTuple):
     stage: int
     table: str
+    # The input files and settings that the table depends on, through earlier tables too.
+    recipe: object
     build: Callable[[], DataFrame]
+    partition_by: tuple[str, ...] = ()
 
 
-def _steps(log: CallLog, outputs: Outputs) -> list[_Step]:
-    settings = log.settings
-
-    def facts() -> DataFrame:
-        return outputs.read("attempt_facts")
+def _steps(log: CallLog, read: Callable[[str], DataFrame]) -> list[_Step]:
+    rules, clustering, terms = log.settings.curves, log.settings.clustering, log.settings.staffing
+    calls = facts_recipe(log)
+    segments, scores, rates = map(log.fingerprint, _SHEETS)
 
     def matrix() -> DataFrame:
-        attempts = facts().select(
+        attempts = read("attempt_facts").select(
             ATTEMPT_ID, "n_tentativa", "id_lead", "is_connect", "is_opp", "planning_cluster_obt",
             "email_norm",
         )
         return elasticity.elasticity_matrix(
-            tiers.label_attempts(attempts, outputs.read("segment_tiers"), log["analyst_rate_sheet"])
+            tiers.label_attempts(attempts, read("segment_tiers"), log["analyst_rate_sheet"])
         )
 
     return [
-        _Step(1, "attempt_facts", lambda: build_facts(log)),
-        _Step(2, "depth_curve", lambda: curves.depth_curve(facts(), log.scope, settings.curves)),
-        _Step(2, "age_curve", lambda: curves.age_curve(facts(), log.scope, settings.curves)),
+        _Step(1, "attempt_facts", calls, lambda: build_facts(log), FACT_FOLDERS),
+        _Step(
+            2, "depth_curve", (calls, rules),
+            lambda: curves.whole_history_depth_curve(read("attempt_facts"), log.scope, rules),
+        ),
+        _Step(
+            2, "age_curve", (calls, rules),
+            lambda: curves.age_curve(read("attempt_facts"), log.scope, rules),
+        ),
         _Step(
-            3, "segment_tiers",
-            lambda: tiers.segment_tiers(log["segment_sheet"], settings.clustering),
+            3, "segment_tiers", (segments, clustering),
+            lambda: tiers.segment_tiers(log["segment_sheet"], clustering),
         ),
         _Step(
-            3, "analyst_quadrants",
-            lambda: tiers.analyst_quadrants(log["analyst_score_sheet"], settings.clustering),
+            3, "analyst_quadrants", (scores, clustering),
+            lambda: tiers.analyst_quadrants(log["analyst_score_sheet"], clustering),
         ),
-        _Step(3, "elasticity_matrix", matrix),
+        _Step(3, "elasticity_matrix", (calls, segments, clustering, rates), matrix),
         _Step(
-            4, "analyst_allocation",
-            lambda: allocate_default_seats(log["analyst_rate_sheet"], settings.staffing),
+            4, "analyst_allocation", (rates, terms),
+            lambda: allocate_default_seats(log["analyst_rate_sheet"], terms),
         ),
     ]
 
 
+def _store_stages(
+    log: CallLog, outputs: Outputs, read: Callable[[str], DataFrame], last_stage: int
+) -> list[tuple[_Step, bool]]:
+    """Each step up to ``last_stage``, once it is stored, and whether it was there already."""
+    log.check(*FACT_SOURCES, *_SHEETS)
+    done = []
+    for step in _steps(log, read):
+        if step.stage <= last_stage:
+            reused = outputs.keep_or_build(step.table, step.recipe, step.build, step.partition_by)
+            logger.info("Stage %d: %s %s", step.stage, "kept" if reused else "stored", step.table)
+            done.append((step, reused))
+    return done
+
+
 def run_stages(
     spark: SparkSession,
     source: Source,
@@ -75,27 +95,16 @@ def run_stages(
 ) -> DataFrame:
     """Run the stages in order and store their seven tables, keeping those already finished.
 
-    A table is finished once it carries the marker of these settings and input files. Anything
-    else, such as a half-written table or one from older inputs, is built again. Returns one row
+    A table is kept if it was finished from the same input files and settings, of those that it
+    depends on. Correcting the rate sheet thus leaves the facts and curves alone. Returns one row
     per table, with its stored row count and whether it was reused.
     """
     log, outputs = CallLog(spark, source, settings), Outputs(spark, output)
-    log.check(*_INPUTS)
-    recipe = repr((settings, [log.fingerprint(table) for table in _INPUTS]))
-    marker_name = f"_FINISHED_{hashlib.sha256(recipe.encode()).hexdigest()[:32]}"
-
-    report = []
-    for step in _steps(log, outputs):
-        if step.stage > last_stage:
-            break
-        marker = outputs.path(step.table, marker_name)
-        reused = files.exists(spark, marker)
-        if not reused:
-            with scratch_scope(spark):
-                outputs.replace(step.table, step.build())
-            files.touch(spark, marker)
-        logger.info("Stage %d: %s %s", step.stage, "kept" if reused else "stored", step.table)
-        report.append((step.table, step.stage, outputs.read(step.table).count(), reused))
+    read = cache(outputs.read)
+    report = [
+        (step.table, step.stage, read(step.table).count(), reused)
+        for step, reused in _store_stages(log, outputs, read, last_stage)
+    ]
     return literal_table(
         spark, report, "output_name string, stage int, row_count bigint, reused boolean"
     )
@@ -112,6 +121,6 @@ def full_run(
 
     This is the drill for a restart. The report is that of the second start.
     """
-    folder = Outputs(spark, output).folder
-    run_stages(spark, source, folder, settings, last_stage=stop_after)
-    return run_stages(spark, source, folder, settings)
+    outputs = Outputs(spark, output)
+    _store_stages(CallLog(spark, source, settings), outputs, cache(outputs.read), stop_after)
+    return run_stages(spark, source, outputs.folder, settings)

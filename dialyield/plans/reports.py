@@ -11,6 +11,7 @@ from dialyield.operators import conversion_reports, dial_reports, dimensions, im
 from dialyield.plans.call_log import CallLog
 from dialyield.settings import DEFAULTS, LAST_CALL_DATE, Settings
 from dialyield.sources.inputs import Source
+from dialyield.sources.scratch import frees_scratch
 
 
 def campaign_kpi_rollup(
@@ -52,6 +53,7 @@ def agent_daily_occupancy(
     return dial_reports.daily_occupancy(CallLog(spark, source, settings).attempts())
 
 
+@frees_scratch
 def import_to_first_dial(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -71,6 +73,7 @@ def channel_funnel(spark: SparkSession, source: Source, settings: Settings = DEF
     )
 
 
+@frees_scratch
 def opportunity_last_touch(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -81,6 +84,7 @@ def opportunity_last_touch(
     return conversion_reports.last_touch(log.dialled_opportunities(), touches, log.agents())
 
 
+@frees_scratch
 def converter_credit(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:

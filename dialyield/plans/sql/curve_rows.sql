@@ -1,5 +1,5 @@
 -- The attempts behind every curve: which curve, its axis, the segment and the bucket. A part
--- subdivides a segment, by channel or by as-of date.
+-- subdivides a segment, by channel, by as-of date or by slice of the facts.
 -- uses: attempt_facts, unique_attempt_facts, distinct_dials, curve_segments
 SELECT 'depth' AS curve, 'depth' AS axis, segment, NULL::TEXT AS part, n_tentativa AS bucket,
     id_lead, is_connect
@@ -26,3 +26,17 @@ SELECT 'age_at_call', 'age', segment, NULL,
     ))::INT,
     id_lead, is_connect
 FROM distinct_dials AS d JOIN curve_segments ON product = macro_product
+UNION ALL
+SELECT 'recut_' || axis, axis, segment, part,
+    if(axis = 'depth', n_tentativa, (call_date - timezone('America/Sao_Paulo', ts_imported)::DATE)::INT),
+    id_lead, is_connect
+FROM (
+    SELECT *, unnest([
+        if(call_date >= '2025-11-15', 'since:2025-11-15', NULL),
+        'month:' || strftime(call_date, '%Y-%m'),
+        'campaign:' || id_campaign
+    ]) AS part
+    FROM (SELECT *, unnest(['depth', 'age']) AS axis FROM attempt_facts)
+)
+JOIN curve_segments ON product = planning_cluster
+WHERE part NOTNULL

@@ -9,19 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialyield.functions.calls import called_between, is_tracked
-from dialyield.operators import capacity, planning, scorecards, staffing, tiers, valuation
+from dialyield.operators import (
+    capacity,
+    forecasts,
+    planning,
+    scorecards,
+    staffing,
+    tiers,
+    valuation,
+)
 from dialyield.operators.allocation import allocate
-from dialyield.operators.attempts import ATTEMPT_ID
 from dialyield.operators.capacity import SITE_SHIFT
-from dialyield.operators.facts import COPIES
+from dialyield.operators.dimensions import first_opportunities
 from dialyield.operators.tiers import HISTORIC_QUADRANT, RECENT_QUADRANT
 from dialyield.plans.call_log import CallLog
-from dialyield.plans.exhaustion import limit_outcomes
-from dialyield.plans.tiering import sheet_elasticity
+from dialyield.plans.tiering import scoring_facts, sheet_elasticity
 from dialyield.settings import DEFAULTS, SCORING_DATE, Settings, Staffing
 from dialyield.sources.inputs import Inputs, Source
 from dialyield.sources.outputs import Outputs
-from dialyield.sources.scratch import materialize
+from dialyield.sources.scratch import frees_scratch, materialize, scratch_scope
 from dialyield.validation import require_rows
 
 logger = logging.getLogger(__name__)
@@ -168,12 +174,14 @@ def shift_allocation(
     return allocate(_shift_offers(inputs, _site_seats(inputs), SITE_SHIFT), SITE_SHIFT)
 
 
+@frees_scratch
 def pooled_allocation(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Allocate the whole workforce of each shift, with the seats of all sites pooled."""
     inputs, by = Inputs(spark, source, settings), ["shift"]
-    return allocate(_shift_offers(inputs, staffing.pool_seats(_site_seats(inputs), by), by), by)
+    offers = _shift_offers(inputs, staffing.pool_seats(_site_seats(inputs), by), by)
+    return allocate(offers, by, task_limit=0)
 
 
 def seat_marginal_value(
@@ -186,6 +194,7 @@ def seat_marginal_value(
     return staffing.seat_margins(offers, allocate(offers, SITE_SHIFT), seats, SITE_SHIFT)
 
 
+@frees_scratch
 def reallocation_gain(
     spark: SparkSession,
     source: Source,
@@ -206,7 +215,7 @@ def reallocation_gain(
     today = offers.where(F.col("campaign") == F.col("current_campaign")).select(
         "email", "current_campaign", F.col("expected_value").alias("current_value")
     )
-    return today.join(allocate(offers), "email")
+    return today.join(allocate(offers, task_limit=0), "email")
 
 
 def staffing_from_call_log(
@@ -218,21 +227,22 @@ def staffing_from_call_log(
 ) -> DataFrame:
     """Go from the raw logs to a staffing plan with no hand-kept sheet: score, cluster, allocate."""
     log, outputs = CallLog(spark, source, settings), Outputs(spark, output)
-    facts = log.facts().with_opportunities(log.funnel).with_agents(log.agents()).rows.select(
-        ATTEMPT_ID, "email_norm", "planning_cluster", "call_date", "is_connect", "is_opp", COPIES
-    )
-    stored = scorecards.merge_alike_days(outputs.replace("scoring_facts", facts), [as_of])
-    days = materialize(scorecards.analyst_days(stored), "analyst-days")
-    scores = scorecards.analyst_scorecards(days, [as_of]).select(
-        "email", "score_ponderado_90d", "score_ponderado_30d", "vol_conectadas_30d"
-    )
-    graded = tiers.analyst_quadrants(scores, settings.clustering)
-    rates = scorecards.product_rates(days, as_of, settings.staffing.products)
-    analysts = materialize(graded.join(rates, "email"), "analysts")
-    seated = allocate_default_seats(analysts, settings.staffing)
-    return outputs.replace("staffing_plan", analysts.select(*graded.columns).join(seated, "email"))
-
-
+    with scratch_scope(spark):
+        stored = outputs.replace("scoring_facts", scoring_facts(log, [as_of]))
+        days = scorecards.analyst_days(scorecards.merge_alike_days(stored, [as_of]), log.agents())
+        days = materialize(days, "analyst-days")
+        scores = scorecards.analyst_scorecards(days, [as_of]).select(
+            "email", "score_ponderado_90d", "score_ponderado_30d", "vol_conectadas_30d"
+        )
+        graded = tiers.analyst_quadrants(scores, settings.clustering)
+        rates = scorecards.product_rates(days, as_of, settings.staffing.products)
+        analysts = materialize(graded.join(rates, "email"), "analysts")
+        seated = allocate_default_seats(analysts, settings.staffing)
+        plan = analysts.select(*graded.columns).join(seated, "email")
+        return outputs.replace("staffing_plan", plan)
+
+
+@frees_scratch
 def elasticity_first_allocation(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -244,14 +254,28 @@ def elasticity_first_allocation(
     return planning.seat_by_elasticity(analysts, sheet_elasticity(log), filled)
 
 
+@frees_scratch
 def joint_cutoff_staffing(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, max_limit: int = 21
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Choose seats and attempt limits per product together, for every site and shift."""
     log = CallLog(spark, source, settings)
     return planning.limits_with_seats(
-        limit_outcomes(log, max_limit),
+        log.unique_facts(is_tracked(log.scope)).numbered().build(),
         log["capacity_plan"],
         _rostered(log, SITE_SHIFT),
         settings.staffing,
     )
+
+
+def forecast_backtest(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Check by month whether the weights and penalty of the settings forecast what analysts won."""
+    log, terms = CallLog(spark, source, settings), settings.staffing
+    is_staffed = F.col("planning_cluster").isin([product.name for product in terms.products])
+    connects = forecasts.with_conversion_day(
+        log.unique_facts(is_staffed & (F.col("is_connect") == 1)),
+        first_opportunities(log.funnel, log.scope),
+    )
+    return forecasts.forecast_errors(connects.with_agents(log.agents()).rows, terms)

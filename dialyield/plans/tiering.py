@@ -16,7 +16,7 @@ from dialyield.operators.tiers import FUNNEL_SEGMENT, HISTORIC_QUADRANT, RECENT_
 from dialyield.plans.call_log import CallLog
 from dialyield.settings import DEFAULTS, SCORING_DATE, Settings
 from dialyield.sources.inputs import Inputs, Source
-from dialyield.sources.scratch import materialize
+from dialyield.sources.scratch import frees_scratch, materialize
 
 
 def _agent_facts(log: CallLog, where: Column) -> DataFrame:
@@ -31,8 +31,13 @@ def _agent_facts(log: CallLog, where: Column) -> DataFrame:
     return connects.select(*columns).union(others.select(*columns))
 
 
+def scoring_facts(log: CallLog, dates: Sequence[date]) -> DataFrame:
+    """The weighted facts from which analysts are scored as of these dates."""
+    return _agent_facts(log, called_between(*scorecards.scoring_span(dates), log.scope))
+
+
 def _scored_days(log: CallLog, dates: Sequence[date]) -> DataFrame:
-    facts = _agent_facts(log, called_between(*scorecards.scoring_span(dates), log.scope))
+    facts = scoring_facts(log, dates)
     return scorecards.analyst_days(scorecards.merge_alike_days(facts, dates), log.agents())
 
 
@@ -121,6 +126,7 @@ def quadrant_history(
     return tiers.weekly_quadrants(scorecards.analyst_scorecards(days, dates), settings.clustering)
 
 
+@frees_scratch
 def labelled_attempts(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, as_of: date = SCORING_DATE
 ) -> DataFrame:
@@ -165,6 +171,7 @@ def elasticity_matrix(
     return sheet_elasticity(CallLog(spark, source, settings))
 
 
+@frees_scratch
 def learnt_elasticity_matrix(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, as_of: date = SCORING_DATE
 ) -> DataFrame:

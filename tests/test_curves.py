@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import pytest
 
 from dialyield.operators import curves
+from dialyield.operators.bucket_counts import depth_runs, milestones
 from dialyield.settings import CurveRules, Rollup, Scope
 from dialyield.sources.inputs import literal_table
 from tests.support import local, tuples
@@ -95,3 +96,36 @@ def test_exact_halves_go_up_and_thin_segments_fall_back(spark):
         ("half", 1.01, 100.5, 21), ("huge", 10.0, 100.0, 21), ("silent", 0.0, None, 21),
         ("thin", 9.09, None, 21),
     ]
+
+
+def test_a_lead_counts_only_at_the_numbers_and_dates_that_are_there(spark):
+    october, november = date(2025, 10, 31), date(2025, 11, 1)
+    facts = literal_table(
+        spark,
+        [("A", 1, 3, 1, october), ("A", 1, 7, 1, november), ("A", 2, 3, 0, november)],
+        f"{NUMBERED}, call_date date",
+    ).selectExpr("*", "timestamp(NULL) AS ts_imported")
+    later = Scope(attempts_since=november)
+
+    def counts(curve):
+        return tuples(curve, *curve.columns[1:5], "total_estoque_cluster")
+
+    assert counts(curves.depth_curve(facts, Scope(), ONE_SEGMENT)) == [
+        (3, 2, 1, 1, 2), (7, 1, 1, 0, 2)
+    ]
+    assert counts(curves.depth_curve(facts, later, ONE_SEGMENT)) == [
+        (3, 1, 0, 0, 2), (7, 1, 1, 1, 2)
+    ]
+    assert (
+        tuples(curves.age_curve(facts, later, ONE_SEGMENT), "avg_tentativas_por_idade") == [(1.0,)]
+    )
+
+
+def test_runs_follow_the_dials_however_many_converters_repeat_them(spark):
+    many = 10**8
+    facts = [("A", 1, 1, 0, many), ("A", 1, many + 1, 1, many), ("B", 1, 1, 1, many + 5)]
+    marks = milestones(literal_table(spark, facts, f"{NUMBERED}, copies long"))
+    runs = depth_runs(marks, [Rollup("All")]).where("planning_cluster = 'All'")
+    assert tuples(runs, "n_tentativa", "dialled", "connected", "first_connected") == [
+        (1, 1, 1, 1), (2, 1, 1, 0), (many + 5, 1, 1, 0), (many + 6, 1, 1, 0), (2 * many, 1, 1, 0),
+    ]

@@ -8,8 +8,9 @@ import pytest
 
 from dialyield.operators.allocation import NOT_ALLOCATED
 from dialyield.plans import staffing
+from tests.awkward_tables import CAMPAIGNS
 from tests.brute_force import grouped
-from tests.support import records, sql_result
+from tests.support import dial, records, sql_result, tuples, write_tables
 
 
 def test_the_best_analysts_go_to_the_most_elastic_segments(spark, tables):
@@ -46,12 +47,11 @@ def test_the_best_analysts_go_to_the_most_elastic_segments(spark, tables):
 
 def reach_for_dials(steps, dials):
     """The best reach per lead for a dial budget, mixing any two attempt limits."""
-    points = [(0, 0), *((step["dials"], step["reach"]) for step in steps)]
-    return max(
-        np.interp(dials, [low[0], high[0]], [low[1], high[1]])
-        for low, high in itertools.product(points, repeat=2)
-        if low[0] <= min(dials, high[0])
-    )
+    spent, reach = np.array([(0, 0), *((step["dials"], step["reach"]) for step in steps)]).T
+    low, high = spent <= dials, spent > dials
+    share = (dials - spent[low, None]) / (spent[high] - spent[low, None])
+    mixed = reach[low, None] + share * (reach[high] - reach[low, None])
+    return mixed.max(initial=reach[low].max())
 
 
 def test_seats_and_limits_are_best_together(spark, tables):
@@ -62,7 +62,7 @@ def test_seats_and_limits_are_best_together(spark, tables):
             sum(count(*)) OVER deeper / max(count(*)) OVER deeper AS dials,
             sum(count(*) FILTER (n_tentativa = first_connect)) OVER deeper
                 / max(count(*)) OVER deeper AS reach
-        FROM {tracked_facts} WHERE n_tentativa <= 21 GROUP BY 1, 2
+        FROM {tracked_facts} GROUP BY 1, 2
         WINDOW deeper AS (PARTITION BY planning_cluster ORDER BY n_tentativa)
         ORDER BY 2""")), "planning_cluster")
     # The 14th letter of a campaign is that of its product.
@@ -97,3 +97,24 @@ def test_seats_and_limits_are_best_together(spark, tables):
         for row in chosen[key]:
             needed = [0, *(step["dials"] for step in steps[row["macro_product"],])]
             assert row["attempt_limit"] == np.searchsorted(needed, row["dials_per_lead"] - 1e-9)
+
+
+def test_a_limit_may_be_deep_and_a_product_without_dials_keeps_its_row(spark, tmp_path):
+    source = write_tables(
+        tmp_path,
+        campaign_map=CAMPAIGNS,
+        attempts_raw_data=[
+            dial(100 * lead + n, "2025-10-01 10:00", id_lead=lead, id_disposition=1 + (n == 40))
+            for lead in range(5)
+            for n in range(1, 61)
+        ],
+        capacity_plan=[
+            (1, "morning", f"Core_Product_{letter}", 1, 100.0, 20.0, 0.1, None) for letter in "AC"
+        ],
+        shift_roster=[(1, "morning", email) for email in "xy"],
+        analyst_rate_sheet=[{"email": email, "c2o_indicaai_90d": "10"} for email in "xy"],
+    )
+    chosen = staffing.joint_cutoff_staffing(spark, source)
+    assert tuples(chosen, "macro_product", "seats", "attempt_limit", "leads_reached") == [
+        ("Core_Product_A", 2, 40, 100.0), ("Core_Product_C", 0, 0, 0.0),
+    ]

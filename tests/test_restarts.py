@@ -13,8 +13,18 @@ from dialyield.plans import exhaustion, preparation
 from dialyield.plans.call_log import CallLog
 from dialyield.plans.full_run import full_run, run_stages
 from dialyield.settings import DEFAULTS, Scope
+from dialyield.sources.buckets import LeadBuckets
 from tests.awkward_tables import CAMPAIGNS
-from tests.support import assert_same_rows, dial, records, sql_result, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    dial,
+    local,
+    records,
+    spoil_files_without,
+    sql_result,
+    tuples,
+    write_tables,
+)
 
 CUT = "TIMESTAMPTZ '2025-12-03 15:00:00-03'"
 
@@ -58,6 +68,22 @@ def test_loads_can_be_merged_in_turn_twice_and_after_a_stop(spark, awkward_table
     assert_same_rows(table.read().select(*expected.column_names), expected)
 
 
+def test_a_merge_of_one_lead_reads_only_its_bucket(spark, tmp_path):
+    dials = [dial(lead, "2025-10-02 09:00", id_lead=lead) for lead in range(200)]
+    late = dial(999, "2025-10-01 09:00", id_lead=7, ts_loaded=local("2025-11-02"))
+    source = write_tables(tmp_path / "in", campaign_map=CAMPAIGNS, attempts_raw_data=[*dials, late])
+    log, path, november = CallLog(spark, source), tmp_path / "out", datetime(2025, 11, 1)
+    preparation.merge_load(log, str(path), until=november)
+    # The first file is left for Spark to read the schema from.
+    assert spoil_files_without(7, sorted(path.rglob("part-*"), key=str)[1:]) >= 14
+
+    table = preparation.merge_load(log, str(path), since=november)
+
+    assert tuples(table.changes(1), "id_attempts_raw_data", "n_tentativa") == [(7, 2), (999, 1)]
+    with pytest.raises(ValueError, match="not in 3 buckets"):
+        replace(table, buckets=LeadBuckets(3)).changes(1)
+
+
 def test_intake_stores_each_dial_once_over_overlapping_deliveries(spark, awkward_tables, tmp_path):
     log = CallLog(spark, awkward_tables)
     early = log["attempts_raw_data"].where(F.col("ts_loaded") < "2025-11-15")
@@ -90,14 +116,23 @@ def test_a_rerun_replaces_the_stop_list_with_all_its_folders(spark, awkward_tabl
 
 
 def test_a_restarted_run_stores_what_the_single_jobs_return(spark, awkward_tables, tmp_path):
-    report = records(full_run(spark, awkward_tables, tmp_path))
+    source = shutil.copytree(awkward_tables, tmp_path / "in")
+    report = records(full_run(spark, source, tmp_path))
     assert [(row["stage"], row["reused"]) for row in report] == [
         (1, True), (2, True), (2, True), (3, False), (3, False), (3, False), (4, False),
     ]
     for row in report:
         stored = spark.read.parquet(f"{tmp_path}/{row['output_name']}")
         assert stored.count() == row["row_count"]
-        assert_same_rows(stored, JOBS[row["output_name"]](spark, awkward_tables))
+        single = JOBS[row["output_name"]](spark, awkward_tables)
+        assert sorted(stored.columns) == sorted(single.columns)
+        assert_same_rows(stored.select(*single.columns), single)
+    assert (tmp_path / "attempt_facts/call_date=2025-10-01").is_dir()
+
+    sheet = source / "analyst_rate_sheet.parquet"
+    pq.write_table(pq.read_table(sheet).slice(1), sheet)
+    rebuilt = run_stages(spark, source, tmp_path).where("NOT reused")
+    assert tuples(rebuilt, "output_name") == [("analyst_allocation",), ("elasticity_matrix",)]
 
 
 def test_a_table_is_rebuilt_if_unfinished_or_outdated(spark, tmp_path):
