@@ -1,7 +1,7 @@
 """Exact Jaccard self-join on word shingles, by set-relation skipping (Wang et al., VLDB 2017).
 
 1. Sets are ordered rare shingles first, so similar sets share a token in their short prefixes.
-   Equal sets collapse to one, and a set whose prefix meets no other's leaves the join.
+   Equal sets collapse to one, and a set with too little of its prefix in others' leaves the join.
 2. *Answer-level skipping.* The rest fall into families by a min-hash. Each set is held as its
    difference from the family's most typical set, the pivot. Sets similar to their pivot search as
    one unit, and their overlaps are derived from the pivot's by those differences alone.
@@ -19,11 +19,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dialyield.functions.numeric import or_zero
 from dialyield.llm.components import connected_components, tile_roots
-from dialyield.llm.grouping import id_and_text, listed_in, with_group_totals
+from dialyield.llm.grouping import broadcast_if_small, id_and_text, listed_in, with_group_totals
 from dialyield.llm.shingles import ShingleOrder, estimated_count, order_by_frequency
 from dialyield.llm.text_arrays import (
     list_array,
@@ -118,24 +119,18 @@ def _prepare(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     )
     members = materialize(classes.unionByName(rows.where(~can_link), True), "set-members")
 
-    # A crowded token needs no list, since everyone with it in their prefix stays in anyway.
+    # A crowded token counts as met without being listed, which bounds every list.
     postings = profiles.select("digest", F.explode("prefix").alias("token"))
     holders = Window.partitionBy("token")
     shared = postings.withColumn("met", F.min("digest").over(holders) < F.max("digest").over(holders))
-    firsts = members.where(F.col("doc_id") == F.col("first_id"))
-    meeting = firsts.join(shared.where("met").select("digest").distinct(), "digest", "left_semi")
-    ids = materialize(meeting.unionByName(firsts.where("crowded")).select("doc_id"), "contenders")
+    met = shared.where("met").distinct().groupBy("digest").count()
+    firsts = members.where(F.col("doc_id") == F.col("first_id")).join(met, "digest", "left")
+    ids = materialize(firsts.where(or_zero("count") >= F.col("needed")).select("doc_id"), "contenders")
     sets = _ordered_sets(listed_in(texts, F.col("doc_id"), ids), order, similarity)
     blocks = _blocks(materialize(sets, "sets", **_RAW), similarity)
     return members, materialize(blocks, "set-blocks", **_RAW)
 
 
-def _in_prefix(bounds: np.ndarray, percent: int) -> np.ndarray:
-    """Marks one token more of each set than a similar set could lack."""
-    sizes = np.diff(bounds)
-    return ranks_within(sizes) <= np.repeat(sizes * (100 - percent) // 100, sizes)
-
-
 def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     running = np.zeros(len(values) + 1, np.int64)
     np.cumsum(values, out=running[1:])
@@ -148,24 +143,33 @@ def _chosen(values: np.ndarray, bounds: np.ndarray, mask: np.ndarray) -> pa.List
 
 
 def _profiles(texts: DataFrame, order: ShingleOrder, similarity: Similarity) -> DataFrame:
-    """Each set's size, a 128-bit digest, and its prefix without the crowded tokens."""
+    """Each set's size, a 128-bit digest, its prefix, and how much of that others must have too.
+
+    If prefixes run n tokens past what a similar set could lack, similar sets share n tokens in
+    them. With n growing with the size, shingles that long texts share by chance are not enough.
+    """
+
+    def overrun(sizes: np.ndarray) -> np.ndarray:
+        return np.minimum(sizes, 4 + sizes // 32)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             tokens, bounds = order.sets(rows["text"])
-            prefix, crowded = _in_prefix(bounds, similarity.percent), tokens >= order.first_crowded
+            sizes, crowded = np.diff(bounds), tokens >= order.first_crowded
+            may_lack = sizes * (100 - similarity.percent) // 100
+            prefix = ranks_within(sizes) < np.repeat(may_lack + overrun(sizes), sizes)
             yield pa.record_batch({
                 "doc_id": rows["doc_id"],
-                "n_shingles": np.diff(bounds),
+                "n_shingles": sizes,
                 "digest": _sums(mix(tokens.view(np.uint64)).view(np.int64), bounds),
                 "second_digest": _sums(tokens, bounds),
-                "crowded": _sums(prefix & crowded, bounds) > 0,
+                "needed": overrun(sizes - may_lack) - _sums(prefix & crowded, bounds),
                 "prefix": _chosen(tokens, bounds, prefix & ~crowded),
             })
 
     return texts.mapInArrow(
         profile,
-        "doc_id long, n_shingles long, digest long, second_digest long, crowded boolean,"
+        "doc_id long, n_shingles long, digest long, second_digest long, needed long,"
         " prefix array<long>",
     )
 
@@ -186,37 +190,40 @@ def _ordered_sets(texts: DataFrame, order: ShingleOrder, similarity: Similarity)
                 "doc_id": rows["doc_id"],
                 "size": sizes,
                 "tokens": list_array(tokens, bounds),
-                "prefix": _chosen(tokens, bounds, _in_prefix(bounds, similarity.percent)),
                 "draws": _chosen(mix(tokens.view(np.uint64)).view(np.int64), bounds, commoner),
             })
 
-    sets = texts.mapInArrow(
-        whole_sets, "doc_id long, size long, tokens array<long>, prefix array<long>, draws array<long>"
-    )
-    levels = F.aggregate("prefix", F.lit(0.0), lambda total, token: total + token)
+    sets = texts.mapInArrow(whole_sets, "doc_id long, size long, tokens array<long>, draws array<long>")
+    prefix = _prefix(similarity)
+    levels = F.aggregate(prefix, F.lit(0.0), lambda total, token: total + token)
     return sets.where("size > 0").withColumns({
         "family": F.xxhash64(F.array_min("draws"), F.floor(F.log2("size"))),
-        "typicality": levels / F.size("prefix"),
+        "typicality": levels / F.size(prefix),
     }).drop("draws")
 
 
+def _prefix(similarity: Similarity) -> Column:
+    """One token more of a set than a similar set could lack."""
+    return F.expr(f"slice(tokens, 1, size * {100 - similarity.percent} div 100 + 1)")
+
+
 def _blocks(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Families cut into blocks: a pivot, and sets as what they add to it and remove from it.
 
     A family's blocks of sets similar to the pivot form one ``unit``. Any other block is its own.
     """
     share = F.greatest(F.col("size") / similarity.block_shingles, F.lit(1 / similarity.block_sets))
-    # Whole numbers, so that every task gets the same sum whatever the order of the terms.
-    load = F.ceil(share * 65536)
-    parts = F.ceil(F.col("load") / 65536)
-    pivots = sets.groupBy("family").agg(
-        F.max(F.struct("typicality", "doc_id", "tokens")).alias("best"), F.sum(load).alias("load")
+    large = sets.groupBy("family").agg(F.ceil(F.sum(share)).alias("parts")).where("parts > 1")
+    sized = sets.join(broadcast_if_small(materialize(large, "large-families")), "family", "left")
+    sized = sized.fillna({"parts": 1})
+    pivots = sized.groupBy("family", "parts").agg(
+        F.max(F.struct("typicality", "doc_id", "tokens")).alias("best")
     ).select(
-        "family", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
+        "family", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
         F.col("best.doc_id").alias("pivot_id"), F.col("best.tokens").alias("pivot"),
     )
-    dealt = with_group_totals(sets, ["family"], "doc_id", load=(F.sum, load))
-    related = dealt.withColumn("part", F.pmod(F.hash("doc_id"), parts)).join(pivots, ["family", "part"])
+    dealt = sized.withColumn("part", F.pmod(F.hash("doc_id"), F.col("parts")))
+    related = dealt.join(pivots, ["family", "part"])
     changes = related.withColumns({
         "added": F.array_except("tokens", "pivot"), "removed": F.array_except("pivot", "tokens")
     })
@@ -224,7 +231,7 @@ def _blocks(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return changes.groupBy("family", "part", "pivot_id", near.alias("near_pivot")).agg(
         F.first("pivot").alias("pivot"),
         F.collect_list(F.struct("doc_id", "size", "added", "removed")).alias("sets"),
-        F.collect_list(F.struct("size", "prefix")).alias("prefixes"),
+        F.collect_list(F.struct("size", _prefix(similarity).alias("prefix"))).alias("prefixes"),
     ).withColumn("unit", F.xxhash64("family", F.when(~F.col("near_pivot"), F.col("part"))))
 
 
