@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from dialyield.llm.grouping import id_and_text, prefer_small_batches
 from dialyield.llm.pii_examples import Example, generated_examples
 from dialyield.llm.pii_mentions import LABELS, Mentions
+from dialyield.llm.pii_patterns import pattern_spans
 from dialyield.llm.skip_chain import UNKNOWN, SkipChainCrf, fit_crf
 from dialyield.llm.text_arrays import code_points_before, list_array, text_slices
 
@@ -102,7 +103,11 @@ def _masked(text: str, spans: list[dict]) -> str:
         if span["start"] >= done:
             pieces += [text[done : span["start"]], f"[{span['kind'].upper()}]"]
         done = max(done, span["end"])
-    return "".join([*pieces, text[done:]])
+    masked = "".join([*pieces, text[done:]])
+    # A tag can lay bare a match that failed its check while it ran on into its neighbour.
+    bared = pattern_spans(masked.encode("ascii", "replace"))
+    more = [{"kind": kind, "start": start, "end": end} for kind, start, end in bared]
+    return _masked(masked, more) if more else masked
 
 
 def spans_in(texts: pa.Array, model: SkipChainCrf, min_probability: float) -> pa.ListArray:

@@ -170,5 +170,10 @@ def test_finding_and_masking_on_odd_rows(spark):
     assert in_order(tuples(masked, "doc_id", "text")) == in_order(expected)
 
 
+def test_a_card_that_an_address_ran_into_is_masked_too(spark):
+    masked = mask_personal_data(documents(spark, [(1, f"from 10.0.0.12 {CARD}")]))
+    assert tuples(masked, "text") == [("from [IP] [CARD]",)]
+
+
 def test_an_empty_table(spark):
     assert records(find_personal_data(mask_personal_data(documents(spark, [])))) == []
