@@ -153,4 +153,4 @@ def extra_attempt_effect(decisions: DataFrame) -> DataFrame:
         effect.alias("effect"),
         error.alias("standard_error"),
         (effect * F.sum(n1)).alias("opps_caused"),
-    )
+    ).where(F.col("leads_redialled") > 0)
