@@ -1,7 +1,7 @@
 """Exact Jaccard self-join on word shingles, by set-relation skipping (Wang et al., VLDB 2017).
 
 1. Sets are ordered rare shingles first, so similar sets share a token in their short prefixes.
-   Equal sets collapse to one, and a set with too little of its prefix in others' leaves the join.
+   Equal sets collapse to one, and a set with too many shingles of its own leaves the join.
 2. *Answer-level skipping.* The rest fall into families by a min-hash. Each set is held as its
    difference from the family's most typical set, the pivot. Sets similar to their pivot search as
    one unit, and their overlaps are derived from the pivot's by those differences alone.
@@ -36,6 +36,7 @@ from dialyield.llm.text_arrays import (
 )
 from dialyield.sources.scratch import frees_scratch, materialize
 
+_WITNESSES_PER_LACKED = 1.65  # more rule out more sets early, but enlarge the first shuffle
 _INDEX_BLOCK = 4096  # about the most entries in one block of a token's list
 _TOKEN_STEP = 2048  # differences are multiplied out this many tokens at a time
 # Hashes neither compress nor repeat.
@@ -62,7 +63,7 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
 
     The component is named by the smallest ``doc_id`` that links lead to. Words are runs of anything
-    but ASCII white space. A text without words, a null text and a null ``doc_id`` link with nothing;
+    but ASCII white space. A null text, one without words and a null ``doc_id`` link with nothing;
     the last has a null component. Rows that share a ``doc_id`` are in one component. Other columns
     are ignored.
     """
@@ -112,20 +113,24 @@ def _prepare(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
         raise ValueError("percent must be from 1 to 100")
     order = order_by_frequency(texts, similarity.width, similarity.counter_bits)
     profiles = materialize(_profiles(texts, order, similarity), "set-profiles", **_RAW)
-    rows = profiles.drop("prefix")
+    rows = profiles.drop("witnesses")
     can_link = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     classes = with_group_totals(
         rows.where(can_link), ["digest", "second_digest"], "doc_id", first_id=(F.min, "doc_id")
     )
     members = materialize(classes.unionByName(rows.where(~can_link), True), "set-members")
 
-    # A crowded token counts as met without being listed, which bounds every list.
-    postings = profiles.select("digest", F.explode("prefix").alias("token"))
+    # Crowded tokens are no witnesses, which bounds the holders of each.
+    postings = profiles.select("digest", F.explode("witnesses").alias("token"))
     holders = Window.partitionBy("token")
-    shared = postings.withColumn("met", F.min("digest").over(holders) < F.max("digest").over(holders))
+    shared = postings.withColumn(
+        "met", F.min("digest").over(holders) < F.max("digest").over(holders)
+    )
     met = shared.where("met").distinct().groupBy("digest").count()
     firsts = members.where(F.col("doc_id") == F.col("first_id")).join(met, "digest", "left")
-    ids = materialize(firsts.where(or_zero("count") >= F.col("needed")).select("doc_id"), "contenders")
+    ids = materialize(
+        firsts.where(or_zero("count") >= F.col("needed")).select("doc_id"), "contenders"
+    )
     sets = _ordered_sets(listed_in(texts, F.col("doc_id"), ids), order, similarity)
     blocks = _blocks(materialize(sets, "sets", **_RAW), similarity)
     return members, materialize(blocks, "set-blocks", **_RAW)
@@ -143,34 +148,32 @@ def _chosen(values: np.ndarray, bounds: np.ndarray, mask: np.ndarray) -> pa.List
 
 
 def _profiles(texts: DataFrame, order: ShingleOrder, similarity: Similarity) -> DataFrame:
-    """Each set's size, a 128-bit digest, its prefix, and how much of that others must have too.
+    """Each set's size, a 128-bit digest, its witnesses, and how many of those others must have too.
 
-    If prefixes run n tokens past what a similar set could lack, similar sets share n tokens in
-    them. With n growing with the size, shingles that long texts share by chance are not enough.
+    The same shingles are witnesses in every set, so one that no other set lists is in no other
+    set. With more such witnesses than a similar set could lack, a set provably links with nothing.
     """
-
-    def overrun(sizes: np.ndarray) -> np.ndarray:
-        return np.minimum(sizes, 4 + sizes // 32)
+    witnessed = _WITNESSES_PER_LACKED * (101 - similarity.percent) / 100
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             tokens, bounds = order.sets(rows["text"])
-            sizes, crowded = np.diff(bounds), tokens >= order.first_crowded
+            sizes = np.diff(bounds)
             may_lack = sizes * (100 - similarity.percent) // 100
-            prefix = ranks_within(sizes) < np.repeat(may_lack + overrun(sizes), sizes)
+            witness = ((tokens & 255) < 256 * witnessed) & (tokens < order.first_crowded)
             yield pa.record_batch({
                 "doc_id": rows["doc_id"],
                 "n_shingles": sizes,
                 "digest": _sums(mix(tokens.view(np.uint64)).view(np.int64), bounds),
                 "second_digest": _sums(tokens, bounds),
-                "needed": overrun(sizes - may_lack) - _sums(prefix & crowded, bounds),
-                "prefix": _chosen(tokens, bounds, prefix & ~crowded),
+                "needed": _sums(witness, bounds) - may_lack,
+                "witnesses": _chosen(tokens, bounds, witness),
             })
 
     return texts.mapInArrow(
         profile,
         "doc_id long, n_shingles long, digest long, second_digest long, needed long,"
-        " prefix array<long>",
+        " witnesses array<long>",
     )
 
 
@@ -193,7 +196,9 @@ def _ordered_sets(texts: DataFrame, order: ShingleOrder, similarity: Similarity)
                 "draws": _chosen(mix(tokens.view(np.uint64)).view(np.int64), bounds, commoner),
             })
 
-    sets = texts.mapInArrow(whole_sets, "doc_id long, size long, tokens array<long>, draws array<long>")
+    sets = texts.mapInArrow(
+        whole_sets, "doc_id long, size long, tokens array<long>, draws array<long>"
+    )
     prefix = _prefix(similarity)
     levels = F.aggregate(prefix, F.lit(0.0), lambda total, token: total + token)
     return sets.where("size > 0").withColumns({
@@ -254,7 +259,9 @@ def _candidate_units(blocks: DataFrame, percent: int) -> DataFrame:
     )
     # Of two units the one with the larger sets probes.
     opened = entries.join(index, "token").where(
-        (F.col("block_size") <= F.least("size", "reach")) & (F.col("block")[0].reach >= F.col("size"))
+        (F.col("block_size") <= F.least("size", "reach")) & (
+            F.col("block")[0].reach >= F.col("size")
+        )
     )
 
     def advance(passed, step):
@@ -279,7 +286,9 @@ def _tiles(blocks: DataFrame, similarity: Similarity, within_units: bool) -> Dat
     tiles = tiles.where("left_unit != right_unit OR left_part <= right_part")
     for side in ("left", "right"):
         keys = [f"{side}_unit", f"{side}_part"]
-        tiles = tiles.join(blocks.select("unit", "part", F.struct("pivot", "sets")).toDF(*keys, side), keys)
+        tiles = tiles.join(
+            blocks.select("unit", "part", F.struct("pivot", "sets")).toDF(*keys, side), keys
+        )
     return tiles.select("left", "right")
 
 
@@ -331,7 +340,9 @@ def _verify(tiles: DataFrame, similarity: Similarity, every_pair: bool) -> DataF
         overlaps = _overlaps(left, right)
         linked = similarity.links(overlaps, left.sizes[:, None], right.sizes)
         if not every_pair:
-            ids, roots = np.concatenate([left.ids, right.ids]), tile_roots(linked, left.ids, right.ids)
+            ids, roots = np.concatenate([left.ids, right.ids]), tile_roots(
+                linked, left.ids, right.ids
+            )
             return np.stack([ids, roots])[:, ids != roots]
         row, column = np.nonzero(linked)
         return np.stack([*np.sort([left.ids[row], right.ids[column]], axis=0), overlaps[linked]])
