@@ -72,7 +72,12 @@ def group_rank(score: Column, cuts: Cuts) -> Column:
 
 
 def _histograms(scores: DataFrame, widths: Mapping[Hashable, float]) -> dict[Hashable, np.ndarray]:
-    """Per fit, the occupied bins in ascending order, as rows of (lowest, highest, count)."""
+    """Per fit, the occupied bins in ascending order, as rows of (lowest, highest, count).
+
+    A refined bin is at least a 200th of the scores' typical distance to their group's mean. Only so
+    many scores can lie that many bins out, so n scores in k groups occupy at most about
+    80 * (k * k * n) ** (1 / 3) bins: 200,000 for a billion analysts.
+    """
     by_fit = [F.lit(x) for fit, width in widths.items() for x in (fit, max(width, math.ulp(0)))]
     score, width = F.col("score"), F.create_map(*by_fit)[F.col("fit")]
     bins = (
