@@ -32,11 +32,7 @@ class Outputs:
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole content of a table and return it as stored."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        with session_defaults(rows.sparkSession, PARQUET_DEFAULTS):
-            writer.partitionBy(*partition_by).parquet(self.path(name))
-            if partition_by and not files.has_partitions(self.spark, self.path(name)):
-                rows.limit(0).write.mode("append").parquet(self.path(name))
+        self._write(name, rows, partition_by)
         return self._read_like(name, rows)
 
     def keep_or_build(
@@ -56,10 +52,7 @@ class Outputs:
         if files.exists(self.spark, marker):
             return True
         with scratch_scope(self.spark):
-            rows = build()
-            self.replace(
-                name, rows.hint("rebalance", *partition_by) if partition_by else rows, partition_by
-            )
+            self._write(name, build(), partition_by)
         files.touch(self.spark, marker)
         return False
 
@@ -81,3 +74,12 @@ class Outputs:
 
     def _read_like(self, name: str, rows: DataFrame) -> DataFrame:
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
+
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        if partition_by:
+            rows = rows.hint("rebalance", *partition_by)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        with session_defaults(rows.sparkSession, PARQUET_DEFAULTS):
+            writer.partitionBy(*partition_by).parquet(self.path(name))
+            if partition_by and not files.has_partitions(self.spark, self.path(name)):
+                rows.limit(0).write.mode("append").parquet(self.path(name))
