@@ -208,7 +208,7 @@ def _solve_by_shortlist(bids: DataFrame, by: Sequence[str], total_seats: int) ->
         "email",
         F.coalesce("allocated_campaign", F.lit(NOT_ALLOCATED)).alias("allocated_campaign"),
         or_zero("opps_expected").alias("opps_expected"),
-        objective.alias("objective"),
+        or_zero(objective).alias("objective"),
     )
 
 
