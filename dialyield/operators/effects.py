@@ -51,7 +51,8 @@ def _fit_decay(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
         step = np.linalg.solve(curvature, gradient)
         change = np.abs(design[chance > 1e-15] @ step).max(initial=0)
         coefficients -= step / max(change, 1)
-        if np.abs(step).max() < 1e-11:
+        # With huge counts, rounding in the gradient keeps the steps from getting any smaller.
+        if np.abs(step).max() < 1e-11 or (np.abs(gradient) <= 1e-13 * observed).all():
             break
     else:
         raise RuntimeError(f"The decay fit of {key} did not settle in {_MAX_NEWTON_STEPS} steps")
