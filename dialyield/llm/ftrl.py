@@ -1,13 +1,21 @@
 """Hashed text features, and FTRL-proximal logistic regression on them. Runs inside tasks."""
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from dialyield.llm.text_arrays import HashIndex, combine, plain_words, sorted_sets, span_hashes
+from dialyield.llm.text_arrays import (
+    HashIndex,
+    combine,
+    plain_words,
+    run_starts,
+    sorted_sets,
+    span_hashes,
+)
 
 # One made-up example, a tenth of it positive, is added to every count.
 _PRIOR = 0.1
@@ -46,19 +54,28 @@ class Ftrl:
     min_documents: int = 2  # a rarer feature gets no coordinate
 
     def fit(
-        self, features: np.ndarray, bounds: np.ndarray, labels: np.ndarray
+        self, batches: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]
     ) -> tuple[np.ndarray, np.ndarray, float]:
         """The features with a weight other than zero, those weights, and the intercept.
 
+        A batch has the features and bounds of some texts, and their labels.
+
         A feature's value is the size of its log-count ratio between the classes (Wang and Manning,
         2012), so that one telling word is not drowned by the thousands of others in a long text.
         """
-        features, bounds = sorted_sets(features, bounds)
-        keys, counts = np.unique(features, return_counts=True)
-        keys, counts = keys[counts >= self.min_documents], counts[counts >= self.min_documents]
-        admitted, coordinates = HashIndex(keys).find(features)
-        sizes, bounds = np.diff(bounds), np.searchsorted(admitted, bounds)
-        positive = np.bincount(coordinates, np.repeat(labels, np.diff(bounds)), len(keys))
+        examples, labels = [], []
+        for features, bounds, own_labels in batches:
+            features, bounds = sorted_sets(features, bounds)
+            examples += np.split(features, bounds[1:-1])
+            labels.append(own_labels)
+        labels, sizes = np.concatenate(labels), np.array([len(row) for row in examples])
+        keys = self._admitted(np.concatenate(examples))
+        index, (counts, positive) = HashIndex(keys), np.zeros((2, len(keys)))
+        for row, label in enumerate(labels):
+            _, active = index.find(examples[row])
+            counts[active] += 1
+            positive[active] += label
+            examples[row] = active.astype(np.int32)
         ratios = log_odds(positive, counts) - log_odds(sizes @ labels, sizes.sum())
         values = (np.abs(ratios) / 4).astype(np.float32)
 
@@ -66,7 +83,7 @@ class Ftrl:
         intercept, intercept_n = float(log_odds(labels.sum(), len(labels))), 0.0
         for epoch in range(self.epochs):
             for row in np.random.default_rng(epoch).permutation(len(labels)):
-                active = coordinates[bounds[row] : bounds[row + 1]]
+                active = examples[row].astype(np.intp)
                 x, old_z, old_n = values[active], z[active], n[active]
                 weights = self._weights(old_z, old_n)
                 error = float(sigmoid(intercept + weights @ x) - labels[row])
@@ -79,6 +96,12 @@ class Ftrl:
         weights = self._weights(z, n) * values
         return keys[weights != 0], weights[weights != 0], intercept
 
+    def _admitted(self, features: np.ndarray) -> np.ndarray:
+        features.sort()
+        ahead = features[self.min_documents - 1 :]
+        often = ahead[ahead == features[: len(ahead)]]
+        return often[run_starts(often)]
+
     def _weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         """Zero until a coordinate's gradients outweigh ``l1``; its rate falls with ``n``."""
         return (z.clip(-self.l1, self.l1) - z) / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)

@@ -24,9 +24,8 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE_MARK = "▁"
 _UNKNOWN_MARK = " ⁇ "
-_SLICE_BYTES = 2 << 20
 # A worker remembers the ids of this many chunks, each of at most this many characters.
-_MAX_REMEMBERED, _MAX_REMEMBERED_SIZE = 400_000, 32
+_MAX_REMEMBERED, _MAX_REMEMBERED_SIZE = 170_000, 32
 # Shows whether a model normalises text or splits it in a way that merging doesn't explain.
 _PROBE = "  Ｗide ﬁne\ttext,  unbelievably tokenisable: 12345 é \U000e0041 "
 
@@ -155,7 +154,7 @@ def encode_documents(
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(model_path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches, _SLICE_BYTES):
+        for rows in text_slices(batches):
             codec = Codec.of_worker(vocabulary)
             columns = {"doc_id": rows["doc_id"], "ids": codec.encode(rows["text"])}
             if round_trip:

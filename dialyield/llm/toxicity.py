@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dialyield.llm.ftrl import Features, Ftrl, log_odds, sigmoid
 from dialyield.llm.grouping import broadcast_if_small, id_and_text, prefer_small_batches
-from dialyield.llm.text_arrays import HashIndex, bounds_of, owners, sorted_sets, text_slices
+from dialyield.llm.text_arrays import HashIndex, owners, sorted_sets, text_slices
 from dialyield.sources.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.3  # a text that scores this much counts as toxic
@@ -98,14 +98,9 @@ def fit_toxicity(
 
 def _learn_by_shard(examples: DataFrame, shards: int, training: Training) -> DataFrame:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [
-            (*training.features.of(rows["text"]), rows["toxic"]) for rows in text_slices(batches)
-        ]
-        if parts:
-            features, bounds, labels = zip(*parts)
-            sizes = np.concatenate([np.diff(part) for part in bounds])
+        if slices := list(text_slices(batches)):
             keys, weights, intercept = training.learner.fit(
-                np.concatenate(features), bounds_of(sizes), np.concatenate(labels)
+                (*training.features.of(rows["text"]), rows["toxic"].to_numpy()) for rows in slices
             )
             yield pa.record_batch({
                 "key": np.append(keys.astype(np.int64), _INTERCEPT),
