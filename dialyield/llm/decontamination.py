@@ -7,7 +7,8 @@ occurrence, which counts if it is long enough and fills the item's slots consist
 item repeats a value, the document must repeat its replacement.
 
 The items' windows are broadcast if few enough, so the corpus is read once and only matches are
-shuffled; a larger benchmark goes through a shuffle join.
+shuffled. Of a larger benchmark a Bloom filter is broadcast, which turns most windows away before
+they are shuffled for the join.
 """
 
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialyield.llm.grouping import broadcast_if_small, id_and_text, listed_in, row_key
+from dialyield.llm.grouping import id_and_text, join_on_hash, listed_in, row_key
 from dialyield.sources.scratch import frees_scratch, materialize
 
 # Numbers written as words, and units of measure (each may take a plural s).
@@ -72,7 +73,7 @@ def find_contamination(
         "doc", "at", F.coalesce("template_key", "verbatim_key").alias("key"),
         F.slice("tokens", F.col("at") + 1, F.col("width")).alias("found"),
     )
-    hits = windows.join(broadcast_if_small(index), "key").drop("key").distinct()
+    hits = join_on_hash(windows, index, "key").drop("key").distinct()
     occurrences = _occurrences(hits, matching.window)
     long_enough = (F.col("coverage") >= matching.min_coverage) | (
         F.col("matched_tokens") >= matching.min_tokens
@@ -176,11 +177,8 @@ def _occurrences(hits: DataFrame, drift: int) -> DataFrame:
     # Literal tokens have a null value, and pass through the next two steps as one group.
     is_slot = F.col("value").isNotNull()
     first = F.min("start_token").alias("start_token")
-    fills = aligned.groupBy(
-        *occurrence, "value", F.when(is_slot, F.col("token")).alias("fill")
-    ).agg(
-        first, F.count("*").alias("n")
-    )
+    fill = F.when(is_slot, F.col("token")).alias("fill")
+    fills = aligned.groupBy(*occurrence, "value", fill).agg(first, F.count("*").alias("n"))
     values = fills.groupBy(*occurrence, "value").agg(
         first, F.sum("n").alias("n"), F.max("n").alias("alike"),
         _sum_if(F.col("fill") != F.col("value"), F.col("n")).alias("changed"),

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # The session setting with the most rows of a narrow table that may be broadcast.
 BROADCAST_ROWS = "spark.dialyield.llm.broadcastRows"
 
-
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_FILTER_WORDS = 4  # 64-bit words in a row of a Bloom filter; a hash sets one bit in each
 
 
 def prefer_small_batches(spark: SparkSession) -> None:
@@ -41,10 +41,43 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("version"))
 
 
+def _broadcast_rows(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(BROADCAST_ROWS, "1000000"))
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Broadcast a stored table of narrow rows if it has few enough; else leave it to a shuffle."""
-    limit = int(stored.sparkSession.conf.get(BROADCAST_ROWS, "1000000"))
-    return F.broadcast(stored) if stored.count() <= limit else stored
+    return F.broadcast(stored) if stored.count() <= _broadcast_rows(stored) else stored
+
+
+def join_on_hash(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Inner-join many rows, of which few match, to a stored table on a column of 64-bit hashes.
+
+    A small table is broadcast. Of a larger one only a filter is, and what passes it is shuffled.
+    """
+    limit = _broadcast_rows(stored)
+    if stored.count() <= limit:
+        return rows.join(F.broadcast(stored), key)
+    return possibly_in(rows, stored, key, max(limit, 1)).join(stored, key)
+
+
+def possibly_in(rows: DataFrame, table: DataFrame, key: str, filter_rows: int) -> DataFrame:
+    """All rows whose hash ``key`` is in ``table``, and a few others, by a split-block Bloom filter.
+
+    At most ``filter_rows`` rows are broadcast, however large the table is. With 10 of its hashes to
+    such a row, about 1 in 1,000 of the other rows passes; with 50, about 1 in 10.
+    """
+    block = F.pmod(F.shiftright(key, 6 * _FILTER_WORDS), F.lit(filter_rows))
+    bits = [
+        F.expr(f"shiftleft(1L, int(shiftright(`{key}`, {6 * word}) & 63))")
+        for word in range(_FILTER_WORDS)
+    ]
+    blocks = table.groupBy(block.alias("filter_block")).agg(
+        F.array(*map(F.bit_or, bits)).alias("filter_words")
+    )
+    are_set = [F.col("filter_words")[word].bitwiseAND(bit) != 0 for word, bit in enumerate(bits)]
+    passed = rows.join(F.broadcast(blocks), [block == F.col("filter_block"), *are_set])
+    return passed.drop(*blocks.columns)
 
 
 def listed_in(rows: DataFrame, key: Column, stored_keys: DataFrame, keep: bool = True) -> DataFrame:

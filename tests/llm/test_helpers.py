@@ -1,4 +1,4 @@
-"""Words as arrays, group totals and connected components."""
+"""Words as arrays, group totals, the Bloom filter and connected components."""
 
 import random
 import re
@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from dialyield.llm.components import connected_components, tile_roots
-from dialyield.llm.grouping import with_group_totals
+from dialyield.llm.grouping import possibly_in, with_group_totals
 from dialyield.llm.text_arrays import spaced_words, text_slices
 from dialyield.sources.inputs import literal_table
 from tests.llm.corpora import smallest_reachable
@@ -42,6 +42,14 @@ def test_group_totals_reach_every_row_of_a_hot_group(spark):
     assert counted == [*((i, i, 1, 1) for i in range(5)), (5, 2999, 2995, 2995)]
 
 
+def test_the_filter_passes_every_listed_hash_and_few_others(spark):
+    rows = spark.range(205_000).withColumn("key", F.xxhash64("id"))
+    passed = possibly_in(rows, rows.where("id < 5000"), "key", filter_rows=500)
+    assert passed.columns == rows.columns
+    listed, others = passed.selectExpr("count_if(id < 5000)", "count_if(id >= 5000)").first()
+    assert listed == 5000 and others < 400
+
+
 def test_components_of_a_chain_a_star_and_a_loop(spark):
     chain = random.Random(0).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *((900, i) for i in range(100, 600)), (-3, -3), (None, 7)]
