@@ -1,28 +1,38 @@
 """Near-duplicate embeddings, by hashing into the E8 lattice and verifying cosines.
 
-Equal vectors collapse into one with a weight. The rest are packed into blocks of bounded size by
-their cell in the first hash table. Two blocks are compared if a vector of one lies in, or probes,
-a cell of the other in any table. Each pair of vectors belongs to one such tile, so links are
-counted once without ever being listed: a tile returns a count and one link per vector.
-
-Only cell keys and block names are shuffled in the search. Counting the links within a crowd of
-distinct near copies takes a matrix product per tile, quadratic in the crowd but spread over tasks.
+1. Equal vectors collapse into one with a weight. The rest search the hash tables by their ``home``,
+   which is their cell in the first table. Only keys are shuffled in that search.
+2. The vectors of a home that met another, or that holds several, form a ``unit``. A crowded home
+   forms two: its core, which lies within a small angle of one pivot, and the rest.
+3. Where the triangle inequality proves that all vectors of two cores link, their links follow from
+   two sums. A crowd of almost equal vectors thus costs in proportion to its size.
+4. Other pairs of units are verified in tiles of bounded size, by one matrix product each.
+
+Each pair of vectors belongs to one pair of units, so links are counted once without being listed.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
+from dialyield.llm.cell_search import meeting_homes, with_home
 from dialyield.llm.components import connected_components, tile_roots
-from dialyield.llm.grouping import with_group_totals
-from dialyield.llm.lattice import CellHasher, Lattice
-from dialyield.llm.text_arrays import list_array
+from dialyield.llm.grouping import (
+    broadcast_if_small,
+    listed_in,
+    prefer_small_batches,
+    shuffle_partitions,
+    with_group_totals,
+)
+from dialyield.llm.lattice import Lattice, unit_vectors
 from dialyield.sources.scratch import frees_scratch, materialize
 
-_HASHED_AT_ONCE = 1024
+_ANGLE_ROUNDING = 1e-6  # in radians; far more than the error of an arc cosine
 
 
 @frees_scratch
@@ -44,37 +54,35 @@ def embedding_components(
     """
     if not -1 < min_cosine < 1:
         raise ValueError("min_cosine must lie between -1 and 1")
+    prefer_small_batches(embeddings.sparkSession)
     rows = _with_digests(embeddings)
     distinct = rows.where("digest IS NOT NULL").groupBy("digest", "scope").agg(
-        F.min("vec_id").alias("first_id"), F.count("*").alias("weight"), F.first("vector").alias(
-            "vector"
-        )
+        F.min("vec_id").alias("first_id"),
+        F.count("*").alias("weight"),
+        F.first("vector").alias("vector"),
     )
-    hashers: dict[int, CellHasher] = {}
-
-    def hasher(units: np.ndarray) -> CellHasher:
-        size = units.shape[1]
-        return hashers.get(size) or hashers.setdefault(size, CellHasher(lattice, size, min_cosine))
-
-    homed = _hashed(distinct, distinct.columns, home=lambda units: hasher(units).first_cell(units))
-    blocked = materialize(
-        _in_blocks(materialize(homed, "vectors"), block_vectors), "blocked-vectors"
+    vectors = materialize(with_home(distinct, lattice, min_cosine), "vectors")
+    shared = vectors.groupBy("home").count().where("count > 1")
+    across = meeting_homes(vectors, lattice, min_cosine)
+    meetings = materialize(across.union(shared.select("home", "home")), "home-pairs")
+
+    homes = meetings.select(F.explode(F.array("home", "other"))).distinct()
+    involved = listed_in(vectors, F.col("home"), materialize(homes, "involved-homes"))
+    # Two radii and the angle between two pivots must fit into the largest angle of a link.
+    max_angle = math.acos(min_cosine)
+    in_units = _in_units(involved, shared, block_vectors, core_angle=max_angle / 3)
+    blocks = materialize(_blocks(materialize(in_units, "units"), block_vectors), "vector-blocks")
+    pairs = materialize(_unit_pairs(meetings, blocks, max_angle), "unit-pairs")
+
+    proven = pairs.where("all_link")
+    verified = _verify(_tiles(pairs.where("NOT all_link"), blocks), min_cosine)
+    found = materialize(verified.unionByName(_proven_links(proven, blocks)), "vector-links")
+    members = materialize(_with_link_counts(rows, vectors, found), "vector-members")
+    links = (
+        members.select("vec_id", "first_id")
+        .union(found.select("first_id", "root"))
+        .union(proven.select("left.first_id", "right.first_id"))
     )
-    cells = _hashed(
-        blocked, ["scope", "block"], cells=lambda units: np.hstack(hasher(units).cells(units))
-    )
-    found = materialize(_verify(_tiles(blocked, cells, lattice.tables), min_cosine), "vector-links")
-
-    copies = blocked.select("digest", "first_id", (F.col("weight") - 1).alias("n_links"))
-    counts = copies.unionByName(found.drop("root")).groupBy("digest", "first_id").agg(
-        F.sum("n_links").alias("n_links")
-    )
-    ids = rows.select("vec_id", "digest")
-    # Against a stored table, adaptive execution splits the partition of a much-copied vector.
-    linking = ids.join(materialize(counts, "link-counts"), "digest")
-    members = linking.unionByName(ids.where("digest IS NULL"), True).drop("digest")
-    members = materialize(members, "vector-members")
-    links = members.select("vec_id", "first_id").union(found.select("first_id", "root"))
     roots = connected_components(links.toDF("a", "b"))
     component = F.coalesce("root", "vec_id")
     return members.join(roots, F.col("vec_id") == F.col("node"), "left").select(
@@ -107,95 +115,153 @@ def _with_digests(embeddings: DataFrame) -> DataFrame:
     )
 
 
-def _units(vectors: pa.ListArray) -> np.ndarray:
-    """Vectors of one length, scaled to length 1 without overflow."""
-    matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def _hashed(vectors: DataFrame, kept: list[str], **column: Callable) -> DataFrame:
-    """The columns ``kept``, and a list of keys that a function makes of each row's unit vector."""
-    ((name, keys_of),) = column.items()
-
-    def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = batch["vector"].value_lengths().to_numpy()
-            for alike in (batch.filter(sizes == size) for size in np.unique(sizes)):
-                for at in range(0, len(alike), _HASHED_AT_ONCE):
-                    rows = alike.slice(at, _HASHED_AT_ONCE)
-                    keys = keys_of(_units(rows["vector"])).ravel()
-                    bounds = np.arange(0, len(keys) + 1, len(keys) // len(rows))
-                    yield rows.select(kept).append_column(name, list_array(keys, bounds))
+@F.arrow_udf(DoubleType())
+def _angle(left: pa.Array, right: pa.Array) -> pa.Array:
+    """The angle between two vectors of one length; null if either is null."""
+    sizes = np.minimum(*(side.value_lengths().fill_null(0).to_numpy() for side in (left, right)))
+    cosines = np.zeros(len(sizes))
+    for size in np.unique(sizes[sizes > 0]):
+        ours, theirs = (unit_vectors(side.filter(sizes == size)) for side in (left, right))
+        cosines[sizes == size] = (ours * theirs).sum(axis=1)
+    return pa.array(np.arccos(cosines.clip(-1, 1)), mask=sizes == 0)
 
-    schema = vectors.select(*kept, F.lit(None).cast("array<long>").alias(name)).schema
-    return vectors.select(*dict.fromkeys([*kept, "vector"])).mapInArrow(add_keys, schema)
 
+def _in_units(
+    vectors: DataFrame, counts: DataFrame, block_vectors: int, core_angle: float
+) -> DataFrame:
+    """Add ``unit``, and within a core the ``angle`` to its pivot, which has the smallest digest.
 
-def _in_blocks(homed: DataFrame, block_vectors: int) -> DataFrame:
-    cell = homed.withColumn("home", F.xxhash64("scope", "home"))
-    crowds = with_group_totals(cell, ["home"], "digest", crowd=(F.sum, F.lit(1)))
-    part = F.pmod("digest.low", F.ceil(F.col("crowd") / block_vectors))
-    return crowds.withColumn("block", F.xxhash64("home", part)).drop("home", "crowd")
+    A home is crowded if its count exceeds one block. Its pivot is sent to it part by part.
+    """
+    parts = F.ceil(F.col("count") / block_vectors).alias("parts")
+    crowds = materialize(counts.select("home", parts).where("parts > 1"), "crowds")
+    crowds = broadcast_if_small(crowds)
+    crowded = vectors.join(crowds, "home").withColumn("part", F.pmod("digest.low", "parts"))
+    pivots = crowded.groupBy("home", "parts").agg(F.min_by("vector", "digest").alias("pivot"))
+    dealt = pivots.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    angle = _angle("vector", "pivot")
+    measured = crowded.join(dealt, ["home", "part"]).select(
+        *vectors.columns, F.when(angle <= core_angle, angle).alias("angle")
+    )
+    every = measured.unionByName(vectors.join(crowds, "home", "left_anti"), True)
+    return every.withColumn("unit", F.xxhash64("home", F.isnull("angle")))
+
+
+def _blocks(in_units: DataFrame, block_vectors: int) -> DataFrame:
+    """Units cut into blocks of about ``block_vectors``, each with a summary of its vectors."""
+    sized = with_group_totals(in_units, ["unit"], "digest", size=(F.sum, F.lit(1)))
+    part = F.pmod("digest.low", F.ceil(F.col("size") / block_vectors))
+    return sized.groupBy("home", "unit", part.alias("part")).agg(
+        F.collect_list(F.struct("digest", "first_id", "weight", "vector")).alias("vectors"),
+        F.sum("weight").alias("weight"),
+        F.min("first_id").alias("first_id"),
+        F.max("angle").alias("radius"),
+        F.min(F.when(F.isnotnull("angle"), F.struct("digest", "vector"))).alias("pivot"),
+    )
 
 
-def _tiles(blocked: DataFrame, cells: DataFrame, tables: int) -> DataFrame:
-    """Pairs of blocks that meet in a cell, and each block with itself, with their vectors."""
-    keys = cells.select("scope", "block", F.posexplode("cells").alias("slot", "cell"))
-    visits = keys.groupBy(F.xxhash64("scope", "cell").alias("cell"), "block").agg(
-        (F.min("slot") < tables).alias("lives_here")
+def _unit_pairs(meetings: DataFrame, blocks: DataFrame, max_angle: float) -> DataFrame:
+    """The units ``left`` and ``right`` of homes that met, and whether provably ``all_link``."""
+    summary = F.struct(
+        "unit",
+        (F.max("part") + 1).alias("parts"),
+        F.sum("weight").alias("weight"),
+        F.min("first_id").alias("first_id"),
+        F.max("radius").alias("radius"),
+        F.min("pivot").vector.alias("pivot"),
     )
-    residents = visits.where("lives_here").select("cell", F.col("block").alias("other"))
-    met = visits.join(residents, "cell").where("block != other")
-    # Residents meet from both sides; one side is enough.
-    met = met.where("NOT lives_here OR block < other")
-    blocks = blocked.groupBy("block").agg(
-        F.collect_list(F.struct("digest", "first_id", "weight", "vector")).alias("vectors")
-    )
-    inner = blocked.groupBy("block").count().where("count > 1").select("block", "block")
+    units = blocks.groupBy("home", "unit").agg(summary).drop("unit")
     pairs = (
-        met.select(F.least("block", "other"), F.greatest("block", "other")).distinct().union(inner)
+        meetings.join(units.toDF("home", "left"), "home")
+        .join(units.toDF("other", "right"), "other")
+        .where((F.col("home") != F.col("other")) | (F.col("left.unit") <= F.col("right.unit")))
+    )
+    widest = F.col("left.radius") + _angle("left.pivot", "right.pivot") + F.col("right.radius")
+    return pairs.select(
+        *(F.col(side).dropFields("radius", "pivot").alias(side) for side in ("left", "right")),
+        F.coalesce(widest + _ANGLE_ROUNDING <= max_angle, F.lit(False)).alias("all_link"),
+    )
+
+
+def _proven_links(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """What ``_verify`` gives for tiles, for pairs of units in which all vectors link."""
+    is_inner = F.col("left.unit") == F.col("right.unit")
+    both_ways = pairs.select("left", "right").union(pairs.where(~is_inner).select("right", "left"))
+    partners = both_ways.groupBy(F.col("left.unit").alias("unit")).agg(
+        F.sum("right.weight").alias("partners"),
+        F.min("right.first_id").alias("root"),
+        F.max(is_inner).alias("with_itself"),
     )
-    return (
-        pairs.toDF("left_block", "right_block")
-        .join(blocks.toDF("left_block", "left"), "left_block")
-        .join(blocks.toDF("right_block", "right"), "right_block")
-        .repartition("left_block", "right_block")
-        .select("left", "right", (F.col("left_block") == F.col("right_block")).alias("inner"))
+    linking = blocks.join(broadcast_if_small(materialize(partners, "partners")), "unit")
+    each = linking.select(F.inline("vectors"), "partners", "root", "with_itself")
+    own_copies = F.when(F.col("with_itself"), F.col("weight")).otherwise(0)
+    n_links = (F.col("partners") - own_copies).alias("n_links")
+    return each.select("digest", "first_id", n_links, "root")
+
+
+def _tiles(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The pairs of blocks of these pairs of units, with their vectors.
+
+    Numbers are paired first and dealt out after each step, so a large unit's tiles reach all tasks.
+    """
+    tiles = pairs.select("left.unit", "left.parts", "right.unit", "right.parts")
+    tiles = tiles.toDF("left_unit", "left_parts", "right_unit", "right_parts")
+    for side in ("left", "right"):
+        part = F.explode(F.sequence(F.lit(0), F.col(f"{side}_parts") - 1))
+        tiles = tiles.withColumn(f"{side}_part", part)
+        tiles = tiles.repartition(shuffle_partitions(tiles), *tiles.columns)
+    tiles = tiles.where("left_unit != right_unit OR left_part <= right_part")
+    for side in ("left", "right"):
+        keys = [f"{side}_unit", f"{side}_part"]
+        tiles = tiles.join(blocks.select("unit", "part", "vectors").toDF(*keys, side), keys)
+    inner = F.expr("left_unit = right_unit AND left_part = right_part")
+    return tiles.select("left", "right", inner.alias("inner"))
+
+
+def _tile_links(
+    left: pa.StructArray, right: pa.StructArray, inner: bool, min_cosine: float
+) -> Iterator[pa.RecordBatch]:
+    cosines = unit_vectors(left.field("vector")) @ unit_vectors(right.field("vector")).T
+    linked = np.triu(cosines >= min_cosine, 1) if inner else cosines >= min_cosine
+    if not linked.any():
+        return
+    both = pa.concat_arrays([left, right])
+    ids, weights = (
+        np.split(both.field(name).to_numpy(), [len(left)]) for name in ("first_id", "weight")
     )
+    n_links = np.concatenate([linked @ weights[1], weights[0] @ linked])
+    yield pa.record_batch({
+        "digest": both.field("digest"),
+        "first_id": both.field("first_id"),
+        "n_links": n_links,
+        "root": tile_roots(linked, *ids),
+    }).filter(n_links > 0)
 
 
 def _verify(tiles: DataFrame, min_cosine: float) -> DataFrame:
     """For each vector with links in a tile: their number, and the smallest id they lead to."""
 
-    def links_of(
-        left: pa.StructArray, right: pa.StructArray, inner: bool
-    ) -> Iterator[pa.RecordBatch]:
-        right = left if inner else right
-        linked = _units(left.field("vector")) @ _units(right.field("vector")).T >= min_cosine
-        if inner:
-            linked = np.triu(linked, 1)
-        if not linked.any():
-            return
-        both = pa.concat_arrays([left, right])
-        ids, weights = (
-            np.split(both.field(name).to_numpy(), [len(left)]) for name in ("first_id", "weight")
-        )
-        n_links = np.concatenate([linked @ weights[1], weights[0] @ linked])
-        yield pa.record_batch({
-            "digest": both.field("digest"), "first_id": both.field("first_id"),
-            "n_links": n_links, "root": tile_roots(linked, *ids),
-        }).filter(n_links > 0)
-
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             found = [
                 links
                 for left, right, inner in zip(*rows.columns)
-                for links in links_of(left.values, right.values, inner.as_py())
+                for links in _tile_links(left.values, right.values, inner.as_py(), min_cosine)
             ]
             if found:
                 yield pa.concat_batches(found)
 
     schema = "digest struct<high: long, low: long>, first_id long, n_links long, root long"
     return tiles.mapInArrow(verify, schema)
+
+
+def _with_link_counts(rows: DataFrame, vectors: DataFrame, found: DataFrame) -> DataFrame:
+    """Every row's ``vec_id`` with its vector's ``first_id`` and ``n_links``, if it can link."""
+    copies = vectors.select("digest", "first_id", (F.col("weight") - 1).alias("n_links"))
+    counts = copies.unionByName(found.drop("root")).groupBy("digest", "first_id").agg(
+        F.sum("n_links").alias("n_links")
+    )
+    ids = rows.select("vec_id", "digest")
+    # Against a stored table, adaptive execution splits the partition of a much-copied vector.
+    linking = ids.join(materialize(counts, "link-counts"), "digest")
+    return linking.unionByName(ids.where("digest IS NULL"), True).drop("digest")

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 
 # The 240 steps from a point of E8 to its nearest neighbours.
 ROOTS = np.array([
@@ -23,6 +24,13 @@ class Lattice:
     seed: int = 8
 
 
+def unit_vectors(vectors: pa.ListArray) -> np.ndarray:
+    """Vectors of one length as a matrix, each scaled to length 1 without overflow."""
+    matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
+    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 def nearest_e8(points: np.ndarray) -> np.ndarray:
     """The closest point of E8 to each point on the last axis (Conway and Sloane, 1982)."""
     whole, halves = _nearest_d8(points), _nearest_d8(points - 0.5) + 0.5
@@ -57,14 +65,15 @@ class CellHasher:
         """Each vector's cell in the first table."""
         return self._decode(units, slice(1))[0][:, 0]
 
-    def cells(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each vector's own cell in every table, and the cells behind its nearest walls."""
-        own, residuals = self._decode(units, slice(None))
+    def cells(
+        self, units: np.ndarray, tables: slice = slice(None)
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's own cell in these tables, and the cells behind its nearest walls."""
+        own, residuals = self._decode(units, tables)
         roots, probed = ROOTS.T.astype(np.float32), []
-        for table, steps in enumerate(self._steps):
-            lean = (
-                residuals[:, table].reshape(-1, 8).astype(np.float32) @ roots
-            ).reshape(len(units), -1)
+        for table, steps in enumerate(self._steps[tables]):
+            off_centre = residuals[:, table].reshape(-1, 8).astype(np.float32)
+            lean = (off_centre @ roots).reshape(len(units), -1)
             for _ in range(self._probes):
                 wall = lean.argmax(axis=1)
                 lean[np.arange(len(units)), wall] = -np.inf

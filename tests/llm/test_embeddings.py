@@ -3,11 +3,13 @@
 import numpy as np
 import pytest
 
+from dialyield.llm import embeddings
 from dialyield.llm.embeddings import embedding_components
+from dialyield.llm.grouping import BROADCAST_ROWS
 from dialyield.llm.lattice import ROOTS, CellHasher, Lattice, nearest_e8
 from dialyield.sources.inputs import literal_table
 from tests.llm.corpora import in_order, smallest_reachable
-from tests.support import tuples
+from tests.support import session_settings, tuples
 
 SCHEMA = "vec_id long, embedding array<double>, label int, block string, weight string"
 
@@ -16,6 +18,17 @@ def unit(vectors):
     return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
 
 
+def by_all_pairs(vectors, labels, draw):
+    """Rows with shuffled ids, and the result that the cosines of all their pairs give."""
+    ids = draw.permutation(len(vectors)).tolist()
+    linked = (unit(vectors) @ unit(vectors).T >= 0.98) & (labels[:, None] == labels)
+    roots = smallest_reachable(ids, [(ids[i], ids[j]) for i, j in zip(*np.nonzero(linked))])
+    expected = [
+        (i, n - 1, roots[i], roots[i] == i) for i, n in zip(ids, linked.sum(axis=1).tolist())
+    ]
+    return list(zip(ids, vectors.tolist(), labels.tolist())), expected
+
+
 def test_decoding_gives_a_lattice_point_that_no_neighbour_beats():
     points = np.random.default_rng(0).normal(0, 3, (2000, 8))
     nearest = nearest_e8(points)
@@ -38,17 +51,10 @@ def test_recall_right_at_the_threshold(dimensions):
 def test_links_and_components_equal_those_of_all_pairs(spark):
     draw = np.random.default_rng(2)
     centres = np.repeat(unit(draw.standard_normal((8, 32))), [90, 30, 20, 10, 5, 2, 1, 1], axis=0)
-    vectors = centres + draw.standard_normal(centres.shape) * draw.uniform(
-        0, 0.035, (len(centres), 1)
-    )
+    noise = draw.standard_normal(centres.shape) * draw.uniform(0, 0.035, (len(centres), 1))
+    vectors = centres + noise
     vectors = np.vstack([vectors, *[vectors[:2]] * 20, 3 * vectors[5:8]])
-    labels, ids = draw.integers(0, 2, len(vectors)), draw.permutation(len(vectors)).tolist()
-    linked = (unit(vectors) @ unit(vectors).T >= 0.98) & (labels[:, None] == labels)
-    roots = smallest_reachable(ids, [(ids[i], ids[j]) for i, j in zip(*np.nonzero(linked))])
-    expected = [
-        (i, n - 1, roots[i], roots[i] == i) for i, n in zip(ids, linked.sum(axis=1).tolist())
-    ]
-    rows = list(zip(ids, vectors.tolist(), labels.tolist()))
+    rows, expected = by_all_pairs(vectors, draw.integers(0, 2, len(vectors)), draw)
 
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     alone = (
@@ -67,5 +73,39 @@ def test_links_and_components_equal_those_of_all_pairs(spark):
     assert in_order(tuples(embedding_components(table, block_vectors=4))) == in_order(expected)
 
 
+def test_passes_over_the_tables_visit_the_same_cells():
+    hasher = CellHasher(Lattice(), 16, 0.98)
+    vectors = unit(np.random.default_rng(3).standard_normal((50, 16)))
+    passes = [hasher.cells(vectors, slice(first, first + 5)) for first in range(0, 16, 5)]
+    for whole, pieces in zip(hasher.cells(vectors), zip(*passes)):
+        assert (whole == np.hstack(pieces)).all()
+
+
+def test_a_tight_crowd_across_a_cell_wall_is_counted_without_pairing_it(spark, monkeypatch):
+    draw, hasher = np.random.default_rng(4), CellHasher(Lattice(), 32, 0.98)
+    path = unit(np.linspace(*unit(draw.standard_normal((2, 32))), 5000))
+    on_wall = path[np.flatnonzero(np.diff(hasher.first_cell(path)))[0]]
+    noise = np.repeat([0.001, 0.02, 0.036], [600, 4, 4])[:, None]
+    vectors = on_wall + noise * draw.standard_normal((len(noise), 32))
+    _, by_home = np.unique(hasher.first_cell(unit(vectors)), return_counts=True)
+    assert np.count_nonzero(by_home > 100) > 1
+    vectors = np.vstack([vectors, vectors[:30]])
+    rows, expected = by_all_pairs(vectors, np.zeros(len(vectors), int), draw)
+
+    tile_counts, verify = [], embeddings._verify
+
+    def count_and_verify(tiles, min_cosine):
+        tile_counts.append(tiles.count())
+        return verify(tiles, min_cosine)
+
+    monkeypatch.setattr(embeddings, "_verify", count_and_verify)
+    table = literal_table(spark, [(*row, "x", "y") for row in rows], SCHEMA)
+    no_broadcasts = {BROADCAST_ROWS: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, no_broadcasts):
+        assert in_order(tuples(embedding_components(table, block_vectors=4))) == in_order(expected)
+    # The crowd fills 150 blocks. Pairing them would take 11,325 tiles; only the strays need any.
+    assert tile_counts[0] < 2000
+
+
 def test_an_empty_table(spark):
     assert tuples(embedding_components(literal_table(spark, [], SCHEMA))) == []
