@@ -259,9 +259,8 @@ def _candidate_units(blocks: DataFrame, percent: int) -> DataFrame:
     )
     # Of two units the one with the larger sets probes.
     opened = entries.join(index, "token").where(
-        (F.col("block_size") <= F.least("size", "reach")) & (
-            F.col("block")[0].reach >= F.col("size")
-        )
+        (F.col("block_size") <= F.least("size", "reach"))
+        & (F.col("block")[0].reach >= F.col("size"))
     )
 
     def advance(passed, step):
@@ -340,9 +339,8 @@ def _verify(tiles: DataFrame, similarity: Similarity, every_pair: bool) -> DataF
         overlaps = _overlaps(left, right)
         linked = similarity.links(overlaps, left.sizes[:, None], right.sizes)
         if not every_pair:
-            ids, roots = np.concatenate([left.ids, right.ids]), tile_roots(
-                linked, left.ids, right.ids
-            )
+            ids = np.concatenate([left.ids, right.ids])
+            roots = tile_roots(linked, left.ids, right.ids)
             return np.stack([ids, roots])[:, ids != roots]
         row, column = np.nonzero(linked)
         return np.stack([*np.sort([left.ids[row], right.ids[column]], axis=0), overlaps[linked]])

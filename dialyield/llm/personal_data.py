@@ -127,8 +127,7 @@ def spans_in(texts: pa.Array, model: SkipChainCrf, min_probability: float) -> pa
     origin, start, end = code_points_before(
         data, np.stack([text_bounds[text], start, end])[:, order]
     )
-    fields = pa.array(LABELS).take(label[order]), start - origin, end - origin, order < len(
-        mentions.matches
-    )
+    by_pattern = order < len(mentions.matches)
+    fields = pa.array(LABELS).take(label[order]), start - origin, end - origin, by_pattern
     spans = pa.StructArray.from_arrays(fields, ["kind", "start", "end", "by_pattern"])
     return list_array(spans, np.searchsorted(text[order], np.arange(len(text_bounds))))

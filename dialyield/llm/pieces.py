@@ -49,9 +49,8 @@ def read_vocabulary(model_path: str | None = None) -> dict:
             surfaces.append(piece.encode())
     vocabulary = {"ids": ids, "ranks": ranks, "byte_ids": byte_ids, "surfaces": surfaces}
     complete = len(byte_ids) == 256 and set("".join(ids)) <= ids.keys()
-    if not complete or Codec(vocabulary).encode(pa.array([_PROBE]))[0].as_py() != model.encode(
-        _PROBE
-    ):
+    expected = [model.encode(_PROBE)]
+    if not complete or Codec(vocabulary).encode(pa.array([_PROBE])).to_pylist() != expected:
         raise ValueError(
             "Only merge-type models with byte fallback and no normalisation are supported"
         )

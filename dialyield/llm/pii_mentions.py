@@ -42,9 +42,8 @@ class Mentions:
         self._folded = ascii_lower(words.data)
         # A node goes on from the one before across a bracket and one more byte, not a line break.
         gap_start = np.roll(self.ends, 1)
-        bracket = (words.data.take(gap_start, mode="clip") == ord(")")) | (
-            words.data[self.starts - 1] == ord("(")
-        )
+        bracket = words.data.take(gap_start, mode="clip") == ord(")")
+        bracket |= words.data[self.starts - 1] == ord("(")
         self.goes_on = (
             ~run_starts(self.nodes - np.arange(len(self.nodes)), self.text)
             & (self.starts - gap_start <= 1 + bracket)

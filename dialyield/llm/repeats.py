@@ -66,9 +66,8 @@ def find_repeats(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
     if not 0 < passages.head_words < passages.min_words:
         raise ValueError("head_words must be positive and below min_words")
     prefer_small_batches(docs.sparkSession)
-    texts = id_and_text(docs).where("doc_id IS NOT NULL").withColumn(
-        "text_version", row_key().version
-    )
+    texts = id_and_text(docs).where("doc_id IS NOT NULL")
+    texts = texts.withColumn("text_version", row_key().version)
     places = materialize(_shared_places(texts, passages), "shared-places")
     involved = listed_in(texts, F.col("doc_id"), places.select("doc_id")).dropDuplicates(_DOC)
     involved = materialize(involved.join(places, _DOC), "involved-texts")
@@ -88,9 +87,8 @@ def remove_repeats(docs: DataFrame, passages: Passages = Passages()) -> DataFram
     found = find_repeats(docs, passages).where("n_cut_words > 0").select(
         F.struct("doc_id", F.col("text_version").alias("version")).alias("doc"), "cuts"
     )
-    rows = (
-        docs.select(F.struct("*").alias("row"), row_key().alias("doc")).join(found, "doc", "left")
-    )
+    keyed = docs.select(F.struct("*").alias("row"), row_key().alias("doc"))
+    rows = keyed.join(found, "doc", "left")
     text = F.col("row.text")
     kept = F.zip_with(
         F.array_prepend("cuts.end", 0), F.array_append("cuts.start", F.length(text)),
@@ -242,9 +240,8 @@ def _extend(rows: pa.RecordBatch, passages: Passages) -> Iterator[pa.RecordBatch
         for name in ("doc_id", "place", "head", "pieces", "least_before", "most_before")
     )
     after, before = (
-        text_bytes(rows[name])[0].view(np.uint32).reshape(-1, margin) for name in (
-            "after", "before"
-        )
+        text_bytes(rows[name])[0].view(np.uint32).reshape(-1, margin)
+        for name in ("after", "before")
     )
     new_piece = _piece_starts(rows)
     leftwards = np.lexsort([before.view(f"S{4 * margin}")[:, 0], new_piece.cumsum()])
@@ -264,15 +261,14 @@ def _extend(rows: pa.RecordBatch, passages: Passages) -> Iterator[pa.RecordBatch
         later[holders, n], is_first[holders, n] = first < docs, first == docs
 
     def runs_of(suffix, most_before, least_before, are_later, window=None) -> pa.RecordBatch:
+        hashes = pa.nulls(len(suffix), pa.int64()) if window is None else window.view(np.int64)
         return pa.record_batch({
             **{name: rows[name].take(suffix) for name in _DOC},
             "start": place[suffix] - most_before,
             "end": place[suffix] - least_before + passages.min_words,
             "repeated": repeated[suffix, most_before],
             "later": np.full(len(suffix), are_later),
-            "window": pa.nulls(len(suffix), pa.int64()) if window is None else window.view(
-                np.int64
-            ),
+            "window": hashes,
         })
 
     # A suffix's windows all hold its head, so those that match join up into one run.
@@ -331,9 +327,8 @@ def _covered(words: Words, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarr
     )
     text = np.searchsorted(words.bounds, covered, "right") - 1
     opens = run_starts(covered - np.arange(len(covered)), text)
-    edges = words.text_bounds[text[opens]], words.starts[covered[opens]], words.ends[
-        covered[np.roll(opens, -1)]
-    ]
+    first_word, last_word = covered[opens], covered[np.roll(opens, -1)]
+    edges = words.text_bounds[text[opens]], words.starts[first_word], words.ends[last_word]
     origin, first, last = code_points_before(words.data, np.stack(edges)).astype(np.int32)
     stretches = pa.StructArray.from_arrays([first - origin, last - origin], ["start", "end"])
     counts = np.diff(np.searchsorted(covered, words.bounds))

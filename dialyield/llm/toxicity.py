@@ -74,9 +74,8 @@ def fit_toxicity(
     """
     texts = id_and_text(docs)
     marked = labels.select("doc_id", F.col("toxic").cast("double")).where("toxic IN (0, 1)")
-    known = marked.groupBy("doc_id").agg(F.avg("toxic").alias("toxic")).join(
-        texts, "doc_id", "left_semi"
-    )
+    known = marked.groupBy("doc_id").agg(F.avg("toxic").alias("toxic"))
+    known = known.join(texts, "doc_id", "left_semi")
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_examples)
     with scratch_scope(docs.sparkSession):
         labelled = texts.join(broadcast_if_small(materialize(drawn, "labels")), "doc_id")

@@ -170,13 +170,10 @@ def _tokenised(docs: DataFrame, ranks: dict[bytes, int], dtype: str) -> DataFram
 def _in_stream_order(tokenised: DataFrame) -> DataFrame:
     """Cut the order of draws into a few stretches per task, and give each row its place in one."""
     bits = (8 * shuffle_partitions(tokenised)).bit_length()
-    so_far = Window.partitionBy("stretch").orderBy("draw", "doc_id").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
+    in_order = Window.partitionBy("stretch").orderBy("draw", "doc_id")
+    so_far = F.sum("n_tokens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     stretched = tokenised.withColumn("stretch", F.shiftright("draw", 64 - bits))
-    return stretched.withColumn(
-        "place", F.sum("n_tokens").over(so_far) - F.col("n_tokens")
-    ).drop("draw")
+    return stretched.withColumn("place", so_far - F.col("n_tokens")).drop("draw")
 
 
 def _pieces(
@@ -212,9 +209,8 @@ def _write_shards(ranged: DataFrame, folder: str, manifest: Manifest) -> DataFra
     """Write each partition, the pieces of one shard, as its file, and return its index rows."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = pa.Table.from_batches(list(batches)).sort_by(
-            [("row", "ascending"), ("column", "ascending")]
-        )
+        pieces = pa.Table.from_batches(list(batches))
+        pieces = pieces.sort_by([("row", "ascending"), ("column", "ascending")])
         shard, row = pieces["shard"][0].as_py(), pieces["row"].to_numpy()
         data, bounds = text_bytes(pieces["tokens"].combine_chunks())
         firsts = np.searchsorted(row, np.arange(row[-1] + 2))
