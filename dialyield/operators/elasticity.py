@@ -1,12 +1,14 @@
 """Elasticity: how much a funnel segment's conversion depends on the skill of the analyst."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialyield.functions.calls import grade_matches
 from dialyield.functions.numeric import or_zero, percent, round_half_even, sum_if
 from dialyield.operators.facts import copies_of
+from dialyield.operators.skew import exact_median, lookup, running_total
 from dialyield.operators.tiers import FUNNEL_SEGMENT, HISTORIC_QUADRANT, RECENT_QUADRANT, TIER
+from dialyield.sources.scratch import materialize
 from dialyield.validation import require_columns
 
 TOP, BOTTOM = "top", "bottom"
@@ -46,8 +48,7 @@ def elasticity_gap(matrix: DataFrame, threshold_pp: float | None = None) -> Data
     """Per segment, by how many points top-half analysts out-convert the bottom half.
 
     A segment is elastic above ``threshold_pp``, by default the median gap. ``priority`` ranks the
-    gaps from the largest. The segments are those of the planners' sheet, a few dozen however large
-    the log is, so they are ranked in one window.
+    gaps from the largest; equal gaps share a rank.
     """
     half = skill_half("quartil_analista")
     rates = [
@@ -58,10 +59,13 @@ def elasticity_gap(matrix: DataFrame, threshold_pp: float | None = None) -> Data
     gaps = matrix.groupBy(FUNNEL_SEGMENT).agg(*rates).withColumn(
         "gap_pp", F.round(F.col("top_c2o_pct") - F.col("bottom_c2o_pct"), 6)
     )
-    gap = F.col("gap_pp")
-    comparable = Window.partitionBy(gap.isNull())
-    threshold = F.median(gap).over(comparable) if threshold_pp is None else threshold_pp
-    return gaps.withColumns({
-        "is_elastic": gap > threshold,
-        "priority": F.when(gap.isNotNull(), F.dense_rank().over(comparable.orderBy(gap.desc()))),
-    })
+    gaps, gap = materialize(gaps, "elasticity-gaps"), F.col("gap_pp")
+    levels = gaps.where(gap.isNotNull()).groupBy(gap).count()
+    levels = materialize(levels.withColumn("all", F.lit(0)), "gap-levels")
+    if threshold_pp is None:
+        middle = exact_median(levels, ["all"], "gap_pp", "count")
+        threshold_pp = middle.agg(F.max("median")).first()[0]
+    ranked = running_total(levels, [0 - gap], F.lit(1), "priority")
+    return lookup(gaps, materialize(ranked, "gap-ranks"), ["gap_pp"]).select(
+        *gaps.columns, (gap > threshold_pp).alias("is_elastic"), F.col("priority").cast("int")
+    )

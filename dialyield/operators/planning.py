@@ -12,7 +12,7 @@ from dialyield.operators.allocation import NOT_ALLOCATED
 from dialyield.operators.bucket_counts import DEPTH
 from dialyield.operators.capacity import SITE_SHIFT, staffed_plan_rows
 from dialyield.operators.elasticity import BOTTOM, TOP, elasticity_gap, skill_half
-from dialyield.operators.skew import HotSplit, explode_range, lookup
+from dialyield.operators.skew import HotSplit, explode_range, lookup, running_total
 from dialyield.operators.tiers import FUNNEL_SEGMENT, HISTORIC_QUADRANT
 from dialyield.operators.valuation import blend_rates
 from dialyield.settings import Product, Staffing
@@ -35,18 +35,10 @@ def rank_analysts(sheet: DataFrame, staffing: Staffing) -> DataFrame:
     rate = sum(F.col(p.rate_column) for p in staffing.products) / len(staffing.products)
     half = F.coalesce(skill_half(HISTORIC_QUADRANT), F.lit(BOTTOM))
     analysts = blend_rates(sheet, staffing).select(
-        F.lit(0).alias("workforce"),
-        "email",
-        half.alias("skill_half"),
-        (half != TOP).alias("is_bottom"),
-        rate.alias("blended_rate"),
-        (0 - rate).alias("shortfall"),
+        "email", half.alias("skill_half"), rate.alias("blended_rate")
     )
-    analysts = materialize(analysts, "analyst-skill")
-    split = HotSplit.search(analysts, ["workforce"], ["is_bottom", "shortfall", "email"])
-    ranked = split.sum_before(split.spread(analysts), {"better": F.lit(1)})
-    rank = (F.col("better") + 1).alias("skill_rank")
-    return ranked.select("email", "skill_half", "blended_rate", rank)
+    best_first = [F.col("skill_half") != TOP, 0 - F.col("blended_rate"), F.col("email")]
+    return running_total(materialize(analysts, "analyst-skill"), best_first, F.lit(1), "skill_rank")
 
 
 def seat_by_elasticity(analysts: DataFrame, matrix: DataFrame, seats: int) -> DataFrame:
@@ -58,10 +50,10 @@ def seat_by_elasticity(analysts: DataFrame, matrix: DataFrame, seats: int) -> Da
     """
     matrix = materialize(matrix, "elasticity-matrix")
     workload = matrix.groupBy(FUNNEL_SEGMENT).agg(F.sum("vol_conectadas").alias("connects"))
-    # These windows hold one row per segment of the planners' sheet.
-    turn = Window.orderBy(or_zero("gap_pp").desc(), FUNNEL_SEGMENT)
-    through, overall = F.sum("connects").over(turn), F.sum("connects").over(Window.partitionBy())
-    segments = elasticity_gap(matrix).join(workload, FUNNEL_SEGMENT).withColumns({
+    overall = F.lit(workload.agg(or_zero(F.sum("connects"))).first()[0])
+    segments = materialize(elasticity_gap(matrix).join(workload, FUNNEL_SEGMENT), "segments")
+    turn, through = [0 - or_zero("gap_pp"), F.col(FUNNEL_SEGMENT)], F.col("through")
+    segments = running_total(segments, turn, F.col("connects"), "through").withColumns({
         "first": rounded_quotient((through - F.col("connects")) * seats, overall) + 1,
         "last": rounded_quotient(through * seats, overall),
     })

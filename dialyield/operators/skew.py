@@ -345,6 +345,19 @@ def top_per_group(
     return first_rows(winners, *keys)
 
 
+def running_total(rows: DataFrame, order: Sequence[Column], value: Column, name: str) -> DataFrame:
+    """Add the sum of ``value`` up to and including each row, in a total ascending ``order``.
+
+    A window over the whole table would run in one task. This cuts a long table into ranges. It
+    reads ``rows`` several times, so they should be stored or cheap.
+    """
+    places = {f"_order_{number}": column for number, column in enumerate(order)}
+    placed = rows.withColumns({"_all": F.lit(0), **places})
+    split = HotSplit.search(placed, ["_all"], list(places))
+    summed = split.sum_before(split.spread(placed), {name: value})
+    return summed.select(*rows.columns, (F.col(name) + value).alias(name))
+
+
 def exact_median(counts: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
     """Per key, the ``median`` of a column whose rows each stand for ``weight`` observations.
 

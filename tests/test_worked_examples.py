@@ -175,3 +175,15 @@ def test_elasticity_gap(spark):
         ("flat", 10.0, 10.0, 0.0, False, 2), ("one-sided", 25.0, None, None, None, None),
         ("wide", 30.0, 10.0, 20.0, True, 1),
     ]
+
+
+def test_many_segments_are_ranked_in_ranges(spark, as_if_large):
+    """Of 400 segments, pairs share the gaps 0 to 199."""
+    cells = spark.range(400).selectExpr(
+        "string(id) AS planning_cluster_obt",
+        "100L AS vol_conectadas",
+        "stack(2, 'Q1', id div 2, 'Q4', 0L) AS (quartil_analista, vol_opps)",
+    )
+    assert tuples(elasticity.elasticity_gap(cells), "gap_pp", "is_elastic", "priority") == [
+        (n // 2, n >= 200, 200 - n // 2) for n in range(400)
+    ]
