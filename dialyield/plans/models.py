@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialyield.functions.calls import is_tracked
-from dialyield.operators import dimensions, effects, propensity, skill
+from dialyield.operators import dimensions, effects, propensity, skill, trials
 from dialyield.operators.attempts import ATTEMPT_ID
 from dialyield.plans.call_log import CallLog
 from dialyield.settings import DEFAULTS, Settings
@@ -124,3 +124,17 @@ def extra_attempt_effect(
             facts.build(), opportunities, horizon_days, pool_from, log.scope.time_zone
         )
     )
+
+
+@frees_scratch
+def trial_attempt_effect(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, horizon_days: int = 21
+) -> DataFrame:
+    """Measure what each randomly drawn dial limit costs and brings, against the campaign's cap."""
+    log = CallLog(spark, source, settings)
+    entries = trials.trial_entries(log["redial_trial"], log["campaign_map"], log.scope)
+    opportunities = dimensions.first_opportunities(log.funnel, log.scope)
+    outcomes = trials.trial_outcomes(
+        materialize(entries, "trial-entries"), log.attempts(), opportunities, horizon_days
+    )
+    return trials.limit_effects(outcomes)

@@ -87,6 +87,13 @@ SCHEMAS: dict[str, dict[str, str]] = {
     },
     # One analyst available for a shift at a site.
     "shift_roster": {"id_site": "bigint", "shift": "string", "email": "string"},
+    # One random draw of the dials allowed to a lead that enters a campaign.
+    "redial_trial": {
+        "id_lead": "bigint",
+        "id_campaign": "bigint",
+        "ts_assigned": "timestamp",
+        "attempt_limit": "int",
+    },
 }
 
 

@@ -52,6 +52,7 @@ def write_awkward_tables(folder, seed=7):
         analyst_rate_sheet=[_rates(rng, number) for number in range(2, 62)],
         capacity_plan=_capacity(rng),
         shift_roster=_spoil(rng, _roster(rng), never_null={0, 1}),
+        redial_trial=_spoil(rng, _draws(rng)),
     )
 
 
@@ -187,6 +188,15 @@ def _capacity(rng):
     ]
 
 
+def _draws(rng):
+    start = local("2025-09-25 23:00")
+    return [
+        (lead, rng.choice([1, 1, 2, 3, 4, 5, 6, 8, 99]), start + timedelta(3 * rng.randrange(20)),
+         rng.choice([-1, 0, 1, 2, 3, 4, 4, 4, 120]))
+        for lead in [*_LEADS] * 3 + [HOT_LEAD] * 600
+    ]
+
+
 def _roster(rng):
     return [
         (rng.choice([1, 1, 1, 2, 3, 4, 5, 6, 7]), rng.choice([*_SHIFTS, "morning", "sunday"]),

@@ -14,7 +14,7 @@ from dialyield.sources.inputs import Inputs, literal_table
 from dialyield.sources.schemas import SCHEMAS
 from tests.awkward_tables import CAMPAIGNS
 from tests.brute_force import grouped
-from tests.support import assert_same_rows, dial, records, sql_result, tuples, write_tables
+from tests.support import assert_same_rows, dial, local, records, sql_result, tuples, write_tables
 
 CONVERSIONS = """
     SELECT id_lead, first_call_date, EXISTS (
@@ -240,3 +240,35 @@ def test_an_attempt_gets_no_credit_for_what_a_later_one_wins(spark, tmp_path):
     assert tuples(result, "n_tentativa", "leads_redialled", "redials_compared", "opps_caused") == [
         (2, 3, 3, pytest.approx(1)), (3, 1, 1, pytest.approx(1)),
     ]
+
+
+def test_a_trial_shows_what_a_lower_limit_loses(spark, tmp_path):
+    """Ten leads drew the cap of 4 and ten a limit of 1. A second dial reaches and converts half."""
+    drawn, capped, limited = local("2025-10-01 08:00"), range(10), range(10, 20)
+    source = write_tables(
+        tmp_path,
+        campaign_map=CAMPAIGNS,
+        redial_trial=[
+            *((lead, 1, drawn, 4) for lead in [*capped, 0]),
+            *((lead, 1, drawn, 1) for lead in limited),
+            (10, 1, local("2025-10-05 08:00"), 4), (30, 1, drawn, -1), (None, 1, drawn, 1),
+            (31, 99, drawn, 1), (32, 3, drawn, 0),
+        ],
+        attempts_raw_data=[
+            *(dial(lead, "2025-10-01 10:00", id_lead=lead) for lead in [*capped, *limited, 0]),
+            *(dial(20 + n, "2025-10-02", id_lead=n, id_disposition=1 + n % 2) for n in capped),
+            dial(40, "2025-10-01 07:00", id_lead=11), dial(41, "2025-10-23 10:00", id_lead=11),
+            dial(42, "2025-10-22 23:00", id_lead=12),
+        ],
+        obt_supply=[
+            {"sk_lead": lead, "cd_funnel_step": "opportunity", "step_date": date(2025, 10, day)}
+            for leads, day in ((capped[1::2], 3), ([11], 23))
+            for lead in leads
+        ],
+    )
+    columns = "id_campaign attempt_limit leads over_limit_pct extra_dials_per_lead effect_pp"
+    assert tuples(models.trial_attempt_effect(spark, source), *columns.split()) == [
+        (1, 1, 10, 10.0, pytest.approx(-0.9), -50.0),
+        (1, 4, 10, 0.0, None, None),
+        (3, 0, 1, 0.0, None, None),
+    ]
