@@ -6,6 +6,10 @@ window of a document's template is hash-joined to the items' windows. Matches th
 occurrence, which counts if it is long enough and fills the item's slots consistently: where the
 item repeats a value, the document must repeat its replacement.
 
+A window of mostly placeholders would match any table of figures or list of names, so it is widened
+until it holds as many literal tokens as other windows do, or is the whole item. An item without
+any literal token has no wording to know it by, and matches word for word.
+
 The items' windows are broadcast if few enough, so the corpus is read once and only matches are
 shuffled. Of a larger benchmark a Bloom filter is broadcast, which turns most windows away before
 they are shuffled for the join.
@@ -40,6 +44,8 @@ _SLOTS = (
     ("<name>", r" \p{Lu}\p{Ll}[^ ]*+"),
 )
 
+_WIDENINGS = "array<struct<lead: int, width: int, anchor: int>>"
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -66,14 +72,9 @@ def find_contamination(
     count once, a null id is reported as null, and other columns are ignored.
     """
     index = materialize(_item_windows(benchmark, matching), "item-windows")
-    widths = sorted(row.width for row in index.select("width").distinct().collect())
     texts = _templated(id_and_text(docs).withColumn("doc", row_key()))
-    each_width = texts.withColumn("width", F.explode(F.lit(widths or [matching.window])))
-    windows = _windows(each_width, matching.window).select(
-        "doc", "at", F.coalesce("template_key", "verbatim_key").alias("key"),
-        F.slice("tokens", F.col("at") + 1, F.col("width")).alias("found"),
-    )
-    hits = join_on_hash(windows, index, "key").drop("key").distinct()
+    windows = _document_windows(texts, index, matching.window)
+    hits = join_on_hash(windows, index.drop("widening"), "key").drop("key").distinct()
     occurrences = _occurrences(hits, matching.window)
     long_enough = (F.col("coverage") >= matching.min_coverage) | (
         F.col("matched_tokens") >= matching.min_tokens
@@ -107,24 +108,77 @@ def _templated(texts: DataFrame) -> DataFrame:
 
 
 def _windows(texts: DataFrame, most: int) -> DataFrame:
-    """A row for each run of ``width`` tokens, with its position ``at`` and its two hashes.
-
-    A window of mostly placeholders would match any table of figures or list of names. It has no
-    ``template_key`` and can only match word for word.
-    """
+    """A row for each run of ``width`` tokens: its position ``at``, and if slots are ``dense``."""
     last = F.size("tokens") - F.col("width")
     rows = texts.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    are_slots = ((F.col("width") > i) & _is_slot(F.col("at") + i) for i in range(most))
+    rows = rows.withColumn("n_slots", reduce(add, (is_slot.cast("int") for is_slot in are_slots)))
+    return rows.withColumn("dense", 2 * F.col("n_slots") > F.col("width"))
+
+
+def _is_slot(place: Column) -> Column:
+    return F.get("template", place).startswith("<")
+
+
+def _window_of(array: str) -> Column:
+    return F.slice(array, F.col("at") + 1, F.col("width"))
 
-    def window(array: str) -> list[Column]:
-        return [F.when(F.col("width") > i, F.col(array)[F.col("at") + i]) for i in range(most)]
 
-    slots = reduce(add, (F.when(w.startswith("<"), 1).otherwise(0) for w in window("template")))
-    return rows.withColumns({
-        "template_key": F.when(2 * slots <= F.col("width"), F.xxhash64(*window("template"))),
-        "verbatim_key": F.xxhash64(*map(F.lower, window("tokens"))),
+def _verbatim_key() -> Column:
+    return F.xxhash64(F.split(F.lower(F.array_join(_window_of("tokens"), " ")), " "))
+
+
+def _widenings(most: int) -> Column:
+    """The ways to widen a dense window of an item: to the right, to the left, or to all of it.
+
+    Each starts ``lead`` tokens before the window, has a ``width``, and a literal at ``anchor``.
+    """
+    at, literals, enough = F.col("at"), F.col("literals"), (most + 1) // 2
+    end = at + F.col("width")
+    right = F.get(F.filter(literals, lambda place: place >= at), enough - 1)
+    left = F.try_element_at(F.filter(literals, lambda place: place < end), F.lit(-enough))
+    whole = F.when((at == 0) & (F.size(literals) < enough), F.get(literals, 0))
+    spans = (at, right + 1, right), (left, end, left), (at, F.col("item_tokens"), whole)
+    return F.array_compact(F.array(*(
+        F.when(literal.isNotNull(), F.struct(
+            (at - start).alias("lead"),
+            (stop - start).alias("width"),
+            (literal - start).alias("anchor"),
+        ))
+        for start, stop, literal in spans
+    )))
+
+
+def _widened(windows: DataFrame, widenings: Column) -> DataFrame:
+    """Each window as it is, with a null ``widening``, and each dense one in all ``widenings``."""
+    as_it_is = F.array(F.lit(None)).cast(_WIDENINGS)
+    choices = F.when(F.col("dense"), F.concat(as_it_is, widenings)).otherwise(as_it_is)
+    return windows.withColumn("widening", F.explode_outer(choices)).withColumns({
+        "at": F.col("at") - F.coalesce("widening.lead", F.lit(0)),
+        "width": F.coalesce("widening.width", "width"),
     })
 
 
+def _document_windows(texts: DataFrame, index: DataFrame, most: int) -> DataFrame:
+    """The hashes and tokens of the documents' windows, cut and widened as those of the items."""
+    shapes = index.select("width", F.to_json("widening")).distinct().collect()
+    widths = sorted(width for width, widening in shapes if not widening)
+    widenings = ",".join(sorted(widening for _, widening in shapes if widening))
+    each_width = texts.withColumn("width", F.explode(F.lit(widths or [most])))
+    windows = _windows(each_width, most).withColumn("narrow", F.col("width"))
+    at, width, is_widened = F.col("at"), F.col("width"), F.col("widening").isNotNull()
+    fits = (
+        (F.least(width, F.lit(most)) == F.col("narrow"))
+        & at.between(0, F.size("tokens") - width)
+        & ~_is_slot(at + F.col("widening.anchor"))
+    )
+    windows = _widened(windows, F.from_json(F.lit(f"[{widenings}]"), _WIDENINGS))
+    windows = windows.where(~is_widened | fits)
+    key = F.when(F.col("dense") & ~is_widened, _verbatim_key())
+    keyed = windows.withColumn("key", key.otherwise(F.xxhash64(_window_of("template"))))
+    return keyed.select("doc", "at", "key", _window_of("tokens").alias("found"))
+
+
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """Every hash under which a window of an item may turn up, with the window's slots.
 
@@ -137,19 +191,27 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     )
     items = _templated(spellings).withColumn("item_tokens", F.size("tokens"))
     items = items.where(F.col("item_tokens") >= matching.min_item_tokens)
-    items = items.withColumn("width", F.least("item_tokens", F.lit(matching.window)))
+    items = items.withColumns({
+        "width": F.least("item_tokens", F.lit(matching.window)),
+        "literals": F.filter(F.sequence(F.lit(0), F.size("tokens") - 1), lambda i: ~_is_slot(i)),
+    })
     places = F.sequence(F.col("at"), F.col("at") + F.col("width") - 1)
     slots = F.transform(
-        F.filter(places, lambda place: F.col("template")[place].startswith("<")),
+        F.filter(places, _is_slot),
         lambda place: F.struct(
             place.alias("place"), F.lower(F.col("tokens")[place]).alias("value")
         ),
     )
-    keyed = _windows(items, matching.window).select(
+    telling = ~F.col("dense") | F.col("widening").isNotNull()
+    keys = F.array(
+        F.when(telling, F.xxhash64(_window_of("template"))),
+        F.when(F.col("widening").isNull(), _verbatim_key()),
+    )
+    keyed = _widened(_windows(items, matching.window), _widenings(matching.window)).select(
         "item", "item_tokens", "width", F.col("at").alias("item_at"), slots.alias("slots"),
-        F.explode(F.array_compact(F.array("template_key", "verbatim_key"))).alias("key"),
+        "widening", F.explode(F.array_compact(keys)).alias("key"),
     )
-    return keyed.groupBy("key", "item", "item_tokens", "width", "item_at").agg(
+    return keyed.groupBy("key", "item", "item_tokens", "width", "item_at", "widening").agg(
         F.max_by("slots", F.size("slots")).alias("slots")
     )
 

@@ -38,6 +38,14 @@ def benchmark(spark, items=ITEMS):
     return literal_table(spark, items, "item_id long, text string")
 
 
+def measures(spark, items, docs, *names):
+    found = find_contamination(documents(spark, docs.items()), benchmark(spark, [*items.items()]))
+    return {
+        (row["doc_id"], row["item_id"]): tuple(row[name] for name in names)
+        for row in records(found)
+    }
+
+
 def test_copies_with_other_values_are_found_if_they_fill_the_slots_consistently(spark):
     docs = documents(spark, [*LEAKS.items(), *LEAKS.items(), *CLEAN.items(), *odd_rows()])
     found = records(find_contamination(docs, benchmark(spark)))
@@ -62,6 +70,31 @@ def test_dropping_keeps_clean_rows_whole_also_without_broadcasts(spark):
     assert kept == tuples(documents(spark, clean))
 
 
+def test_questions_dense_with_values_are_found_with_other_values(spark):
+    race = "{} drives {} km in {} hours and {} drives {} km in {} hours. Who is faster?"
+    old, new = (" ".join(map(str, range(first, first + 30))) for first in (100, 200))
+    items = {
+        1: race.format("Tom", 60, 2, "Ann", 90, 3),
+        2: f"find the median of these: {old}",
+        3: f"{old} are to be sorted",
+        4: "What is 12 times 7?",
+        5: f"7 8 9 plus {old}",
+    }
+    docs = {
+        1: race.format("Sam", 80, 4, "Eva", 50, 5),
+        2: f"1 2 find the median of these: {new} 3 4",
+        3: f"1 2 {new} are to be sorted 3 4",
+        4: "so: What is 31 times 9?",
+        5: f"1 2 3 4 5 plus {new} 6",
+        6: "Sam swims 80 m in 4 minutes but Eva runs 50 m in 5 minutes. Who is slower?",
+        7: new,
+    }
+    assert measures(spark, items, docs, "start_token", "coverage", "n_changed_slots") == {
+        (1, 1): (0, 1.0, 6), (2, 2): (2, 1.0, 30), (3, 3): (2, 1.0, 30), (4, 4): (1, 1.0, 2),
+        (5, 5): (2, 1.0, 33),
+    }
+
+
 def test_empty_tables(spark):
     assert records(find_contamination(documents(spark, []), benchmark(spark))) == []
     assert records(find_contamination(documents(spark, LEAKS.items()), benchmark(spark, []))) == []
