@@ -41,8 +41,8 @@ _TOKEN = rf"(?:[a-zA-Z]++|[\p{{L}}\p{{M}}&&[^{_CJK}]])++|[0-9]++(?:[.,][0-9]++)*
 _SLOTS = (
     ("<number>", rf" (?:[0-9][^ ]*+|(?i:{'|'.join(NUMBER_WORDS)})(?![^ ]))"),
     ("<unit>", rf" (?:[%$€£¥]|(?<=<number> )(?i:(?:{'|'.join(UNITS)})s?)(?![^ ]))"),
-    ("<name>", r" \p{Lu}\p{Ll}[^ ]*+"),
 )
+_NAME = r" \p{Lu}\p{Ll}[^ ]*+"
 
 _WIDENINGS = "array<struct<lead: int, width: int, anchor: int>>"
 
@@ -99,12 +99,18 @@ def drop_contaminated(
 
 
 def _templated(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by its ``tokens`` and their ``template``, two arrays of one length."""
+    """Replace ``text`` by three arrays of one length: its ``tokens`` and two templates of them.
+
+    A capital may or may not mark a name: in ``template`` it does, and in ``caseless`` it doesn't.
+    """
     tokens = texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
     line = F.concat_ws(" ", F.lit(""), "tokens")
     for placeholder, pattern in _SLOTS:
         line = F.regexp_replace(line, pattern, f" {placeholder}")
-    return tokens.withColumn("template", F.split(F.lower(F.ltrim(line)), " ")).drop("text")
+    lines = {"template": F.regexp_replace("text", _NAME, " <name>"), "caseless": F.col("text")}
+    return tokens.withColumn("text", line).withColumns(
+        {name: F.split(F.lower(F.ltrim(spelt)), " ") for name, spelt in lines.items()}
+    ).drop("text")
 
 
 def _windows(texts: DataFrame, most: int) -> DataFrame:
@@ -116,8 +122,8 @@ def _windows(texts: DataFrame, most: int) -> DataFrame:
     return rows.withColumn("dense", 2 * F.col("n_slots") > F.col("width"))
 
 
-def _is_slot(place: Column) -> Column:
-    return F.get("template", place).startswith("<")
+def _is_slot(place: Column, template: str = "template") -> Column:
+    return F.get(template, place).startswith("<")
 
 
 def _window_of(array: str) -> Column:
@@ -170,26 +176,33 @@ def _document_windows(texts: DataFrame, index: DataFrame, most: int) -> DataFram
     fits = (
         (F.least(width, F.lit(most)) == F.col("narrow"))
         & at.between(0, F.size("tokens") - width)
-        & ~_is_slot(at + F.col("widening.anchor"))
+        & ~_is_slot(at + F.col("widening.anchor"), "caseless")
     )
     windows = _widened(windows, F.from_json(F.lit(f"[{widenings}]"), _WIDENINGS))
     windows = windows.where(~is_widened | fits)
-    key = F.when(F.col("dense") & ~is_widened, _verbatim_key())
-    keyed = windows.withColumn("key", key.otherwise(F.xxhash64(_window_of("template"))))
+    # Unless it is dense, a window that agrees word for word also agrees in its caseless template.
+    keys = F.array(
+        F.xxhash64(_window_of("template")),
+        F.when(F.col("n_slots") > 0, F.xxhash64(_window_of("caseless"))),
+        F.when(F.col("dense") & ~is_widened, _verbatim_key()),
+    )
+    keyed = windows.withColumn("key", F.explode_outer(keys)).where(F.col("key").isNotNull())
     return keyed.select("doc", "at", "key", _window_of("tokens").alias("found"))
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """Every hash under which a window of an item may turn up, with the window's slots.
 
-    Capitals mark names, so an item is also indexed in lower case, for copies that lost theirs.
+    Both templates are indexed, for copies that lost capitals or gained some.
     """
     text = F.col("text").cast("string")
-    spellings = benchmark.select(
-        F.struct("item_id", F.xxhash64(text).alias("version")).alias("item"),
-        F.explode(F.array(text, F.lower(text))).alias("text"),
+    texts = benchmark.select(
+        F.struct("item_id", F.xxhash64(text).alias("version")).alias("item"), text.alias("text")
+    )
+    items = _templated(texts).select(
+        "item", "tokens", F.size("tokens").alias("item_tokens"),
+        F.explode(F.array_distinct(F.array("template", "caseless"))).alias("template"),
     )
-    items = _templated(spellings).withColumn("item_tokens", F.size("tokens"))
     items = items.where(F.col("item_tokens") >= matching.min_item_tokens)
     items = items.withColumns({
         "width": F.least("item_tokens", F.lit(matching.window)),
@@ -197,7 +210,7 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     })
     places = F.sequence(F.col("at"), F.col("at") + F.col("width") - 1)
     slots = F.transform(
-        F.filter(places, _is_slot),
+        F.filter(places, lambda place: _is_slot(place)),
         lambda place: F.struct(
             place.alias("place"), F.lower(F.col("tokens")[place]).alias("value")
         ),

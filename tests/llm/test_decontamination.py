@@ -21,7 +21,7 @@ LEAKS = {
     3: ORIGINAL.upper().replace(" ", "!!\n"),
     4: ORIGINAL.title(),
     5: ORIGINAL.replace("some of", "some few of"),
-    6: "Tell me: What is the square root of 1,024?".replace("What", "what"),
+    6: "Tell me: What is the square root of 1,024?",
     7: "so 1 1 2 3 5 8 13 21 34 55 it goes",
     None: prose("item", 30),
 }
@@ -95,6 +95,24 @@ def test_questions_dense_with_values_are_found_with_other_values(spark):
     }
 
 
+def test_copies_with_added_capitals_are_found(spark):
+    items = {
+        1: "what is the square root of 81",
+        2: "who wrote the music for the first lion king film in the nineties",
+        3: "add 1 2 3 4 5 6 and 7 8 9",
+    }
+    docs = {
+        1: "What is the square root of 81?",
+        2: "Who wrote the music for the first Lion King film in the nineties?",
+        3: "What Is The Square Root Of 64?",
+        4: "Add 11 12 13 14 15 16 and 17 18 19.",
+        5: "Where is the Town Hall of 1881?",
+    }
+    assert measures(spark, items, docs, "coverage", "n_changed_slots") == {
+        (1, 1): (1.0, 0), (2, 2): (1.0, 0), (3, 1): (1.0, 1), (4, 3): (1.0, 9),
+    }
+
+
 def test_empty_tables(spark):
     assert records(find_contamination(documents(spark, []), benchmark(spark))) == []
     assert records(find_contamination(documents(spark, LEAKS.items()), benchmark(spark, []))) == []
