@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dialyield.llm.grouping import id_and_text, join_on_hash, listed_in, row_key
@@ -244,11 +244,12 @@ def _occurrences(hits: DataFrame, drift: int) -> DataFrame:
     occurrence = ["doc", "item", "item_tokens", "occurrence"]
     tokens = numbered.select("*", F.posexplode("found").alias("offset", "token"))
     place = F.col("item_at") + F.col("offset")
-    aligned = tokens.groupBy(*occurrence, place.alias("place")).agg(
+    alignments = tokens.groupBy(*occurrence, "shift", place.alias("place")).agg(
         F.min(F.col("at") + F.col("offset")).alias("start_token"),
         F.min(F.lower("token")).alias("token"),
         F.max(F.try_element_at(F.map_from_entries("slots"), place)).alias("value"),
     )
+    aligned = _best_aligned(alignments, occurrence)
     # Literal tokens have a null value, and pass through the next two steps as one group.
     is_slot = F.col("value").isNotNull()
     first = F.min("start_token").alias("start_token")
@@ -269,5 +270,29 @@ def _occurrences(hits: DataFrame, drift: int) -> DataFrame:
     )
 
 
+def _best_aligned(alignments: DataFrame, occurrence: list[str]) -> DataFrame:
+    """Pair an item's places one to one with a document's tokens, each by its best shift.
+
+    A template that repeats itself also matches at wrong shifts. The best one covers the most
+    places, then fills the slots most consistently, then changes the fewest.
+    """
+
+    def within(*columns: str) -> WindowSpec:
+        return Window.partitionBy(*occurrence, *columns)
+
+    token, value = F.col("token"), F.col("value")
+    rows = alignments.withColumn("alike", F.count("*").over(within("shift", "value", "token")))
+    usual = F.max(F.struct("alike", "token")).over(within("shift", "value")).token
+    rows = rows.withColumn("stray", value.isNotNull() & (token != usual)).withColumns({
+        "support": F.count("*").over(within("shift")),
+        "strays": F.count_if("stray").over(within("shift")),
+        "changes": F.count_if(token != value).over(within("shift")),
+    })
+    for side in ("start_token", "place"):
+        best_first = within(side).orderBy(F.desc("support"), "strays", "changes", "shift")
+        rows = rows.withColumn("rank", F.row_number().over(best_first)).where("rank = 1")
+    return rows.select(*alignments.columns)
+
+
 def _sum_if(condition: Column, value: Column) -> Column:
     return F.sum(F.when(condition, value).otherwise(0))

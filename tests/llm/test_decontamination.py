@@ -113,6 +113,28 @@ def test_copies_with_added_capitals_are_found(spark):
     }
 
 
+def test_a_template_that_repeats_itself_is_read_at_its_best_shift(spark):
+    stock = "{} has 3 apples. {} has 5 apples. {} has 7 apples. "
+    question = stock + "How many apples do {} and {} have together?"
+    chain = "{} sat beside {}, {} sat beside {}, {} sat beside {}."
+    items = {
+        1: question.format("Anna", "Ben", "Carl", "Ben", "Carl"),
+        2: chain.format("Uma", "Vic", "Vic", "Wes", "Wes", "Uma"),
+    }
+    docs = {
+        1: items[1],
+        2: question.format("Zoe", "Max", "Ida", "Max", "Ida"),
+        3: stock.format("Abe", "Ada", "Al") + items[1],
+        4: "Abe sat beside Ada. " + items[2],
+        5: "Abe sat beside Ada. " + chain.format("Kai", "Lea", "Lea", "Max", "Max", "Kai"),
+        6: question.format("Zoe", "Max", "Ida", "Jon", "Kai"),
+    }
+    assert measures(spark, items, docs, "start_token", "coverage", "slot_consistency") == {
+        (1, 1): (0, 1.0, 1.0), (2, 1): (0, 1.0, 1.0), (3, 1): (12, 1.0, 1.0),
+        (4, 2): (4, 1.0, 1.0), (5, 2): (4, 1.0, 1.0),
+    }
+
+
 def test_empty_tables(spark):
     assert records(find_contamination(documents(spark, []), benchmark(spark))) == []
     assert records(find_contamination(documents(spark, LEAKS.items()), benchmark(spark, []))) == []
