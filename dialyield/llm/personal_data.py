@@ -115,10 +115,15 @@ def spans_in(texts: pa.Array, model: SkipChainCrf, min_probability: float) -> pa
     mentions = Mentions(texts)
     marginals = model.marginals(mentions.graph)
     sure = (marginals.max(axis=1) >= min_probability) & (mentions.graph.observed == UNKNOWN)
-    labels = marginals.argmax(axis=1) * sure
-    opens = ~mentions.goes_on | (labels != np.roll(labels, 1))
-    first, last = opens & (labels > 0), np.roll(opens, -1) & (labels > 0)
-    added = np.stack([labels[first], mentions.starts[first], mentions.ends[last]])
+    of_nodes, name = marginals.argmax(axis=1) * sure, LABELS.index("name")
+    of_words = np.zeros(len(mentions.words.starts), np.int8)
+    of_words[mentions.nodes] = of_nodes
+    of_words[mentions.plain_mentions(of_nodes == name)] = name
+    found = np.flatnonzero(of_words)
+    labels = of_words[found]
+    opens = ~mentions.goes_on(found) | (labels != np.roll(labels, 1))
+    first, last = found[opens], found[np.roll(opens, -1)]
+    added = np.stack([labels[opens], mentions.words.starts[first], mentions.words.ends[last]])
 
     label, start, end = np.hstack([mentions.matches.T, added])
     data, text_bounds = mentions.words.data, mentions.words.text_bounds

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from dialyield.llm.pii_patterns import PATTERN_KINDS, pattern_spans
 from dialyield.llm.skip_chain import NO_FEATURE, UNKNOWN, Graph
@@ -13,20 +14,23 @@ from dialyield.llm.text_arrays import (
     ranks_within,
     run_starts,
     span_hashes,
+    text_bytes,
 )
 
 LABELS = ("none", *PATTERN_KINDS, "name")
 
 # Shapes of words. A number's shape is _NUMBER plus its count of digits, up to 20.
 _ABSENT, _LOWER, _TITLE, _UPPER, _MIXED, _NUMBER = range(6)
-_LEAST_LINKED = 3  # shorter words are alike by chance
+_LEAST_LINKED = 3  # with fewer bytes, all but words of two letters are alike by chance
 _LINKED_DIGITS = 4  # numbers are alike if they end in so many equal digits
+_IS_CAPITAL = np.array([chr(code).istitle() for code in range(1 << 16)])
 
 
 class Mentions:
     """Capitalised words, words with digits, and words within a match of a pattern are nodes.
 
-    All other words are context only. Matches of patterns enter the graph as observed labels.
+    Other words are context, or ``plain_mentions`` of a node, which bring no evidence of their own.
+    Matches of patterns enter the graph as observed labels.
     """
 
     def __init__(self, texts: pa.Array) -> None:
@@ -37,21 +41,13 @@ class Mentions:
         self._shapes = self._word_shapes(digits)
         observed = self.labels_of(self.matches, UNKNOWN)
         self.nodes = np.flatnonzero((self._shapes != _LOWER) | (observed != UNKNOWN))
-        self.text = np.searchsorted(words.bounds, self.nodes, "right") - 1
+        self.text = self._texts_of(self.nodes)
         self.starts, self.ends = words.starts[self.nodes], words.ends[self.nodes]
         self._folded = ascii_lower(words.data)
-        # A node goes on from the one before across a bracket and one more byte, not a line break.
-        gap_start = np.roll(self.ends, 1)
-        bracket = words.data.take(gap_start, mode="clip") == ord(")")
-        bracket |= words.data[self.starts - 1] == ord("(")
-        self.goes_on = (
-            ~run_starts(self.nodes - np.arange(len(self.nodes)), self.text)
-            & (self.starts - gap_start <= 1 + bracket)
-            & (words.data[self.starts - 1] != ord("\n"))
-        )
         skips = self._skip_edges(self._in_domains())
         # A later mention hangs on its skip edge alone, or a repeated phrase would count many times.
-        second = np.setdiff1d(np.flatnonzero(self.goes_on), skips[1], assume_unique=True)
+        going_on = np.flatnonzero(self.goes_on(self.nodes))
+        second = np.setdiff1d(going_on, skips[1], assume_unique=True)
         self.graph = Graph(
             self._features(skips), observed[self.nodes], np.stack([second - 1, second]), skips
         )
@@ -65,6 +61,32 @@ class Mentions:
         labels[np.repeat(first, counts) + ranks_within(counts)] = np.repeat(label, counts)
         return labels
 
+    def goes_on(self, chosen: np.ndarray) -> np.ndarray:
+        """Which of some words, in rising order, go on from the one before.
+
+        A word does so across a bracket and one more byte, but not across a line break.
+        """
+        data, starts = self.words.data, self.words.starts[chosen]
+        gap_start = np.roll(self.words.ends[chosen], 1)
+        bracket = (data.take(gap_start, mode="clip") == ord(")")) | (data[starts - 1] == ord("("))
+        return (
+            ~run_starts(chosen - np.arange(len(chosen)), self._texts_of(chosen))
+            & (starts - gap_start <= 1 + bracket)
+            & (data[starts - 1] != ord("\n"))
+        )
+
+    def plain_mentions(self, chosen: np.ndarray) -> np.ndarray:
+        """The words that are no nodes and spell one of their text's ``chosen`` nodes, a mask."""
+        named = self.nodes[chosen & self._linkable()]
+        texts = np.unique(self._texts_of(named))
+        counts = np.diff(self.words.bounds)[texts]
+        others = np.repeat(self.words.bounds[texts], counts) + ranks_within(counts)
+        others = np.setdiff1d(others, self.nodes, assume_unique=True)
+        return others[np.isin(self._link_keys(others), self._link_keys(named))]
+
+    def _texts_of(self, chosen: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.words.bounds, chosen, "right") - 1
+
     def _matches(self, digits: np.ndarray) -> np.ndarray:
         data, bounds = self.words.data, self.words.text_bounds
         # Every pattern needs an @ or four digits.
@@ -79,11 +101,9 @@ class Mentions:
 
     def _word_shapes(self, digits: np.ndarray) -> np.ndarray:
         data, starts, ends = self.words.data, self.words.starts, self.words.ends
-        first, second = data[starts], data.take(starts + 1, mode="clip")
-        latin = (first == 0xC3) & (second <= 0x9E)
-        cyrillic = (first == 0xD0) & (second <= 0xAF)
+        second = data.take(starts + 1, mode="clip")
         shapes = np.full(len(starts), _LOWER, np.uint8)
-        capitals = np.flatnonzero(between(first, "A", "Z") | latin | cyrillic)
+        capitals = np.flatnonzero(_are_capitals(data, starts))
         shouted = between(data[ends[capitals] - 1], "A", "Z") | between(second[capitals], "A", "Z")
         shapes[capitals] = np.where(shouted, _UPPER, _TITLE)
         word, n_digits = np.unique(np.searchsorted(starts, digits, "right") - 1, return_counts=True)
@@ -97,17 +117,27 @@ class Mentions:
         domains[:, 1] = self._signs[np.searchsorted(self._signs, domains[:, 1])]
         return self.labels_of(domains, UNKNOWN)[self.nodes] != UNKNOWN
 
+    def _linkable(self) -> np.ndarray:
+        """Which nodes are long enough to be known again."""
+        sizes, is_ascii = self.ends - self.starts, self.words.data[self.starts] < 0x80
+        two_letters = (sizes == 2) & is_ascii & (self._shapes[self.nodes] < _MIXED)
+        return (sizes >= _LEAST_LINKED) | two_letters
+
+    def _link_keys(self, chosen: np.ndarray) -> np.ndarray:
+        """For some words, a hash of their text and their folded letters or last digits."""
+        starts, ends = self.words.starts[chosen], self.words.ends[chosen]
+        is_number = self._shapes[chosen] > _NUMBER
+        starts = np.where(is_number, np.maximum(starts, ends - _LINKED_DIGITS), starts)
+        hashes = _folded_hashes(self.words.data, starts, ends)
+        return combine(0, self._texts_of(chosen).view(np.uint64), hashes)
+
     def _skip_edges(self, apart: np.ndarray) -> np.ndarray:
         """Join a text's mentions of one word, in any case, or of one ending of a number.
 
         They form a binary tree under the first mention: one edge each, and few steps between any.
         """
-        is_number = self._shapes[self.nodes] > _NUMBER
-        starts = np.where(
-            is_number, np.maximum(self.starts, self.ends - _LINKED_DIGITS), self.starts
-        )
-        keys = combine(0, self.text.view(np.uint64), span_hashes(self._folded, starts, self.ends))
-        linked = np.flatnonzero((self.ends - starts >= _LEAST_LINKED) & ~apart)
+        keys = self._link_keys(self.nodes)
+        linked = np.flatnonzero(self._linkable() & ~apart)
         linked = linked[np.argsort(keys[linked], kind="stable")]
         rank = ranks_within(np.diff(np.flatnonzero(run_starts(keys[linked])), append=len(linked)))
         later = np.flatnonzero(rank)
@@ -147,3 +177,24 @@ class Mentions:
         # Only a first mention has a prior, and only numbers are known by the shapes around them.
         features[0, skips[1]] = features[-3:, shape < _NUMBER] = NO_FEATURE
         return features
+
+
+def _are_capitals(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which of the UTF-8 letters, of up to three bytes, at ``starts`` are capitals."""
+    first = data[starts]
+    capitals, wide = between(first, "A", "Z"), np.flatnonzero((first >= 0xC0) & (first < 0xF0))
+    lead, second, third = (
+        data.take(starts[wide] + n, mode="clip").astype(np.int32) for n in range(3)
+    )
+    codes = (lead & 0x1F) << 6 | second & 0x3F
+    capitals[wide] = _IS_CAPITAL[np.where(lead < 0xE0, codes, codes << 6 | third & 0x3F)]
+    return capitals
+
+
+def _folded_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each of the rising spans of UTF-8 ``data`` that is the same in any case."""
+    edges = np.append(np.stack([starts, ends], axis=1), len(data))
+    with_gaps = pa.LargeStringArray.from_buffers(len(edges) - 1, *map(pa.py_buffer, (edges, data)))
+    spans = with_gaps.take(np.arange(0, len(with_gaps), 2))
+    folded, bounds = text_bytes(pc.utf8_lower(pc.utf8_upper(spans)))
+    return span_hashes(folded, bounds[:-1], bounds[1:])

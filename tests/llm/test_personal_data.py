@@ -118,6 +118,17 @@ def test_one_revealing_mention_labels_the_distant_ones():
     assert added("Paid with 4012888888881881. It ends with 1881, not 1234.") == [("card", "1881")]
 
 
+@pytest.mark.parametrize("name, again", [
+    ("Lindqvist", "lindqvist"), ("Li", "Li"), ("Li", "li"), ("Şahin", "Şahin"), ("Şahin", "şahin"),
+    ("İnce", "ince"), ("Öberg", "öberg"), ("Παππάς", "παππάς"), ("Ẩn", "ẩn"),
+    ("Eva Quist", "eva quist"),
+])
+def test_a_name_is_known_again_in_any_case_length_and_alphabet(name, again):
+    later = f"and later {again} left for Oslo."
+    assert added(f"We met Dr. {name} there, {later}") == [("name", name), ("name", again)]
+    assert spans_of(f"We met Dr. {name} there", later)[1] == []
+
+
 def test_labels_stay_within_their_document():
     assert [
         len(spans)
