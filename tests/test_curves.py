@@ -1,14 +1,18 @@
 """Exhaustion curves whose figures were worked out by hand."""
 
+import re
+from collections import defaultdict
 from datetime import date, timedelta
 
 import pytest
 
 from dialyield.operators import curves
-from dialyield.operators.bucket_counts import depth_runs, milestones
+from dialyield.operators.bucket_counts import depth_runs, milestones, observed_depth_counts
+from dialyield.operators.facts import lead_days
 from dialyield.settings import CurveRules, Rollup, Scope
 from dialyield.sources.inputs import literal_table
-from tests.support import local, tuples
+from dialyield.sources.scratch import materialize
+from tests.support import local, session_settings, tuples
 
 NUMBERED = "planning_cluster string, id_lead long, n_tentativa int, is_connect int"
 AGED = (
@@ -129,3 +133,44 @@ def test_runs_follow_the_dials_however_many_converters_repeat_them(spark):
     assert tuples(runs, "n_tentativa", "dialled", "connected", "first_connected") == [
         (1, 1, 1, 1), (2, 1, 1, 0), (many + 5, 1, 1, 0), (many + 6, 1, 1, 0), (2 * many, 1, 1, 0),
     ]
+
+
+def test_observed_counts_of_long_histories_with_gaps_in_two_products(spark):
+    facts = [
+        (product, lead, number, int(number % 9 == 0 and number > 30 * step))
+        for product, start in (("A", 1), ("B", 63))
+        for lead, step in ((1, 1), (2, 1), (3, 4), (None, 7))
+        for number in range(start, 200 if lead else 260, step)
+    ]
+    histories, expected = defaultdict(dict), defaultdict(lambda: [0, 0, 0, 0])
+    for product, lead, number, connect in facts:
+        for history in (histories[product, lead], histories["All", lead]):
+            history[number] = max(connect, history.get(number, 0))
+    for (segment, lead), history in histories.items():
+        first = min((number for number in history if history[number]), default=None)
+        for number, connect in history.items():
+            for i, counts in enumerate((1, connect, number == first, number == min(history))):
+                expected[segment, number][i] += counts * (lead is not None)
+
+    counts = observed_depth_counts(literal_table(spark, facts * 2, NUMBERED), [Rollup("All")])
+
+    assert tuples(counts) == sorted((*key, *sums) for key, sums in expected.items())
+
+
+@pytest.mark.parametrize("step", [
+    lambda facts: observed_depth_counts(facts, [Rollup("All")]),
+    lambda facts: lead_days(facts, "n_tentativa"),
+], ids=["depth", "age"])
+def test_more_facts_get_more_tasks_before_they_are_repeated_per_segment(spark, capsys, step):
+    def tasks(rows):
+        facts = spark.range(rows, numPartitions=1).selectExpr(
+            "'A' AS planning_cluster", "xxhash64(id) AS id_lead", "1 AS n_tentativa",
+            "0 AS is_connect",
+        )
+        step(materialize(facts, "facts")).explain()
+        fixed = re.findall(r"\(id_lead\S+ .*?(\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+        assert len(fixed) == 1
+        return int(fixed[0])
+
+    with session_settings(spark, {"spark.dialyield.fanOutTaskBytes": "4096"}):
+        assert tasks(100_000) >= 8 * tasks(10_000)
