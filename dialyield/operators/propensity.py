@@ -1,5 +1,6 @@
 """Logistic models of a 0/1 outcome over categorical features."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
@@ -25,6 +26,7 @@ DIAL_FEATURES = (
 # columns, and its effect is the sum of its two. That bounds the model, however many values occur.
 _OWN_COLUMNS = _HASHED_COLUMNS = 1024
 _LEAST_PROBABILITY = 1e-6
+_CELLS_PER_TASK = 100_000
 
 
 def dial_features(facts: DataFrame) -> DataFrame:
@@ -66,7 +68,9 @@ def fit(examples: DataFrame, features: Sequence[str], label: str, ridge: float)
     anchor = literal_table(examples.sparkSession, [([], 1, 0.5)], schema)
     cells = materialize(cells.select(_traits(features), "trials", "rate").union(anchor), "examples")
 
-    trials, hits = cells.agg(F.sum("trials"), F.sum(F.col("trials") * F.col("rate"))).first()
+    count, trials, hits = cells.agg(
+        F.count("*"), F.sum("trials"), F.sum(F.col("trials") * F.col("rate"))
+    ).first()
     encoder = _encoder(cells)
     regression = GeneralizedLinearRegression(
         family="binomial",
@@ -77,13 +81,25 @@ def fit(examples: DataFrame, features: Sequence[str], label: str, ridge: float)
         tol=1e-7,
         maxIter=100,
     )
-    encoded = encoder.transform(cells).select("features", "trials", "rate").persist()
+    shares = _in_even_shares(cells, count)
+    encoded = encoder.transform(shares).select("features", "trials", "rate").persist()
     try:
         return PipelineModel([*encoder.stages, regression.fit(encoded)])
     finally:
         encoded.unpersist()
 
 
+def _in_even_shares(cells: DataFrame, count: int) -> DataFrame:
+    """Deal ``count`` cells out so that a task's share doesn't grow with their number.
+
+    A scan is cut by the size of its files, and a cell is some 25 times larger once it is encoded.
+    """
+    if count <= _CELLS_PER_TASK:
+        return cells
+    cores = cells.sparkSession.sparkContext.defaultParallelism
+    return cells.repartition(max(cores, math.ceil(count / _CELLS_PER_TASK)), "traits")
+
+
 def _encoder(cells: DataFrame) -> PipelineModel:
     """Turns ``traits`` into sparse ``features``; only columns that the examples use exist."""
 

@@ -6,6 +6,7 @@ from datetime import date
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import functions as F
 
 from dialyield.operators import effects, propensity, skill
@@ -82,6 +83,30 @@ def test_every_one_of_very_many_values_gets_an_effect(spark):
     assert all(abs(chance - usual) < 0.25 for usual, chance in tuples(scored))
 
 
+def test_a_task_fits_a_bounded_share_of_the_examples_to_the_same_model(spark, monkeypatch):
+    examples = spark.range(3000).selectExpr(
+        "id % 60 AS hour", "id div 60 AS route", "int(id % 7 < id % 4) AS won"
+    )
+    shares, fit = [], GeneralizedLinearRegression.fit
+
+    def count_and_fit(regression, cells):
+        shares.append([size for _, size in cells.groupBy(F.spark_partition_id()).count().collect()])
+        return fit(regression, cells)
+
+    def coefficients():
+        model = propensity.fit(examples, ["hour", "route"], "won", 1.0).stages[-1]
+        return [model.intercept, *model.coefficients]
+
+    at_once = coefficients()
+    monkeypatch.setattr(GeneralizedLinearRegression, "fit", count_and_fit)
+    monkeypatch.setattr(propensity, "_CELLS_PER_TASK", 200, raising=False)
+
+    assert coefficients() == pytest.approx(at_once, abs=1e-9)
+    (sizes,) = shares
+    assert sum(sizes) == 3001
+    assert max(sizes) < 300
+
+
 def test_connect_decay_fit_zeroes_the_gradient(spark, tables):
     groups = grouped(records(sql_result(tables, """
         SELECT planning_cluster, company_report_origin, list([n_tentativa, is_connect]) AS dials
