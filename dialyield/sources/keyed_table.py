@@ -16,6 +16,10 @@ REMOVED = "is_removed"
 _VERSION = "version"
 _CHANGES, _SNAPSHOTS = "changes", "snapshots"
 
+# A task may write to so many buckets at once. Their open files share one budget for buffered rows.
+_MOST_OPEN_FILES = 32
+_BUFFERED_BYTES = 256 * 2**20
+
 # A folder of the table: its kind and its version.
 _Part = tuple[str, int]
 
@@ -43,9 +47,13 @@ class KeyedTable:
         parts = self._parts(before)
         return parts[-1][1] if parts else None
 
-    def upsert(self, rows: DataFrame, version: int) -> None:
-        """Store ``rows``, one per key, as ``version``."""
-        self._write(rows, (_CHANGES, version))
+    def upsert(self, rows: DataFrame, version: int, balanced: bool = False) -> None:
+        """Store ``rows``, one per key, as ``version``.
+
+        Rows that are already ``balanced`` over tasks are written from where they are, unless the
+        buckets are too many for each task to have a file in each.
+        """
+        self._write(rows, (_CHANGES, version), balanced)
         # This version may still be written again, so only the earlier ones are folded.
         settled = self._parts(before=version)
         base, changes = settled[:1], settled[1:]
@@ -111,23 +119,33 @@ class KeyedTable:
             self.buckets.check(rows.columns)
         return rows.withColumn(_VERSION, F.col(_VERSION).cast("long"))
 
-    def _write(self, rows: DataFrame, part: _Part) -> None:
+    def _write(self, rows: DataFrame, part: _Part, balanced: bool = False) -> None:
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
         folder = self._folder(part)
         with session_defaults(rows.sparkSession, PARQUET_DEFAULTS):
             if self.buckets:
-                name = self.buckets.name
-                dealt = rows.select("*", self.buckets.column()).hint("rebalance", name)
-                writer = dealt.write.mode("overwrite").option("partitionOverwriteMode", "static")
-                writer.partitionBy(name).parquet(folder)
-                if not files.has_partitions(self.spark, folder):
-                    rows.limit(0).write.parquet(files.join(folder, f"{name}=0"))
+                self._write_buckets(rows, folder, balanced)
             else:
                 rows.write.mode("overwrite").parquet(folder)
         # Some clusters switch Spark's own marker off.
         files.touch(self.spark, self._marker(part))
 
+    def _write_buckets(self, rows: DataFrame, folder: str, balanced: bool) -> None:
+        name, count = self.buckets.name, self.buckets.count
+        dealt, options, defaults = rows.select("*", self.buckets.column()), {}, {}
+        if balanced and count <= _MOST_OPEN_FILES:
+            # Spark falls back to sorting a task's rows as soon as this many files are open.
+            defaults["spark.sql.maxConcurrentOutputFileWriters"] = str(count + 1)
+            options["parquet.block.size"] = str(_BUFFERED_BYTES // count)
+        else:
+            dealt = dealt.hint("rebalance", name)
+        writer = dealt.write.mode("overwrite").options(partitionOverwriteMode="static", **options)
+        with session_defaults(rows.sparkSession, defaults):
+            writer.partitionBy(name).parquet(folder)
+        if not files.has_partitions(self.spark, folder):
+            rows.limit(0).write.parquet(files.join(folder, f"{name}=0"))
+
     def _live(self, rows: DataFrame) -> DataFrame:
         live = rows.where(~F.col(REMOVED)).drop(REMOVED, _VERSION)
         return live.drop(self.buckets.name) if self.buckets else live

@@ -1,18 +1,21 @@
 """Jobs that store tables can be repeated, stopped and resumed."""
 
+import re
 import shutil
 from dataclasses import replace
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from dialyield.jobs import JOBS
+from dialyield.operators.skew import SMALL_TABLE_BYTES
 from dialyield.plans import exhaustion, preparation
 from dialyield.plans.call_log import CallLog
 from dialyield.plans.full_run import full_run, run_stages
-from dialyield.settings import DEFAULTS, Scope
+from dialyield.settings import DEFAULTS, Scope, Storage
 from dialyield.sources.buckets import LeadBuckets
 from tests.awkward_tables import CAMPAIGNS
 from tests.support import (
@@ -20,6 +23,7 @@ from tests.support import (
     dial,
     local,
     records,
+    session_settings,
     spoil_files_without,
     sql_result,
     tuples,
@@ -84,6 +88,43 @@ def test_a_merge_of_one_lead_reads_only_its_bucket(spark, tmp_path):
         replace(table, buckets=LeadBuckets(3)).changes(1)
 
 
+@pytest.mark.parametrize(("small_bytes", "buckets", "shuffled_by"), [
+    (20_000, 16, set()),
+    (0, 16, {"id_agent"}),
+    (20_000, 64, {"lead_bucket_of_64"}),
+])
+def test_a_merge_shuffles_finished_facts_only_for_very_many_agents_or_buckets(
+    spark, tmp_path, monkeypatch, capsys, small_bytes, buckets, shuffled_by
+):
+    dials = [dial(n, f"2025-{11 + n % 2}-09 09:00", id_lead=n % 7, id_agent=n) for n in range(40)]
+    # Made-up accounts, whose many versions outweigh what the facts need of them.
+    users = [(n % 30, f"Agent {n**7}", f"a{n}", f"A{n % 30}@example.com") for n in range(3000)]
+    source = write_tables(
+        tmp_path / "in", campaign_map=CAMPAIGNS, attempts_raw_data=dials, dialer_users=users
+    )
+    log = CallLog(spark, source, replace(DEFAULTS, storage=Storage(buckets)))
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        if "version=" in path:
+            writer._df.explain()
+            pattern = r"hashpartitioning\((lead_bucket\w+|id_agent(?!#\w+, \d+\).*\n.*Aggregate))"
+            shuffles.append(set(re.findall(pattern, capsys.readouterr().out)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    path, december = str(tmp_path / "out"), datetime(2025, 12, 1)
+    with session_settings(spark, {
+        SMALL_TABLE_BYTES: str(small_bytes), "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }):
+        preparation.merge_load(log, path, until=december)
+        table = preparation.merge_load(log, path, since=december)
+
+    assert shuffles == [shuffled_by] * 2
+    expected = sql_result(source, "FROM {unique_attempt_facts}")
+    assert_same_rows(table.read().select(*expected.column_names), expected)
+
+
 def test_intake_stores_each_dial_once_over_overlapping_deliveries(spark, awkward_tables, tmp_path):
     log = CallLog(spark, awkward_tables)
     early = log["attempts_raw_data"].where(F.col("ts_loaded") < "2025-11-15")
